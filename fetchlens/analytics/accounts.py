@@ -12,12 +12,13 @@ from fetchlens.operators.joins import join_on
 from fetchlens.report.segments import with_segment
 from fetchlens.report.sessions import valid_sessions
 from fetchlens.report.threads import attempts, dated_attempts, present
+from fetchlens.sources.scratch import materialize
 
 ACTIVITY_WINDOW_DAYS = (1, 7, 28)
 
 
 def _with_provider_totals(pairs: DataFrame) -> DataFrame:
-    """Add to counts per account and provider the provider's counts over all these accounts."""
+    """Add to each row of counts the sums over all rows of its provider."""
     providers = pairs.groupBy("provider_id").agg(
         F.sum("attempts").alias("provider_attempts"),
         F.sum("successes").alias("provider_successes"),
@@ -27,40 +28,32 @@ def _with_provider_totals(pairs: DataFrame) -> DataFrame:
 
 def account_scorecard(events: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
     """Each account's use and live logins, and its successes against its providers' usual ones."""
-    tried = attempts(events, "account_id", "provider_id", "user_id", "status", "created_at")
-    pairs = tried.groupBy("account_id", "provider_id").agg(
-        *outcome_counts(SUCCESS),
-        F.max(F.when(has_outcome(SUCCESS), F.col("created_at"))).alias("last_success_at"),
+    success_time = F.when(has_outcome(SUCCESS), F.col("created_at"))
+    usage = materialize(
+        attempts(events, "account_id", "provider_id", "user_id", "status", "created_at")
+        .groupBy("account_id", "provider_id", "user_id")
+        .agg(*outcome_counts(SUCCESS), F.max(success_time).alias("last_success_at"))
     )
     usual_rate = F.col("provider_successes") / F.col("provider_attempts")
     service = (
-        _with_provider_totals(pairs)
+        _with_provider_totals(usage)
+        .where(present("account_id"))
         .groupBy("account_id")
         .agg(
             *totals("attempts", "successes"),
-            F.count("*").alias("providers"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("provider_id").alias("providers"),
             F.max("last_success_at").alias("last_success_at"),
             F.sum(F.col("attempts") * usual_rate).alias("expected_successes"),
         )
     )
-    users = tried.groupBy("account_id").agg(F.count_distinct("user_id").alias("users"))
     logins = (
         valid_sessions(events, as_of)
         .groupBy("account_id")
         .agg(F.count_if("is_active").alias("active_sessions"))
     )
-    scorecard = service.join(users, "account_id").join(logins, "account_id", "left")
-    return with_segment(scorecard, rules).select(
-        "account_id",
-        "seg",
-        "attempts",
-        "successes",
-        "users",
-        "providers",
-        "last_success_at",
-        "expected_successes",
-        F.zeroifnull("active_sessions").alias("active_sessions"),
-    )
+    scorecard = service.join(logins, "account_id", "left").fillna({"active_sessions": 0})
+    return with_segment(scorecard, rules).select("account_id", "seg", *scorecard.columns[1:])
 
 
 def worst_providers_per_account(events: DataFrame, top: int = 3) -> DataFrame:
@@ -106,7 +99,7 @@ def account_cohort_retention(events: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(F.collect_set(week_of("created_at")).alias("weeks"))
     )
     cohort = ("seg", "cohort_week")
-    activity = (
+    activity = materialize(
         with_segment(accounts, rules)
         .select("seg", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
         .groupBy(*cohort, "week")
@@ -139,7 +132,7 @@ def active_users_rolling(events: DataFrame, rules: DataFrame) -> DataFrame:
     visits = Window.partitionBy("seg", "user_id").orderBy("attempt_date")
     days_to_next = F.datediff(F.lead("attempt_date").over(visits), "attempt_date")
     user_days = with_segment(used, rules).select("seg", "user_id", "attempt_date").distinct()
-    tally = (
+    tally = materialize(
         user_days.withColumn("latest_for", F.least(days_to_next, F.lit(longest)))
         .groupBy("seg", "attempt_date", "latest_for")
         .count()

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from fetchlens.functions.numbers import total
 from fetchlens.functions.outcomes import LOGIN, SETBACKS, SUCCESS, has_outcome, outcome_counts
 from fetchlens.functions.times import DAY, HOUR, elapsed
-from fetchlens.operators.sequences import (
-    EVENT_ORDER,
-    SLICE,
-    sliced,
-    spans,
-    with_earlier_max,
-    with_next,
-)
+from fetchlens.operators.sequences import spans, with_earlier_max, with_next
+from fetchlens.operators.slicing import EVENT_ORDER, SLICE, sliced_by_time
 from fetchlens.report.threads import CONNECTION, attempts, present, session_threads
 
 _STEP = (*CONNECTION, *EVENT_ORDER, "status")
@@ -39,7 +33,7 @@ def retry_success_by_wait(events: DataFrame) -> DataFrame:
         .otherwise("longer")
     )
     return (
-        with_next(user_attempts(events), CONNECTION, ["created_at", "status"])
+        with_next(sliced_by_time(user_attempts(events)), CONNECTION, ["created_at", "status"])
         .where(has_outcome(*SETBACKS))
         .groupBy("provider_id", "status", wait_band.alias("wait_band"))
         .agg(
@@ -58,7 +52,7 @@ def failure_streaks(events: DataFrame, min_attempts: int = 3) -> DataFrame:
         "attempts": (F.sum, (~succeeded).cast("long")),
     }
     return (
-        spans(user_attempts(events), CONNECTION, position, succeeded, measures)
+        spans(sliced_by_time(user_attempts(events)), CONNECTION, position, succeeded, measures)
         .where(F.col("attempts") >= min_attempts)
         .select(
             F.col("first.event_id").alias("first_event_id"),
@@ -75,8 +69,9 @@ def outcomes_by_login_age(events: DataFrame) -> DataFrame:
     """Successes and new prompts per provider, by whole days since the connection's last prompt."""
     prompt_time = F.when(has_outcome(LOGIN), F.col("created_at"))
     age_days = elapsed("prompted_at", "created_at", DAY).cast("int")
+    timelines = sliced_by_time(_session_attempts(events))
     return (
-        with_earlier_max(_session_attempts(events), CONNECTION, "prompted_at", prompt_time)
+        with_earlier_max(timelines, CONNECTION, "prompted_at", prompt_time)
         .groupBy("provider_id", age_days.alias("age_days"))
         .agg(*outcome_counts(SUCCESS), F.count_if(has_outcome(LOGIN)).alias("prompts"))
     )
@@ -92,7 +87,7 @@ def connection_health(events: DataFrame) -> DataFrame:
     success_at, prompt_at = F.col("last_success_at"), F.col("last_prompt_at")
     last_success = F.max(F.when(has_outcome(SUCCESS), time))
     slices = (
-        sliced(_session_attempts(events, "account_id"))
+        sliced_by_time(_session_attempts(events, "account_id"))
         .withColumn("last_success_at", last_success.over(Window.partitionBy(*CONNECTION, SLICE)))
         .groupBy(*CONNECTION, SLICE)
         .agg(

@@ -11,7 +11,8 @@ from fetchlens.functions.outcomes import OUTCOMES, has_outcome
 from fetchlens.functions.times import DAY, HOUR, SECOND, day_of, elapsed
 from fetchlens.operators.joins import join_on
 from fetchlens.operators.quantiles import exact_percentiles
-from fetchlens.operators.sequences import with_later_min
+from fetchlens.operators.sequences import with_min_so_far
+from fetchlens.operators.slicing import slicing_hot_keys
 from fetchlens.report.threads import present, winner
 from fetchlens.sources.schemas import EVENT
 from fetchlens.sources.scratch import materialize
@@ -77,12 +78,17 @@ def thread_conflicts(events: DataFrame) -> DataFrame:
     disagrees = reduce(or_, (F.min(name) != F.max(name) for name in _CREDITED.values()))
     conflicted = threaded.groupBy("thread_id").agg(disagrees.alias("disagrees")).where("disagrees")
     return (
-        join_on(threaded, conflicted, ["thread_id"], "left_semi")
-        .groupBy("thread_id")
+        join_on(threaded, materialize(conflicted), ["thread_id"], "left_semi")
+        .groupBy("thread_id", *_CREDITED.values())
         .agg(
             F.count_distinct("event_id").alias("event_count"),
+            winner(among=present("provider_id")).alias("winner"),
+        )
+        .groupBy("thread_id")
+        .agg(
+            *totals("event_count"),
             *(F.count_distinct(column).alias(name) for name, column in _CREDITED.items()),
-            winner(among=present("provider_id"))["event_id"].alias("winner_event_id"),
+            F.max("winner")["event_id"].alias("winner_event_id"),
         )
     )
 
@@ -92,16 +98,21 @@ def late_arrival_profile(events: DataFrame) -> DataFrame:
 
     An event is *overtaken* if a later event of its thread was loaded before it.
     """
-    distinct = (
-        events.where(present("created_at"))
-        .select("event_id", "thread_id", "created_at", "loaded_at")
-        .distinct()
-        # Events without a thread each get a timeline of their own.
-        .withColumn("loner", F.when(F.isnull("thread_id"), F.col("event_id")))
+    # Events without a thread each get a timeline of their own.
+    timeline = ["thread_id", "loner"]
+    loner = F.when(F.isnull("thread_id"), F.col("event_id")).alias("loner")
+    timed = events.where(present("created_at")).select(
+        "thread_id", loner, "event_id", "created_at", "loaded_at"
     )
+    # Within one instant the later loads come first, so simultaneous events overtake nothing.
+    latest_first = [F.desc("created_at"), F.desc("loaded_at"), F.desc("event_id")]
+
+    def with_rival(rows: DataFrame) -> DataFrame:
+        return with_min_so_far(rows, timeline, "rival_loaded_at", F.col("loaded_at"), latest_first)
+
     lag, count = F.col("lag"), F.col("event_count")
     lags = materialize(
-        with_later_min(distinct, ["thread_id", "loner"], "rival_loaded_at", F.col("loaded_at"))
+        slicing_hot_keys(timed, timeline, with_rival, latest_first)
         .groupBy(
             day_of("created_at").alias("event_date"),
             elapsed("created_at", "loaded_at", SECOND).alias("lag"),

@@ -87,6 +87,8 @@ def failure_heavy_hitters(events: DataFrame) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, a task with no rows would emit an empty sketch, which Spark fails on.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select("total_rows", F.inline(leaders))
         .where(F.col("count") * HEAVY_ONE_IN >= F.col("total_rows"))

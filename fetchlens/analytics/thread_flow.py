@@ -1,10 +1,10 @@
 """What happens inside attempts: the steps, waits and obstacles that the final status hides."""
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.functions.outcomes import (
@@ -21,11 +21,13 @@ from fetchlens.functions.times import HOUR, MICROSECOND, MILLISECOND, MINUTE, el
 from fetchlens.operators.joins import join_on
 from fetchlens.operators.quantiles import exact_percentiles
 from fetchlens.operators.ranking import with_place
-from fetchlens.operators.sequences import EVENT_ORDER, SLICE, sliced, with_next
+from fetchlens.operators.sequences import with_next
+from fetchlens.operators.slicing import EVENT_ORDER, slicing_hot_keys
 from fetchlens.report.threads import attempts, present, winner
 from fetchlens.sources.scratch import materialize
 
 PATH_SEPARATOR = " > "
+_THREAD = ("thread_id",)
 _OBSTACLES = {
     "after_login": LOGIN,
     "after_captcha": CAPTCHA,
@@ -35,16 +37,17 @@ _OBSTACLES = {
 
 
 def thread_steps(events: DataFrame, *also: str) -> DataFrame:
-    """The distinct events that have a thread, a status, a time and the columns ``also``."""
+    """The events that have a thread, a status, a time and the columns ``also``."""
     columns = ("thread_id", *also, "status", "created_at")
-    return events.where(present(*columns)).select(*columns, "event_id").distinct()
+    return events.where(present(*columns)).select(*columns, "event_id")
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
     """How often threads move from one status to the next, and how long that takes."""
+    with_move = partial(with_next, keys=_THREAD, columns=["status", "created_at"])
     micros = elapsed("created_at", "next.created_at", MICROSECOND).cast("double")
     moves = materialize(
-        with_next(thread_steps(events), ["thread_id"], ["status", "created_at"])
+        slicing_hot_keys(thread_steps(events), _THREAD, with_move)
         .where(present("next"))
         .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
         .agg(
@@ -67,26 +70,20 @@ def status_transitions(events: DataFrame) -> DataFrame:
 def thread_paths(events: DataFrame) -> DataFrame:
     """The sequences of statuses that threads go through, most common first.
 
-    Repeats are dropped within each time slice first, so a thread gathers little more than its path.
+    Repeats are dropped before the steps are gathered, so a thread gathers only its own path.
     """
+    statuses = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "status")))["status"]
+
+    def path_per_thread(steps: DataFrame) -> DataFrame:
+        return (
+            with_next(steps, _THREAD, ["status"])
+            .where(~F.col("next.status").eqNullSafe(F.col("status")))
+            .groupBy(*_THREAD)
+            .agg(F.array_join(statuses, PATH_SEPARATOR).alias("status_path"))
+        )
 
-    def in_order(position: list[str], value: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*position, value)))[value]
-
-    in_slice = Window.partitionBy("thread_id", SLICE).orderBy(*EVENT_ORDER)
-    is_new = ~F.lag("status").over(in_slice).eqNullSafe(F.col("status"))
-    steps = F.filter("steps", lambda step, index: ~step.eqNullSafe(F.get("steps", index - 1)))
-    paths = (
-        sliced(thread_steps(events))
-        .withColumn("is_new", is_new)
-        .where("is_new")
-        .groupBy("thread_id", SLICE)
-        .agg(in_order([*EVENT_ORDER], "status").alias("steps"))
-        .groupBy("thread_id")
-        .agg(F.flatten(in_order([SLICE], "steps")).alias("steps"))
-        .groupBy(F.array_join(steps, PATH_SEPARATOR).alias("status_path"))
-        .agg(F.count("*").alias("threads"))
-    )
+    threads = slicing_hot_keys(thread_steps(events), _THREAD, path_per_thread)
+    paths = threads.groupBy("status_path").agg(F.count("*").alias("threads"))
     ranked = with_place(paths, [F.desc("threads"), F.asc("status_path")])
     share = F.col("threads") / ranked.agg(F.sum("threads")).scalar()
     return ranked.select("status_path", "threads", share.alias("share"), "place")
@@ -137,15 +134,11 @@ def hidden_obstacles(events: DataFrame) -> DataFrame:
 
 def unresolved_attempts(events: DataFrame, as_of: datetime, grace: timedelta = HOUR) -> DataFrame:
     """The attempts that have no outcome and have been silent for at least ``grace``."""
-    threaded = events.where(present("thread_id"))
     silent = (
         attempts(events, "provider_id", "account_id", "status", "created_at")
         .where(~has_outcome(*OUTCOMES))
         .where(F.isnull("created_at") | (F.col("created_at") <= instant(as_of - grace)))
         .withColumn("silent_minutes", elapsed("created_at", instant(as_of), MINUTE))
     )
-    return (
-        join_on(threaded.select("thread_id", "event_id"), silent, ["thread_id"])
-        .groupBy(*silent.columns)
-        .agg(F.count_distinct("event_id").alias("event_count"))
-    )
+    sizes = events.groupBy("thread_id").agg(F.count_distinct("event_id").alias("event_count"))
+    return silent.join(sizes, "thread_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fetchlens.functions.outcomes import SUCCESS, has_outcome
 from fetchlens.functions.times import day_of
-from fetchlens.jobs.thread_table import THREADS, merging
+from fetchlens.jobs.thread_table import THREADS, update_threads
 from fetchlens.report.rates import (
     RATED_OUTCOMES,
     daily_outcome_rates,
@@ -31,8 +31,8 @@ RATES = Table(
 def start_rates(events: DataFrame, root: str) -> DataFrame:
     """Write the rates of a whole log, with the winners that refreshes need, and return them."""
     store = Store(events.sparkSession, root)
-    store.replace(THREADS, final_threads(events))
-    store.replace(RATES, outcome_rates(store.read(THREADS)))
+    THREADS.replace(store, final_threads(events))
+    store.replace(RATES, outcome_rates(THREADS.read(store)))
     store.commit()
     return store.read(RATES)
 
@@ -43,13 +43,11 @@ def refresh_rates(events: DataFrame, root: str) -> DataFrame:
     Those days are counted afresh from the stored winners, so emptied groups disappear.
     """
     store = Store(events.sparkSession, root)
-    if store.has(RATES) and not store.has(THREADS):
+    if store.has(RATES) and not THREADS.exists(store):
         raise ValueError(f"the rates in {root} were written without the winners behind them")
-    with merging(store, THREADS, final_threads(events)) as changes:
-        touched = with_attempt_date(changes.both())
-        if days := RATES.period.labels_in(touched):
-            winners = store.read(THREADS, THREADS.period.labels_in(touched))
-            store.replace_periods(RATES, outcome_rates(winners), days)
+    changes = update_threads(store, events)
+    if days := RATES.period.labels_in(with_attempt_date(changes.both())):
+        store.replace_periods(RATES, outcome_rates(THREADS.read(store)), days)
     store.commit()
     return store.read(RATES)
 

@@ -1,9 +1,9 @@
 """Try work again after a failure that may pass, such as a source that is briefly unreachable."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -28,5 +28,5 @@ class Retry:
                 return work()
             except (PySparkException, Py4JJavaError) as error:
                 logger.warning("try %d of %d failed: %s", failures, self.tries, error)
-                time.sleep(self.backoff_seconds * failures)
+                sleep(self.backoff_seconds * failures)
         return work()

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchlens.jobs.thread_table import THREADS, merging
+from fetchlens.jobs.thread_table import merge_winners, winner_table
 from fetchlens.operators.joins import compare_versions, join_on
 from fetchlens.report.sessions import (
     SESSION_KEY,
@@ -18,46 +18,43 @@ from fetchlens.report.sessions import (
     login_worked,
     sessions_among,
 )
-from fetchlens.report.threads import CONNECTION, present, session_threads
+from fetchlens.report.threads import CONNECTION, session_threads
+from fetchlens.sources.keyed_table import KeyedTable
 from fetchlens.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.scratch import materialized
-from fetchlens.sources.store import Period, Store, Table
-
-SESSION_THREADS = Table("session_threads", THREADS.schema, THREADS.key, THREADS.period)
-SESSIONS = Table(
-    "sessions",
-    schema_of(
-        user_id=TEXT,
-        provider_id=TEXT,
-        login_time=TIME,
-        next_login_time=TIME,
-        account_id=TEXT,
-        provider_name=TEXT,
-        is_active=FLAG,
-        fetch_attempts=LONG,
-        successful_fetches=LONG,
-    ),
-    key=SESSION_KEY,
-    period=Period("login_time", "week"),
+from fetchlens.sources.store import Store
+
+_LOGIN = schema_of(
+    user_id=TEXT,
+    provider_id=TEXT,
+    login_time=TIME,
+    next_login_time=TIME,
+    account_id=TEXT,
+    provider_name=TEXT,
+    is_active=FLAG,
+    fetch_attempts=LONG,
+    successful_fetches=LONG,
 )
+SESSIONS = KeyedTable("sessions", _LOGIN, key=SESSION_KEY)
+SESSION_THREADS = winner_table("session_threads")
 _CLOCK = "sessions_as_of"
 
 
 def _working_logins(threads: DataFrame) -> DataFrame:
-    return intervals_between_prompts(threads).where(login_worked()).select(*SESSIONS.schema.names)
+    return intervals_between_prompts(threads).where(login_worked()).select(*_LOGIN.names)
 
 
 def read_sessions(store: Store) -> DataFrame:
     """The valid sessions, the active ones running until the clock of the latest update."""
     as_of = datetime.fromisoformat(store.notes[_CLOCK]) if _CLOCK in store.notes else datetime.min
-    return sessions_among(store.read(SESSIONS), as_of)
+    return sessions_among(SESSIONS.read(store), as_of)
 
 
 def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
     """Write the sessions of a whole log, with the winners that updates need, and return them."""
     store = Store(events.sparkSession, root)
-    store.replace(SESSION_THREADS, session_threads(events))
-    store.replace(SESSIONS, _working_logins(store.read(SESSION_THREADS)))
+    SESSION_THREADS.replace(store, session_threads(events))
+    SESSIONS.replace(store, _working_logins(SESSION_THREADS.read(store)))
     store.notes[_CLOCK] = as_of.isoformat()
     store.commit()
     return read_sessions(store)
@@ -69,20 +66,15 @@ def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
     Only connections that gain or lose a winner are recounted, and only the sessions that come out
     different are inserted, updated or deleted.
     """
-    with merging(store, SESSION_THREADS, session_threads(events)) as changes:
-        affected = changes.both().select(*CONNECTION).distinct()
-
-        def of_affected(table: Table) -> DataFrame:
-            return join_on(store.read(table), affected, CONNECTION, "left_semi")
-
-        recounted = _working_logins(of_affected(SESSION_THREADS))
-        compared = compare_versions(of_affected(SESSIONS), recounted, SESSION_KEY)
-        with materialized(compared.where(F.col("change_kind") != "kept")) as different:
-            store.merge(
-                SESSIONS,
-                outgoing=different.where(present("old")).select(*SESSION_KEY),
-                incoming=different.where(present("new")).select(*SESSION_KEY, "new.*"),
-            )
+    changes = merge_winners(store, SESSION_THREADS, session_threads(events))
+    if SESSIONS.exists(store):
+        with materialized(changes.both().select(*CONNECTION).distinct()) as affected:
+            stored = SESSIONS.read(store, among=affected)
+            threads = join_on(SESSION_THREADS.read(store), affected, CONNECTION, "left_semi")
+            compared = compare_versions(stored, _working_logins(threads), SESSION_KEY)
+            SESSIONS.update(store, compared.where(F.col("change_kind") != "kept"))
+    else:
+        SESSIONS.replace(store, _working_logins(changes.incoming))
     store.notes[_CLOCK] = as_of.isoformat()
 
 

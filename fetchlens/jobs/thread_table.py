@@ -4,67 +4,54 @@ A winner is a maximum. So merging a batch twice, or batches in another order, gi
 and a stopped run is resumed simply by running it again.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchlens.operators.joins import join_on
-from fetchlens.report.threads import WINNER_COLUMNS, final_threads, present, winner
+from fetchlens.report.threads import WINNER_COLUMNS, final_threads, winner
+from fetchlens.sources.keyed_table import Changes, KeyedTable
 from fetchlens.sources.schemas import EVENT
-from fetchlens.sources.scratch import materialized
-from fetchlens.sources.store import Period, Store, Table, publish
-
-THREADS = Table("threads", EVENT, key=("thread_id",), period=Period("created_at", "week"))
-LOAD_DAY = Period("loaded_at", "day")
+from fetchlens.sources.store import Period, Store
 
 
-class WinnerChanges(NamedTuple):
-    """The winners that a batch has displaced, and those that it has brought in."""
+def winner_table(name: str) -> KeyedTable:
+    return KeyedTable(name, EVENT, key=("thread_id",))
 
-    outgoing: DataFrame
-    incoming: DataFrame
 
-    def both(self) -> DataFrame:
-        return self.outgoing.unionByName(self.incoming)
+THREADS = winner_table("threads")
+LOAD_DAY = Period("loaded_at", "day")
 
 
-@contextmanager
-def merging(store: Store, table: Table, challengers: DataFrame) -> Iterator[WinnerChanges]:
-    """Merge a batch's own winners into ``table``, and offer the changes to dependent tables."""
-    threads = challengers.select("thread_id")
-    incumbents = join_on(store.read(table), threads, table.key, "left_semi")
-    field = incumbents.withColumn("stored", F.lit(True)).unionByName(
-        challengers.withColumn("stored", F.lit(False))
-    )
-    changed = (
-        field.groupBy("thread_id")
+def merge_winners(store: Store, table: KeyedTable, challengers: DataFrame) -> Changes:
+    """Let a batch's own winners displace the stored ones that they outrank, without committing."""
+    if not table.exists(store):
+        table.replace(store, challengers)
+        written = table.read(store)
+        return Changes(outgoing=written.limit(0), incoming=written)
+    incumbents = table.read(store, among=challengers.select("thread_id"))
+    contest = (
+        incumbents.withColumn("stored", F.lit(True))
+        .unionByName(challengers.withColumn("stored", F.lit(False)))
+        .groupBy("thread_id")
         .agg(
             winner(WINNER_COLUMNS, among=F.col("stored")).alias("old"),
             winner(WINNER_COLUMNS).alias("new"),
         )
-        .where(~F.col("new.event_id").eqNullSafe(F.col("old.event_id")))
     )
-    with materialized(changed) as rows:
-        changes = WinnerChanges(
-            outgoing=rows.where(present("old")).select("thread_id", "old.*"),
-            incoming=rows.select("thread_id", "new.*"),
-        )
-        store.merge(table, *changes)
-        yield changes
+    displaced = ~F.col("new.event_id").eqNullSafe(F.col("old.event_id"))
+    return table.update(store, contest.where(displaced))
 
 
 def start_threads(events: DataFrame, root: str) -> DataFrame:
     """Write the table from a whole log, and return it."""
-    return publish(THREADS, final_threads(events), root)
+    store = Store(events.sparkSession, root)
+    THREADS.replace(store, final_threads(events))
+    store.commit()
+    return THREADS.read(store)
 
 
-def update_threads(store: Store, events: DataFrame) -> None:
+def update_threads(store: Store, events: DataFrame) -> Changes:
     """Merge one batch of events, without committing."""
-    with merging(store, THREADS, final_threads(events)):
-        pass
+    return merge_winners(store, THREADS, final_threads(events))
 
 
 def upsert_threads(events: DataFrame, root: str) -> DataFrame:
@@ -73,4 +60,4 @@ def upsert_threads(events: DataFrame, root: str) -> DataFrame:
     for day in sorted(LOAD_DAY.labels_in(events)):
         update_threads(store, events.where(LOAD_DAY.label() == day))
         store.commit()
-    return store.read(THREADS)
+    return THREADS.read(store)

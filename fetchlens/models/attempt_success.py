@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fetchlens.functions.outcomes import SUCCESS, has_outcome, outcome_name
 from fetchlens.functions.times import HOUR, elapsed, instant
-from fetchlens.models.classifier import fit_chance
-from fetchlens.operators.sequences import EVENT_ORDER, with_earlier_max
+from fetchlens.models.classifier import ChanceModel
+from fetchlens.operators.sequences import with_earlier_max
+from fetchlens.operators.slicing import EVENT_ORDER, sliced_by_time
 from fetchlens.report.threads import CONNECTION, dated_attempts, present
 from fetchlens.sources.scratch import materialize
 
@@ -22,7 +23,7 @@ def attempt_examples(events: DataFrame) -> DataFrame:
     own = F.when(present("user_id"), F.struct(*EVENT_ORDER, outcome_name().alias("outcome")))
     idle_hours = elapsed("previous.created_at", "created_at", HOUR)
     no_history = F.when(present("user_id"), "first attempt")
-    return with_earlier_max(tried, CONNECTION, "previous", own).select(
+    return with_earlier_max(sliced_by_time(tried), CONNECTION, "previous", own).select(
         "thread_id",
         "created_at",
         has_outcome(SUCCESS).alias("succeeded"),
@@ -37,6 +38,6 @@ def predict_attempt_success(events: DataFrame, split: datetime) -> DataFrame:
     """Learn from the attempts before ``split``, and give each later one its ``success_chance``."""
     examples = materialize(attempt_examples(events))
     is_past = F.col("created_at") < instant(split)
-    model = fit_chance(examples.where(is_past), "succeeded", _NUMBERS, _CATEGORIES)
+    model = ChanceModel(examples.where(is_past), "succeeded", _NUMBERS, _CATEGORIES)
     scored = model.score(examples.where(~is_past), "success_chance")
     return scored.select("thread_id", "succeeded", "success_chance")

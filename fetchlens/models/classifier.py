@@ -1,55 +1,74 @@
 """The logistic model that the predictions of success, expiry and dropout share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 1 << 15
-# The penalty of a normal prior on each coefficient: it fades as the examples grow in number.
-PRIOR_VARIANCE = 2.0
+from fetchlens.operators.joins import join_on
+from fetchlens.sources.scratch import materialize
+
+# A category's own rate is blended with the overall one, which counts as this many examples.
+PRIOR_EXAMPLES = 3
+PENALTY = 0.005
 
 
-@dataclass(frozen=True)
 class ChanceModel:
-    """Gives the chance of a yes. Without examples of both answers it is a constant."""
+    """The chance that the boolean ``label`` is true, learnt from ``examples``.
 
-    base_rate: float
-    pipeline: PipelineModel | None = None
+    ``numbers`` must not be null. Each of the text ``categories`` enters as the log-odds of the
+    label among the examples with the same value. Those are a table, so there can be any number of
+    values, and an unseen one gets the overall odds. Without examples of both answers the chance is
+    a constant. The examples are read more than once, so store them first.
+    """
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        if self.pipeline is None:
-            return rows.withColumn(name, F.lit(self.base_rate))
-        chance = vector_to_array(F.col("probability"))[1]
-        return self.pipeline.transform(rows).select(*rows.columns, chance.alias(name))
+    def __init__(
+        self,
+        examples: DataFrame,
+        label: str,
+        numbers: Sequence[str],
+        categories: Sequence[str] = (),
+    ):
+        self._numbers, self._categories = numbers, categories
+        count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+        self._base_rate = (positives + 1) / (count + 2)
+        self._regression = None
+        if positives in (0, count):
+            return
 
+        if categories:
+            values = examples.unpivot(label, list(categories), "category", "value")
+            tallies = [F.count("*").alias("_seen"), F.count_if(label).alias("_positive")]
+            self._tallies = materialize(values.groupBy("category", "value").agg(*tallies))
+        answer = F.col(label).cast("double")
+        training = self._with_features(examples, own_answer=answer).select(
+            answer.alias("label"), array_to_vector(F.col("features")).alias("features")
+        )
+        self._regression = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training)
 
-def fit_chance(
-    examples: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str] = ()
-) -> ChanceModel:
-    """Fit the boolean ``label`` on non-null ``numbers`` and on text ``categories``.
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the chance as the column ``name``."""
+        if self._regression is None:
+            return rows.withColumn(name, F.lit(self._base_rate))
+        weights = self._regression.coefficients.toArray().tolist()
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
+        chance = 1 / (1 + F.exp(-sum(terms, self._regression.intercept)))
+        return self._with_features(rows).select(*rows.columns, chance.alias(name))
 
-    Categories are hashed, so the model has a fixed size, and a null or unseen value simply adds
-    nothing. The examples are read more than once, so store them first.
-    """
-    count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
-    base_rate = (positives + 1) / (count + 2)
-    if positives in (0, count):
-        return ChanceModel(base_rate)
-
-    stages, inputs = [], list(numbers)
-    if categories:
-        hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=categories, outputCol="hashed")
-        stages.append(hasher)
-        inputs.append("hashed")
-    regression = LogisticRegression(
-        regParam=1 / (PRIOR_VARIANCE * count), standardization=False, maxIter=40, tol=1e-4
-    )
-    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), regression]
-    labelled = examples.withColumn("label", F.col(label).cast("double"))
-    return ChanceModel(base_rate, Pipeline(stages=stages).fit(labelled))
+    def _with_features(self, rows: DataFrame, own_answer: Column | None = None) -> DataFrame:
+        seen, positive = F.zeroifnull("_seen"), F.zeroifnull("_positive")
+        if own_answer is not None:
+            # An example is left out of its own tally, or the feature would give its label away.
+            seen, positive = seen - 1, positive - own_answer
+        rate = (positive + PRIOR_EXAMPLES * self._base_rate) / (seen + PRIOR_EXAMPLES)
+        for name in self._categories:
+            tally = self._tallies.where(F.col("category") == name).drop("category")
+            rows = (
+                join_on(rows, tally.withColumnRenamed("value", name), [name], "left")
+                .withColumn(f"_odds_{name}", F.log(rate / (1 - rate)))
+                .drop("_seen", "_positive")
+            )
+        inputs = [*self._numbers, *(f"_odds_{name}" for name in self._categories)]
+        return rows.withColumn("features", F.array(*(F.col(n).cast("double") for n in inputs)))

@@ -14,7 +14,8 @@ from fetchlens.functions.numbers import total
 from fetchlens.functions.outcomes import SUCCESS, has_outcome
 from fetchlens.operators.equations import solve_fixed_point
 from fetchlens.operators.joins import join_on
-from fetchlens.operators.sequences import EVENT_ORDER, with_next
+from fetchlens.operators.sequences import with_min_so_far, with_next
+from fetchlens.operators.slicing import slicing_hot_keys
 from fetchlens.report.threads import present
 from fetchlens.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from fetchlens.sources.scratch import materialize
@@ -29,16 +30,13 @@ _ODDS = schema_of(provider_id=TEXT, status=TEXT, visits=LONG, completion_chance=
 def status_moves(events: DataFrame) -> DataFrame:
     """Per provider, how often each status led to each ``next_status`` before a first completion."""
     run = ["thread_id", "provider_id"]
-    position = F.struct(*EVENT_ORDER)
-    finishes = (
-        events.where(has_outcome(SUCCESS) & present(*run, "created_at"))
-        .groupBy(*run)
-        .agg(F.min(position).alias("finish"))
-    )
-    steps = join_on(thread_steps(events, "provider_id"), finishes, run, "left")
+
+    def visits(steps: DataFrame) -> DataFrame:
+        marked = with_min_so_far(steps, run, "is_running", ~has_outcome(SUCCESS))
+        return with_next(marked, run, ["status"]).where("is_running")
+
     return (
-        with_next(steps.where(F.isnull("finish") | (position <= F.col("finish"))), run, ["status"])
-        .where(~has_outcome(SUCCESS))
+        slicing_hot_keys(thread_steps(events, "provider_id"), run, visits)
         .groupBy("provider_id", "status", F.col("next.status").alias("next_status"))
         .agg(F.count("*").alias("moves"))
         .withColumn("completes", has_outcome(SUCCESS, status="next_status"))

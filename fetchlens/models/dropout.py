@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fetchlens.analytics.connections import user_attempts
 from fetchlens.functions.outcomes import LOGIN, SUCCESS, has_outcome
 from fetchlens.functions.times import DAY, MICROSECOND, elapsed, instant
-from fetchlens.models.classifier import fit_chance
+from fetchlens.models.classifier import ChanceModel
 from fetchlens.report.threads import CONNECTION
 from fetchlens.sources.scratch import materialize
 
@@ -64,6 +64,6 @@ def predict_dropout(events: DataFrame, cutoff: datetime) -> DataFrame:
     examples = materialize(connection_examples(events, cutoff))
     answer = [*CONNECTION, "dropped_out"]
     numbers = examples.drop(*answer, "is_training").columns
-    model = fit_chance(examples.where("is_training"), "dropped_out", numbers)
+    model = ChanceModel(examples.where("is_training"), "dropped_out", numbers)
     scored = model.score(examples.where(~F.col("is_training")), "dropout_chance")
     return scored.select(*answer, "dropout_chance")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.functions.times import HOUR, instant
-from fetchlens.models.classifier import fit_chance
+from fetchlens.models.classifier import ChanceModel
 from fetchlens.operators.sequences import with_earlier_max
+from fetchlens.operators.slicing import sliced_by_time
 from fetchlens.report.sessions import SESSION_KEY
 from fetchlens.report.threads import CONNECTION
 from fetchlens.sources.scratch import materialize
@@ -19,7 +20,7 @@ _NUMBERS = ("is_first_login", "log_previous_length")
 def session_examples(sessions: DataFrame) -> DataFrame:
     """Each session with the length of the one before it, which had ended by its login."""
     own = F.struct("login_time", "session_hours")
-    timeline = sessions.withColumn("created_at", F.col("login_time"))
+    timeline = sliced_by_time(sessions.withColumn("created_at", F.col("login_time")))
     expired_early = F.col("next_login_time") - F.col("login_time") <= EARLY
     previous_length = F.log(F.col("previous.session_hours") / (EARLY / HOUR))
     return with_earlier_max(timeline, CONNECTION, "previous", own).select(
@@ -39,6 +40,6 @@ def predict_session_expiry(sessions: DataFrame, split: datetime, as_of: datetime
     examples = materialize(session_examples(sessions))
     login = F.col("login_time")
     training = examples.where(login < instant(split - EARLY))
-    model = fit_chance(training, "expired_early", _NUMBERS, ["provider_id"])
+    model = ChanceModel(training, "expired_early", _NUMBERS, ["provider_id"])
     recent = examples.where((login >= instant(split)) & (login < instant(as_of - EARLY)))
     return model.score(recent, "expiry_chance").drop(*_NUMBERS)

@@ -1,40 +1,35 @@
 """Window operations along each key's rows in time order, without sorting a key in one task.
 
 A window partitioned by user sends all rows of the busiest user to a single task. The operators
-here cut each key's timeline into slices and work in two passes:
+here take rows that :mod:`fetchlens.operators.slicing` has cut into slices, and work in two passes:
 
 1. Every slice is handled on its own, which settles all rows but those at its edges.
 2. The edge rows of a key, two per slice at most, meet in one *lane* and settle each other. All
    other rows stay in a lane of their own slice and pass through unchanged.
 
-The results equal those of the plain window, whatever the slice width. There is no join and no
-second read of the input. Rows need a non-null ``created_at``.
+The results equal those of the plain window, with no join and no second read of the input. For rows
+that are not sliced, the optimizer drops the second pass. Rows need a non-null ``created_at``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.functions.times import DAY, EPOCH, HOUR, elapsed, epoch_micros, instant
+from fetchlens.functions.times import epoch_micros
+from fetchlens.operators.slicing import EVENT_ORDER, SLICE, Order
 
-EVENT_ORDER = ("created_at", "event_id")
-SLICE = "_slice"
 _LANE = "_lane"
 
 Aggregate = Callable[[Column | str], Column]
 
 
-def slice_width(spark: SparkSession) -> timedelta:
-    """An hour, or less where it takes that to spread one key's day over all tasks of a stage."""
-    return min(HOUR, DAY / int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _lane(is_interior: Column) -> Column:
+    return F.when(is_interior, F.col(SLICE))
 
 
-def sliced(rows: DataFrame) -> DataFrame:
-    """Add the number of the time slice that each row lies in."""
-    width = slice_width(rows.sparkSession)
-    return rows.withColumn(SLICE, elapsed(instant(EPOCH), "created_at", width))
+def _at_edges(value: Column) -> Column:
+    return F.when(F.col(SLICE).isNotNull() & F.col(_LANE).isNull(), value)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -44,51 +39,61 @@ def with_next(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
     in_lane = Window.partitionBy(*keys, _LANE).orderBy(*EVENT_ORDER)
     interior = (F.row_number().over(in_slice) > 1) & following.over(in_slice).isNotNull()
     return (
-        sliced(rows)
-        .withColumns({"next": following.over(in_slice), _LANE: F.when(interior, F.col(SLICE))})
-        .withColumn("next", F.coalesce("next", following.over(in_lane)))
-        .drop(SLICE, _LANE)
+        rows.withColumns({"next": following.over(in_slice), _LANE: _lane(interior)})
+        .withColumn("next", F.coalesce("next", _at_edges(following.over(in_lane))))
+        .drop(_LANE)
     )
 
 
+def with_min_so_far(
+    rows: DataFrame, keys: Sequence[str], name: str, value: Column, order: Order = EVENT_ORDER
+) -> DataFrame:
+    """Add the smallest ``value`` up to and including each row, in the order of the slicing."""
+    return _with_running(rows, keys, name, F.min, value, order, strict=False)
+
+
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the largest ``value`` among the key's strictly earlier rows: a backward as-of match."""
-    clock = epoch_micros("created_at")
-    return _with_running_extreme(rows, keys, name, value, clock, F.max, F.greatest)
+    """Add the largest ``value`` among the key's strictly earlier rows: a backward as-of match.
+
+    Rows of one instant must share a slice, as they do when sliced by time.
+    """
+    clocked = rows.withColumn("_clock", epoch_micros("created_at"))
+    return _with_running(clocked, keys, name, F.max, value, ["_clock"], strict=True).drop("_clock")
 
 
 def with_later_min(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add the smallest ``value`` among the key's strictly later rows: a forward as-of match."""
-    clock = -epoch_micros("created_at")
-    return _with_running_extreme(rows, keys, name, value, clock, F.min, F.least)
+    """The forward counterpart of :func:`with_earlier_max`."""
+    clocked = rows.withColumn("_clock", -epoch_micros("created_at"))
+    return _with_running(clocked, keys, name, F.min, value, ["_clock"], strict=True).drop("_clock")
 
 
-def _with_running_extreme(
+def _with_running(
     rows: DataFrame,
     keys: Sequence[str],
     name: str,
-    value: Column,
-    clock: Column,
     extreme: Aggregate,
-    either: Callable[..., Column],
+    value: Column,
+    order: Order,
+    strict: bool,
 ) -> DataFrame:
-    """The last row of each slice fetches the extreme of the slices before, and shares it."""
+    """The last row of each slice fetches the extreme of those before; a third pass shares it."""
+    either = F.greatest if extreme is F.max else F.least
     whole_slice = Window.partitionBy(*keys, SLICE)
-    in_slice = whole_slice.orderBy("_clock")
-    in_lane = Window.partitionBy(*keys, _LANE).orderBy("_clock")
+    in_slice = whole_slice.orderBy(*order)
+    frame = in_slice.rangeBetween(Window.unboundedPreceding, -1) if strict else in_slice
     local = {
-        name: extreme(value).over(in_slice.rangeBetween(Window.unboundedPreceding, -1)),
+        name: extreme(value).over(frame),
         "_so_far": extreme(value).over(in_slice),
-        _LANE: F.lead(SLICE).over(in_slice),
+        _LANE: _lane(F.lead(SLICE).over(in_slice).isNotNull()),
     }
+    in_lane = Window.partitionBy(*keys, _LANE).orderBy(*order)
     carried = extreme("_so_far").over(in_lane.rowsBetween(Window.unboundedPreceding, -1))
+    shared = F.when(F.col(SLICE).isNotNull(), extreme("_carried").over(whole_slice))
     return (
-        sliced(rows)
-        .withColumn("_clock", clock)
-        .withColumns(local)
-        .withColumn("_carried", F.when(F.col(_LANE).isNull(), carried))
-        .withColumn(name, either(F.col(name), extreme("_carried").over(whole_slice)))
-        .drop(SLICE, _LANE, "_clock", "_so_far", "_carried")
+        rows.withColumns(local)
+        .withColumn("_carried", _at_edges(carried))
+        .withColumn(name, either(name, shared))
+        .drop(_LANE, "_so_far", "_carried")
     )
 
 
@@ -106,7 +111,7 @@ def spans(
 
     Args:
         position: Orders the rows, and must not run against ``created_at``. Rows at the position
-            of an opening row belong to the span that it opens.
+            of an opening row must share its slice, and belong to the span that it opens.
         measures: Per output column, one of ``F.sum``, ``F.min`` and ``F.max`` and its input. The
             input may use the column ``start``.
 
@@ -119,11 +124,10 @@ def spans(
     end = F.lead("start").over(in_slice)
     interior = (F.row_number().over(in_slice) > 1) & end.isNotNull()
     pieces = (
-        sliced(rows)
-        .withColumn("start", F.max(F.when(opens, position)).over(whole_slice.orderBy(position)))
+        rows.withColumn("start", F.max(F.when(opens, position)).over(whole_slice.orderBy(position)))
         .groupBy(*keys, SLICE, "start")
         .agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
-        .withColumns({"end": end, _LANE: F.when(interior, F.col(SLICE))})
+        .withColumns({"end": end, _LANE: _lane(interior)})
     )
     lane = Window.partitionBy(*keys, _LANE)
     merged = [combine(name).alias(name) for name, (combine, _) in measures.items()]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fetchlens.jobs.session_table import read_sessions
 from fetchlens.jobs.thread_table import THREADS
 from fetchlens.plans.period import LOG_END
-from fetchlens.report.threads import WINNER_COLUMNS
 from fetchlens.sources.readers import read_events, read_feed, read_rules
 from fetchlens.sources.scratch import new_folder
 from fetchlens.sources.store import Store
@@ -36,7 +35,7 @@ def stream_thread_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a table of each thread's deciding event."""
     root, replay = new_folder(spark, "live-threads"), _replay_log(spark, data_dir)
     replay.run(live_report.maintain_threads(replay.stream, root))
-    return Store(spark, root).read(THREADS).select("thread_id", *WINNER_COLUMNS)
+    return THREADS.read(Store(spark, root))
 
 
 def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

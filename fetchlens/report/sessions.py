@@ -12,6 +12,7 @@ from fetchlens.functions.numbers import divide_half_up
 from fetchlens.functions.outcomes import LOGIN, SUCCESS, has_outcome
 from fetchlens.functions.times import MINUTE, elapsed, instant
 from fetchlens.operators.sequences import spans
+from fetchlens.operators.slicing import sliced_by_time
 from fetchlens.report.threads import CONNECTION, present, session_threads
 
 SESSION_KEY = (*CONNECTION, "login_time")
@@ -52,7 +53,7 @@ def intervals_between_prompts(threads: DataFrame) -> DataFrame:
         "first_success_at": (F.min, F.when(succeeded, time)),
     }
     return (
-        spans(marked, CONNECTION, time, present("prompt"), measures)
+        spans(sliced_by_time(marked), CONNECTION, time, present("prompt"), measures)
         .where(present("start"))
         .select(
             *CONNECTION,

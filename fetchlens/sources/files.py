@@ -26,6 +26,10 @@ class FileSystem:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self.hadoop.getContentSummary(self.path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self.hadoop.open(self.path(path))
         try:

@@ -7,10 +7,12 @@ are current::
     ROOT/daily_rates/<write id>/day=2025-01-31/part-*.parquet
     ROOT/commits/0000000007.json
 
-Readers follow the highest commit. A run that stops before it commits has changed nothing.
+Readers follow the highest commit. A run that stops before it commits has changed nothing. Nothing
+is ever deleted; :meth:`Store.superseded_folders` tells what can be.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fetchlens.operators.joins import join_on
 from fetchlens.sources.files import FileSystem
 
+logger = logging.getLogger(__name__)
+
 UNDATED = "undated"
 _UNDIVIDED = "all"
+MAX_APPENDED_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,6 @@ class Period:
 class Table:
     name: str
     schema: StructType
-    key: tuple[str, ...] = ()
     period: Period | None = None
     file_format: Literal["parquet", "json"] = "parquet"
 
@@ -80,13 +83,16 @@ class Store:
         wanted = sorted(by_period if periods is None else periods)
         return [f"{self.root}/{name}" for label in wanted for name in by_period.get(label, [])]
 
+    def size(self, table: Table) -> int:
+        """The bytes that the table's current rows take."""
+        return sum(map(self._files.size, self.folders(table)))
+
     def read(self, table: Table, periods: Iterable[str] | None = None) -> DataFrame:
         """The table's current rows; a table that was never written is empty."""
-        if folders := self.folders(table, periods):
-            reader = self.spark.read.schema(table.schema).option("mode", "FAILFAST")
-            return reader.load(folders, format=table.file_format)
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return self.spark.range(1).select(*columns).limit(0)
+        return self._load(table, self.folders(table, periods))
+
+    def clear(self, table: Table) -> None:
+        self._folders[table.name] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._folders[table.name] = self._write(table, rows)
@@ -98,24 +104,20 @@ class Store:
         kept = {label: current[label] for label in current.keys() - set(periods)}
         self._folders[table.name] = kept | written
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        written = self._write(table, rows)
-        current = self._folders.setdefault(table.name, {})
-        for label, names in written.items():
-            current.setdefault(label, []).extend(names)
-
-    def merge(self, table: Table, outgoing: DataFrame, incoming: DataFrame) -> None:
-        """Take the stored rows ``outgoing`` out and put ``incoming`` in.
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to an undivided table, and return them as they were written.
 
-        Only the periods of those rows are rewritten. Both inputs are read twice.
+        When appends have piled up many folders, the smaller half of them is rewritten as one.
         """
-        dated_by = table.period.column
-        periods = table.period.labels_in(outgoing.select(dated_by).union(incoming.select(dated_by)))
-        if periods:
-            stored = self.read(table, periods)
-            kept = join_on(stored, outgoing.select(*table.key), table.key, "left_anti")
-            merged = kept.unionByName(incoming.select(*table.schema.names))
-            self.replace_periods(table, merged, periods)
+        (added,) = self._write(table, rows)[_UNDIVIDED]
+        names = [*self._folders.get(table.name, {}).get(_UNDIVIDED, []), added]
+        if len(names) > MAX_APPENDED_FOLDERS:
+            names.sort(key=lambda name: self._files.size(f"{self.root}/{name}"))
+            half = len(names) // 2
+            small = self._load(table, [f"{self.root}/{name}" for name in names[:half]])
+            names[:half] = self._write(table, small)[_UNDIVIDED]
+        self._folders[table.name] = {_UNDIVIDED: names}
+        return self._load(table, [f"{self.root}/{added}"])
 
     def commit(self) -> None:
         """Publish all changes so far, together with ``notes``, by one rename."""
@@ -124,6 +126,29 @@ class Store:
         self._files.create_text(draft, json.dumps(state, sort_keys=True))
         self._files.move(draft, f"{self.root}/commits/{state['version']:010d}.json")
         self.version = state["version"]
+        logger.info("committed version %d of %s", self.version, self.root)
+
+    def superseded_folders(self) -> list[str]:
+        """The written folders of which nothing is current.
+
+        They can be removed once no job is writing, and nobody still reads an earlier commit.
+        """
+        written = {
+            f"{table}/{write_id}"
+            for table in self._folders
+            for write_id in self._files.names_in(f"{self.root}/{table}")
+        }
+        for by_period in self._folders.values():
+            for names in by_period.values():
+                written -= {"/".join(name.split("/")[:2]) for name in names}
+        return [f"{self.root}/{name}" for name in sorted(written)]
+
+    def _load(self, table: Table, folders: list[str]) -> DataFrame:
+        if folders:
+            reader = self.spark.read.schema(table.schema).option("mode", "FAILFAST")
+            return reader.load(folders, format=table.file_format)
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+        return self.spark.range(1).select(*columns).limit(0)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         name = f"{table.name}/{uuid.uuid4().hex}"

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fetchlens.functions.numbers import totals
 from fetchlens.functions.times import hour_of
 from fetchlens.jobs.ingest import quarantine, screened
 from fetchlens.sources.schemas import LONG, TEXT, TIME, schema_of
 from fetchlens.sources.store import Period, Store, Table
-from fetchlens.streaming.sink import updating_store
+from fetchlens.streaming.sink import add_counts, updating_store
 
 STATUS_COUNTS = Table(
     "status_counts",
     schema_of(event_hour=TIME, provider_id=TEXT, status=TEXT, event_count=LONG),
-    key=("event_hour", "provider_id", "status"),
     period=Period("event_hour", "week"),
 )
 # A line can be delivered again at any time, so the ids are kept for good.
@@ -37,13 +35,6 @@ def _count_batch(store: Store, feed: DataFrame, log: DataFrame) -> None:
     with screened(feed, known) as (lines, accepted):
         quarantine(store, lines)
         store.append(COUNTED_EVENTS, accepted)
-        arrivals = accepted.withColumns(
-            {"event_hour": hour_of("created_at"), "event_count": F.lit(1)}
-        ).select(*STATUS_COUNTS.schema.names)
-        weeks = STATUS_COUNTS.period.labels_in(arrivals)
-        counts = (
-            arrivals.unionByName(store.read(STATUS_COUNTS, weeks))
-            .groupBy(*STATUS_COUNTS.key)
-            .agg(*totals("event_count"))
-        )
-        store.replace_periods(STATUS_COUNTS, counts, weeks)
+        hour, one = hour_of("created_at").alias("event_hour"), F.lit(1).alias("event_count")
+        arrivals = accepted.select(hour, "provider_id", "status", one)
+        add_counts(store, STATUS_COUNTS, arrivals, ["event_count"])

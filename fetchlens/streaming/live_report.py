@@ -1,8 +1,7 @@
 """The report's tables, kept live while events arrive late, twice and out of order.
 
 An event counts however late it is, so no watermark could ever release a thread. The state is
-therefore the stored table of winners, not Spark's state store, and a batch rewrites only the weeks
-in which a winner changes.
+therefore the stored table of winners, not Spark's state store, and a batch writes only changes.
 """
 
 from datetime import datetime
@@ -12,19 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fetchlens.functions.numbers import totals
 from fetchlens.functions.outcomes import COUNT_COLUMNS, OUTCOMES, has_outcome
 from fetchlens.jobs.rate_table import DAILY_GROUP_SCHEMA
 from fetchlens.jobs.session_table import update_sessions
-from fetchlens.jobs.thread_table import THREADS, merging, update_threads
+from fetchlens.jobs.thread_table import merge_winners, update_threads, winner_table
 from fetchlens.report.rates import DAILY_GROUP, with_attempt_date
 from fetchlens.report.segments import with_segment
 from fetchlens.report.threads import attempts
 from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Period, Store, Table
-from fetchlens.streaming.sink import updating_store
+from fetchlens.streaming.sink import add_counts, updating_store
 
-ATTEMPTS = Table("attempts", THREADS.schema, THREADS.key, THREADS.period)
+ATTEMPTS = winner_table("attempts")
 DAILY_OUTCOMES = Table(
     "daily_outcomes",
     schema_of(DAILY_GROUP_SCHEMA, **dict.fromkeys(COUNT_COLUMNS, LONG)),
@@ -59,12 +57,6 @@ def _signed_counts(winners: DataFrame, sign: int) -> DataFrame:
 
 
 def _update_daily_outcomes(store: Store, events: DataFrame) -> None:
-    with merging(store, ATTEMPTS, attempts(events)) as (outgoing, incoming):
-        deltas = _signed_counts(incoming, +1).unionByName(_signed_counts(outgoing, -1))
-        weeks = DAILY_OUTCOMES.period.labels_in(deltas)
-        counts = (
-            deltas.unionByName(store.read(DAILY_OUTCOMES, weeks))
-            .groupBy(*DAILY_GROUP)
-            .agg(*totals(*COUNT_COLUMNS))
-        )
-        store.replace_periods(DAILY_OUTCOMES, counts.where(F.col("attempts") > 0), weeks)
+    outgoing, incoming = merge_winners(store, ATTEMPTS, attempts(events))
+    deltas = _signed_counts(incoming, +1).unionByName(_signed_counts(outgoing, -1))
+    add_counts(store, DAILY_OUTCOMES, deltas, COUNT_COLUMNS)

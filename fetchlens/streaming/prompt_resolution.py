@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fetchlens.functions.outcomes import LOGIN, SUCCESS, has_outcome
 from fetchlens.functions.times import epoch_micros, from_epoch_micros
 from fetchlens.operators.sequences import with_later_min
+from fetchlens.operators.slicing import sliced_by_time
 from fetchlens.report.threads import CONNECTION, present
 from fetchlens.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.store import Store, Table
@@ -55,7 +56,8 @@ def _resolve_batch(store: Store, events: DataFrame) -> None:
 
 def _settle(store: Store, waiting: DataFrame, is_final: Column) -> None:
     time = F.col("created_at")
-    matched = with_later_min(waiting, CONNECTION, "success_at", F.when(~F.col("is_prompt"), time))
+    success_time = F.when(~F.col("is_prompt"), time)
+    matched = with_later_min(sliced_by_time(waiting), CONNECTION, "success_at", success_time)
     in_time = F.col("success_at") <= time + F.lit(ANSWER_WITHIN)
     results = matched.where(F.col("is_prompt") & is_final).withColumns(
         {"prompted_at": time, "resolved_at": F.when(in_time, F.col("success_at"))}

@@ -14,7 +14,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -10,8 +10,8 @@ from fetchlens.functions.outcomes import SUCCESS, has_outcome, outcome_counts
 from fetchlens.functions.times import each_day, week_of
 from fetchlens.operators.joins import join_on
 from fetchlens.report.segments import with_segment
-from fetchlens.report.sessions import valid_sessions
-from fetchlens.report.threads import attempts, dated_attempts, present
+from fetchlens.report.sessions import sessions_of
+from fetchlens.report.threads import attempts, both_winners, dated_attempts, present
 from fetchlens.sources.scratch import materialize
 
 ACTIVITY_WINDOW_DAYS = (1, 7, 28)
@@ -29,8 +29,9 @@ def _with_provider_totals(pairs: DataFrame) -> DataFrame:
 def account_scorecard(events: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
     """Each account's use and live logins, and its successes against its providers' usual ones."""
     success_time = F.when(has_outcome(SUCCESS), F.col("created_at"))
-    usage = materialize(
-        attempts(events, "account_id", "provider_id", "user_id", "status", "created_at")
+    winners = materialize(both_winners(events))
+    usage = (
+        winners.where(F.col("wins_rates") & present("thread_id"))
         .groupBy("account_id", "provider_id", "user_id")
         .agg(*outcome_counts(SUCCESS), F.max(success_time).alias("last_success_at"))
     )
@@ -48,7 +49,7 @@ def account_scorecard(events: DataFrame, rules: DataFrame, as_of: datetime) -> D
         )
     )
     logins = (
-        valid_sessions(events, as_of)
+        sessions_of(winners.where("wins_sessions"), as_of)
         .groupBy("account_id")
         .agg(F.count_if("is_active").alias("active_sessions"))
     )

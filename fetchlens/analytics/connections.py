@@ -103,8 +103,9 @@ def connection_health(events: DataFrame) -> DataFrame:
         .when(has_outcome(SUCCESS, status="latest.status"), "healthy")
         .otherwise("failing")
     )
+    connection = Window.partitionBy(*CONNECTION)
     return (
-        slices.withColumn("last_success_at", F.max(success_at).over(Window.partitionBy(*CONNECTION)))
+        slices.withColumn("last_success_at", F.max(success_at).over(connection))
         .groupBy(*CONNECTION)
         .agg(
             *(F.max(name).alias(name) for name in ("latest", "last_success_at", "last_prompt_at")),

@@ -68,12 +68,12 @@ def live_sessions_daily(sessions: DataFrame, last_day: date) -> DataFrame:
     flows = ("opened", "closed", "logouts")
     opened_on, closed_on = day_of("login_time"), day_of("next_login_time")
 
-    def flow(day: Column, *happens: Column | bool) -> Column:
-        counts = (F.lit(it).cast("long").alias(name) for name, it in zip(flows, happens, strict=True))
+    def flow(day: Column, **happens: Column | bool) -> Column:
+        counts = (F.lit(happens.get(name, False)).cast("long").alias(name) for name in flows)
         return F.struct(day.alias("session_date"), *counts)
 
     both_ends = F.array(
-        flow(opened_on, True, False, False), flow(closed_on, False, True, closed_on > opened_on)
+        flow(opened_on, opened=True), flow(closed_on, closed=True, logouts=closed_on > opened_on)
     )
     key = ["provider_id", "session_date"]
     changes = sessions.select("provider_id", F.inline(both_ends)).groupBy(*key).agg(*totals(*flows))

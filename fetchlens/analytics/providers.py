@@ -14,8 +14,9 @@ from fetchlens.functions.times import each_day
 from fetchlens.operators.joins import join_on
 from fetchlens.operators.ranking import with_place
 from fetchlens.report.segments import CUSTOMER, with_segment
-from fetchlens.report.sessions import hours_percentile, valid_sessions
-from fetchlens.report.threads import attempts, dated_attempts
+from fetchlens.report.sessions import hours_percentile, sessions_of
+from fetchlens.report.threads import both_winners, dated_attempts, present
+from fetchlens.sources.scratch import materialize
 
 PROVIDER_DAY = ("provider_id", "attempt_date")
 
@@ -41,8 +42,9 @@ def provider_scorecard(events: DataFrame, rules: DataFrame, as_of: datetime) ->
     def of_customers(rows: DataFrame) -> DataFrame:
         return with_segment(rows, rules).where(F.col("seg") == CUSTOMER)
 
+    winners = materialize(both_winners(events))
     per_account = (
-        attempts(events, "provider_id", "account_id", "status")
+        winners.where(F.col("wins_rates") & present("thread_id"))
         .groupBy("provider_id", "account_id")
         .agg(*outcome_counts(*OUTCOMES))
     )
@@ -57,7 +59,7 @@ def provider_scorecard(events: DataFrame, rules: DataFrame, as_of: datetime) ->
         )
     )
     logins = (
-        of_customers(valid_sessions(events, as_of))
+        of_customers(sessions_of(winners.where("wins_sessions"), as_of))
         .groupBy("provider_id")
         .agg(F.count("*").alias("sessions"), hours_percentile(0.5).alias("p50_hours"))
     )

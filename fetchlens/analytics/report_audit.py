@@ -99,7 +99,8 @@ def report_history(events: DataFrame, first_build: date, last_build: date) -> Da
     builds = (last_build - first_build).days // 7 + 1
     days_late = F.datediff(day_of("loaded_at"), F.lit(first_build))
     # Builds are numbered from 0. Number ``builds`` stands for today, which knows every event.
-    known_from = F.when(days_late < 0, 0).otherwise(F.least(int_div(days_late, 7) + 1, F.lit(builds)))
+    next_build = F.least(int_div(days_late, 7) + 1, F.lit(builds))
+    known_from = F.when(days_late < 0, 0).otherwise(next_build)
     history = Window.partitionBy("thread_id").orderBy("known_from")
     standing = (
         events.where(present("thread_id", "provider_id"))

@@ -90,7 +90,7 @@ def thread_paths(events: DataFrame) -> DataFrame:
 
 
 def completion_latency(events: DataFrame) -> DataFrame:
-    """Milliseconds from a thread's first event to its first completion, per provider and initiator."""
+    """Per provider and initiator: the milliseconds from first event to first completion."""
     group = ["provider_id", "initiator"]
     finish = F.when(has_outcome(SUCCESS) & present("provider_id"), F.struct(*EVENT_ORDER, *group))
     latencies = (
@@ -101,7 +101,8 @@ def completion_latency(events: DataFrame) -> DataFrame:
         .withColumn("latency", elapsed("started_at", "created_at", MILLISECOND))
     )
     wanted = {"p50_ms": 50, "p95_ms": 95, "max_ms": 100}
-    return exact_percentiles(latencies, group, "latency", wanted).withColumnRenamed("size", "threads")
+    percentiles = exact_percentiles(latencies, group, "latency", wanted)
+    return percentiles.withColumnRenamed("size", "threads")
 
 
 def hidden_obstacles(events: DataFrame) -> DataFrame:

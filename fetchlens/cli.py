@@ -14,6 +14,8 @@ from fetchlens.session import build_session
 from fetchlens.sources import schemas
 from fetchlens.sources.readers import read_table
 from fetchlens.sources.store import Store
+from fetchlens.streaming import failure_alerts, live_report, prompt_resolution
+from fetchlens.streaming.inbox import catch_up, read_inbox
 
 _SOURCE = "a Parquet path, or table:NAME for a catalog table"
 _OPTIONS = {
@@ -22,6 +24,7 @@ _OPTIONS = {
     "rules": {"help": f"the segment rules: {_SOURCE}"},
     "log": {"help": "the folder of the stored event log"},
     "output": {"help": "the folder of the stored output"},
+    "inbox": {"help": "the folder in which Parquet files of events arrive"},
     "first": {"help": "the first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "last": {"help": "the last day, as YYYY-MM-DD", "type": date.fromisoformat},
 }
@@ -30,6 +33,13 @@ _SCHEMAS = {
     "feed": schemas.EVENT_FEED,
     "rules": schemas.SEGMENT_RULES,
 }
+_STREAMS = {
+    "threads": live_report.maintain_threads,
+    "outcomes": live_report.maintain_daily_outcomes,
+    "sessions": live_report.maintain_sessions,
+    "alerts": failure_alerts.raise_failure_alerts,
+    "prompts": prompt_resolution.resolve_prompts,
+}
 
 
 def _input(args: argparse.Namespace, option: str) -> DataFrame:
@@ -62,6 +72,16 @@ def backfill(args: argparse.Namespace) -> None:
     rate_table.backfill_rates(_input(args, "events"), args.output, args.first, args.last)
 
 
+def stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the event files that arrive in a folder."""
+    events = read_inbox(build_session(), args.inbox, schemas.EVENT_LOG)
+    job = _STREAMS[args.job](events, args.output)
+    if args.every:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(job)
+
+
 def payloads(args: argparse.Namespace) -> None:
     """Print the folders of the payloads that are currently published."""
     store = Store(build_session(), args.output)
@@ -83,9 +103,9 @@ def queries(_: argparse.Namespace) -> None:
 def query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     function = named_queries()[args.name]
-    options = {"as_of": args.as_of} if args.as_of else {}
-    if options and "as_of" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.name} does not depend on --as-of")
+    options = {name: value for name in ("as_of", "output") if (value := getattr(args, name))}
+    if unused := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} does not depend on {' or '.join(sorted(unused))}")
     result = function(build_session(), args.data, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -112,12 +132,16 @@ def _parser() -> argparse.ArgumentParser:
     add(seed, "events", "log")
     add(refresh, "feed", "rules", "log", "output", clocked=True)
     add(backfill, "events", "output", "first", "last")
+    live = add(stream, "inbox", "output")
+    live.add_argument("job", choices=_STREAMS)
+    live.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     add(payloads, "output")
     add(superseded, "output")
     add(queries)
     named = add(query, clocked=True)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="the folder of the input tables")
+    named.add_argument("--output", help="the folder for the tables that the query keeps")
     named.add_argument("--save", help="a new folder for all rows; otherwise the first are shown")
     return parser
 

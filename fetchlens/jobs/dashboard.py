@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fetchlens.jobs.ingest import LOG, ingest_feed
 from fetchlens.jobs.retry import Retry
+from fetchlens.jobs.side_by_side import side_by_side
 from fetchlens.report import payloads
-from fetchlens.report.rates import daily_outcome_rates
-from fetchlens.report.sessions import session_stats, valid_sessions
+from fetchlens.report.rates import outcome_rates
+from fetchlens.report.sessions import session_stats, sessions_of
+from fetchlens.report.threads import both_winners
 from fetchlens.sources.readers import read_table
 from fetchlens.sources.schemas import EVENT
+from fetchlens.sources.scratch import materialized
 from fetchlens.sources.store import Store, Table
 
 DAILY = Table("daily_payload", payloads.DAILY_PAYLOAD, file_format="json")
@@ -21,19 +24,23 @@ SESSIONS = Table("session_payload", payloads.SESSION_PAYLOAD, file_format="json"
 DEFAULT_RETRY = Retry()
 
 
-def daily_rows(events: DataFrame, rules: DataFrame) -> DataFrame:
-    return payloads.daily_payload(daily_outcome_rates(events), rules)
+def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, output: str) -> Store:
+    """Replace both payloads in one commit, so that readers never see a mix of two runs.
 
+    The log is read and shuffled once, so both payloads also show the same state of it.
+    """
+    store = Store(events.sparkSession, output)
+    with materialized(both_winners(events)) as winners:
 
-def session_rows(events: DataFrame, rules: DataFrame, as_of: datetime) -> DataFrame:
-    return payloads.session_payload(session_stats(valid_sessions(events, as_of)), rules)
+        def write_daily() -> None:
+            rates = outcome_rates(winners.where("wins_rates"))
+            store.replace(DAILY, payloads.daily_payload(rates, rules))
 
+        def write_sessions() -> None:
+            stats = session_stats(sessions_of(winners.where("wins_sessions"), as_of))
+            store.replace(SESSIONS, payloads.session_payload(stats, rules))
 
-def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, output: str) -> Store:
-    """Replace both payloads in one commit, so that readers never see a mix of two runs."""
-    store = Store(events.sparkSession, output)
-    store.replace(DAILY, daily_rows(events, rules))
-    store.replace(SESSIONS, session_rows(events, rules, as_of))
+        side_by_side(store.spark, write_daily, write_sessions)
     store.notes["as_of"] = as_of.isoformat()
     store.commit()
     return store
@@ -55,8 +62,8 @@ def build_dashboard(
 ) -> DataFrame:
     """Publish both payloads for the event log at ``source``, and summarize what was published.
 
-    Spark reads the log only while the payloads are written, so a retry covers both. A log that
-    lacks a column fails at once.
+    A run that fails to read the log, or to write, is tried again. A log that lacks a column fails
+    at once.
     """
     store = retry.run(
         lambda: publish_payloads(read_table(spark, source, EVENT), rules, as_of, output)

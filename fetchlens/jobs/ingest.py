@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from fetchlens.jobs.side_by_side import side_by_side
 from fetchlens.sources.feed import is_invalid, line_verdicts, new_events, parse_lines
 from fetchlens.sources.schemas import EVENT, EVENT_FEED, EVENT_LOG, LONG, TEXT, schema_of
 from fetchlens.sources.scratch import materialized
@@ -55,8 +56,11 @@ def ingest_feed(feed: DataFrame, root: str) -> DataFrame:
     """
     store = Store(feed.sparkSession, root)
     with screened(feed, store.read(LOG)) as (lines, accepted):
-        store.append(LOG, accepted)
-        quarantine(store, lines)
-        store.replace(VERDICTS, line_verdicts(lines, accepted))
+        side_by_side(
+            store.spark,
+            lambda: store.append(LOG, accepted),
+            lambda: quarantine(store, lines),
+            lambda: store.replace(VERDICTS, line_verdicts(lines, accepted)),
+        )
     store.commit()
     return store.read(VERDICTS)

@@ -18,7 +18,7 @@ _NUMBERS = ("log_hours_idle",)
 
 
 def attempt_examples(events: DataFrame) -> DataFrame:
-    """Each attempt with what was known before it: above all, how the connection's last one ended."""
+    """Each attempt with what was known before it, above all how the previous one ended."""
     tried = dated_attempts(events, *CONNECTION, "event_id", "initiator", "status")
     own = F.when(present("user_id"), F.struct(*EVENT_ORDER, outcome_name().alias("outcome")))
     idle_hours = elapsed("previous.created_at", "created_at", HOUR)

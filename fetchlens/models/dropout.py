@@ -60,7 +60,7 @@ def connection_examples(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def predict_dropout(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Give each connection that was used in the 28 days before ``cutoff`` its ``dropout_chance``."""
+    """Give each connection used in the 28 days before ``cutoff`` its ``dropout_chance``."""
     examples = materialize(connection_examples(events, cutoff))
     answer = [*CONNECTION, "dropped_out"]
     numbers = examples.drop(*answer, "is_training").columns

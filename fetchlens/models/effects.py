@@ -44,10 +44,11 @@ def account_provider_effects(
 
     def entities(kind: str, effect: Column) -> DataFrame:
         grouped = solved.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id"))
-        return grouped.agg(*totals("attempts", "successes"), (mean + effect).alias("adjusted_success"))
+        adjusted = (mean + effect).alias("adjusted_success")
+        return grouped.agg(*totals("attempts", "successes"), adjusted)
 
-    unexplained = F.sum(F.col("excess") - F.col("attempts") * F.col("effect"))
-    return entities("account", unexplained / _inertia()).union(entities("provider", F.max("effect")))
+    account_effect = F.sum(F.col("excess") - F.col("attempts") * F.col("effect")) / _inertia()
+    return entities("account", account_effect).union(entities("provider", F.max("effect")))
 
 
 def _inertia() -> Column:

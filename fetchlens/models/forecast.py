@@ -45,13 +45,14 @@ def common_shape(daily_totals: np.ndarray) -> np.ndarray:
 
 
 def forecast_provider_volume(events: DataFrame, start: date) -> DataFrame:
-    """Forecast two weeks from ``start`` from the days before it, beside ``actual`` and ``baseline``.
+    """Forecast the two weeks from ``start`` on, using only the days before it.
 
-    The baseline repeats the last week before ``start``.
+    Beside it stand the ``actual`` count and a ``baseline`` that repeats the last known week.
     """
     day, attempts = F.col("day"), F.col("attempts")
     day_number = F.datediff("attempt_date", F.lit(start)) + HISTORY_DAYS
-    days = materialize(provider_days(events).select("provider_id", day_number.alias("day"), attempts))
+    numbered = provider_days(events).select("provider_id", day_number.alias("day"), attempts)
+    days = materialize(numbered)
     history = days.where(day.between(0, HISTORY_DAYS - 1))
 
     daily_totals = np.zeros(HISTORY_DAYS)

@@ -1,8 +1,10 @@
 """Numbering rows in a global order."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.sources.scratch import materialize
@@ -25,15 +27,10 @@ def with_place(rows: DataFrame, order: Sequence[Column], limit: int | None = Non
         }
     )
     within_limit = F.lit(True) if limit is None else F.col("place") <= limit
-    # The sort samples its range bounds, so both readers below must see the same run of it.
+    # The sort samples its range bounds, so the sizes and the rows must come from one run of it.
     numbered = materialize(numbered.where(within_limit))
-    # One row per shuffle partition, whatever the size of the data.
-    sizes = numbered.groupBy("_part").count()
-    offset = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("_part")) - F.col("count")
-    offsets = sizes.select("_part", offset.alias("_offset"))
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn("place", F.col("place") + F.col("_offset"))
-        .where(within_limit)
-        .select("place", *rows.columns)
-    )
+    sizes = dict(numbered.groupBy("_part").count().collect())
+    offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<long>")[F.col("_part")]
+    placed = numbered.withColumn("place", F.col("place") + offset)
+    return placed.where(within_limit).select("place", *rows.columns)

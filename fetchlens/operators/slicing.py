@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.times import DAY, EPOCH, HOUR, elapsed, instant
+from fetchlens.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -23,17 +24,13 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 _SAMPLE_HITS = 20
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sliced_by_time(rows: DataFrame) -> DataFrame:
     """Slice every key by the clock. This suits long-lived keys, such as a user at a provider.
 
     A slice lasts an hour, or less where it takes that to spread a single day of a single key over
     all shuffle partitions.
     """
-    width = min(HOUR, DAY / _shuffle_partitions(rows))
+    width = min(HOUR, DAY / shuffle_partitions(rows.sparkSession))
     return rows.withColumn(SLICE, elapsed(instant(EPOCH), "created_at", width))
 
 
@@ -63,7 +60,7 @@ def slicing_hot_keys(
     result = work(whole.withColumn(SLICE, F.lit(None).cast("int")))
     if hot_hashes:
         hot = events.where(is_hot).distinct()
-        ranges = hot.repartitionByRange(_shuffle_partitions(events), *keys, *order)
+        ranges = hot.repartitionByRange(shuffle_partitions(events.sparkSession), *keys, *order)
         result = result.unionByName(work(ranges.withColumn(SLICE, F.spark_partition_id())))
     return result
 
@@ -74,4 +71,4 @@ def _hot_key_hashes(events: DataFrame, keys: Sequence[str]) -> list[int]:
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
     sizes = events.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [key_hash for key_hash, _ in hottest.take(4 * _shuffle_partitions(events))]
+    return [key_hash for key_hash, _ in hottest.take(4 * shuffle_partitions(events.sparkSession))]

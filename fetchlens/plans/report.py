@@ -22,6 +22,10 @@ TOP_ROWS = 100_000
 REFUSED_EXPORTS = Table("refused_exports", exports.REFUSAL, file_format="json")
 
 
+def _daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.daily_payload(daily_outcome_rates(spark, data_dir), read_rules(spark, data_dir))
+
+
 def dashboard_build(
     spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, output: str | None = None
 ) -> DataFrame:
@@ -33,7 +37,7 @@ def dashboard_build(
 
 def daily_payload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the compact daily outcome counts as JSON, and return what was written."""
-    rows = dashboard.daily_rows(read_events(spark, data_dir), read_rules(spark, data_dir))
+    rows = _daily_rows(spark, data_dir)
     return publish(dashboard.DAILY, rows, output or new_folder(spark, "daily-payload"))
 
 
@@ -41,7 +45,8 @@ def session_payload(
     spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, output: str | None = None
 ) -> DataFrame:
     """Write the compact session statistics as JSON, and return what was written."""
-    rows = dashboard.session_rows(read_events(spark, data_dir), read_rules(spark, data_dir), as_of)
+    stats = session_stats(spark, data_dir, as_of)
+    rows = payloads.session_payload(stats, read_rules(spark, data_dir))
     return publish(dashboard.SESSIONS, rows, output or new_folder(spark, "session-payload"))
 
 
@@ -111,11 +116,9 @@ def top_session_groups(
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the report's headline totals without publishing anything."""
-    rows = dashboard.daily_rows(read_events(spark, data_dir), read_rules(spark, data_dir))
-    return payloads.overall_summary(rows)
+    return payloads.overall_summary(_daily_rows(spark, data_dir))
 
 
 def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the attempts per account segment without publishing anything."""
-    rows = dashboard.daily_rows(read_events(spark, data_dir), read_rules(spark, data_dir))
-    return payloads.segment_totals(rows)
+    return payloads.segment_totals(_daily_rows(spark, data_dir))

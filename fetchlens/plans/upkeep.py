@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.analytics import identity
-from fetchlens.jobs import dashboard, export_history, ingest, rate_table, session_table, thread_table
+from fetchlens.jobs import (
+    dashboard,
+    export_history,
+    ingest,
+    rate_table,
+    session_table,
+    thread_table,
+)
 from fetchlens.operators.joins import compare_versions
 from fetchlens.plans.period import FEED_END, LOG_END
 from fetchlens.report.rates import DAILY_GROUP
@@ -37,7 +44,9 @@ def event_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     return ingest.ingest_feed(read_feed(spark, data_dir), root)
 
 
-def thread_status_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def thread_status_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the feed into the stored winners day by day, and mark what changed."""
     root = output or new_folder(spark, "threads")
     before = thread_table.start_threads(read_events(spark, data_dir), root)
@@ -99,7 +108,9 @@ def rate_export_merge(spark: SparkSession, data_dir: str, output: str | None = N
     return export_history.merge_exports(saved, rules, output or new_folder(spark, "history"))
 
 
-def event_log_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def event_log_compaction(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the events that decide either report as a smaller log that gives the same results."""
     rows = compact_log(read_events(spark, data_dir))
     return publish(COMPACTED_LOG, rows, output or new_folder(spark, "compacted-log"))

@@ -94,6 +94,11 @@ def sessions_among(intervals: DataFrame, as_of: datetime) -> DataFrame:
     return valid.withColumn("session_hours", _rounded_tenths(as_of) / 10).select(*SESSION_COLUMNS)
 
 
+def sessions_of(threads: DataFrame, as_of: datetime) -> DataFrame:
+    """The valid sessions that the given winners make."""
+    return sessions_among(intervals_between_prompts(threads), as_of)
+
+
 def intervals_in_log(events: DataFrame) -> DataFrame:
     return intervals_between_prompts(session_threads(events, *SESSION_INPUTS))
 

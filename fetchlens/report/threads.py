@@ -73,7 +73,8 @@ def dated_attempts(events: DataFrame, *columns: str) -> DataFrame:
 def compact_log(events: DataFrame) -> DataFrame:
     """Keep only the events that win their thread for the rates, for the sessions or for both."""
     has_user = present("user_id")
-    columns = [name for name in EVENT_LOG.names if name != "thread_id"]
+    kept = [name for name in EVENT_LOG.names if name in events.columns]
+    columns = [name for name in kept if name != "thread_id"]
     best = (
         events.where(present("provider_id"))
         .groupBy("thread_id")
@@ -89,5 +90,15 @@ def compact_log(events: DataFrame) -> DataFrame:
             present("event.user_id").alias("wins_sessions"),
         )
         .where(F.col("wins_rates") | F.col("wins_sessions"))
-        .select(*EVENT_LOG.names, "wins_rates", "wins_sessions")
+        .select(*kept, "wins_rates", "wins_sessions")
     )
+
+
+def both_winners(events: DataFrame) -> DataFrame:
+    """The compacted log in its smallest form, for jobs that need rates and sessions from one pass.
+
+    Thread ids make up most of the bytes, and from here on it matters only whether a thread has one.
+    So they become empty text.
+    """
+    compacted = compact_log(events.select(*EVENT.names))
+    return compacted.withColumn("thread_id", F.when(present("thread_id"), ""))

@@ -1,15 +1,27 @@
 """The Spark session that the command line and the tests run in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every column doubles the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches repeat the same plans, which are more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # A day of events is more streaming state than the heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -20,3 +32,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("fetchlens").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    configured = shuffle_partitions(spark)
+    spark.conf.set(_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -1,6 +1,6 @@
 """Read input tables with their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
     if missing := [name for name in schema.names if name not in found]:
         raise MissingColumnsError(f"{source} lacks the columns {', '.join(missing)}")
 
-    def conformed(field: StructField):
+    def conformed(field: StructField) -> Column | str:
         if found[field.name] == field.dataType:
             return field.name
         if found[field.name] == TimestampType():
@@ -38,6 +38,19 @@ def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFram
     return rows.select(*map(conformed, schema))
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved warehouse responses, one per file, as an export table.
+
+    The id is a hash of the file's name and time, so a response that is saved anew counts as new.
+    """
+    name, saved_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    return spark.read.text(folder, wholetext=True).select(
+        F.xxhash64(name, saved_at).alias("export_id"),
+        from_epoch_micros(F.unix_micros(saved_at)).alias("exported_at"),
+        F.col("value").alias("raw_json"),
+    )
+
+
 def events_path(data_dir: str) -> str:
     return f"{data_dir}/attempt_events.parquet"
 

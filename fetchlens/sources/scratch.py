@@ -29,6 +29,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/fetchlens/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a :func:`new_folder` that is removed when the application ends."""
+    folder = new_folder(spark, label)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    files.hadoop.deleteOnExit(files.path(folder))
+    return folder
+
+
 def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -40,11 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and also gives later joins the true size of the
     rows and lets later scans skip columns.
     """
-    folder = new_folder(rows.sparkSession, "rows")
-    stored = _write_and_reopen(rows, folder)
-    files = FileSystem(rows.sparkSession, folder)
-    files.hadoop.deleteOnExit(files.path(folder))
-    return stored
+    return _write_and_reopen(rows, f"{temporary_folder(rows.sparkSession, 'rows')}/table")
 
 
 @contextmanager

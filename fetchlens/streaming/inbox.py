@@ -1,17 +1,19 @@
 """A folder of arriving Parquet files as a stream, and the replay of a table through one."""
 
-from collections.abc import Iterator
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fetchlens.functions.times import epoch_micros
+from fetchlens.session import shuffle_partitions, using_shuffle_partitions
 from fetchlens.sources.files import FileSystem
-from fetchlens.sources.scratch import new_folder
+from fetchlens.sources.scratch import temporary_folder
 
-REPLAY_DELIVERIES = 3
+MIN_DELIVERIES = 3
+ROWS_PER_PARTITION = 1_000_000
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -31,29 +33,36 @@ def catch_up(writer: DataStreamWriter) -> None:
 class Replay:
     """Plays a table back in the order of its ``arrival`` column, to bring a new job up to date."""
 
-    def __init__(self, rows: DataFrame, arrival: str, deliveries: int = REPLAY_DELIVERIES):
-        spark = rows.sparkSession
-        folder = new_folder(spark, "replay")
+    def __init__(self, rows: DataFrame, arrival: str):
+        spark = self._spark = rows.sparkSession
+        folder = temporary_folder(spark, "replay")
         self._files = FileSystem(spark, folder)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
 
-        clock = epoch_micros(arrival)
-        shares = [step / deliveries for step in range(1, deliveries)]
-        cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01)
-        number = sum(((clock > cut).cast("int") for cut in cuts), F.lit(0))
-        numbered = rows.withColumn("delivery", F.format_string("%05d", number))
+        # Partitions with state are never coalesced, and each writes files in every batch. So a
+        # small table gets only as many as it needs, and a large one gets more deliveries.
+        needed = math.ceil(rows.count() / ROWS_PER_PARTITION)
+        cores = spark.sparkContext.defaultParallelism
+        self._partitions = min(shuffle_partitions(spark), max(needed, cores))
+        deliveries = max(MIN_DELIVERIES, math.ceil(needed / self._partitions))
+        numbered = rows.withColumn("delivery", _delivery_name(rows, arrival, deliveries))
         numbered.write.partitionBy("delivery").parquet(self._waiting)
 
         self._files.make_folder(self._inbox)
         self.stream = read_inbox(spark, self._inbox, rows.schema)
 
-    def deliveries(self) -> Iterator[str]:
-        """Move the waiting deliveries into the stream's inbox, one per step."""
-        for name in self._files.names_in(self._waiting):
-            self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
-            yield name
-
     def run(self, writer: DataStreamWriter) -> None:
         """Put each waiting delivery through ``writer``, as a micro-batch of its own."""
-        for _ in self.deliveries():
-            catch_up(writer)
+        with using_shuffle_partitions(self._spark, self._partitions):
+            for name in self._files.names_in(self._waiting):
+                self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
+                catch_up(writer)
+
+
+def _delivery_name(rows: DataFrame, arrival: str, deliveries: int) -> Column:
+    """Names that sort in arrival order, and divide the rows about equally."""
+    clock = epoch_micros(arrival)
+    shares = [step / deliveries for step in range(1, deliveries)]
+    cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.1 / deliveries)
+    earlier = [F.when(clock <= cut, f"{number:05d}") for number, cut in enumerate(cuts)]
+    return F.coalesce(*earlier, F.lit(f"{len(cuts):05d}"))

@@ -4,8 +4,7 @@ An event counts however late it is, so no watermark could ever release a thread.
 therefore the stored table of winners, not Spark's state store, and a batch writes only changes.
 """
 
-from datetime import datetime
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +34,18 @@ def maintain_threads(events: DataFrame, root: str) -> DataStreamWriter:
     return updating_store(events, root, update_threads)
 
 
-def maintain_sessions(events: DataFrame, root: str, as_of: datetime) -> DataStreamWriter:
-    """Insert, update and delete login sessions after each batch."""
-    return updating_store(events, root, partial(update_sessions, as_of=as_of))
+def maintain_sessions(
+    events: DataFrame, root: str, as_of: datetime | None = None
+) -> DataStreamWriter:
+    """Insert, update and delete login sessions after each batch.
+
+    Active sessions run until ``as_of``, or else until the time of the latest batch.
+    """
+
+    def update(store: Store, batch: DataFrame) -> None:
+        update_sessions(store, batch, as_of or datetime.now(UTC))
+
+    return updating_store(events, root, update)
 
 
 def maintain_daily_outcomes(events: DataFrame, root: str) -> DataStreamWriter:

@@ -5,7 +5,9 @@ import pytest
 
 from fetchlens import cli
 from fetchlens.jobs.rate_table import RATES
+from fetchlens.jobs.thread_table import THREADS
 from fetchlens.plans.sql import plain_sql
+from fetchlens.sources.readers import read_events
 from fetchlens.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 
@@ -45,6 +47,13 @@ def test_backfill(spark, run, root):
     assert sorted(days) == ["2025-02-03", "2025-02-04"]
 
 
+def test_a_stream_catches_up_with_its_inbox(spark, run, root, small_data):
+    read_events(spark, small_data).write.parquet(f"{root}/inbox")
+    run("stream threads --inbox {root}/inbox --output {root}/live")
+    expected = run_sql(plain_sql("final_thread_status"), small_data)
+    assert_same_rows(THREADS.read(Store(spark, f"{root}/live")), expected)
+
+
 def test_a_named_query_is_listed_and_saved(spark, run, root, small_data):
     assert any(line.startswith("session_stats ") for line in run("queries"))
     run("query session_stats --data {data} --as-of 2025-04-01 --save {root}")

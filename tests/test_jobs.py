@@ -74,6 +74,16 @@ def test_payloads_are_compact_ordered_json_with_nulls(spark, setting, rules, roo
     ]
 
 
+def test_neither_payload_is_published_if_one_fails(spark, rules, root, monkeypatch):
+    def broken(*_):
+        raise OSError("no space left, for the test")
+
+    monkeypatch.setattr(dashboard, "session_stats", broken)
+    with pytest.raises(OSError, match="no space left"):
+        dashboard.publish_payloads(frame(spark, ONE_SESSION), rules, AS_OF, root)
+    assert not Store(spark, root).has(dashboard.DAILY)
+
+
 def test_an_unreadable_log_is_tried_three_times(spark, rules, root, tmp_path, waits):
     with pytest.raises(AnalysisException):
         dashboard.build_dashboard(spark, str(tmp_path / "absent"), rules, AS_OF, root)
@@ -225,7 +235,8 @@ def test_late_events_merge_split_and_move_stored_sessions(spark, root, stop_at_c
 
 
 def test_a_later_clock_alone_admits_a_session_that_was_too_short(spark, root):
-    log = [event(n, status, f"2025-01-09 23:59:0{n}") for n, status in enumerate([LOGIN, DONE, DONE])]
+    statuses = [LOGIN, DONE, DONE]
+    log = [event(n, status, f"2025-01-09 23:59:0{n}") for n, status in enumerate(statuses)]
     assert session_table.start_sessions(frame(spark, log), AS_OF, root).isEmpty()
     sessions = session_table.refresh_sessions(frame(spark, []), datetime(2025, 1, 11), root)
     assert sessions.select("is_active", "session_hours").collect() == [(True, 24.0)]

@@ -44,7 +44,8 @@ def brute_force_odds(rows: list[dict]) -> dict[tuple, tuple[int, float]]:
     chances = {(provider, DONE): 1.0 for provider, _ in moves}
     for _ in range(2000):
         for node, targets in moves.items():
-            chances[node] = sum(n * chances.get(to, 0) for to, n in targets.items()) / targets.total()
+            completing = sum(n * chances.get(target, 0) for target, n in targets.items())
+            chances[node] = completing / targets.total()
     return {node: (targets.total(), chances[node]) for node, targets in moves.items()}
 
 
@@ -100,7 +101,8 @@ def test_correlations_do_not_depend_on_the_tiling(spark, medium_data):
 
 def test_unseen_and_null_categories_get_a_chance(spark):
     schema = schema_of(kind=TEXT, label=FLAG)
-    rows = [{"kind": kind, "label": n < good} for kind, good in [("a", 9), (None, 1)] for n in range(10)]
+    true_in_ten = {"a": 9, None: 1}
+    rows = [{"kind": it, "label": n < true_in_ten[it]} for it in true_in_ten for n in range(10)]
     model = ChanceModel(frame(spark, rows * 5, schema), "label", [], ["kind"])
     asked = frame(spark, [{"kind": kind} for kind in ("a", None, "unseen")], schema)
     chances = dict(model.score(asked, "chance").select("kind", "chance").collect())

@@ -60,6 +60,8 @@ def test_ordinary_threads_are_shuffled_and_sorted_once(spark, small_data, plan_o
     assert (before_counting.count("Exchange"), before_counting.count("Sort")) == (1, 1)
 
 
-@pytest.mark.parametrize("query", [report.daily_payload_from_json, report.session_payload_from_json])
+@pytest.mark.parametrize(
+    "query", [report.daily_payload_from_json, report.session_payload_from_json]
+)
 def test_each_response_is_parsed_once(spark, small_data, plan_of, query):
     assert plan_of(query(spark, small_data)).count("from_json(") == 1

@@ -1,5 +1,8 @@
 """Every query with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from fetchlens.operators.slicing import HOT_KEY_ROWS_SETTING
@@ -11,23 +14,34 @@ QUERIES = named_queries()
 EXACT = [name for name in QUERIES if has_sql(name)]
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(plain_sql(name), data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark) -> dict[tuple[str, str], Future]:
+    """Run the selected cases side by side, since a query on tiny tables uses only one core."""
+    session = spark.newSession()
+    # Half an hour off the full hours, and with a change to summer time inside the log.
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "7")
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](session, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data))
+            for name, data in ((case["name"], case["data"]) for case in cases)
+        }
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables_in_another_time_zone(spark, setting, awkward_data, name):
-    # Half an hour off the full hours, and with a change to summer time inside the log.
-    setting("spark.sql.session.timeZone", "America/St_Johns")
-    setting(HOT_KEY_ROWS_SETTING, 7)
-    assert check(spark, name, awkward_data) > 0
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+def test_rows_equal_those_of_the_sql(request, results, name, data):
+    expected = run_sql(plain_sql(name), request.getfixturevalue(data))
+    assert_same_rows(results[name, data].result(), expected)
+    assert expected.num_rows or data != "awkward_data"
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_data, name):
-    if has_sql(name):
-        check(spark, name, empty_data)
-    else:
-        assert QUERIES[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
+@pytest.mark.parametrize("data", ["small_data", "empty_data"])
+def test_other_queries_give_rows_unless_the_tables_are_empty(results, name, data):
+    assert (results[name, data].result().num_rows == 0) == (data == "empty_data")

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from fetchlens.sources import scratch
 from fetchlens.sources import store as store_module
 from fetchlens.sources.keyed_table import KeyedTable
-from fetchlens.sources.readers import MissingColumnsError, read_table
-from fetchlens.sources.schemas import DATE, LONG, TEXT, TIME, schema_of
+from fetchlens.sources.readers import MissingColumnsError, read_export_files, read_table
+from fetchlens.sources.schemas import DATE, EXPORTS, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.store import Period, Store, Table, publish
 from tests.samples import frame
 
@@ -36,6 +37,18 @@ def test_a_catalog_table_can_be_the_source(spark):
     assert ids(read_table(spark, "table:three_numbers", NUMBERS.schema)) == [0, 1, 2]
 
 
+def test_saved_response_files_become_an_export_table(spark, tmp_path):
+    texts = ["[]", '[\n  {"provider_name": "Ünï"}\n]']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_text(text, encoding="utf-8")
+        os.utime(tmp_path / f"{number}.json", (60, 60))
+    saved = read_export_files(spark, str(tmp_path))
+    assert saved.dtypes == frame(spark, [], EXPORTS).dtypes
+    rows = saved.collect()
+    assert {row[1:] for row in rows} == {(datetime(1970, 1, 1, 0, 1), text) for text in texts}
+    assert len({row.export_id for row in rows}) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

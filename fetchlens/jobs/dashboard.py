@@ -79,6 +79,8 @@ def refresh_dashboard(
     A run that stopped between the two steps is finished by running again: the load then finds
     nothing new, and the publication proceeds.
     """
+    if not Store(feed.sparkSession, log_root).has(LOG):
+        raise ValueError(f"{log_root} holds no event log; the feed alone would replace all history")
     ingest_feed(feed, log_root)
     events = Store(feed.sparkSession, log_root).read(LOG)
     store = publish_payloads(events, rules, as_of, output)

@@ -52,7 +52,7 @@ def ingest_feed(feed: DataFrame, root: str) -> DataFrame:
     """Append the feed's new events to the stored log, and return each line's verdict.
 
     The log and the quarantine change in one commit. When the same feed is loaded again, its events
-    are in the log already and are judged duplicates.
+    are in the log already and count as duplicates.
     """
     store = Store(feed.sparkSession, root)
     with screened(feed, store.read(LOG)) as (lines, accepted):

@@ -56,13 +56,20 @@ def backfill_rates(events: DataFrame, root: str, first: date, last: date) -> Dat
     """Recompute the days ``first`` through ``last`` from the whole log, and return the table.
 
     Events outside the range still compete, since a completion or a later event takes its thread
-    out of the range. Only earlier events that are no completions can be skipped.
+    out of the range. If winners are stored too, they are brought up to date, so that a later
+    refresh does not undo the backfill.
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     days = [str(first + timedelta(days=step)) for step in range((last - first).days + 1)]
-    contenders = events.where(has_outcome(SUCCESS) | (day_of("created_at") >= first))
     store = Store(events.sparkSession, root)
-    store.replace_periods(RATES, daily_outcome_rates(contenders), days)
+    if THREADS.exists(store):
+        update_threads(store, events)
+        rates = outcome_rates(THREADS.read(store))
+    else:
+        # An earlier event can beat one inside the range only if it is a completion.
+        may_win = has_outcome(SUCCESS) | (day_of("created_at") >= first)
+        rates = daily_outcome_rates(events.where(may_win))
+    store.replace_periods(RATES, rates, days)
     store.commit()
     return store.read(RATES)

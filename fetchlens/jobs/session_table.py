@@ -18,7 +18,7 @@ from fetchlens.report.sessions import (
     login_worked,
     sessions_among,
 )
-from fetchlens.report.threads import CONNECTION, session_threads
+from fetchlens.report.threads import CONNECTION, present, session_threads
 from fetchlens.sources.keyed_table import KeyedTable
 from fetchlens.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.scratch import materialized
@@ -61,23 +61,48 @@ def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
 
 
 def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
-    """Merge one batch of events, without committing.
-
-    Only connections that gain or lose a winner are recounted, and only the sessions that come out
-    different are inserted, updated or deleted.
-    """
+    """Merge one batch of events, without committing."""
     changes = merge_winners(store, SESSION_THREADS, session_threads(events))
     if SESSIONS.exists(store):
-        with materialized(changes.both().select(*CONNECTION).distinct()) as affected:
-            stored = SESSIONS.read(store, among=affected)
-            threads = join_on(SESSION_THREADS.read(store), affected, CONNECTION, "left_semi")
-            compared = compare_versions(stored, _working_logins(threads), SESSION_KEY)
-            SESSIONS.update(store, compared.where(F.col("change_kind") != "kept"))
+        with materialized(_affected_stretches(changes.both(), SESSIONS.read(store))) as stretches:
+            _recount(store, stretches)
     else:
         SESSIONS.replace(store, _working_logins(changes.incoming))
     store.notes[_CLOCK] = as_of.isoformat()
 
 
+def _affected_stretches(changed_winners: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The connections that gain or lose a winner, each with the time to ``recount_from``.
+
+    That is the last stored login before the earliest change, or null if there is none. Its prompt
+    still stands, so nothing before it can have changed.
+    """
+    affected = (
+        changed_winners.where(present("created_at"))
+        .groupBy(*CONNECTION)
+        .agg(F.min("created_at").alias("changed_from"))
+    )
+    standing_login = F.when(F.col("login_time") < F.col("changed_from"), F.col("login_time"))
+    return (
+        join_on(sessions, affected, CONNECTION)
+        .unionByName(affected, allowMissingColumns=True)
+        .groupBy(*CONNECTION)
+        .agg(F.max(standing_login).alias("recount_from"))
+    )
+
+
+def _recount(store: Store, stretches: DataFrame) -> None:
+    """Insert, update and delete the sessions that come out different within the stretches."""
+
+    def within(table: KeyedTable, time: str) -> DataFrame:
+        rows = join_on(table.read(store), stretches, CONNECTION)
+        return rows.where(F.col(time) >= F.coalesce("recount_from", time)).drop("recount_from")
+
+    recounted = _working_logins(within(SESSION_THREADS, "created_at"))
+    compared = compare_versions(within(SESSIONS, "login_time"), recounted, SESSION_KEY)
+    SESSIONS.update(store, compared.where(F.col("change_kind") != "kept"))
+
+
 def refresh_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
     """Merge new and late events, move the clock to ``as_of``, and return the valid sessions."""
     store = Store(events.sparkSession, root)

@@ -40,7 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> D
     if profiles.isEmpty():
         return profiles.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    model = KMeans(k=clusters, seed=seed).fit(points)
+    # The default solver can fail when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, solver="row").fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     assigned = _fill_clusters(profiles, centres, clusters)
     means = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, SHARES)).alias("mean"))

@@ -12,7 +12,7 @@ checked AS (
                 WHEN event_id IS NULL THEN 'no_id'
                 WHEN time_text IS NOT NULL AND created_at IS NULL THEN 'bad_time' END AS fault
     FROM objects),
-judged AS (
+verdicts AS (
     SELECT *,
            CASE WHEN fault IS NOT NULL THEN fault
                 WHEN event_id IN (SELECT event_id FROM attempt_events)
@@ -21,7 +21,7 @@ judged AS (
                 THEN 'duplicate'
                 ELSE 'accepted' END AS verdict
     FROM checked),
-kept AS (SELECT *, CASE WHEN verdict = 'accepted' THEN line END AS event FROM judged)
+kept AS (SELECT *, CASE WHEN verdict = 'accepted' THEN line END AS event FROM verdicts)
 SELECT line_id, event_id, verdict,
        event ->> 'thread_id' AS thread_id,
        event ->> 'user_id' AS user_id,

@@ -4,6 +4,7 @@ The job is restarted from its checkpoint for each delivery, as a scheduled strea
 query works in a new folder under ``spark.checkpoint.dir``.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,11 @@ from fetchlens.sources.store import Store
 from fetchlens.streaming import failure_alerts, feed_counts, live_report, prompt_resolution
 from fetchlens.streaming.inbox import Replay, catch_up
 
+_NOT_MONITORED = ("thread_id", "provider_name", "initiator")
 
-def _replay_log(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_events(spark, data_dir), "loaded_at")
+
+def _replay_log(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> Replay:
+    return Replay(read_events(spark, data_dir).drop(*without), "loaded_at")
 
 
 def stream_feed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def stream_valid_sessions(
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into alerts for six-hour windows in which a provider mostly fails."""
-    root, replay = new_folder(spark, "failure-alerts"), _replay_log(spark, data_dir)
+    root = new_folder(spark, "failure-alerts")
+    replay = _replay_log(spark, data_dir, without=_NOT_MONITORED)
     job = failure_alerts.raise_failure_alerts(replay.stream, root)
     replay.run(job)
     failure_alerts.send_heartbeat(spark, root, failure_alerts.END_OF_LOG)
@@ -66,6 +70,7 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_prompt_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into each login prompt's next success within a day, if there is one."""
-    root, replay = new_folder(spark, "prompt-resolution"), _replay_log(spark, data_dir)
+    root = new_folder(spark, "prompt-resolution")
+    replay = _replay_log(spark, data_dir, without=_NOT_MONITORED)
     replay.run(prompt_resolution.resolve_prompts(replay.stream, root))
     return prompt_resolution.resolve_remaining_prompts(spark, root)

@@ -19,6 +19,7 @@ from fetchlens.jobs import (
     session_table,
     thread_table,
 )
+from fetchlens.jobs.side_by_side import side_by_side
 from fetchlens.operators.joins import compare_versions
 from fetchlens.plans.period import FEED_END, LOG_END
 from fetchlens.report.rates import DAILY_GROUP
@@ -97,8 +98,11 @@ def dashboard_refresh(
     root = output or new_folder(spark, "dashboard")
     log_root, site = f"{root}/log", f"{root}/dashboard"
     events, rules = read_events(spark, data_dir), read_rules(spark, data_dir)
-    ingest.start_log(events, log_root)
-    dashboard.start_dashboard(events, rules, built_at, site)
+    side_by_side(
+        spark,
+        lambda: ingest.start_log(events, log_root),
+        lambda: dashboard.start_dashboard(events, rules, built_at, site),
+    )
     return dashboard.refresh_dashboard(read_feed(spark, data_dir), rules, as_of, log_root, site)
 
 

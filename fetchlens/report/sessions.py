@@ -17,10 +17,11 @@ from fetchlens.report.threads import CONNECTION, present, session_threads
 
 SESSION_KEY = (*CONNECTION, "login_time")
 SESSION_GROUP = ("user_id", "account_id", "provider_name")
+_FROM_PROMPT = ("account_id", "provider_name")
 # What the sessions need to know of a winner.
-SESSION_INPUTS = (*CONNECTION, "account_id", "provider_name", "status", "created_at", "event_id")
+SESSION_INPUTS = (*CONNECTION, *_FROM_PROMPT, "status", "created_at", "event_id")
 
-_IDENTITY = (*SESSION_KEY, "next_login_time", "account_id", "provider_name", "is_active")
+_IDENTITY = (*SESSION_KEY, "next_login_time", *_FROM_PROMPT, "is_active")
 _COUNTS = ("fetch_attempts", "successful_fetches")
 INTERVAL_COLUMNS = (*_IDENTITY, "elapsed_minutes", *_COUNTS)
 SESSION_COLUMNS = (*_IDENTITY, "session_hours", *_COUNTS)
@@ -44,7 +45,7 @@ def intervals_between_prompts(threads: DataFrame) -> DataFrame:
         *CONNECTION,
         "created_at",
         has_outcome(SUCCESS).alias("succeeded"),
-        F.when(is_prompt, F.struct("event_id", "account_id", "provider_name")).alias("prompt"),
+        F.when(is_prompt, F.struct("event_id", *_FROM_PROMPT)).alias("prompt"),
     )
     measures = {
         "prompt": (F.max, F.col("prompt")),
@@ -100,7 +101,9 @@ def sessions_of(threads: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def intervals_in_log(events: DataFrame) -> DataFrame:
-    return intervals_between_prompts(session_threads(events, *SESSION_INPUTS))
+    """The intervals of an event log. Only prompts carry their names through the thread shuffle."""
+    names = {name: F.when(has_outcome(LOGIN), F.col(name)) for name in _FROM_PROMPT}
+    return intervals_between_prompts(session_threads(events.withColumns(names), *SESSION_INPUTS))
 
 
 def login_intervals(events: DataFrame, as_of: datetime) -> DataFrame:

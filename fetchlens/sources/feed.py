@@ -1,4 +1,4 @@
-"""Turn the raw JSON lines of the event feed into log events, and judge every line."""
+"""Turn the raw JSON lines of the event feed into log events, and give each line a verdict."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -45,18 +45,18 @@ class KeyedTable:
         return store.has(self._settled)
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of ``among``, which has key columns only."""
+        """The current rows, or only those whose key occurs in ``among``."""
 
         def stored(table: Table) -> DataFrame:
             rows = store.read(table)
-            return rows if among is None else join_on(rows, among, among.columns, "left_semi")
+            return rows if among is None else join_on(rows, among, self.key, "left_semi")
 
         settled = stored(self._settled)
         if not store.folders(self._changes):
             return settled
-        newest = F.max_by("new", "update_no").alias("new")
-        latest = stored(self._changes).groupBy(*self.key).agg(newest)
-        return join_on(settled, latest, self.key, "left_anti").union(self._side(latest, "new"))
+        changes = stored(self._changes)
+        latest = changes.groupBy(*self.key).agg(F.max_by("new", "update_no").alias("new"))
+        return join_on(settled, changes, self.key, "left_anti").union(self._side(latest, "new"))
 
     def replace(self, store: Store, rows: DataFrame) -> None:
         store.replace(self._settled, rows)

@@ -13,7 +13,9 @@ from fetchlens.sources.files import FileSystem
 from fetchlens.sources.scratch import temporary_folder
 
 MIN_DELIVERIES = 3
-ROWS_PER_PARTITION = 1_000_000
+# Keeps a delivery, and with it a job's state, in proportion to the cluster.
+ROWS_PER_PARTITION = 2_000_000
+ROWS_PER_FILE = 250_000
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -39,14 +41,13 @@ class Replay:
         self._files = FileSystem(spark, folder)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
 
-        # Partitions with state are never coalesced, and each writes files in every batch. So a
-        # small table gets only as many as it needs, and a large one gets more deliveries.
-        needed = math.ceil(rows.count() / ROWS_PER_PARTITION)
-        cores = spark.sparkContext.defaultParallelism
-        self._partitions = min(shuffle_partitions(spark), max(needed, cores))
-        deliveries = max(MIN_DELIVERIES, math.ceil(needed / self._partitions))
+        size = rows.count()
+        # Partitions with state are never coalesced, and each writes files in every batch.
+        self._partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        deliveries = max(MIN_DELIVERIES, math.ceil(size / (ROWS_PER_PARTITION * self._partitions)))
         numbered = rows.withColumn("delivery", _delivery_name(rows, arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        writer = numbered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy("delivery").parquet(self._waiting)
 
         self._files.make_folder(self._inbox)
         self.stream = read_inbox(spark, self._inbox, rows.schema)

@@ -124,6 +124,7 @@ def awkward_events(seed: int, threads: int, first_id: int = 0) -> list[dict]:
     for thread in range(threads):
         user, provider = rng.choices(list(accounts), [5, 2, 2, 1])[0], rng.choice(list(names))
         time = datetime(2025, 3, 8) + timedelta(hours=3 * rng.randrange(8 * 26))
+        time -= timedelta(days=rng.choices([0, 26, 52], [6, 1, 1])[0])
         in_outage = thread % 12 == 0
         if in_outage:
             provider, time = "p2", datetime(2025, 3, 25) + timedelta(hours=rng.randrange(40))

@@ -128,6 +128,11 @@ def test_a_refresh_that_stops_before_publishing_is_finished_by_the_next(
     assert Store(spark, log_root).read(ingest.LOG).count() == 4
 
 
+def test_a_refresh_refuses_a_folder_without_a_log(spark, rules, root):
+    with pytest.raises(ValueError, match="no event log"):
+        dashboard.refresh_dashboard(frame(spark, [], EVENT_FEED), rules, AS_OF, root, root)
+
+
 def test_a_feed_is_loaded_and_quarantined_once(spark, root, stop_at_commit):
     new, later = event(4, DONE, "2025-01-05 01:02:03.000004"), datetime(2025, 4, 2)
     # Lines 1, 4 and 5 are deliberately corrupted for the test.
@@ -209,6 +214,14 @@ def test_a_backfill_replaces_its_range_and_lets_outside_events_compete(spark, ro
     assert untouched == {"2025-01-01", "2025-01-05", "undated"}
 
 
+def test_a_refresh_does_not_undo_a_backfill(spark, root):
+    missed, new, day = event(4, DONE, "2025-01-02"), event(5, DONE, "2025-01-02"), date(2025, 1, 2)
+    rate_table.start_rates(frame(spark, ONE_SESSION), root)
+    rate_table.backfill_rates(frame(spark, [*ONE_SESSION, missed]), root, day, day)
+    refreshed = rate_table.refresh_rates(frame(spark, [new]), root)
+    assert_same_rows(refreshed, daily_outcome_rates(frame(spark, [*ONE_SESSION, missed, new])))
+
+
 def test_late_events_merge_split_and_move_stored_sessions(spark, root, stop_at_commit):
     log = [
         event(1, LOGIN, "2025-01-01 00:00"),

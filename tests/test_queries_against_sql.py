@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 EXACT = [name for name in QUERIES if has_sql(name)]
+DATA = ["small_data", "awkward_data", "empty_data"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def results(request, spark) -> dict[tuple[str, str], Future]:
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("data", DATA)
 def test_rows_equal_those_of_the_sql(request, results, name, data):
     expected = run_sql(plain_sql(name), request.getfixturevalue(data))
     assert_same_rows(results[name, data].result(), expected)
@@ -42,6 +43,6 @@ def test_rows_equal_those_of_the_sql(request, results, name, data):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
-@pytest.mark.parametrize("data", ["small_data", "empty_data"])
+@pytest.mark.parametrize("data", DATA)
 def test_other_queries_give_rows_unless_the_tables_are_empty(results, name, data):
     assert (results[name, data].result().num_rows == 0) == (data == "empty_data")

@@ -1,9 +1,11 @@
 """The report's rules, on cases small enough to work out by hand."""
 
 import math
-from datetime import date, datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fetchlens.analytics.report_audit import row_cap_bias
 from fetchlens.report import exports, payloads, rates, segments, sessions, threads
@@ -121,6 +123,15 @@ def test_session_statistics(spark):
     assert {row.user_id: row[3:] for row in stats.collect()} == expected
 
 
+def test_the_intervals_of_one_busy_connection_are_spread_over_all_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    burst = [event(n, [LOGIN, DONE][n % 2], AS_OF - timedelta(minutes=n)) for n in range(6000)]
+    intervals = sessions.login_intervals(frame(spark, burst), AS_OF)
+    per_task = Counter(intervals.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 3000
+    assert max(per_task.values()) < 3000 / 4
+
+
 def test_the_compacted_log_gives_the_same_reports(spark):
     full = frame(spark, samples.awkward_events(seed=2, threads=300))
     compacted, as_of = threads.compact_log(full), datetime(2025, 4, 1)

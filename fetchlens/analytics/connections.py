@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.functions.numbers import total
-from fetchlens.functions.outcomes import LOGIN, SETBACKS, SUCCESS, has_outcome, outcome_counts
+from fetchlens.functions.numbers import total, totals
+from fetchlens.functions.outcomes import LOGIN, SETBACKS, SUCCESS, has_outcome
 from fetchlens.functions.times import DAY, HOUR, elapsed
 from fetchlens.operators.sequences import spans, with_earlier_max, with_next
-from fetchlens.operators.slicing import EVENT_ORDER, SLICE, sliced_by_time
+from fetchlens.operators.slicing import EVENT_ORDER, SLICE, Slicer
 from fetchlens.report.threads import CONNECTION, attempts, present, session_threads
 
 _STEP = (*CONNECTION, *EVENT_ORDER, "status")
@@ -18,6 +18,10 @@ def user_attempts(events: DataFrame) -> DataFrame:
     return attempts(events, *_STEP).where(present("user_id", "created_at"))
 
 
+def _timelines(events: DataFrame) -> DataFrame:
+    return Slicer(events).cut(user_attempts(events), CONNECTION)
+
+
 def _session_attempts(events: DataFrame, *also: str) -> DataFrame:
     winners = session_threads(events.where(present("thread_id")), *_STEP, *also)
     return winners.where(present("created_at"))
@@ -33,7 +37,7 @@ def retry_success_by_wait(events: DataFrame) -> DataFrame:
         .otherwise("longer")
     )
     return (
-        with_next(sliced_by_time(user_attempts(events)), CONNECTION, ["created_at", "status"])
+        with_next(_timelines(events), CONNECTION, ["created_at", "status"])
         .where(has_outcome(*SETBACKS))
         .groupBy("provider_id", "status", wait_band.alias("wait_band"))
         .agg(
@@ -52,7 +56,7 @@ def failure_streaks(events: DataFrame, min_attempts: int = 3) -> DataFrame:
         "attempts": (F.sum, (~succeeded).cast("long")),
     }
     return (
-        spans(sliced_by_time(user_attempts(events)), CONNECTION, position, succeeded, measures)
+        spans(_timelines(events), CONNECTION, position, succeeded, measures)
         .where(F.col("attempts") >= min_attempts)
         .select(
             F.col("first.event_id").alias("first_event_id"),
@@ -67,13 +71,20 @@ def failure_streaks(events: DataFrame, min_attempts: int = 3) -> DataFrame:
 
 def outcomes_by_login_age(events: DataFrame) -> DataFrame:
     """Successes and new prompts per provider, by whole days since the connection's last prompt."""
-    prompt_time = F.when(has_outcome(LOGIN), F.col("created_at"))
+    counts = {
+        "attempts": F.lit(1),
+        "successes": has_outcome(SUCCESS).cast("int"),
+        "prompts": has_outcome(LOGIN).cast("int"),
+    }
+    timelines = Slicer(events).cut_between_instants(
+        _session_attempts(events).withColumns(counts), CONNECTION, dict.fromkeys(counts, F.sum)
+    )
+    prompt_time = F.when(F.col("prompts") > 0, F.col("created_at"))
     age_days = elapsed("prompted_at", "created_at", DAY).cast("int")
-    timelines = sliced_by_time(_session_attempts(events))
     return (
         with_earlier_max(timelines, CONNECTION, "prompted_at", prompt_time)
         .groupBy("provider_id", age_days.alias("age_days"))
-        .agg(*outcome_counts(SUCCESS), F.count_if(has_outcome(LOGIN)).alias("prompts"))
+        .agg(*totals(*counts))
     )
 
 
@@ -85,19 +96,25 @@ def connection_health(events: DataFrame) -> DataFrame:
     """
     time = F.col("created_at")
     success_at, prompt_at = F.col("last_success_at"), F.col("last_prompt_at")
-    last_success = F.max(F.when(has_outcome(SUCCESS), time))
+    latest = {
+        "latest": F.struct(*EVENT_ORDER, "status", "account_id"),
+        "last_success_at": F.when(has_outcome(SUCCESS), time),
+        "last_prompt_at": F.when(has_outcome(LOGIN), time),
+    }
+    maxima = [F.max(name).alias(name) for name in latest]
+    marked = _session_attempts(events, "account_id").withColumns(latest | {"attempts": F.lit(1)})
+    is_trailing = success_at.isNull() | (time > success_at)
+    in_slice = Window.partitionBy(*CONNECTION, SLICE)
+    merge = dict.fromkeys(latest, F.max) | {"attempts": F.sum}
     slices = (
-        sliced_by_time(_session_attempts(events, "account_id"))
-        .withColumn("last_success_at", last_success.over(Window.partitionBy(*CONNECTION, SLICE)))
+        Slicer(events)
+        .cut_between_instants(marked, CONNECTION, merge)
+        .withColumn("last_success_at", F.max(success_at).over(in_slice))
         .groupBy(*CONNECTION, SLICE)
-        .agg(
-            F.max(F.struct(*EVENT_ORDER, "status", "account_id")).alias("latest"),
-            F.max(success_at).alias("last_success_at"),
-            F.max(F.when(has_outcome(LOGIN), time)).alias("last_prompt_at"),
-            F.count_if(success_at.isNull() | (time > success_at)).alias("trailing"),
-        )
+        .agg(*maxima, total(F.when(is_trailing, F.col("attempts"))).alias("trailing"))
     )
     reaches_past = success_at.isNull() | (F.col("latest.created_at") > success_at)
+    since_success = total(F.when(reaches_past, F.col("trailing")))
     health = (
         F.when(prompt_at >= F.coalesce(success_at, prompt_at), "needs_login")
         .when(has_outcome(SUCCESS, status="latest.status"), "healthy")
@@ -107,10 +124,7 @@ def connection_health(events: DataFrame) -> DataFrame:
     return (
         slices.withColumn("last_success_at", F.max(success_at).over(connection))
         .groupBy(*CONNECTION)
-        .agg(
-            *(F.max(name).alias(name) for name in ("latest", "last_success_at", "last_prompt_at")),
-            total(F.when(reaches_past, F.col("trailing"))).alias("attempts_since_success"),
-        )
+        .agg(*maxima, since_success.alias("attempts_since_success"))
         .select(
             *CONNECTION,
             "latest.account_id",

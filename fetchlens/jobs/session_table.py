@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fetchlens.jobs.thread_table import merge_winners, winner_table
 from fetchlens.operators.joins import compare_versions, join_on
+from fetchlens.operators.slicing import Slicer
 from fetchlens.report.sessions import (
     SESSION_KEY,
     intervals_between_prompts,
@@ -40,8 +41,9 @@ SESSION_THREADS = winner_table("session_threads")
 _CLOCK = "sessions_as_of"
 
 
-def _working_logins(threads: DataFrame) -> DataFrame:
-    return intervals_between_prompts(threads).where(login_worked()).select(*_LOGIN.names)
+def _working_logins(store: Store, threads: DataFrame) -> DataFrame:
+    intervals = intervals_between_prompts(threads, Slicer(SESSION_THREADS.read_all_versions(store)))
+    return intervals.where(login_worked()).select(*_LOGIN.names)
 
 
 def read_sessions(store: Store) -> DataFrame:
@@ -54,7 +56,7 @@ def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
     """Write the sessions of a whole log, with the winners that updates need, and return them."""
     store = Store(events.sparkSession, root)
     SESSION_THREADS.replace(store, session_threads(events))
-    SESSIONS.replace(store, _working_logins(SESSION_THREADS.read(store)))
+    SESSIONS.replace(store, _working_logins(store, SESSION_THREADS.read(store)))
     store.notes[_CLOCK] = as_of.isoformat()
     store.commit()
     return read_sessions(store)
@@ -67,7 +69,7 @@ def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
         with materialized(_affected_stretches(changes.both(), SESSIONS.read(store))) as stretches:
             _recount(store, stretches)
     else:
-        SESSIONS.replace(store, _working_logins(changes.incoming))
+        SESSIONS.replace(store, _working_logins(store, changes.incoming))
     store.notes[_CLOCK] = as_of.isoformat()
 
 
@@ -98,7 +100,7 @@ def _recount(store: Store, stretches: DataFrame) -> None:
         rows = join_on(table.read(store), stretches, CONNECTION)
         return rows.where(F.col(time) >= F.coalesce("recount_from", time)).drop("recount_from")
 
-    recounted = _working_logins(within(SESSION_THREADS, "created_at"))
+    recounted = _working_logins(store, within(SESSION_THREADS, "created_at"))
     compared = compare_versions(within(SESSIONS, "login_time"), recounted, SESSION_KEY)
     SESSIONS.update(store, compared.where(F.col("change_kind") != "kept"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fetchlens.functions.outcomes import SUCCESS, has_outcome, outcome_name
 from fetchlens.functions.times import HOUR, elapsed, instant
 from fetchlens.models.classifier import ChanceModel
+from fetchlens.operators.joins import join_on
 from fetchlens.operators.sequences import with_earlier_max
-from fetchlens.operators.slicing import EVENT_ORDER, sliced_by_time
+from fetchlens.operators.slicing import EVENT_ORDER, Slicer
 from fetchlens.report.threads import CONNECTION, dated_attempts, present
 from fetchlens.sources.scratch import materialize
 
@@ -17,13 +18,21 @@ _CATEGORIES = ("provider_id", "initiator", "previous_outcome")
 _NUMBERS = ("log_hours_idle",)
 
 
+def _with_previous(tried: DataFrame, slicer: Slicer) -> DataFrame:
+    own = F.when(present("user_id"), F.struct(*EVENT_ORDER, outcome_name().alias("outcome")))
+    marked = tried.withColumn("own", own)
+    timelines = slicer.cut_between_instants(marked, CONNECTION, {"own": F.max})
+    matched = with_earlier_max(timelines, CONNECTION, "previous", F.col("own"))
+    # Where the attempts of an instant were merged, they all share its match.
+    return join_on(tried, matched, [*CONNECTION, "created_at"]) if slicer.is_crowded else matched
+
+
 def attempt_examples(events: DataFrame) -> DataFrame:
     """Each attempt with what was known before it, above all how the previous one ended."""
     tried = dated_attempts(events, *CONNECTION, "event_id", "initiator", "status")
-    own = F.when(present("user_id"), F.struct(*EVENT_ORDER, outcome_name().alias("outcome")))
     idle_hours = elapsed("previous.created_at", "created_at", HOUR)
     no_history = F.when(present("user_id"), "first attempt")
-    return with_earlier_max(sliced_by_time(tried), CONNECTION, "previous", own).select(
+    return _with_previous(tried, Slicer(events)).select(
         "thread_id",
         "created_at",
         has_outcome(SUCCESS).alias("succeeded"),

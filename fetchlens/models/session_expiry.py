@@ -20,6 +20,7 @@ _NUMBERS = ("is_first_login", "log_previous_length")
 def session_examples(sessions: DataFrame) -> DataFrame:
     """Each session with the length of the one before it, which had ended by its login."""
     own = F.struct("login_time", "session_hours")
+    # Sessions last three minutes or more, so no slice of a connection can be crowded.
     timeline = sliced_by_time(sessions.withColumn("created_at", F.col("login_time")))
     expired_early = F.col("next_login_time") - F.col("login_time") <= EARLY
     previous_length = F.log(F.col("previous.session_hours") / (EARLY / HOUR))

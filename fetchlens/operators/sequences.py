@@ -11,18 +11,16 @@ The results equal those of the plain window, with no join and no second read of
 that are not sliced, the optimizer drops the second pass. Rows need a non-null ``created_at``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.times import epoch_micros
-from fetchlens.operators.slicing import EVENT_ORDER, SLICE, Order
+from fetchlens.operators.slicing import EVENT_ORDER, SLICE, Aggregate, Order
 
 _LANE = "_lane"
 
-Aggregate = Callable[[Column | str], Column]
-
 
 def _lane(is_interior: Column) -> Column:
     return F.when(is_interior, F.col(SLICE))
@@ -55,18 +53,12 @@ def with_min_so_far(
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the largest ``value`` among the key's strictly earlier rows: a backward as-of match.
 
-    Rows of one instant must share a slice, as they do when sliced by time.
+    Rows of one instant must share a slice.
     """
     clocked = rows.withColumn("_clock", epoch_micros("created_at"))
     return _with_running(clocked, keys, name, F.max, value, ["_clock"], strict=True).drop("_clock")
 
 
-def with_later_min(rows: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
-    """The forward counterpart of :func:`with_earlier_max`."""
-    clocked = rows.withColumn("_clock", -epoch_micros("created_at"))
-    return _with_running(clocked, keys, name, F.min, value, ["_clock"], strict=True).drop("_clock")
-
-
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,10 +2,11 @@
 
 A slice is a stretch of one key's rows in time order, numbered in the column :data:`SLICE`; null
 means that the key is in one piece. The operators of :mod:`fetchlens.operators.sequences` work on
-sliced rows, and their results do not depend on where the cuts fall.
+sliced rows, and their results do not depend on where the cuts fall. So the samples taken here
+decide only the route of a row, and never a result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from fetchlens.functions.times import DAY, EPOCH, HOUR, elapsed, instant
 from fetchlens.session import shuffle_partitions
 
 Order = Sequence[Column | str]
+Aggregate = Callable[[Column | str], Column]
 
 EVENT_ORDER = ("created_at", "event_id")
 SLICE = "_slice"
@@ -25,7 +27,7 @@ _SAMPLE_HITS = 20
 
 
 def sliced_by_time(rows: DataFrame) -> DataFrame:
-    """Slice every key by the clock. This suits long-lived keys, such as a user at a provider.
+    """Slice every key by the clock.
 
     A slice lasts an hour, or less where it takes that to spread a single day of a single key over
     all shuffle partitions.
@@ -34,6 +36,40 @@ def sliced_by_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SLICE, elapsed(instant(EPOCH), "created_at", width))
 
 
+def _sliced_by_range(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    return ranges.withColumn(SLICE, F.spark_partition_id())
+
+
+class Slicer:
+    """Slices long-lived keys, such as a user at a provider, in rows that derive from ``events``.
+
+    Normally it goes by the clock. But if a sample of the events' times shows one slice to be
+    *crowded*, with more rows than a partition should have, as after a stuck clock, it cuts ranges
+    of equal size, at the price of one more shuffle.
+    """
+
+    def __init__(self, events: DataFrame):
+        times = events.select("created_at").dropna()
+        sizes = _estimated_sizes(sliced_by_time(times), F.col(SLICE))
+        largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
+        partition = total / shuffle_partitions(events.sparkSession)
+        self.is_crowded = largest > max(partition, _hot_key_rows(events))
+
+    def cut(self, rows: DataFrame, keys: Sequence[str], order: Order = EVENT_ORDER) -> DataFrame:
+        """Slices along an ``order`` that starts with ``created_at`` and has no ties."""
+        return _sliced_by_range(rows, keys, order) if self.is_crowded else sliced_by_time(rows)
+
+    def cut_between_instants(
+        self, rows: DataFrame, keys: Sequence[str], merge: Mapping[str, Aggregate]
+    ) -> DataFrame:
+        """Slices that keep each instant together, if need be by merging its rows into one."""
+        if self.is_crowded:
+            merged = (combine(name).alias(name) for name, combine in merge.items())
+            rows = rows.groupBy(*keys, "created_at").agg(*merged)
+        return self.cut(rows, keys, ["created_at"])
+
+
 def slicing_hot_keys(
     events: DataFrame,
     keys: Sequence[str],
@@ -45,8 +81,7 @@ def slicing_hot_keys(
     This suits keys that are nearly always tiny, such as threads. They take one shuffle and one
     sort for both the removal of copies and the work. A hot key loses its copies before any shuffle,
     and is then cut into equal ranges of ``order``, even if all its events share one instant. The
-    order must include ``event_id``. The sample is taken at once; it decides the route of a row and
-    never the result.
+    order must include ``event_id``.
     """
     hot_hashes = _hot_key_hashes(events, keys)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
@@ -60,15 +95,21 @@ def slicing_hot_keys(
     result = work(whole.withColumn(SLICE, F.lit(None).cast("int")))
     if hot_hashes:
         hot = events.where(is_hot).distinct()
-        ranges = hot.repartitionByRange(shuffle_partitions(events.sparkSession), *keys, *order)
-        result = result.unionByName(work(ranges.withColumn(SLICE, F.spark_partition_id())))
+        result = result.unionByName(work(_sliced_by_range(hot, keys, order)))
     return result
 
 
 def _hot_key_hashes(events: DataFrame, keys: Sequence[str]) -> list[int]:
     """The largest keys. Any key left out holds a quarter of an average partition at most."""
-    hot_rows = int(events.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-    sizes = events.sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    sizes = _estimated_sizes(events, F.xxhash64(*keys))
+    hottest = sizes.where(F.col("size") >= _hot_key_rows(events)).orderBy(F.desc("size"))
     return [key_hash for key_hash, _ in hottest.take(4 * shuffle_partitions(events.sparkSession))]
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _estimated_sizes(rows: DataFrame, group: Column) -> DataFrame:
+    fraction = min(1.0, _SAMPLE_HITS / _hot_key_rows(rows))
+    return rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))

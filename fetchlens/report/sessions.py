@@ -12,7 +12,7 @@ from fetchlens.functions.numbers import divide_half_up
 from fetchlens.functions.outcomes import LOGIN, SUCCESS, has_outcome
 from fetchlens.functions.times import MINUTE, elapsed, instant
 from fetchlens.operators.sequences import spans
-from fetchlens.operators.slicing import sliced_by_time
+from fetchlens.operators.slicing import Slicer
 from fetchlens.report.threads import CONNECTION, present, session_threads
 
 SESSION_KEY = (*CONNECTION, "login_time")
@@ -31,30 +31,33 @@ MIN_SUCCESSES = 1
 MIN_ATTEMPTS_WHILE_ACTIVE = 2
 
 
-def intervals_between_prompts(threads: DataFrame) -> DataFrame:
+def intervals_between_prompts(threads: DataFrame, slicer: Slicer) -> DataFrame:
     """One row per login prompt among the winners, with what happened until the next prompt.
 
     Both bounds are strict: a thread at the very instant of a prompt is in no interval. Prompts at
     the same instant are one, and the highest event id gives the account and the provider name.
     The last interval of a connection is *active* and has no upper bound.
     """
-    time, is_prompt = F.col("created_at"), has_outcome(LOGIN)
-    inside = ~time.eqNullSafe(F.col("start"))
-    succeeded = inside & F.col("succeeded")
     marked = threads.where(present("created_at")).select(
         *CONNECTION,
         "created_at",
-        has_outcome(SUCCESS).alias("succeeded"),
-        F.when(is_prompt, F.struct("event_id", *_FROM_PROMPT)).alias("prompt"),
+        F.lit(1).alias("attempts"),
+        has_outcome(SUCCESS).cast("int").alias("successes"),
+        F.when(has_outcome(LOGIN), F.struct("event_id", *_FROM_PROMPT)).alias("prompt"),
     )
+    merge = {"attempts": F.sum, "successes": F.sum, "prompt": F.max}
+    timelines = slicer.cut_between_instants(marked, CONNECTION, merge)
+
+    time, successes = F.col("created_at"), F.col("successes")
+    inside = ~time.eqNullSafe(F.col("start"))
     measures = {
         "prompt": (F.max, F.col("prompt")),
-        "fetch_attempts": (F.sum, inside.cast("long")),
-        "successful_fetches": (F.sum, succeeded.cast("long")),
-        "first_success_at": (F.min, F.when(succeeded, time)),
+        "fetch_attempts": (F.sum, F.when(inside, F.col("attempts")).otherwise(0)),
+        "successful_fetches": (F.sum, F.when(inside, successes).otherwise(0)),
+        "first_success_at": (F.min, F.when(inside & (successes > 0), time)),
     }
     return (
-        spans(sliced_by_time(marked), CONNECTION, time, present("prompt"), measures)
+        spans(timelines, CONNECTION, time, present("prompt"), measures)
         .where(present("start"))
         .select(
             *CONNECTION,
@@ -96,14 +99,15 @@ def sessions_among(intervals: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def sessions_of(threads: DataFrame, as_of: datetime) -> DataFrame:
-    """The valid sessions that the given winners make."""
-    return sessions_among(intervals_between_prompts(threads), as_of)
+    """The valid sessions that stored winners make."""
+    return sessions_among(intervals_between_prompts(threads, Slicer(threads)), as_of)
 
 
 def intervals_in_log(events: DataFrame) -> DataFrame:
     """The intervals of an event log. Only prompts carry their names through the thread shuffle."""
     names = {name: F.when(has_outcome(LOGIN), F.col(name)) for name in _FROM_PROMPT}
-    return intervals_between_prompts(session_threads(events.withColumns(names), *SESSION_INPUTS))
+    threads = session_threads(events.withColumns(names), *SESSION_INPUTS)
+    return intervals_between_prompts(threads, Slicer(events))
 
 
 def login_intervals(events: DataFrame, as_of: datetime) -> DataFrame:

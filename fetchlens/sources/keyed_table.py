@@ -58,6 +58,10 @@ class KeyedTable:
         latest = changes.groupBy(*self.key).agg(F.max_by("new", "update_no").alias("new"))
         return join_on(settled, changes, self.key, "left_anti").union(self._side(latest, "new"))
 
+    def read_all_versions(self, store: Store) -> DataFrame:
+        """The current rows and some outdated ones, without a join: good enough for statistics."""
+        return store.read(self._settled).union(self._side(store.read(self._changes), "new"))
+
     def replace(self, store: Store, rows: DataFrame) -> None:
         store.replace(self._settled, rows)
         store.clear(self._changes)

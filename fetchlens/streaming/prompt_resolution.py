@@ -13,8 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fetchlens.functions.outcomes import LOGIN, SUCCESS, has_outcome
 from fetchlens.functions.times import epoch_micros, from_epoch_micros
-from fetchlens.operators.sequences import with_later_min
-from fetchlens.operators.slicing import sliced_by_time
+from fetchlens.operators.sequences import with_min_so_far
+from fetchlens.operators.slicing import Slicer
 from fetchlens.report.threads import CONNECTION, present
 from fetchlens.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.store import Store, Table
@@ -51,16 +51,19 @@ def _resolve_batch(store: Store, events: DataFrame) -> None:
         .select(*WAITING.schema.names)
     )
     horizon = from_epoch_micros(F.lit(loaded_until)) - F.lit(MAX_LAG + ANSWER_WITHIN)
-    _settle(store, arrivals.union(store.read(WAITING)).distinct(), F.col("created_at") < horizon)
+    _settle(store, arrivals.union(store.read(WAITING)), F.col("created_at") < horizon)
 
 
 def _settle(store: Store, waiting: DataFrame, is_final: Column) -> None:
     time = F.col("created_at")
     success_time = F.when(~F.col("is_prompt"), time)
-    matched = with_later_min(sliced_by_time(waiting), CONNECTION, "success_at", success_time)
+    # Within one instant the prompts come first, so a simultaneous success resolves nothing.
+    latest_first = [F.desc("created_at"), F.desc("is_prompt"), F.desc("event_id")]
+    timelines = Slicer(waiting).cut(waiting.distinct(), CONNECTION, latest_first)
+    matched = with_min_so_far(timelines, CONNECTION, "success_at", success_time, latest_first)
     in_time = F.col("success_at") <= time + F.lit(ANSWER_WITHIN)
     results = matched.where(F.col("is_prompt") & is_final).withColumns(
         {"prompted_at": time, "resolved_at": F.when(in_time, F.col("success_at"))}
     )
     store.append(RESOLUTIONS, results)
-    store.replace(WAITING, waiting.where(~is_final))
+    store.replace(WAITING, waiting.where(~is_final).distinct())

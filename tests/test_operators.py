@@ -17,6 +17,7 @@ from fetchlens.operators.joins import compare_versions, join_on
 from fetchlens.operators.quantiles import exact_percentiles
 from fetchlens.operators.ranking import with_place
 from fetchlens.operators.slicing import (
+    EVENT_ORDER,
     HOT_KEY_ROWS_SETTING,
     SLICE,
     sliced_by_time,
@@ -87,20 +88,26 @@ def test_minimum_so_far(on_slices, steps):
     assert sorted(result.select("event_id", "low").collect()) == sorted(expected)
 
 
-def test_as_of_matches_skip_rows_of_the_same_instant(spark, steps):
+def test_an_as_of_match_skips_rows_of_the_same_instant(spark, steps):
     expected = [
-        (
-            number,
-            max((v for t, _, v in line if t < time and v is not None), default=None),
-            min((v for t, _, v in line if t > time and v is not None), default=None),
-        )
+        (number, max((v for t, _, v in line if t < time and v is not None), default=None))
         for line in timelines(steps).values()
         for time, number, _ in line
     ]
     rows = sliced_by_time(table(spark, STEP, steps))
     rows = sequences.with_earlier_max(rows, KEY, "high", F.col("value"))
-    rows = sequences.with_later_min(rows, KEY, "low", F.col("value"))
-    assert sorted(rows.select("event_id", "high", "low").collect()) == sorted(expected)
+    assert sorted(rows.select("event_id", "high").collect()) == sorted(expected)
+
+
+def test_minimum_so_far_can_run_against_the_clock(spark, steps):
+    expected = [
+        (step[1], min((v for *_, v in line[index:] if v is not None), default=None))
+        for line in timelines(steps).values()
+        for index, step in enumerate(line)
+    ]
+    rows, backward = sliced_by_time(table(spark, STEP, steps)), list(map(F.desc, EVENT_ORDER))
+    rows = sequences.with_min_so_far(rows, KEY, "low", F.col("value"), backward)
+    assert sorted(rows.select("event_id", "low").collect()) == sorted(expected)
 
 
 def test_spans_equal_a_range_join(spark, steps):

@@ -57,3 +57,24 @@ def test_model_inputs_do_not_depend_on_the_slicing(spark, setting, stuck_data):
     by_range = attempt_examples(read_events(spark, stuck_data))
     setting(HOT_KEY_ROWS_SETTING, 10**6)
     assert_same_rows(by_range, attempt_examples(read_events(spark, stuck_data)))
+
+
+@pytest.mark.parametrize("name", ["login_intervals", "failure_streaks"])
+def test_lost_shuffle_output_is_recomputed_with_the_same_cuts(spark, setting, stuck_data, name):
+    """Forgetting every other map output is what Spark does when an executor is lost."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    environment = spark.sparkContext._jsc.sc().env()
+    outputs, holder = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffle_ids() -> set[int]:
+        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+
+    result, earlier = named_queries()[name](spark, stuck_data), shuffle_ids()
+    expected, used = Counter(result.collect()), shuffle_ids() - earlier
+    for shuffle in used:
+        for task in range(0, outputs.getNumAvailableOutputs(shuffle), 2):
+            outputs.unregisterMapOutput(shuffle, task, holder)
+    surviving = sum(map(outputs.getNumAvailableOutputs, used))
+
+    assert Counter(result.collect()) == expected
+    assert sum(map(outputs.getNumAvailableOutputs, used)) > surviving

@@ -23,14 +23,20 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
         .agg(F.min(member).alias("low"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    edges = materialize(_edges(join_on(linked, hubs, [link]), member, "low"))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.withColumnRenamed("high", member)
+    edges = join_on(linked, hubs, [link]).select(F.col(member).alias("high"), "low")
+    roots = stars(edges).withColumnRenamed("high", member)
     members = memberships.select(member).distinct().join(roots, member, "left")
     return members.select(member, F.coalesce("low", member).alias("group_id"))
 
 
+def stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges from ``high`` to ``low`` until each leads to the lowest node of its component."""
+    edges = materialize(_edges(edges, "high", "low"))
+    while not _is_star_forest(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
 def _edges(rows: DataFrame, high: str, low: str) -> DataFrame:
     pairs = rows.select(F.col(high).alias("high"), F.col(low).alias("low"))
     return pairs.where(F.col("high") != F.col("low")).distinct()

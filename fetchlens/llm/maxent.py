@@ -28,8 +28,9 @@ OWN_LEAVES = LEAVES // 2
 SHARED_LEAVES = LEAVES - OWN_LEAVES
 PREFIX_BYTES = 3
 
-# The distances of the words that each feature combines: a bigram, a trigram and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# What each feature knows of the history, and how many tokens back: a bigram, a trigram and a
+# skip-gram. Most words are rare, so the longer two generalise better from leaves.
+FEATURES = (("word", (1,)), ("leaf", (1, 2)), ("leaf", (2,)))
 
 _TOKENS_PER_STEP = 2_048
 # The n-th gradient of a row is divided by _INERTIA + n * _DECAY, so rare features move little.
@@ -61,12 +62,13 @@ class Tree(NamedTuple):
         leaves = np.where(own < 0, OWN_LEAVES + shared_leaves, own)[tokens.codes]
         words = tokens.distinct.cast(pa.large_binary()).to_pylist()
         hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32)[tokens.codes]
+        symbols = {"word": hashes, "leaf": leaves.astype(np.uint32) + 1}
         _, places = owners_and_places(tokens.sizes)
         contexts = np.empty((len(FEATURES), len(hashes)), np.uint32)
-        for index, distances in enumerate(FEATURES):
+        for index, (kind, distances) in enumerate(FEATURES):
             contexts[index] = index + 1
             for distance in distances:
-                earlier = np.roll(hashes, distance) * (places >= distance)
+                earlier = np.roll(symbols[kind], distance) * (places >= distance)
                 contexts[index] = _mix(_mix(contexts[index]) + earlier)
         return Examples(leaves, contexts)
 
@@ -92,15 +94,17 @@ def leaf_log10(tree: Tree, weights: np.ndarray, examples: Examples) -> np.ndarra
 
 def ascend(tree: Tree, weights: np.ndarray, updates: np.ndarray, examples: Examples) -> None:
     """Follow the gradient of the likelihood in small batches. ``updates`` counts them per row."""
-    biases, columns = tree.biases(), np.arange(BRANCHES)
+    # Scattering takes most of the time, and goes twice as fast with two weights to a number.
+    pairs, columns = weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+    biases = tree.biases()
     for leaves, contexts in examples.steps():
         rows, errors, chosen = _forward(weights, biases, leaves, contexts)
         errors.ravel()[chosen] -= 1
         np.add.at(updates, rows.ravel(), 1.0)
         rates = (-1 / (_INERTIA + _DECAY * updates[rows])).astype(np.float32)
         for feature_rows, rate in zip(rows, rates, strict=True):
-            cells = (feature_rows * BRANCHES)[:, None] + columns
-            np.add.at(weights.ravel(), cells.ravel(), (errors * rate[:, None]).ravel())
+            cells = (feature_rows * len(columns))[:, None] + columns
+            np.add.at(pairs, cells.ravel(), (errors * rate[:, None]).view(np.complex64).ravel())
 
 
 def _forward(

@@ -197,11 +197,11 @@ def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array
 
 
 def _bigrams(tokens: Tokens, words: pa.Array) -> np.ndarray:
-    """Each token's cell in the bigram table, by its most telling form.
+    """Each token's cell in the bigram table, by its longest form among the words.
 
     The end of a text also stands before the next one.
     """
-    rank = pc.min_element_wise(*(pc.index_in(form, words) for form in _forms(tokens.distinct)))
+    rank = pc.coalesce(*(pc.index_in(form, words) for form in _forms(tokens.distinct)))
     ids = pc.add(rank, _END_ID + 1).fill_null(_OTHER_ID)
     ids = pc.if_else(pc.equal(tokens.distinct, END), _END_ID, ids).to_numpy()[tokens.codes]
     return np.roll(ids, 1) * (len(words) + 2) + ids

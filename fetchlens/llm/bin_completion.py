@@ -11,6 +11,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 Filling = tuple[int, ...]
+# Sizes with their counts, largest first.
+Stock = list[tuple[int, int]]
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Filling]:
@@ -95,7 +97,7 @@ class _Search:
         return (len(self.incumbent) - 1 - len(self.bins)) * self.capacity - self.unpacked
 
     def _fillings(self) -> Iterator[Filling]:
-        """The ways to fill the next bin. Repeating the last one needs no search, and comes first."""
+        """The ways to fill the next bin. Repeating the last needs no search, so it comes first."""
         last = self.bins[-1] if self.bins else ()
         is_available = last and all(self.counts[size] >= last.count(size) for size in set(last))
         if is_available and self.capacity - sum(last) <= self._spare():
@@ -120,7 +122,7 @@ class _Search:
                     yield (largest, *companions)
 
 
-def _reachable_sums(stock: list[tuple[int, int]], limit: int) -> list[int]:
+def _reachable_sums(stock: Stock, limit: int) -> list[int]:
     """For every n, the sums up to ``limit`` that the first n sizes of the stock can form."""
     sums, within_limit = [1], (2 << limit) - 1
     for size, count in stock:
@@ -132,8 +134,8 @@ def _reachable_sums(stock: list[tuple[int, int]], limit: int) -> list[int]:
     return sums
 
 
-def _subsets(stock: list[tuple[int, int]], sums: list[int], end: int, total: int) -> Iterator[Filling]:
-    """The ways to form ``total`` from ``stock[:end]``, sparing the small items as long as possible."""
+def _subsets(stock: Stock, sums: list[int], end: int, total: int) -> Iterator[Filling]:
+    """The ways to form ``total`` from ``stock[:end]``, those that spare small items first."""
     if total == 0:
         yield ()
     elif sums[end] >> total & 1:
@@ -144,7 +146,7 @@ def _subsets(stock: list[tuple[int, int]], sums: list[int], end: int, total: int
                         yield larger + (smallest,) * copies
 
 
-def _is_dominated(companions: Filling, waste: int, stock: list[tuple[int, int]]) -> bool:
+def _is_dominated(companions: Filling, waste: int, stock: Stock) -> bool:
     """Whether an unused item fits in addition, or in place of companions that are no larger."""
     unused = sum(1 << size for size, count in stock if count > companions.count(size))
     of_one = of_several = 0

@@ -64,7 +64,7 @@ def heavy_groups(rows: DataFrame, key: str, rank: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join to a ``table`` with unique keys that stays even when a key of ``rows`` is heavy.
+    """An inner join to a ``table`` with unique keys, in which no heavy key fills a task.
 
     The table's rows for heavy keys are broadcast, and only the other keys are shuffled. Both inputs
     are read several times, so they should be stored tables.

@@ -167,8 +167,10 @@ def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
         declared_language(html).alias("declared_lang"),
         visible_text(html).alias("text"),
     )
-    schema = "page_id long, host string, declared_lang string, grams double, text_evidence array<double>"
-    weighed = parsed.mapInArrow(partial(_weigh_texts, model.log_chances), schema)
+    weighed = parsed.mapInArrow(
+        partial(_weigh_texts, model.log_chances),
+        f"{parsed.drop('text').schema.toDDL()}, grams double, text_evidence array<double>",
+    )
     belief = F.transform(_softmax(F.col("text_evidence")), lambda share: share * F.sign("grams"))
     return materialize(weighed.withColumn("belief", belief))
 

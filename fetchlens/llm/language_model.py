@@ -48,6 +48,7 @@ _BROADCAST_TOKEN_BYTES = 128
 _COUNTED_BYTES_AT_ONCE = 1 << 23
 _WEIGHT_BLOCKS = 256
 
+_CHANGES = "block long, tokens long, step binary"
 _PARTIAL_SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,"
     " log_context double, rare_tokens array<string>"
@@ -70,9 +71,8 @@ def score_texts(
     An empty text is one token, and a repeated row is learned from each time. Without training
     text, both models are uniform. ``score`` depends a little on how the input is partitioned.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of()
-    )
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    texts = docs.select(F.col("doc_id").cast("long"), held_out, text_of())
     counts = materialize(
         texts.mapInArrow(_count_tokens, "token string, count long, uses long")
         .groupBy("token")
@@ -160,7 +160,7 @@ def _train(texts: DataFrame, tree: Tree, table_bits: int, phases: int) -> np.nda
         changes = (
             texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == phase)
             .select("text")
-            .mapInArrow(partial(_local_changes, tree, start), "block long, tokens long, step binary")
+            .mapInArrow(partial(_local_changes, tree, start), _CHANGES)
             .repartition("block")
             .mapInArrow(_average_changes, "block long, step binary")
             .collect()

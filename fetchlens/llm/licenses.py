@@ -164,10 +164,8 @@ def _is_at(hit: Column, offset: Column, max_shift: int) -> Column:
 
 def _coverage(max_shift: int) -> Column:
     def is_present(posting: Column) -> Column:
-        return F.exists(
-            "nearby",
-            lambda hit: _is_at(hit, posting["offset"], max_shift) & (hit["word"] == posting["word"]),
-        )
+        word, offset = posting["word"], posting["offset"]
+        return F.exists("nearby", lambda it: _is_at(it, offset, max_shift) & (it["word"] == word))
 
     return F.round(total(F.filter("postings", is_present)["idf"]) / F.col("weight"), 9)
 

@@ -36,7 +36,7 @@ class Mixture:
     """What to mix. ``None`` stands for the rows without a source.
 
     A source without a positive weight is left out. The mixture is ``slots`` blocks long, and a
-    source that runs out earlier leaves its slots empty. By default it ends just before that happens.
+    source that runs out earlier leaves its slots empty. By default it ends before any does.
     """
 
     weights: Mapping[str | None, float]

@@ -60,8 +60,8 @@ def write_archives(
     files.make_folder(f"{folder}/archives")
     target = files.hadoop.resolvePath(files.path(f"{folder}/archives")).toUri().toASCIIString()
     work = partial(_write_partition, target, captured_at or datetime.now(UTC), records_per_archive)
-    written = _plan_records(pages, min_revisit_bytes).mapInArrow(work, "archive string, records long")
-    written.write.parquet(f"{folder}/manifest")
+    planned = _plan_records(pages, min_revisit_bytes)
+    planned.mapInArrow(work, "archive string, records long").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -104,9 +104,9 @@ def resolve_revisits(pages: DataFrame, **values: Column) -> DataFrame:
     )
     responses, revisits = stored.where(~is_revisit), stored.where(is_revisit).drop("response")
     wanted = revisits.select("response_id").distinct()
+    missing = F.raise_error(F.lit("a revisit lacks its response"))
     found = wanted.join(responses, "response_id", "left").select(
-        "response_id",
-        F.coalesce("response", F.raise_error(F.lit("a revisit lacks its response"))).alias("response"),
+        "response_id", F.coalesce("response", missing).alias("response")
     )
     return responses.unionByName(look_up(revisits, materialize(found), "response_id")).select(
         "page_id",
@@ -131,7 +131,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         payload.alias("payload"),
     )
     is_small = F.col("payload_bytes") < min_revisit_bytes
-    heavy = heavy_groups(materialize(rows.where(~is_small).select("digest", "rank")), "digest", "rank")
+    digests = materialize(rows.where(~is_small).select("digest", "rank"))
+    heavy = heavy_groups(digests, "digest", "rank")
     has_lost = F.coalesce(rank != winner, F.lit(False))
     group = Window.partitionBy("digest", "salt").orderBy("rank")
     is_revisit = ~is_small & ((rank != winner) | (F.col("place") > 1))
@@ -249,4 +250,5 @@ def _index_line(page: dict, url: str, timestamp: str, offset: int, length: int)
 
 
 def _resource(path: str, sha256: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{sha256}", "bytes": size}

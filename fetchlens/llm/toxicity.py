@@ -182,8 +182,7 @@ def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array
     texts = [sum(F.col(str(2 * fold + toxic)) for fold in folds) for toxic in (0, 1)]
 
     def log_likelihood(hits: Column, trials: int) -> Column:
-        parts = (F.zeroifnull(part * F.log(part / max(trials, 1))) for part in (hits, trials - hits))
-        return sum(parts)
+        return sum(F.zeroifnull(it * F.log(it / max(trials, 1))) for it in (hits, trials - hits))
 
     apart = sum(map(log_likelihood, texts, totals))
     chosen = (

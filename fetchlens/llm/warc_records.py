@@ -14,7 +14,7 @@ _FAST = 1
 
 
 class Record(NamedTuple):
-    """Header names are in lower case. The payload is the HTTP body as it was sent, if there is one."""
+    """Header names are in lower case. The payload of an HTTP message is its body as sent."""
 
     headers: dict[str, str]
     http_headers: dict[str, str]

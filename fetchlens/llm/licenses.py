@@ -158,7 +158,7 @@ def _anchors(anchor_words: list[str], reach: int) -> Column:
     return F.array_compact(F.transform("hits", anchor))
 
 
-def _is_at(hit: Column, offset: Column, max_shift: int) -> Column:
+def _is_at(hit: Column, offset: Column, max_shift: Column | int) -> Column:
     return F.abs(hit["position"] - F.col("position") - offset) <= max_shift
 
 
@@ -173,11 +173,13 @@ def _coverage(max_shift: int) -> Column:
 def _has_key_phrases(max_shift: int) -> Column:
     def is_present(phrase: Column) -> Column:
         length = F.size(phrase["words"])
+        holds_anchor = phrase["offset"].between(1 - length, 0)
+        shift = F.when(holds_anchor, 0).otherwise(max_shift)
 
         def starts_it(hit: Column, index: Column) -> Column:
             span = F.get("nearby", index + length - 1)["position"] - hit["position"] + 1
             return (
-                _is_at(hit, phrase["offset"], max_shift)
+                _is_at(hit, phrase["offset"], shift)
                 & (span == length)
                 & (F.slice("nearby.word", index + 1, length) == phrase["words"])
             )

@@ -42,10 +42,12 @@ EXAMPLES_PER_CLASS = 20_000
 MAX_WORDS = 1_022
 # The likelihood-ratio statistic that chance exceeds for one word in a thousand.
 MIN_SIGNIFICANCE = 10.83
+# With many examples even a slight preference is significant, so it must also be this many times.
+MIN_PREFERENCE = 5
 DISCOUNT = 0.75
 
 _FOLDS = 3
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (6, 4)
 _SHINGLE_WORDS = 5
 _MAX_WORD_BYTES = 128
 _OTHER_ID, _END_ID = 0, 1
@@ -185,9 +187,11 @@ def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array
         return sum(F.zeroifnull(it * F.log(it / max(trials, 1))) for it in (hits, trials - hits))
 
     apart = sum(map(log_likelihood, texts, totals))
+    shares = [hits / max(trials, 1) for hits, trials in zip(texts, totals, strict=True)]
     chosen = (
         spread.withColumn("significance", 2 * (apart - log_likelihood(sum(texts), sum(totals))))
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
+        .where(F.greatest(*shares) >= MIN_PREFERENCE * F.least(*shares))
         .where(F.octet_length("word").between(1, _MAX_WORD_BYTES))
         .orderBy(F.desc("significance"), "word")
         .take(MAX_WORDS)
@@ -195,24 +199,29 @@ def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array
     return pa.array([row.word for row in chosen], pa.large_string())
 
 
-def _bigrams(tokens: Tokens, words: pa.Array) -> np.ndarray:
-    """Each token's cell in the bigram table, by its longest form among the words.
+def _bigrams(tokens: Tokens, words: pa.Array, forms: list[pa.Array]) -> np.ndarray:
+    """Each token's cell in the bigram table, by the first of its forms that is among the words.
 
     The end of a text also stands before the next one.
     """
-    rank = pc.coalesce(*(pc.index_in(form, words) for form in _forms(tokens.distinct)))
+    rank = pc.coalesce(*(pc.index_in(form, words) for form in forms))
     ids = pc.add(rank, _END_ID + 1).fill_null(_OTHER_ID)
     ids = pc.if_else(pc.equal(tokens.distinct, END), _END_ID, ids).to_numpy()[tokens.codes]
     return np.roll(ids, 1) * (len(words) + 2) + ids
 
 
 def _count_bigrams(words: pa.Array, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A word also counts for its stems, which stand in for its unseen inflections."""
     per_class = (len(words) + 2) ** 2
     counts = np.zeros(2 * per_class, np.int64)
     for batch in text_batches(batches):
         tokens = _tokens(batch)
-        classes = np.repeat(_classes(batch), tokens.sizes)
-        np.add.at(counts, classes * per_class + _bigrams(tokens, words), 1)
+        classes, forms = np.repeat(_classes(batch), tokens.sizes), _forms(tokens.distinct)
+        counted = -1
+        for first in range(len(forms)):
+            cells = classes * per_class + _bigrams(tokens, words, forms[first::-1] + forms[first:])
+            np.add.at(counts, cells[cells != counted], 1)
+            counted = cells
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
@@ -238,7 +247,8 @@ def _weigh(bigrams: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     words, ratios = bigrams.value
     for batch in text_batches(batches):
         tokens = _tokens(batch)
-        log_ratio = tokens.sum_by_text(ratios.take(_bigrams(tokens, words)).astype(float))
+        cells = _bigrams(tokens, words, _forms(tokens.distinct))
+        log_ratio = tokens.sum_by_text(ratios.take(cells).astype(float))
         evidence = pa.array(log_ratio / tokens.sizes)
         yield batch.drop_columns("text").append_column("evidence", evidence)
 

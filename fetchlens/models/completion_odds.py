@@ -4,28 +4,16 @@ The observed moves between statuses make a Markov chain per provider, and the ch
 being absorbed in the completed status rather than going silent.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.analytics.thread_flow import thread_steps
-from fetchlens.functions.numbers import total
 from fetchlens.functions.outcomes import SUCCESS, has_outcome
-from fetchlens.operators.equations import solve_fixed_point
-from fetchlens.operators.joins import join_on
+from fetchlens.operators.absorption import CORE_STATES, absorption_chances
 from fetchlens.operators.sequences import with_min_so_far, with_next
 from fetchlens.operators.slicing import slicing_hot_keys
-from fetchlens.report.threads import present
-from fetchlens.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from fetchlens.sources.scratch import materialize
 
-# A chain with up to this many kinds of move is solved inside one task. Statuses are free text, so
-# there can be far more.
-MAX_MOVES_PER_TASK = 2_000
-
-_ODDS = schema_of(provider_id=TEXT, status=TEXT, visits=LONG, completion_chance=DOUBLE)
-
 
 def status_moves(events: DataFrame) -> DataFrame:
     """Per provider, how often each status led to each ``next_status`` before a first completion."""
@@ -39,63 +27,13 @@ def status_moves(events: DataFrame) -> DataFrame:
         slicing_hot_keys(thread_steps(events, "provider_id"), run, visits)
         .groupBy("provider_id", "status", F.col("next.status").alias("next_status"))
         .agg(F.count("*").alias("moves"))
-        .withColumn("completes", has_outcome(SUCCESS, status="next_status"))
     )
 
 
-def completion_odds(events: DataFrame, max_moves_per_task: int = MAX_MOVES_PER_TASK) -> DataFrame:
+def completion_odds(events: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
     """Per provider and status: its ``visits`` and the ``completion_chance`` from there."""
-    moves = materialize(status_moves(events))
-    large = moves.groupBy("provider_id").count().where(F.col("count") > max_moves_per_task)
-    if large.isEmpty():
-        return _solve_per_provider(moves)
-    small_chains = join_on(moves, large, ["provider_id"], "left_anti")
-    large_chains = join_on(moves, large, ["provider_id"], "left_semi")
-    return _solve_per_provider(small_chains).unionByName(_solve_together(large_chains))
-
-
-def _solve_per_provider(moves: DataFrame) -> DataFrame:
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def absorb(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
-        statuses = pd.Index(sorted(set(chain["status"])))
-        source = statuses.get_indexer(chain["status"])
-        target = statuses.get_indexer(chain["next_status"])
-        counts, onward = chain["moves"].to_numpy(), target >= 0
-        visits = np.bincount(source, counts)
-        completions = np.bincount(source, counts * chain["completes"].to_numpy())
-        flows = np.zeros((len(statuses), len(statuses)))
-        flows[source[onward], target[onward]] = counts[onward]
-
-        # Solving only for the statuses that can reach a completion leaves the others at exactly 0.
-        hopeful = completions > 0
-        while (reached := ~hopeful & flows[:, hopeful].any(axis=1)).any():
-            hopeful |= reached
-        system = (np.diag(visits) - flows)[np.ix_(hopeful, hopeful)]
-        chances = np.zeros(len(statuses))
-        chances[hopeful] = np.linalg.solve(system, completions[hopeful]).clip(0, 1)
-        columns = (key[0], statuses, visits.astype("int64"), chances)
-        return pd.DataFrame(dict(zip(_ODDS.names, columns, strict=True)))
-
-    return moves.groupBy("provider_id").applyInPandas(absorb, _ODDS)
-
-
-def _solve_together(moves: DataFrame) -> DataFrame:
-    def node(status: str) -> Column:
-        return F.struct("provider_id", F.col(status).alias("status"))
-
-    count, completes = F.col("moves"), F.col("completes")
-    links = moves.withColumns({"node": node("status"), "source": node("next_status")})
-    stays = F.col("node") == F.col("source")
-    # Repeating a status changes no chance, so each equation is stated over the moves that leave it.
-    nodes = links.groupBy("node").agg(
-        F.sum(count).alias("visits"),
-        total(F.when(~stays, count)).alias("exits"),
-        total(F.when(completes, count)).alias("completions"),
-    )
-    constants = nodes.select("node", (F.col("completions") / F.col("exits")).alias("constant"))
-    onward = links.where(present("next_status") & ~completes & ~stays)
-    weights = join_on(onward, nodes, ["node"]).select(
-        "node", "source", (count / F.col("exits")).alias("weight")
-    )
-    chances = solve_fixed_point(constants, weights).withColumnRenamed("value", "completion_chance")
-    return nodes.join(chances, "node").select("node.*", "visits", "completion_chance")
+    moves, keys = materialize(status_moves(events)), ["provider_id", "status"]
+    (completed,) = SUCCESS.statuses
+    chains = moves.toDF("chain", "state", "target", "weight")
+    chances = absorption_chances(chains, completed, core_states).toDF(*keys, "completion_chance")
+    return moves.groupBy(keys).agg(F.sum("moves").alias("visits")).join(chances, keys)

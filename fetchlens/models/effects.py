@@ -3,31 +3,25 @@
 Success is modelled as the overall mean plus one effect per account and one per provider, fitted by
 ridge regression. At the minimum, each effect is its entity's excess of successes, less what the
 effects of its partners explain, over its attempts plus the penalty.
-"""
 
-from collections.abc import Iterator
+So the accounts can be eliminated, and conjugate gradients find the effects of the providers. Each
+step reads the stored counts per account and provider, and shuffles only sums.
+"""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.numbers import totals
 from fetchlens.functions.outcomes import SUCCESS, outcome_counts
-from fetchlens.operators.equations import solve_fixed_point
+from fetchlens.operators.equations import conjugate_gradients
 from fetchlens.operators.joins import join_on
 from fetchlens.report.threads import attempts, present
 from fetchlens.sources.scratch import materialize
 
 PENALTY = 10.0
-# Up to this many providers, their equations are a matrix of 8 MB and are solved at once.
-MAX_DIRECT_PROVIDERS = 1_024
 
 
-def account_provider_effects(
-    events: DataFrame, max_direct_providers: int = MAX_DIRECT_PROVIDERS
-) -> DataFrame:
+def account_provider_effects(events: DataFrame) -> DataFrame:
     """One row per account and per provider, with its success rate adjusted for the other side."""
     pairs = materialize(
         attempts(events, "account_id", "provider_id", "status")
@@ -35,86 +29,43 @@ def account_provider_effects(
         .groupBy("account_id", "provider_id")
         .agg(*outcome_counts(SUCCESS))
     )
-    mean, provider_count = pairs.agg(
-        F.zeroifnull(F.sum("successes") / F.sum("attempts")), F.count_distinct("provider_id")
-    ).first()
+    (mean,) = pairs.agg(F.zeroifnull(F.sum("successes") / F.sum("attempts"))).first()
     pairs = pairs.withColumn("excess", F.col("successes") - F.col("attempts") * mean)
-    solve = _solve_directly if 0 < provider_count <= max_direct_providers else _solve_iteratively
-    solved = join_on(pairs, solve(pairs), ["provider_id"])
+    solved = join_on(pairs, _provider_effects(pairs), ["provider_id"])
 
     def entities(kind: str, effect: Column) -> DataFrame:
         grouped = solved.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("entity_id"))
         adjusted = (mean + effect).alias("adjusted_success")
         return grouped.agg(*totals("attempts", "successes"), adjusted)
 
-    account_effect = F.sum(F.col("excess") - F.col("attempts") * F.col("effect")) / _inertia()
+    unexplained = F.sum(F.col("excess") - F.col("attempts") * F.col("effect"))
+    account_effect = unexplained / (F.sum("attempts") + PENALTY)
     return entities("account", account_effect).union(entities("provider", F.max("effect")))
 
 
-def _inertia() -> Column:
-    return F.sum("attempts") + PENALTY
-
-
-def _own_terms() -> list[Column]:
-    return [_inertia().alias("inertia"), F.sum("excess").alias("excess")]
-
-
-def _solve_directly(pairs: DataFrame) -> DataFrame:
-    """The provider effects, from the equations that remain once the accounts are eliminated.
+def _provider_effects(pairs: DataFrame) -> DataFrame:
+    tries, account = F.col("attempts"), Window.partitionBy("account_id")
+    # The part of a pair's figure that the effect of its account takes up.
+    leverage = tries / (F.sum(tries).over(account) + PENALTY)
 
-    Each task sums the part of that Schur complement that its accounts contribute.
-    """
-    providers = pairs.groupBy("provider_id").agg(*_own_terms()).toArrow()
-    ids = pd.Index(providers["provider_id"].to_pylist())
+    def beyond_account(figure: Column) -> Column:
+        return figure - F.col("leverage") * F.sum(figure).over(account)
 
-    # Nested, so that it is sent to the executors by value and they need not import this package.
-    def eliminate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The last column belongs to the right-hand side.
-        part = np.zeros((len(ids), len(ids) + 1))
-        for accounts in batches:
-            terms = np.zeros((len(accounts), len(ids) + 1))
-            owners = np.repeat(np.arange(len(accounts)), accounts["provider_id"].map(len))
-            columns = ids.get_indexer(np.concatenate(accounts["provider_id"].to_list()))
-            terms[owners, columns] = np.concatenate(accounts["attempts"].to_list())
-            terms[:, -1] = accounts["excess"]
-            part += (terms[:, :-1] / accounts[["inertia"]].to_numpy()).T @ terms
-        row, column = part.nonzero()
-        yield pd.DataFrame({"row": row, "column": column, "value": part[row, column]})
+    # Cached in partitions by account, which a join with a broadcast vector leaves as they are.
+    links = pairs.withColumnRenamed("provider_id", "node").withColumn("leverage", leverage).cache()
 
-    cells = (
-        pairs.groupBy("account_id")
-        .agg(*_own_terms(), F.collect_list(F.struct("provider_id", "attempts")).alias("uses"))
-        .select("inertia", "excess", "uses.provider_id", "uses.attempts")
-        .mapInPandas(eliminate, "row int, column int, value double")
-        .groupBy("row", "column")
-        .agg(*totals("value"))
-        .toArrow()
-    )
-    system = np.column_stack([np.diag(providers["inertia"]), providers["excess"]])
-    system[cells["row"].to_numpy(), cells["column"].to_numpy()] -= cells["value"].to_numpy()
-    effects = np.linalg.solve(system[:, :-1], system[:, -1])
-    solution = pa.table({"provider_id": providers["provider_id"], "effect": effects})
-    return F.broadcast(pairs.sparkSession.createDataFrame(solution))
-
-
-def _solve_iteratively(pairs: DataFrame) -> DataFrame:
-    """The provider effects, from the equations of all accounts and providers together."""
+    def multiply(vector: DataFrame) -> DataFrame:
+        product = beyond_account(tries * F.col("input")).alias("product")
+        penalties = vector.select("node", PENALTY * F.col("input"))
+        return join_on(links, vector, ["node"]).select("node", product).union(penalties)
 
-    def node(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"))
-
-    def link(kind: str, partner: str) -> Column:
-        return F.struct(node(kind).alias("node"), node(partner).alias("source"))
-
-    both_ways = F.array(link("account", "provider"), link("provider", "account"))
-    links = pairs.select(F.inline(both_ways), "attempts", "excess")
-    nodes = links.groupBy("node").agg(*_own_terms())
-    constants = nodes.select("node", (F.col("excess") / F.col("inertia")).alias("constant"))
-    weights = join_on(links, nodes.drop("excess"), ["node"]).select(
-        "node", "source", (-F.col("attempts") / F.col("inertia")).alias("weight")
-    )
-    return (
-        solve_fixed_point(constants, weights)
-        .where(F.col("node.kind") == "provider")
-        .select(F.col("node.id").alias("provider_id"), F.col("value").alias("effect"))
+    diagonal = F.sum(tries * (1 - F.col("leverage"))) + PENALTY
+    equations = (
+        links.withColumn("target", beyond_account(F.col("excess")))
+        .groupBy("node")
+        .agg(*totals("target"), diagonal.alias("diagonal"))
     )
+    try:
+        return conjugate_gradients(equations, multiply).toDF("provider_id", "effect")
+    finally:
+        links.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.operators.joins import join_on
-from fetchlens.sources.scratch import materialize
+from fetchlens.sources.scratch import Succession
 
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -30,10 +30,11 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
 
 
 def stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges from ``high`` to ``low`` until each leads to the lowest node of its component."""
-    edges = materialize(_edges(edges, "high", "low"))
+    """Rewire edges from ``high`` to ``low`` until each ends at its component's lowest node."""
+    versions = Succession(edges.sparkSession)
+    edges = versions.advance(_edges(edges, "high", "low"))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = versions.advance(_small_star(_large_star(edges)))
     return edges
 
 

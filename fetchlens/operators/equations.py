@@ -1,89 +1,64 @@
-"""Sparse linear equations with too many unknowns for one machine, solved by restarted GMRES
-(Saad and Schultz, 1986).
+"""Symmetric positive definite equations of any size, by preconditioned conjugate gradients.
 
-All vectors stay in a table with one row per unknown. A step is one join and one aggregation, and
-only its few inner products are collected.
+All vectors stay in a table with one row per unknown. The steps are ordered as by Chronopoulos and
+Gear (1989), so that each needs one product with the matrix and one collection of inner products.
 """
 
 import math
+from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.functions.numbers import total
-from fetchlens.operators.joins import join_on
-from fetchlens.sources.scratch import materialize
+from fetchlens.sources.scratch import Succession
 
-STEPS_PER_CYCLE = 40
-MAX_CYCLES = 25
-# Past this gain the basis is no longer orthogonal enough, and a fresh cycle does better.
-_GAIN_PER_CYCLE = 1e-6
+# Exact arithmetic would need one step per unknown at most; rounding can take several times as many.
+_STEPS_PER_UNKNOWN = 20
 
 
-def solve_fixed_point(
-    constants: DataFrame, weights: DataFrame, tolerance: float = 1e-11
+def conjugate_gradients(
+    equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float = 1e-11
 ) -> DataFrame:
-    """Solve ``value[node] = constant[node] + sum(weight[node, source] * value[source])``.
+    """Solve ``matrix @ value = target``, and return one row ``(node, value)`` per unknown.
 
     Args:
-        constants: One row ``(node, constant)`` per unknown; a node can be of any type.
-        weights: The non-zero ``(node, source, weight)``.
-        tolerance: The residual at which to stop, relative to the length of the constants.
-
-    Returns:
-        One row ``(node, value)`` per unknown.
+        equations: One row ``(node, target, diagonal)`` per unknown. ``diagonal`` is positive, and
+            the closer it is to that of the matrix, the fewer steps are needed.
+        multiply: Turns rows ``(node, input)`` into rows ``(node, product)`` whose sums per node
+            are the matrix times that vector.
+        tolerance: The residual at which to stop, relative to the targets.
+
+    Raises:
+        ArithmeticError: A number is null or not finite, or there is no convergence.
     """
-    weights = materialize(weights)
-    state = materialize(constants.withColumn("value", F.lit(0.0)))
-    target = tolerance * _length(state, F.col("constant"))
-    for _ in range(MAX_CYCLES):
-        state = _with_product(state, weights, F.col("value"))
-        residual = F.col("constant") + F.col("product") - F.col("value")
-        error = _length(state, residual)
-        if error <= target:
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scaled, product = residual / F.col("diagonal"), F.col("product")
+    zeros = (F.lit(0.0).alias(name) for name in ("value", "direction", "image"))
+    state = equations.select("node", "diagonal", F.col("target").alias("residual"), *zeros)
+    versions = Succession(equations.sparkSession)
+    steps, first_error, last_error, last_length = 0, None, math.inf, 1.0
+    while True:
+        terms = multiply(state.select("node", scaled.alias("input")))
+        both = state.unionByName(terms, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in both.columns[1:])
+        state = versions.advance(both.groupBy("node").agg(*sums))
+        inner_products = total(scaled * residual), total(scaled * product)
+        counts = F.count(scaled * product), F.count("*")
+        error, curvature, known, unknowns = state.agg(*inner_products, *counts).first()
+        if known < unknowns or not math.isfinite(error + curvature):
+            raise ArithmeticError("the equations hold a number that is null or not finite")
+        first_error = first_error or error
+        if error <= tolerance**2 * first_error:
             return state.select("node", "value")
-        state = _improve(state.withColumn("basis", F.array(residual / error)), weights, error)
-    raise ArithmeticError(f"no solution within {tolerance} after {MAX_CYCLES} cycles")
-
-
-def _length(state: DataFrame, vector: Column) -> float:
-    return math.sqrt(state.agg(total(vector * vector)).first()[0])
-
-
-def _with_product(state: DataFrame, weights: DataFrame, vector: Column) -> DataFrame:
-    """Set ``product`` to the weights times ``vector``."""
-    sources = state.select(F.col("node").alias("source"), vector.alias("input"))
-    products = (
-        join_on(weights, sources, ["source"])
-        .groupBy("node")
-        .agg(F.sum(F.col("weight") * F.col("input")).alias("product"))
-    )
-    joined = state.drop("product").join(products, "node", "left")
-    return materialize(joined.fillna({"product": 0.0}))
-
-
-def _combination(factors) -> Column:
-    terms = F.zip_with("basis", F.array(*(F.lit(float(f)) for f in factors)), lambda v, f: v * f)
-    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
-
-
-def _improve(state: DataFrame, weights: DataFrame, error: float) -> DataFrame:
-    """Grow an orthonormal ``basis`` from the residual, and add the best correction within it."""
-    hessenberg = np.zeros((STEPS_PER_CYCLE + 1, STEPS_PER_CYCLE))
-    basis, product = F.col("basis"), F.col("product")
-    for size in range(1, STEPS_PER_CYCLE + 1):
-        state = _with_product(state, weights, basis[size - 1])
-        vectors = [product, *(basis[index] for index in range(size))]
-        square, *overlaps = state.agg(*(F.sum(product * vector) for vector in vectors)).first()
-        remainder = math.sqrt(max(square - sum(overlap**2 for overlap in overlaps), 0.0))
-        hessenberg[: size + 1, size - 1] = [*overlaps, remainder]
-
-        system = np.eye(size + 1, size) - hessenberg[: size + 1, :size]
-        goal = error * np.eye(size + 1)[0]
-        factors = np.linalg.lstsq(system, goal, rcond=None)[0]
-        if not remainder or np.linalg.norm(system @ factors - goal) <= _GAIN_PER_CYCLE * error:
-            break
-        direction = (product - _combination(overlaps)) / remainder
-        state = state.withColumn("basis", F.array_append(basis, direction))
-    return state.withColumn("value", F.col("value") + _combination(factors)).drop("basis")
+        if (steps := steps + 1) > _STEPS_PER_UNKNOWN * unknowns:
+            raise ArithmeticError(f"no solution within {tolerance} after {steps} steps")
+
+        momentum = error / last_error
+        length = error / (curvature - momentum * error / last_length)
+        state = state.withColumns(
+            {"direction": scaled + momentum * direction, "image": product + momentum * image}
+        ).withColumns(
+            {"value": F.col("value") + length * direction, "residual": residual - length * image}
+        )
+        state, last_error, last_length = state.drop("product"), error, length

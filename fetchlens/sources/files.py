@@ -12,6 +12,10 @@ class FileSystem:
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self.hadoop = self.path(location).getFileSystem(settings)
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and from the root."""
+        return self.hadoop.makeQualified(self.path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.path(path))
 
@@ -45,6 +49,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Pass only a path that this run has made itself."""
+        self.hadoop.delete(self.path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename to a name that is still free."""
         if self.exists(target):

@@ -60,4 +60,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_reopen(rows, folder)
     finally:
-        files.hadoop.delete(files.path(folder), True)
+        files.remove(folder)
+
+
+class Succession:
+    """The versions of an intermediate table in a loop. Only the latest one takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = temporary_folder(spark, "versions")
+        self._files = FileSystem(spark, self._folder)
+        self._version = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next version, and then remove the one before."""
+        self._version += 1
+        stored = _write_and_reopen(rows, f"{self._folder}/{self._version}")
+        self._files.remove(f"{self._folder}/{self._version - 1}")
+        return stored

@@ -3,11 +3,14 @@
 Most providers are too small to show a trend or a weekly rhythm of their own. So both are taken from
 the total over all providers, and a provider contributes its level, and its own rhythm only as far
 as its volume supports it. Medians and a ceiling keep a day of burst from entering either.
+
+Every earlier day enters the fit, with a weight that falls with its age.
 """
 
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,89 +18,108 @@ from fetchlens.analytics.providers import provider_days
 from fetchlens.functions.numbers import total
 from fetchlens.sources.scratch import materialize
 
-HISTORY_DAYS = 56
 HORIZON_DAYS = 14
 LEVEL_HALF_LIFE_DAYS = 14
+# Trend and rhythm change more slowly than a provider's level.
+HABIT_HALF_LIFE_DAYS = 56
 # With this many attempts on a weekday, a provider's own rhythm counts as much as the common one.
 RHYTHM_PRIOR_ATTEMPTS = 200
+_SLOPE_LAGS = (3, 7, 14, 21, 28, 35, 42, 56)
 
 
 def common_shape(daily_totals: np.ndarray) -> np.ndarray:
-    """The expected total for each day of the history and of the horizon.
+    """The expected total for each day of a history of whole weeks, and of the horizon after it.
 
-    It is the median weekly rhythm times a Theil-Sen trend. Weeks before the log starts get 0.
+    It is the median weekly rhythm times a trend with the median slope between days. Days before
+    the log starts, and weeks without any attempt, are taken for gaps in the log and get 0.
     """
-    days = np.arange(HISTORY_DAYS + HORIZON_DAYS)
+    days = np.arange(len(daily_totals) + HORIZON_DAYS)
     weeks = daily_totals.reshape(-1, 7)
     used = weeks.any(axis=1)
     if not used.any():
         return np.zeros(len(days))
-    first_day = 7 * used.argmax()
-    rhythm = np.median(weeks[used] / weeks[used].mean(axis=1, keepdims=True), axis=0)
+    weights = _recency(len(daily_totals), HABIT_HALF_LIFE_DAYS)
+    rhythm = _median(weeks[used] / weeks[used].mean(axis=1, keepdims=True), weights[::7][used])
     rhythm = np.maximum(rhythm, 0.01)[days % 7]
 
-    past = days[first_day:HISTORY_DAYS]
-    levels = daily_totals[past] / rhythm[past]
-    earlier, later = np.triu_indices(len(past), 1)
-    slope = np.median((levels[later] - levels[earlier]) / (later - earlier))
-    trend = np.median(levels - slope * past) + slope * days
-    return np.where(days >= first_day, rhythm * np.maximum(trend, 0.01), 0.0)
+    is_logged, past = used.repeat(7) & (daily_totals.cumsum() > 0), days[:-HORIZON_DAYS]
+    levels, weights = daily_totals / rhythm[past], weights * is_logged
+    slopes = np.concatenate([(levels[lag:] - levels[:-lag]) / lag for lag in _SLOPE_LAGS])
+    support = np.concatenate([lag * weights[lag:] * is_logged[:-lag] for lag in _SLOPE_LAGS])
+    slope = _median(slopes, support) if support.any() else 0.0
+    trend = _median(levels - slope * past, weights) + slope * days
+    return rhythm * np.maximum(trend, 0.01) * np.append(is_logged, [True] * HORIZON_DAYS)
 
 
 def forecast_provider_volume(events: DataFrame, start: date) -> DataFrame:
-    """Forecast the two weeks from ``start`` on, using only the days before it.
+    """Forecast the two weeks from ``start`` on, using all days before it and no others.
 
     Beside it stand the ``actual`` count and a ``baseline`` that repeats the last known week.
     """
     day, attempts = F.col("day"), F.col("attempts")
-    day_number = F.datediff("attempt_date", F.lit(start)) + HISTORY_DAYS
-    numbered = provider_days(events).select("provider_id", day_number.alias("day"), attempts)
-    days = materialize(numbered)
-    history = days.where(day.between(0, HISTORY_DAYS - 1))
+    day_number = F.datediff("attempt_date", F.lit(start)).alias("day")
+    days = materialize(provider_days(events).select("provider_id", day_number, attempts))
+    history = days.where(day < 0)
 
-    daily_totals = np.zeros(HISTORY_DAYS)
-    for number, count in history.groupBy(day).agg(F.sum(attempts)).collect():
-        daily_totals[number] = count
-    shape = common_shape(daily_totals)
+    # Days count from the start, so those of the history index it from its end.
+    totals = dict(history.groupBy(day).agg(F.sum(attempts)).collect())
+    known_days = np.array(list(totals), int)
+    daily_totals = np.zeros(-7 * (min(totals, default=0) // 7))
+    daily_totals[known_days] = list(totals.values())
+    past_shape, coming_shape = np.split(common_shape(daily_totals), [len(daily_totals)])
 
     def attempts_on(number: Column) -> Column:
         return F.zeroifnull(F.col("by_day")[number])
 
-    recent = F.when(day.between(HISTORY_DAYS - 7, len(shape) - 1), F.struct(day, attempts))
-    forecast = F.zeroifnull(F.col("scales")[day % 7]) * F.lit(shape.tolist())[day]
+    recent = F.when(day.between(-7, HORIZON_DAYS - 1), F.struct(day, attempts))
+    forecast = F.zeroifnull(F.col("scales")[day % 7]) * F.lit(coming_shape.tolist())[day]
     return (
         days.groupBy("provider_id")
-        .agg(F.min(day).alias("since"), F.map_from_entries(F.collect_list(recent)).alias("by_day"))
-        .where(F.col("since") < HISTORY_DAYS)
-        .join(_provider_scales(history, shape[:HISTORY_DAYS]), "provider_id", "left")
-        .withColumn("day", F.explode(F.sequence(F.lit(HISTORY_DAYS), F.lit(len(shape) - 1))))
+        .agg(F.map_from_entries(F.collect_list(recent)).alias("by_day"))
+        .join(_provider_scales(history, known_days, past_shape), "provider_id")
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
         .select(
             "provider_id",
-            F.date_add(F.lit(start), day - HISTORY_DAYS).alias("forecast_date"),
+            F.date_add(F.lit(start), day).alias("forecast_date"),
             attempts_on(day).alias("actual"),
-            attempts_on(HISTORY_DAYS - 7 + day % 7).alias("baseline"),
+            attempts_on(day % 7 - 7).alias("baseline"),
             forecast.alias("forecast"),
         )
     )
 
 
-def _provider_scales(history: DataFrame, shape: np.ndarray) -> DataFrame:
+def _recency(days: int, half_life: float) -> np.ndarray:
+    """The weights of the last ``days``. They stop short of underflow, however old a day is."""
+    return 0.5 ** np.minimum(np.arange(days, 0, -1) / half_life, 500)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, weights=weights, method="inverted_cdf")
+
+
+def _provider_scales(history: DataFrame, known_days: np.ndarray, shape: np.ndarray) -> DataFrame:
     """Per provider, for each weekday, the multiple of the common shape that it reaches."""
-    day = F.col("day")
-    recency = 0.5 ** ((HISTORY_DAYS - np.arange(HISTORY_DAYS)) / LEVEL_HALF_LIFE_DAYS)
-    usual = F.sum("attempts").over(Window.partitionBy("provider_id")) * F.try_divide(
-        F.lit(shape.tolist())[day], F.lit(shape.sum())
-    )
-    calm = F.col("calm")
-    level = F.try_divide(F.sum(calm * F.lit(recency.tolist())[day]), F.lit(shape @ recency))
+    recency = _recency(len(shape), LEVEL_HALF_LIFE_DAYS)
+    habit = _recency(len(shape), HABIT_HALF_LIFE_DAYS)
+    by_day = {"shape": shape, "recency": recency, "habit": habit}
+    calendar = pa.table({"day": known_days} | {name: it[known_days] for name, it in by_day.items()})
+
+    def multiple(weighted_sum: Column, weights: np.ndarray) -> Column:
+        return F.try_divide(weighted_sum, F.lit(shape @ weights))
+
+    volume = F.sum(F.col("attempts") * F.col("habit")).over(Window.partitionBy("provider_id"))
+    usual = multiple(volume, habit) * F.col("shape")
+    level = multiple(F.sum(F.col("calm") * F.col("recency")), recency)
+    habitual = F.col("calm") * F.col("habit")
 
     def own_rhythm(weekday: int) -> Column:
-        expected = F.sum(calm) * F.try_divide(F.lit(shape[weekday::7].sum()), F.lit(shape.sum()))
-        observed = total(F.when(day % 7 == weekday, calm))
+        expected = multiple(F.sum(habitual), habit) * (shape * habit)[weekday::7].sum()
+        observed = total(F.when(F.pmod("day", F.lit(7)) == weekday, habitual))
         return (observed + RHYTHM_PRIOR_ATTEMPTS) / (expected + RHYTHM_PRIOR_ATTEMPTS)
 
     return (
-        history.withColumn("calm", F.least("attempts", 1.5 * usual + 3 * F.sqrt(usual) + 1))
+        history.join(F.broadcast(history.sparkSession.createDataFrame(calendar)), "day")
+        .withColumn("calm", F.least("attempts", 1.5 * usual + 3 * F.sqrt(usual) + 1))
         .groupBy("provider_id")
         .agg(F.array(*(level * own_rhythm(weekday) for weekday in range(7))).alias("scales"))
     )

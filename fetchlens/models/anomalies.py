@@ -5,6 +5,8 @@ from the mix of the four weeks before. Each is scored in standard deviations of
 those weeks, so an erratic account needs a larger change to stand out than a steady one.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,14 @@ def _account_days(events: DataFrame) -> DataFrame:
     )
 
 
-def _signals(account_days: DataFrame) -> DataFrame:
-    """All days from an account's first to its last, with signals whose chance spread is about 1.
+def _signals(account_days: DataFrame, last_day: date) -> DataFrame:
+    """All days from an account's first on, with signals whose chance spread is about 1.
 
     These are twice the root of the count, and the root of each mix's G statistic.
     """
     series = calendar_window("account_id")
-    until = F.coalesce(F.date_sub(F.lead("attempt_date").over(series), 1), "attempt_date")
+    end = F.greatest("attempt_date", F.lit(last_day))
+    until = F.coalesce(F.date_sub(F.lead("attempt_date").over(series), 1), end)
     is_active = F.col("attempt_date") == F.col("active_date")
     attempts = F.col("attempts")
     earlier = F.sum(attempts).over(series.rangeBetween(-HABIT_DAYS, -1))
@@ -76,9 +79,12 @@ def _signals(account_days: DataFrame) -> DataFrame:
     )
 
 
-def account_anomaly_scores(events: DataFrame) -> DataFrame:
+def account_anomaly_scores(events: DataFrame, last_day: date) -> DataFrame:
     """One row per account and day, with a score per signal, the largest, and the ``main_reason``.
 
+    An account's days run from its first attempt through ``last_day`` at least, so an outage that
+    still goes on is scored too.
+
     A negative ``volume_score`` is an unusually quiet day. Workdays are compared with workdays and
     weekends with weekends. Scores are null until there are enough days to compare with.
     """
@@ -98,7 +104,7 @@ def account_anomaly_scores(events: DataFrame) -> DataFrame:
     signals = ("volume", *FACETS)
     scores = {f"{signal}_score": score(signal) for signal in signals}
     return (
-        _signals(_account_days(events))
+        _signals(_account_days(events), last_day)
         .withColumn("is_weekend", F.weekday("attempt_date") >= 5)
         .withColumns(scores)
         .withColumn("finding", F.greatest(*map(finding, signals)))

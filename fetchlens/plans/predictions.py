@@ -12,7 +12,7 @@ from fetchlens.models.dropout import predict_dropout
 from fetchlens.models.forecast import forecast_provider_volume
 from fetchlens.models.session_expiry import predict_session_expiry
 from fetchlens.plans import report
-from fetchlens.plans.period import FORECAST_START, LOG_END, MODEL_SPLIT
+from fetchlens.plans.period import FORECAST_START, LAST_DAY, LOG_END, MODEL_SPLIT
 from fetchlens.sources.readers import read_events
 
 
@@ -59,6 +59,8 @@ def provider_volume_forecast(
     return forecast_provider_volume(read_events(spark, data_dir), start)
 
 
-def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_anomaly_scores(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_DAY
+) -> DataFrame:
     """Score each account's days by how far they depart from its own recent habits."""
-    return anomalies.account_anomaly_scores(read_events(spark, data_dir))
+    return anomalies.account_anomaly_scores(read_events(spark, data_dir), last_day)

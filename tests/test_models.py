@@ -73,11 +73,43 @@ def test_completion_odds_of_a_chain_too_large_for_one_task(spark):
         for n, (provider, path) in enumerate(paths)
         for step, status in enumerate(path)
     ]
-    assert_odds(completion_odds(frame(spark, rows), max_moves_per_task=2), rows)
+    assert_odds(completion_odds(frame(spark, rows), core_states=1), rows)
 
 
-@pytest.mark.parametrize("max_direct_providers", [effects.MAX_DIRECT_PROVIDERS, 1])
-def test_effects_equal_a_ridge_regression(spark, awkward_data, max_direct_providers):
+def test_completion_odds_do_not_depend_on_the_size_of_the_core(spark):
+    rows = samples.awkward_events(seed=8, threads=400)
+    assert_odds(completion_odds(frame(spark, rows), core_states=4), rows)
+
+
+@pytest.mark.parametrize("statuses", [2_001, 5_000])
+def test_every_status_on_a_long_way_to_completion_is_sure_to_complete(spark, statuses):
+    path = [*(f"step {number}" for number in range(statuses)), DONE]
+    rows = [event(n, status, "2025-01-01", thread_id="long") for n, status in enumerate(path)]
+    chances = [row.completion_chance for row in completion_odds(frame(spark, rows)).collect()]
+    assert chances == [1.0] * statuses
+
+
+def test_effects_in_a_ring_of_many_providers(spark):
+    size, tries = 1_025, 200
+    pair = F.expr(f"id div {tries}")
+    events = spark.range(2 * size * tries).select(
+        F.col("id").alias("event_id"),
+        F.col("id").alias("thread_id"),
+        F.floor(pair / 2).alias("account_id"),
+        (F.ceil(pair / 2) % size).alias("provider_id"),
+        F.when(F.col("id") % tries < pair * pair % 191, DONE).alias("status"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+    pairs = np.arange(2 * size)
+    design, rates = np.zeros((2 * size, 2 * size)), pairs * pairs % 191 / tries
+    design[pairs, pairs // 2] = design[pairs, size + (pairs + 1) // 2 % size] = 1
+    system = tries * design.T @ design + 10 * np.eye(2 * size)
+    expected = rates.mean() + np.linalg.solve(system, tries * design.T @ (rates - rates.mean()))
+    found = sorted(effects.account_provider_effects(events).collect())
+    assert [row.adjusted_success for row in found] == pytest.approx(expected, abs=1e-9)
+
+
+def test_effects_equal_a_ridge_regression(spark, awkward_data):
     tried = run_sql(plain_sql("attempts"), awkward_data).to_pandas().dropna(subset="account_id")
     design = pd.concat(
         {kind: pd.get_dummies(tried[f"{kind}_id"]) for kind in ("account", "provider")}, axis=1
@@ -88,7 +120,7 @@ def test_effects_equal_a_ridge_regression(spark, awkward_data, max_direct_provid
     expected = dict(zip(design.columns, figures, strict=True))
 
     events = read_events(spark, awkward_data)
-    rows = effects.account_provider_effects(events, max_direct_providers).collect()
+    rows = effects.account_provider_effects(events).collect()
     assert len(rows) == len(expected)
     for row in rows:
         assert row[2:] == pytest.approx(expected[row[:2]], rel=1e-9)
@@ -197,10 +229,41 @@ def test_the_forecast_beats_last_week_from_the_past_alone(spark, medium_data):
     assert [r.forecast for r in sorted(blind)] == pytest.approx([r.forecast for r in sorted(rows)])
 
 
+def test_the_earliest_days_move_the_forecast_but_a_stray_date_hardly_does(spark):
+    days = pd.date_range("2025-01-01", "2025-03-17").to_pydatetime()
+    log = [event(n, DONE, day, provider_id=f"p{n % 2}") for n, day in enumerate(days.repeat(10))]
+
+    def predicted(rows: list[dict]) -> float:
+        result = forecast.forecast_provider_volume(frame(spark, rows), FORECAST_START)
+        return min(result.collect()).forecast
+
+    assert predicted(log) == pytest.approx(5)
+    assert predicted(log[:10] + log[11:50:2] + log[50:]) < 4.999
+    assert predicted([*log, event(-1, DONE, "1970-01-01")]) == pytest.approx(5, rel=0.02)
+
+
+def test_the_forecast_beats_last_week_on_more_than_half_a_million_attempts(spark):
+    rng, days = np.random.default_rng(1), np.arange(-76, 14)
+    rhythm = np.where(days % 7 < 4, 1, rng.uniform(0.3, 0.7, (60, 1)))
+    usual = rng.lognormal(6.5, 0.8, (60, 1)) * rhythm * (1 + days / 100)
+    counts = rng.poisson(usual * rng.lognormal(0, 0.08, usual.shape))
+    cells = [(str(row), int(days[at]), int(n)) for (row, at), n in np.ndenumerate(counts) if n]
+    events = (
+        spark.createDataFrame(cells, "provider_id string, day int, attempts int")
+        .withColumn("event_id", F.explode(F.sequence(F.lit(1), "attempts")))
+        .withColumn("thread_id", F.xxhash64("provider_id", "day", "event_id"))
+        .withColumn("created_at", F.date_add(F.lit(FORECAST_START), "day").cast("timestamp_ntz"))
+        .withColumn("status", F.lit(DONE))
+    )
+    rows = forecast.forecast_provider_volume(events, FORECAST_START).toPandas()
+    assert rows.actual.sum() > 500_000
+    assert (rows.forecast - rows.actual).abs().sum() < (rows.baseline - rows.actual).abs().sum()
+
+
 def test_the_common_shape_follows_growth_and_ignores_a_burst():
-    days = np.arange(forecast.HISTORY_DAYS + forecast.HORIZON_DAYS)
+    days = np.arange(56 + forecast.HORIZON_DAYS)
     truth = (1000 + 4 * days) * np.where(days % 7 < 5, 1.0, 0.4)
-    seen = truth[: forecast.HISTORY_DAYS].copy()
+    seen = truth[:56].copy()
     seen[:7], seen[45] = 0, 20_000
     assert forecast.common_shape(seen)[-14:] == pytest.approx(truth[-14:], rel=0.02)
 
@@ -243,7 +306,18 @@ def test_planted_anomalies_get_the_highest_scores_and_the_right_reason(spark):
             rows.append(event(len(rows), status, time, provider_id=provider))
     rows += [event(-1, DONE, None), event(-2, DONE, "2025-02-01", account_id=None)]
 
-    scores = anomalies.account_anomaly_scores(frame(spark, rows)).toPandas()
+    scores = anomalies.account_anomaly_scores(frame(spark, rows), date(2025, 3, 5)).toPandas()
     assert len(scores) == 64
     highest = scores.nlargest(len(planted), "anomaly_score")
     assert dict(zip(highest.attempt_date, highest.main_reason, strict=True)) == planted
+
+
+def test_an_account_that_stops_for_good_ranks_first(spark):
+    days = pd.date_range("2025-01-01", periods=60).to_pydatetime()
+    active = [("steady", day) for day in days] + [("stopped", day) for day in days[:45]]
+    rows = [event(n, DONE, day, account_id=it) for n, (it, day) in enumerate(active * 30)]
+    scores = anomalies.account_anomaly_scores(frame(spark, rows), days[-1].date()).toPandas()
+    assert len(scores) == 2 * 60
+    (first,) = scores.nlargest(1, "anomaly_score").itertuples()
+    assert (first.account_id, first.attempts, first.main_reason) == ("stopped", 0, "volume")
+    assert first.volume_score < -10

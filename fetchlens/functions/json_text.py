@@ -1,5 +1,7 @@
 """Strict parsing of JSON text and of the numbers and times inside it. Bad text gives null."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -7,12 +9,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Spark stops reading after the first JSON value and ignores whatever follows it. So the text is
 # parsed as the first item of an array, and is complete only if this mark turns up as the second.
-_END = "__end_of_text__"
+# It is drawn at random, so that no text can bring its own.
+_END = f"end_{secrets.token_hex(16)}"
 _END_OBJECT = f'{{"{_END}":""}}'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BARE_NUMBER = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DECIMAL = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\s*\z"
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _UTC_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
 
 
@@ -39,15 +44,24 @@ def parse_object_array(text: Column) -> Column:
     Unlike a struct, a map tells an absent key from a null value.
     """
     framed = F.concat(F.lit("["), text, F.lit(f",[{_END_OBJECT}]]"))
-    schema = "array<array<map<string,string>>>"
-    # A single stray item fails from_json as a whole; the slower variant cast goes item by item.
-    items = F.coalesce(
-        F.from_json(framed, schema, _STRICT),
-        F.try_variant_get(F.try_parse_json(framed), "$", schema),
-    )
+    # A single stray item fails from_json as a whole, and then each item is parsed by itself.
+    at_once = F.from_json(framed, "array<array<map<string,string>>>", _STRICT)
+    items = F.coalesce(at_once, _item_by_item(framed))
     return _first_if_complete(items, lambda item: F.get(item, 0)[_END].isNotNull())
 
 
+def _item_by_item(arrays: Column) -> Column:
+    def item_texts(text: Column) -> Column:
+        return F.from_json(text, "array<array<string>>", _STRICT)
+
+    def parse(item: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(item, "map<string,string>", _STRICT))
+
+    # As text, a string can look like an object. In an outline with all strings emptied it cannot.
+    outlines = item_texts(F.regexp_replace(arrays, _STRING, '""'))
+    return F.zip_with(item_texts(arrays), outlines, lambda texts, of: F.zip_with(texts, of, parse))
+
+
 def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
@@ -58,6 +72,11 @@ def parse_finite_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
+def parse_date(text: Column) -> Column:
+    """A real date written ``YYYY-MM-DD``."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
+
+
 def parse_utc_time(text: Column) -> Column:
     """A real time written ``YYYY-MM-DDTHH:MM:SS[.ffffff]Z``."""
     return F.when(text.rlike(_UTC_TIME), text.try_cast("timestamp_ntz"))

@@ -73,6 +73,7 @@ def test_only_one_complete_object_is_parsed(evaluate):
     # Deliberately corrupted lines, made up for the test.
     broken = [None, "", "null", "7", "[]", '[{"a":"x"}]', '{"a":"x"', '{"a":"x",}', "{'a':'x'}"]
     broken += ['{"a":"x"} more', '{"a":"x"}{"a":"y"}', '{"a":"x"},{}', '{"a":"x"},{}]', '{"a":NaN}']
+    broken += ['{"a":"x"},{"__end_of_text__":""}] junk']
     parsed = evaluate(lambda text: json_text.parse_object(text, schema_of(a=TEXT)), broken)
     assert parsed == [None] * len(broken)
 

@@ -1,5 +1,6 @@
 """The report's rules, on cases small enough to work out by hand."""
 
+import json
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -200,3 +201,12 @@ def test_malformed_session_rows_are_skipped_one_by_one(spark):
     rows = exports.session_payload_from_exports(saved, samples.rules_frame(spark))
     found = sorted(rows.select("pos", "uid", "avg", "active").collect())
     assert found == [(0, None, 0.3, False), (7, None, 0.3, False)]
+
+
+def test_a_stray_item_and_a_repeated_key_cost_no_neighbour(spark):
+    # A deliberately corrupted response, made up for the test.
+    good = json.dumps(samples.session_object())
+    content = f'[{good}, 7, {good[:-1]}, "other": "1", "other": "2"}}]'
+    saved = frame(spark, [samples.export(1, content)], EXPORTS)
+    rows = exports.session_payload_from_exports(saved, samples.rules_frame(spark))
+    assert sorted(row.pos for row in rows.collect()) == [0, 2]

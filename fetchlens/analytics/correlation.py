@@ -17,6 +17,7 @@ MIN_SHARED_DAYS = 7
 NOISE = 1e-9
 PROVIDERS_PER_BLOCK = 128
 
+_VALUES_AT_ONCE = 1 << 21
 _PAIR = schema_of(one=TEXT, other=TEXT, shared_days=LONG, correlation=DOUBLE)
 
 
@@ -47,23 +48,21 @@ def provider_failure_correlation(
         shares = np.full((len(rows), len(calendar)), np.nan)
         for index, (days, values) in enumerate(zip(rows["day"], rows["share"], strict=True)):
             shares[index, np.searchsorted(calendar, days)] = values
-        names = rows["provider_id"].to_numpy()
         ones, others = (np.flatnonzero(rows["block"] == block) for block in tile)
+        pairs = np.stack(np.meshgrid(ones, others)).reshape(2, -1)
+        pairs = pairs[:, pairs[0] < pairs[1]] if tile[0] == tile[1] else pairs
 
-        found = []
-        for one in ones:
-            partners = others[others > one] if tile[0] == tile[1] else others
-            unshared = np.isnan(shares[one] + shares[partners])
-            x = np.ma.array(np.broadcast_to(shares[one], unshared.shape), mask=unshared)
-            y = np.ma.array(shares[partners], mask=unshared)
-            shared_days = x.count(axis=1)
-            varies = ((x.ptp(axis=1) > 0) & (y.ptp(axis=1) > 0)).filled(False)
-            keep = varies & (shared_days >= MIN_SHARED_DAYS)
-            dx, dy = ((v - v.mean(axis=1, keepdims=True)).filled(0)[keep] for v in (x, y))
+        found, parts = [], pairs.size * len(calendar) // _VALUES_AT_ONCE + 1
+        for some in np.array_split(pairs, parts, axis=1):
+            is_shared = ~np.isnan(shares[some]).any(axis=0)
+            values, shared_days = np.where(is_shared, shares[some], np.nan), is_shared.sum(axis=1)
+            varies = np.fmax.reduce(values, axis=2) > np.fmin.reduce(values, axis=2)
+            keep = varies.all(axis=0) & (shared_days >= MIN_SHARED_DAYS)
+            dx, dy = np.nan_to_num(values[:, keep] - np.nanmean(values[:, keep], 2, keepdims=True))
             r = (dx * dy).sum(axis=1) / np.sqrt((dx**2).sum(axis=1) * (dy**2).sum(axis=1))
-            pairs = zip(names[partners[keep]], shared_days[keep], r, strict=True)
-            found.extend((names[one], *pair) for pair in pairs)
-        return pd.DataFrame(found, columns=_PAIR.names)
+            columns = [*rows["provider_id"].to_numpy()[some[:, keep]], shared_days[keep], r]
+            found.append(pd.DataFrame(dict(zip(_PAIR.names, columns, strict=True))))
+        return pd.concat(found)
 
     r = F.col("correlation")
     return (

@@ -22,7 +22,7 @@ from fetchlens.operators.joins import join_on
 from fetchlens.operators.quantiles import exact_percentiles
 from fetchlens.operators.ranking import with_place
 from fetchlens.operators.sequences import with_next
-from fetchlens.operators.slicing import EVENT_ORDER, slicing_hot_keys
+from fetchlens.operators.slicing import EVENT_ORDER, SLICE, slicing_hot_keys
 from fetchlens.report.threads import attempts, present, winner
 from fetchlens.sources.scratch import materialize
 
@@ -67,20 +67,24 @@ def status_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def thread_paths(events: DataFrame) -> DataFrame:
-    """The sequences of statuses that threads go through, most common first.
-
-    Repeats are dropped before the steps are gathered, so a thread gathers only its own path.
-    """
+def path_pieces(steps: DataFrame) -> DataFrame:
+    """Per thread and slice, its ``piece`` of the path as text. A run of one status counts once."""
     statuses = F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "status")))["status"]
+    return (
+        with_next(steps, _THREAD, ["status"])
+        .where(~F.col("next.status").eqNullSafe(F.col("status")))
+        .groupBy(*_THREAD, SLICE)
+        .agg(F.array_join(statuses, PATH_SEPARATOR).alias("piece"))
+    )
+
+
+def thread_paths(events: DataFrame) -> DataFrame:
+    """The sequences of statuses that threads go through, most common first."""
+    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "piece")))["piece"]
 
     def path_per_thread(steps: DataFrame) -> DataFrame:
-        return (
-            with_next(steps, _THREAD, ["status"])
-            .where(~F.col("next.status").eqNullSafe(F.col("status")))
-            .groupBy(*_THREAD)
-            .agg(F.array_join(statuses, PATH_SEPARATOR).alias("status_path"))
-        )
+        path = F.array_join(pieces, PATH_SEPARATOR).alias("status_path")
+        return path_pieces(steps).groupBy(*_THREAD).agg(path)
 
     threads = slicing_hot_keys(thread_steps(events), _THREAD, path_per_thread)
     paths = threads.groupBy("status_path").agg(F.count("*").alias("threads"))
@@ -135,11 +139,12 @@ def hidden_obstacles(events: DataFrame) -> DataFrame:
 
 def unresolved_attempts(events: DataFrame, as_of: datetime, grace: timedelta = HOUR) -> DataFrame:
     """The attempts that have no outcome and have been silent for at least ``grace``."""
-    silent = (
+    silent = materialize(
         attempts(events, "provider_id", "account_id", "status", "created_at")
         .where(~has_outcome(*OUTCOMES))
         .where(F.isnull("created_at") | (F.col("created_at") <= instant(as_of - grace)))
         .withColumn("silent_minutes", elapsed("created_at", instant(as_of), MINUTE))
     )
-    sizes = events.groupBy("thread_id").agg(F.count_distinct("event_id").alias("event_count"))
+    of_silent = events.select("thread_id", "event_id").join(silent, "thread_id", "left_semi")
+    sizes = of_silent.groupBy("thread_id").agg(F.count_distinct("event_id").alias("event_count"))
     return silent.join(sizes, "thread_id")

@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
+from fetchlens.analytics.thread_flow import path_pieces, thread_paths, thread_steps
 from fetchlens.models.attempt_success import attempt_examples
-from fetchlens.operators.slicing import HOT_KEY_ROWS_SETTING, SLICE, Slicer
+from fetchlens.operators.slicing import HOT_KEY_ROWS_SETTING, SLICE, Slicer, slicing_hot_keys
 from fetchlens.plans.catalog import named_queries
 from fetchlens.plans.sql import plain_sql
 from fetchlens.report.threads import CONNECTION
@@ -78,3 +79,13 @@ def test_lost_shuffle_output_is_recomputed_with_the_same_cuts(spark, setting, st
 
     assert Counter(result.collect()) == expected
     assert sum(map(outputs.getNumAvailableOutputs, used)) > surviving
+
+
+def test_a_huge_thread_is_gathered_as_one_piece_per_slice(spark):
+    statuses = [samples.LOGIN, samples.FAILED, samples.FAILED] * 2_000
+    log = [samples.event(n, it, STUCK_AT, thread_id="huge") for n, it in enumerate(statuses)]
+    events = samples.frame(spark, log)
+    pieces = slicing_hot_keys(thread_steps(events), ["thread_id"], path_pieces)
+    assert sorted(row[SLICE] for row in pieces.collect()) == list(range(8))
+    path = " > ".join([samples.LOGIN, samples.FAILED] * 2_000)
+    assert thread_paths(events).collect() == [(path, 1, 1.0, 1)]

@@ -43,6 +43,7 @@ def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, outpu
         side_by_side(store.spark, write_daily, write_sessions)
     store.notes["as_of"] = as_of.isoformat()
     store.commit()
+    store.expire()
     return store
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchlens.report.exports import daily_payload_from_exports
+from fetchlens.report.exports import REFUSAL, daily_payload_from_exports
 from fetchlens.report.payloads import DAILY_COUNTS, DAILY_LABELS
 from fetchlens.sources.schemas import INT, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.scratch import materialized
@@ -28,19 +28,25 @@ HISTORY = Table(
 )
 # ``versions`` is a sum, so an export must never be merged twice.
 MERGED_EXPORTS = Table("merged_exports", schema_of(export_id=LONG))
+REFUSED_EXPORTS = Table("refused_exports", REFUSAL, file_format="json")
 EXPORT_MONTH = Period("exported_at", "month")
 
 
-def _merge_batch(store: Store, exports: DataFrame, rules: DataFrame) -> None:
-    fresh = exports.join(store.read(MERGED_EXPORTS), "export_id", "left_anti")
-    statement = F.struct(*_STATEMENT)
-    newest = (
-        daily_payload_from_exports(fresh, rules)
+def newest_statements(exports: DataFrame, rules: DataFrame) -> DataFrame:
+    """The newest statement of each group, with the number of responses that state it."""
+    newest = F.max(F.struct(*_STATEMENT)).alias("newest")
+    return (
+        daily_payload_from_exports(exports, rules)
         .groupBy(*GROUP)
-        .agg(F.max(statement).alias("newest"), F.count_distinct("export_id").alias("versions"))
+        .agg(newest, F.count_distinct("export_id").alias("versions"))
         .select(*GROUP, "newest.*", "versions")
     )
-    with materialized(newest) as incoming:
+
+
+def _merge_batch(store: Store, exports: DataFrame, rules: DataFrame) -> None:
+    fresh = exports.join(store.read(MERGED_EXPORTS), "export_id", "left_anti")
+    statement = F.struct(*_STATEMENT)
+    with materialized(newest_statements(fresh, rules)) as incoming:
         months = HISTORY.period.labels_in(incoming)
         merged = (
             incoming.unionByName(store.read(HISTORY, months))
@@ -57,4 +63,5 @@ def merge_exports(exports: DataFrame, rules: DataFrame, root: str) -> DataFrame:
     for month in sorted(EXPORT_MONTH.labels_in(exports)):
         _merge_batch(store, exports.where(EXPORT_MONTH.label() == month), rules)
         store.commit()
+        store.expire()
     return store.read(HISTORY).drop("exported_at", "pos")

@@ -1,19 +1,27 @@
-"""A stored table of daily outcome rates, divided by day so that single days can be restated."""
+"""A stored table of daily outcome rates, divided by day so that single days can be restated.
+
+Beside the rounded rates lie the winners and the true counts. A refresh moves the changed winners
+between the counts, and so never counts a day afresh.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fetchlens.functions.outcomes import SUCCESS, has_outcome
+from fetchlens.functions.numbers import percentage
+from fetchlens.functions.outcomes import COUNT_COLUMNS, OUTCOMES, SUCCESS, has_outcome
 from fetchlens.functions.times import day_of
-from fetchlens.jobs.thread_table import THREADS, update_threads
+from fetchlens.jobs.thread_table import update_threads
 from fetchlens.report.rates import (
+    DAILY_GROUP,
     RATED_OUTCOMES,
     daily_outcome_rates,
-    outcome_rates,
     with_attempt_date,
 )
-from fetchlens.report.threads import final_threads
+from fetchlens.report.threads import present
+from fetchlens.sources.counters import add_counts
+from fetchlens.sources.keyed_table import Changes
 from fetchlens.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from fetchlens.sources.store import Period, Store, Table
 
@@ -21,33 +29,43 @@ DAILY_GROUP_SCHEMA = schema_of(
     account_id=TEXT, provider_name=TEXT, attempt_date=DATE, initiator=TEXT
 )
 _PERCENTAGES = {outcome.pct_column: DOUBLE for outcome in RATED_OUTCOMES}
-RATES = Table(
-    "daily_rates",
-    schema_of(DAILY_GROUP_SCHEMA, attempts=LONG, **_PERCENTAGES),
-    period=Period("attempt_date", "day"),
-)
+_COUNTED = ("winners", *COUNT_COLUMNS)
+_DAY = Period("attempt_date", "day")
+RATES = Table("daily_rates", schema_of(DAILY_GROUP_SCHEMA, attempts=LONG, **_PERCENTAGES), _DAY)
+COUNTS = Table("daily_counts", schema_of(DAILY_GROUP_SCHEMA, **dict.fromkeys(_COUNTED, LONG)), _DAY)
+# The days whose counts are ahead of their rates.
+_STALE_DAYS = "stale_days"
+
+
+def count_changes(changes: Changes) -> DataFrame:
+    """What each outgoing and incoming winner adds to the counts of its daily group."""
+
+    def signed(winners: DataFrame, sign: int) -> DataFrame:
+        flags = (F.lit(True), present("thread_id"), *map(has_outcome, OUTCOMES))
+        counts = (flag.cast("long") * sign for flag in flags)
+        return with_attempt_date(winners).select(*DAILY_GROUP, *counts)
+
+    both = signed(changes.incoming, +1).union(signed(changes.outgoing, -1))
+    return both.toDF(*DAILY_GROUP, *_COUNTED)
 
 
 def start_rates(events: DataFrame, root: str) -> DataFrame:
-    """Write the rates of a whole log, with the winners that refreshes need, and return them."""
-    store = Store(events.sparkSession, root)
-    THREADS.replace(store, final_threads(events))
-    store.replace(RATES, outcome_rates(THREADS.read(store)))
-    store.commit()
-    return store.read(RATES)
+    """Return the rates of a whole log, and store them unless ``root`` holds rates already."""
+    if Store(events.sparkSession, root).has(RATES):
+        return daily_outcome_rates(events)
+    return refresh_rates(events, root)
 
 
 def refresh_rates(events: DataFrame, root: str) -> DataFrame:
     """Merge new and late events, restate the days that gain or lose a winner, return the rates.
 
-    Those days are counted afresh from the stored winners, so emptied groups disappear.
+    This includes the days that did so in a backfill of another range.
     """
     store = Store(events.sparkSession, root)
-    if store.has(RATES) and not THREADS.exists(store):
+    if store.has(RATES) and not store.has(COUNTS):
         raise ValueError(f"the rates in {root} were written without the winners behind them")
-    changes = update_threads(store, events)
-    if days := RATES.period.labels_in(with_attempt_date(changes.both())):
-        store.replace_periods(RATES, outcome_rates(THREADS.read(store)), days)
+    _merge(store, events)
+    _restate(store, store.notes[_STALE_DAYS])
     store.commit()
     return store.read(RATES)
 
@@ -56,20 +74,33 @@ def backfill_rates(events: DataFrame, root: str, first: date, last: date) -> Dat
     """Recompute the days ``first`` through ``last`` from the whole log, and return the table.
 
     Events outside the range still compete, since a completion or a later event takes its thread
-    out of the range. If winners are stored too, they are brought up to date, so that a later
-    refresh does not undo the backfill.
+    out of the range. If winners are stored too, they are brought up to date, and the other days
+    that they change are left for the next refresh.
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     days = [str(first + timedelta(days=step)) for step in range((last - first).days + 1)]
     store = Store(events.sparkSession, root)
-    if THREADS.exists(store):
-        update_threads(store, events)
-        rates = outcome_rates(THREADS.read(store))
+    if store.has(COUNTS):
+        _merge(store, events)
+        _restate(store, days)
     else:
         # An earlier event can beat one inside the range only if it is a completion.
         may_win = has_outcome(SUCCESS) | (day_of("created_at") >= first)
-        rates = daily_outcome_rates(events.where(may_win))
-    store.replace_periods(RATES, rates, days)
+        store.replace_periods(RATES, daily_outcome_rates(events.where(may_win)), days)
     store.commit()
     return store.read(RATES)
+
+
+def _merge(store: Store, events: DataFrame) -> None:
+    days = add_counts(store, COUNTS, count_changes(update_threads(store, events)), _COUNTED)
+    store.notes[_STALE_DAYS] = sorted({*store.notes.get(_STALE_DAYS, []), *days})
+
+
+def _restate(store: Store, days: list[str]) -> None:
+    shares = {
+        outcome.pct_column: percentage(F.col(outcome.count_column), F.col("attempts"))
+        for outcome in RATED_OUTCOMES
+    }
+    store.replace_periods(RATES, store.read(COUNTS, days).withColumns(shares), days)
+    store.notes[_STALE_DAYS] = sorted(set(store.notes[_STALE_DAYS]) - set(days))

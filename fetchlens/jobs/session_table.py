@@ -3,6 +3,9 @@
 The table holds every interval in which the login worked, with its bounds but not its length. The
 length is derived on reading, from the clock in the commit. So a later clock lengthens the active
 sessions, and admits those that were too short, without a row being rewritten.
+
+The winners are stored twice: by thread, to settle a batch's contests, and by connection, to recount
+the sessions that it affects. Neither copy is ever shuffled for a batch.
 """
 
 from datetime import datetime
@@ -18,10 +21,11 @@ from fetchlens.report.sessions import (
     intervals_between_prompts,
     login_worked,
     sessions_among,
+    valid_sessions,
 )
 from fetchlens.report.threads import CONNECTION, present, session_threads
-from fetchlens.sources.keyed_table import KeyedTable
-from fetchlens.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
+from fetchlens.sources.keyed_table import Changes, KeyedTable
+from fetchlens.sources.schemas import EVENT, FLAG, LONG, TEXT, TIME, schema_of
 from fetchlens.sources.scratch import materialized
 from fetchlens.sources.store import Store
 
@@ -36,13 +40,14 @@ _LOGIN = schema_of(
     fetch_attempts=LONG,
     successful_fetches=LONG,
 )
-SESSIONS = KeyedTable("sessions", _LOGIN, key=SESSION_KEY)
+SESSIONS = KeyedTable("sessions", _LOGIN, key=SESSION_KEY, group=CONNECTION)
 SESSION_THREADS = winner_table("session_threads")
+TIMELINES = KeyedTable("timelines", EVENT, key=(*CONNECTION, "thread_id"), group=CONNECTION)
 _CLOCK = "sessions_as_of"
 
 
-def _working_logins(store: Store, threads: DataFrame) -> DataFrame:
-    intervals = intervals_between_prompts(threads, Slicer(SESSION_THREADS.read_all_versions(store)))
+def _working_logins(threads: DataFrame) -> DataFrame:
+    intervals = intervals_between_prompts(threads, Slicer(threads))
     return intervals.where(login_worked()).select(*_LOGIN.names)
 
 
@@ -53,40 +58,40 @@ def read_sessions(store: Store) -> DataFrame:
 
 
 def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
-    """Write the sessions of a whole log, with the winners that updates need, and return them."""
-    store = Store(events.sparkSession, root)
-    SESSION_THREADS.replace(store, session_threads(events))
-    SESSIONS.replace(store, _working_logins(store, SESSION_THREADS.read(store)))
-    store.notes[_CLOCK] = as_of.isoformat()
-    store.commit()
-    return read_sessions(store)
+    """Return the sessions of a whole log, and store them unless ``root`` holds some already."""
+    if SESSIONS.exists(Store(events.sparkSession, root)):
+        return valid_sessions(events, as_of)
+    return refresh_sessions(events, as_of, root)
 
 
 def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
     """Merge one batch of events, without committing."""
     changes = merge_winners(store, SESSION_THREADS, session_threads(events))
     if SESSIONS.exists(store):
-        with materialized(_affected_stretches(changes.both(), SESSIONS.read(store))) as stretches:
+        _apply(store, TIMELINES, *changes)
+        with materialized(_affected_stretches(store, changes)) as stretches:
             _recount(store, stretches)
     else:
-        SESSIONS.replace(store, _working_logins(store, changes.incoming))
+        TIMELINES.replace(store, changes.incoming)
+        SESSIONS.replace(store, _working_logins(changes.incoming))
     store.notes[_CLOCK] = as_of.isoformat()
 
 
-def _affected_stretches(changed_winners: DataFrame, sessions: DataFrame) -> DataFrame:
+def _affected_stretches(store: Store, changes: Changes) -> DataFrame:
     """The connections that gain or lose a winner, each with the time to ``recount_from``.
 
     That is the last stored login before the earliest change, or null if there is none. Its prompt
     still stands, so nothing before it can have changed.
     """
     affected = (
-        changed_winners.where(present("created_at"))
+        changes.both()
+        .where(present("created_at"))
         .groupBy(*CONNECTION)
         .agg(F.min("created_at").alias("changed_from"))
     )
     standing_login = F.when(F.col("login_time") < F.col("changed_from"), F.col("login_time"))
     return (
-        join_on(sessions, affected, CONNECTION)
+        join_on(SESSIONS.read(store, among=affected), affected, CONNECTION)
         .unionByName(affected, allowMissingColumns=True)
         .groupBy(*CONNECTION)
         .agg(F.max(standing_login).alias("recount_from"))
@@ -97,12 +102,16 @@ def _recount(store: Store, stretches: DataFrame) -> None:
     """Insert, update and delete the sessions that come out different within the stretches."""
 
     def within(table: KeyedTable, time: str) -> DataFrame:
-        rows = join_on(table.read(store), stretches, CONNECTION)
+        rows = join_on(table.read(store, among=stretches), stretches, CONNECTION)
         return rows.where(F.col(time) >= F.coalesce("recount_from", time)).drop("recount_from")
 
-    recounted = _working_logins(store, within(SESSION_THREADS, "created_at"))
-    compared = compare_versions(within(SESSIONS, "login_time"), recounted, SESSION_KEY)
-    SESSIONS.update(store, compared.where(F.col("change_kind") != "kept"))
+    with materialized(within(TIMELINES, "created_at")) as threads:
+        _apply(store, SESSIONS, within(SESSIONS, "login_time"), _working_logins(threads))
+
+
+def _apply(store: Store, table: KeyedTable, before: DataFrame, after: DataFrame) -> None:
+    compared = compare_versions(before, after.select(*before.columns), table.key)
+    table.update(store, compared.where(F.col("change_kind") != "kept"))
 
 
 def refresh_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:

@@ -42,8 +42,10 @@ def merge_winners(store: Store, table: KeyedTable, challengers: DataFrame) -> Ch
 
 
 def start_threads(events: DataFrame, root: str) -> DataFrame:
-    """Write the table from a whole log, and return it."""
+    """Return the winners of a whole log, and store them unless ``root`` holds some already."""
     store = Store(events.sparkSession, root)
+    if THREADS.exists(store):
+        return final_threads(events)
     THREADS.replace(store, final_threads(events))
     store.commit()
     return THREADS.read(store)

@@ -38,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS))
 
 
+def busy_partitions(spark: SparkSession) -> int:
+    """As many partitions as keep the cluster busy, for layouts that are never coalesced."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     configured = shuffle_partitions(spark)

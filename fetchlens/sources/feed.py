@@ -55,14 +55,17 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 def new_events(lines: DataFrame, log: DataFrame) -> DataFrame:
     """The first valid line of each event that is not in the log, as log rows with ``line_id``.
 
-    ``lines`` come from :func:`parse_lines` and are read twice, so store them first. Only
-    ``event_id`` is read of the log, and a small feed is looked up in it without shuffling it.
+    ``lines`` come from :func:`parse_lines` and are read several times, so store them first. Of the
+    log, only ``event_id`` is read, and only in the range of the feed's ids. A small feed is looked
+    up there without a shuffle.
     """
     valid = lines.where(F.col("verdict").isNull())
     delivery = F.struct(F.col("received_at").alias("loaded_at"), "line_id", *LINE_KEYS.values())
     first = valid.groupBy("event_id").agg(F.min(delivery).alias("line"))
     offered = valid.select("event_id").distinct()
-    logged = join_on(log.select("event_id"), offered, ["event_id"], "left_semi").distinct()
+    in_range = F.col("event_id").between(*valid.agg(F.min("event_id"), F.max("event_id")).first())
+    nearby = log.select("event_id").where(in_range)
+    logged = join_on(nearby, offered, ["event_id"], "left_semi").distinct()
     new = first.join(logged, "event_id", "left_anti").select("event_id", "line.*")
     return new.select(*EVENT_LOG.names, "line_id")
 

@@ -3,11 +3,14 @@
 Late events reach into every week of the log, so rewriting the affected partitions would rewrite
 nearly everything for each batch. Changed rows are therefore appended to a table of their own and
 laid over the settled rows on reading. Once they are half as large, the two are folded into one.
+
+Both are bucketed by a hash of the columns by which rows are looked up. So a lookup shuffles only
+what it seeks, and streams past the stored rows once.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,9 @@ from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Store, Table
 
 FOLD_AT_SHARE = 0.5
+# The rows of a group lie in up to this many buckets, in case it is a large one.
+GROUP_SPREAD = 64
+_HASH = "lookup_hash"
 
 
 class Changes(NamedTuple):
@@ -29,27 +35,36 @@ class Changes(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with one row per key; a null key matches itself."""
+    """A stored table with one row per key; a null key matches itself.
+
+    Rows are looked up by their key, or by ``group``, a part of it, if that is given.
+    """
 
-    def __init__(self, name: str, schema: StructType, key: tuple[str, ...]):
+    def __init__(
+        self, name: str, schema: StructType, key: tuple[str, ...], group: tuple[str, ...] = ()
+    ):
         self.key = key
-        key_schema = StructType([schema[column] for column in key])
+        self._lookup, self._spread = (group, GROUP_SPREAD) if group else (key, 1)
+        keys = schema_of(StructType([schema[column] for column in key]), **{_HASH: LONG})
         values = StructType([field for field in schema if field.name not in key])
+        changes = schema_of(keys, old=values, new=values, update_no=LONG)
         self._values = values.names
-        self._settled = Table(name, schema_of(key_schema, values))
-        self._changes = Table(
-            f"{name}_changes", schema_of(key_schema, old=values, new=values, update_no=LONG)
-        )
+        self._settled = Table(name, schema_of(keys, values), bucket_column=_HASH)
+        self._changes = Table(f"{name}_changes", changes, bucket_column=_HASH)
 
     def exists(self, store: Store) -> bool:
         return store.has(self._settled)
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``."""
+        """The current rows, or those that ``among`` looks up, and any that share their hash."""
 
         def stored(table: Table) -> DataFrame:
             rows = store.read(table)
-            return rows if among is None else join_on(rows, among, self.key, "left_semi")
+            if among is not None:
+                salts = F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1)))
+                sought = among.withColumn("salt", salts).select(self._hash(F.col("salt")))
+                rows = rows.join(sought.hint("shuffle_hash"), _HASH, "left_semi")
+            return rows.drop(_HASH)
 
         settled = stored(self._settled)
         if not store.folders(self._changes):
@@ -58,12 +73,8 @@ class KeyedTable:
         latest = changes.groupBy(*self.key).agg(F.max_by("new", "update_no").alias("new"))
         return join_on(settled, changes, self.key, "left_anti").union(self._side(latest, "new"))
 
-    def read_all_versions(self, store: Store) -> DataFrame:
-        """The current rows and some outdated ones, without a join: good enough for statistics."""
-        return store.read(self._settled).union(self._side(store.read(self._changes), "new"))
-
     def replace(self, store: Store, rows: DataFrame) -> None:
-        store.replace(self._settled, rows)
+        store.replace(self._settled, self._with_hash(rows))
         store.clear(self._changes)
 
     def update(self, store: Store, changed: DataFrame) -> Changes:
@@ -76,11 +87,17 @@ class KeyedTable:
             for side in ("old", "new")
         }
         numbered = changed.withColumns({**sides, "update_no": F.lit(update_no).cast("long")})
-        written = store.append(self._changes, numbered)
+        written = store.append(self._changes, self._with_hash(numbered))
         store.notes[self._changes.name] = update_no
         if store.size(self._changes) > FOLD_AT_SHARE * store.size(self._settled):
             self.replace(store, self.read(store))
         return Changes(self._side(written, "old"), self._side(written, "new"))
 
+    def _hash(self, salt: Column) -> Column:
+        return F.xxhash64(*self._lookup, salt.cast("long")).alias(_HASH)
+
+    def _with_hash(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._hash(F.pmod(F.xxhash64(*self.key), F.lit(self._spread))))
+
     def _side(self, changed: DataFrame, side: str) -> DataFrame:
         return changed.where(F.col(side).isNotNull()).select(*self.key, f"{side}.*")

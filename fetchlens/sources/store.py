@@ -7,21 +7,26 @@ are current::
     ROOT/daily_rates/<write id>/day=2025-01-31/part-*.parquet
     ROOT/commits/0000000007.json
 
-Readers follow the highest commit. A run that stops before it commits has changed nothing. Nothing
-is ever deleted; :meth:`Store.superseded_folders` tells what can be.
+Readers follow the highest commit. A run that stops before it commits has changed nothing.
+:meth:`Store.expire` removes what this run has written and superseded. What earlier runs wrote is
+never deleted; :meth:`Store.superseded_folders` tells what can be.
 """
 
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fetchlens.session import busy_partitions
+from fetchlens.sources.buckets import read_bucketed, write_bucketed
 from fetchlens.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
@@ -29,6 +34,10 @@ logger = logging.getLogger(__name__)
 UNDATED = "undated"
 _UNDIVIDED = "all"
 MAX_APPENDED_FOLDERS = 32
+_BUCKETS = "buckets"
+
+# Per root, the folders and commit files that this run has made there.
+_made_in_this_run: defaultdict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -50,10 +59,13 @@ class Period:
 
 @dataclass(frozen=True)
 class Table:
+    """A table can be divided by ``period``, or bucketed by a column for joins, but not both."""
+
     name: str
     schema: StructType
     period: Period | None = None
     file_format: Literal["parquet", "json"] = "parquet"
+    bucket_column: str | None = None
 
 
 class Store:
@@ -67,9 +79,10 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
+        self._own = _made_in_this_run[self._files.qualified(root)]
         state = {"version": 0, "tables": {}, "notes": {}}
-        if commits := self._files.names_in(f"{self.root}/commits"):
-            state = json.loads(self._files.read_text(f"{self.root}/commits/{commits[-1]}"))
+        if commits := self._commits():
+            state = self._state_in(commits[-1])
         self.version: int = state["version"]
         self.notes: dict = state["notes"]
         self._folders: dict[str, dict[str, list[str]]] = state["tables"]
@@ -122,12 +135,28 @@ class Store:
     def commit(self) -> None:
         """Publish all changes so far, together with ``notes``, by one rename."""
         state = {"version": self.version + 1, "tables": self._folders, "notes": self.notes}
+        name = f"commits/{state['version']:010d}.json"
+        if max(self._commits(), default="") >= name:
+            raise FileExistsError(f"another writer has committed to {self.root} meanwhile")
         draft = f"{self.root}/commits/_{uuid.uuid4().hex}"
         self._files.create_text(draft, json.dumps(state, sort_keys=True))
-        self._files.move(draft, f"{self.root}/commits/{state['version']:010d}.json")
+        self._files.move(draft, f"{self.root}/{name}")
+        self._own.add(name)
         self.version = state["version"]
         logger.info("committed version %d of %s", self.version, self.root)
 
+    def expire(self, keep_commits: int = 1) -> None:
+        """Remove the folders and commit files that this run made and the last commits do not need.
+
+        DataFrames that were read from an earlier commit become unusable.
+        """
+        commits = self._commits()[-keep_commits:]
+        versions = [self._folders, *(self._state_in(name)["tables"] for name in commits)]
+        needed = set(commits).union(*map(_folders_in_use, versions))
+        for name in self._own - needed:
+            self._files.remove(f"{self.root}/{name}")
+            self._own.discard(name)
+
     def superseded_folders(self) -> list[str]:
         """The written folders of which nothing is current.
 
@@ -138,12 +167,19 @@ class Store:
             for table in self._folders
             for write_id in self._files.names_in(f"{self.root}/{table}")
         }
-        for by_period in self._folders.values():
-            for names in by_period.values():
-                written -= {"/".join(name.split("/")[:2]) for name in names}
-        return [f"{self.root}/{name}" for name in sorted(written)]
+        return [f"{self.root}/{name}" for name in sorted(written - _folders_in_use(self._folders))]
+
+    def _commits(self) -> list[str]:
+        return [f"commits/{name}" for name in self._files.names_in(f"{self.root}/commits")]
+
+    def _state_in(self, commit: str) -> dict:
+        return json.loads(self._files.read_text(f"{self.root}/{commit}"))
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
+        if folders and table.bucket_column:
+            layout = (table.schema, table.bucket_column, self.notes[_BUCKETS])
+            parts = (read_bucketed(self.spark, folder, *layout) for folder in folders)
+            return reduce(DataFrame.union, parts)
         if folders:
             reader = self.spark.read.schema(table.schema).option("mode", "FAILFAST")
             return reader.load(folders, format=table.file_format)
@@ -155,6 +191,11 @@ class Store:
         folder = f"{self.root}/{name}"
         rows = rows.select(*table.schema.names)
         options = {"format": table.file_format, "ignoreNullFields": "false"}
+        self._own.add(name)
+        if table.bucket_column:
+            buckets = self.notes.setdefault(_BUCKETS, busy_partitions(self.spark))
+            write_bucketed(rows, folder, table.bucket_column, buckets)
+            return {_UNDIVIDED: [name]}
         if table.period is None:
             rows.write.save(folder, **options)
             return {_UNDIVIDED: [name]}
@@ -163,12 +204,20 @@ class Store:
         divided = rows.withColumn(unit, table.period.label()).hint("rebalance", unit)
         divided.write.save(folder, partitionBy=unit, **options)
         parts = self._files.names_in(folder)
+        self._own.update(f"{name}/{part}" for part in parts)
         return {part.removeprefix(f"{unit}="): [f"{name}/{part}"] for part in parts}
 
 
+def _folders_in_use(tables: dict[str, dict[str, list[str]]]) -> set[str]:
+    """The folders that a commit lists, and those of the writes that they are part of."""
+    listed = {name for periods in tables.values() for names in periods.values() for name in names}
+    return listed | {"/".join(name.split("/")[:2]) for name in listed}
+
+
 def publish(table: Table, rows: DataFrame, root: str) -> DataFrame:
     """Replace one table under ``root``, and return it as it was written."""
     store = Store(rows.sparkSession, root)
     store.replace(table, rows)
     store.commit()
+    store.expire()
     return store.read(table)

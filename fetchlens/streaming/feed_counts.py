@@ -8,9 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fetchlens.functions.times import hour_of
 from fetchlens.jobs.ingest import quarantine, screened
+from fetchlens.sources.counters import add_counts
 from fetchlens.sources.schemas import LONG, TEXT, TIME, schema_of
 from fetchlens.sources.store import Period, Store, Table
-from fetchlens.streaming.sink import add_counts, updating_store
+from fetchlens.streaming.sink import updating_store
 
 STATUS_COUNTS = Table(
     "status_counts",

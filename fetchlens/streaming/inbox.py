@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fetchlens.functions.times import epoch_micros
-from fetchlens.session import shuffle_partitions, using_shuffle_partitions
+from fetchlens.session import busy_partitions, using_shuffle_partitions
 from fetchlens.sources.files import FileSystem
 from fetchlens.sources.scratch import temporary_folder
 
@@ -43,7 +43,7 @@ class Replay:
 
         size = rows.count()
         # Partitions with state are never coalesced, and each writes files in every batch.
-        self._partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        self._partitions = busy_partitions(spark)
         deliveries = max(MIN_DELIVERIES, math.ceil(size / (ROWS_PER_PARTITION * self._partitions)))
         numbered = rows.withColumn("delivery", _delivery_name(rows, arrival, deliveries))
         writer = numbered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
@@ -61,9 +61,17 @@ class Replay:
 
 
 def _delivery_name(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Names that sort in arrival order, and divide the rows about equally."""
+    """Names that sort in arrival order, and divide the rows about equally.
+
+    Rows of one instant stay together. Still, there are :data:`MIN_DELIVERIES` or more wherever
+    there are as many instants.
+    """
     clock = epoch_micros(arrival)
     shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.1 / deliveries)
-    earlier = [F.when(clock <= cut, f"{number:05d}") for number, cut in enumerate(cuts)]
+    quantiles, last = rows.agg(F.percentile_approx(clock, shares), F.max(clock)).first()
+    cuts = set(quantiles or []) - {last}
+    if len(cuts) < MIN_DELIVERIES - 1:
+        instants = rows.select(clock.alias("clock")).dropna().distinct().orderBy("clock")
+        cuts |= {row.clock for row in instants.take(MIN_DELIVERIES - 1)} - {last}
+    earlier = [F.when(clock <= cut, f"{number:05d}") for number, cut in enumerate(sorted(cuts))]
     return F.coalesce(*earlier, F.lit(f"{len(cuts):05d}"))

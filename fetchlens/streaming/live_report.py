@@ -7,19 +7,18 @@ therefore the stored table of winners, not Spark's state store, and a batch writ
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fetchlens.functions.outcomes import COUNT_COLUMNS, OUTCOMES, has_outcome
-from fetchlens.jobs.rate_table import DAILY_GROUP_SCHEMA
+from fetchlens.functions.outcomes import COUNT_COLUMNS
+from fetchlens.jobs.rate_table import DAILY_GROUP_SCHEMA, count_changes
 from fetchlens.jobs.session_table import update_sessions
 from fetchlens.jobs.thread_table import merge_winners, update_threads, winner_table
-from fetchlens.report.rates import DAILY_GROUP, with_attempt_date
 from fetchlens.report.segments import with_segment
 from fetchlens.report.threads import attempts
+from fetchlens.sources.counters import add_counts
 from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Period, Store, Table
-from fetchlens.streaming.sink import add_counts, updating_store
+from fetchlens.streaming.sink import updating_store
 
 ATTEMPTS = winner_table("attempts")
 DAILY_OUTCOMES = Table(
@@ -58,13 +57,6 @@ def read_daily_outcomes(store: Store, rules: DataFrame) -> DataFrame:
     return with_segment(store.read(DAILY_OUTCOMES), rules).drop("rule_no")
 
 
-def _signed_counts(winners: DataFrame, sign: int) -> DataFrame:
-    by_outcome = [has_outcome(outcome).cast("long") * sign for outcome in OUTCOMES]
-    signed = with_attempt_date(winners).select(*DAILY_GROUP, F.lit(sign), *by_outcome)
-    return signed.toDF(*DAILY_GROUP, *COUNT_COLUMNS)
-
-
 def _update_daily_outcomes(store: Store, events: DataFrame) -> None:
-    outgoing, incoming = merge_winners(store, ATTEMPTS, attempts(events))
-    deltas = _signed_counts(incoming, +1).unionByName(_signed_counts(outgoing, -1))
-    add_counts(store, DAILY_OUTCOMES, deltas, COUNT_COLUMNS)
+    changes = merge_winners(store, ATTEMPTS, attempts(events))
+    add_counts(store, DAILY_OUTCOMES, count_changes(changes), COUNT_COLUMNS)

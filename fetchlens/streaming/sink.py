@@ -1,15 +1,15 @@
 """Apply the micro-batches of a stream to stored tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fetchlens.functions.numbers import totals
-from fetchlens.sources.store import Store, Table
+from fetchlens.sources.store import Store
 
 _PROGRESS = "stream_progress"
+# A reader can go on using its version of the tables while one more batch is committed.
+KEPT_COMMITS = 2
 
 
 def updating_store(
@@ -30,17 +30,6 @@ def updating_store(
             update(store, batch)
             progress[str(stream_id)] = batch_id
             store.commit()
+            store.expire(KEPT_COMMITS)
 
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
-
-
-def add_counts(store: Store, table: Table, deltas: DataFrame, counts: Sequence[str]) -> None:
-    """Add signed ``counts`` to the groups of a table, rewriting only the periods that they touch.
-
-    A group whose first count falls to 0 is deleted.
-    """
-    periods = table.period.labels_in(deltas)
-    group = [name for name in table.schema.names if name not in counts]
-    both = store.read(table, periods).unionByName(deltas)
-    summed = both.groupBy(*group).agg(*totals(*counts))
-    store.replace_periods(table, summed.where(F.col(counts[0]) > 0), periods)

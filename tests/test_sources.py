@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -79,13 +80,34 @@ def test_changes_show_only_after_the_commit(spark, root):
 def test_an_overtaken_writer_cannot_commit(spark, root):
     slow = Store(spark, root)
     slow.replace(NUMBERS, spark.range(1))
-    publish(NUMBERS, spark.range(2), root)
+    quick = Store(spark, root)
+    quick.replace(NUMBERS, spark.range(2))
+    quick.commit()
     with pytest.raises(FileExistsError):
         slow.commit()
     assert ids(Store(spark, root).read(NUMBERS)) == [0, 1]
     assert Store(spark, root).superseded_folders() == slow.folders(NUMBERS)
 
 
+def test_a_writer_stays_overtaken_after_the_commit_in_its_way_has_expired(spark, root):
+    slow = Store(spark, root)
+    for size in (1, 2):
+        publish(NUMBERS, spark.range(size), root)
+    with pytest.raises(FileExistsError):
+        slow.commit()
+
+
+def test_expiry_removes_only_what_this_run_wrote(spark, root, monkeypatch):
+    of_earlier_run = publish(NUMBERS, spark.range(1), root)
+    monkeypatch.setattr(store_module, "_made_in_this_run", defaultdict(set))
+    Path(root, "numbers", "foreign").mkdir()
+    for size in (2, 3, 4):
+        latest = publish(NUMBERS, spark.range(size), root)
+    assert (ids(of_earlier_run), ids(latest)) == ([0], [0, 1, 2, 3])
+    assert len(list(Path(root, "numbers").iterdir())) == 3
+    assert [int(file.stem) for file in sorted(Path(root, "commits").glob("*.json"))] == [1, 4]
+
+
 def test_only_the_named_periods_are_replaced(spark, root):
     def dated(**by_day):
         days = {"first": date(2025, 1, 1), "second": date(2025, 1, 2), "undated": None}

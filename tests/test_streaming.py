@@ -1,17 +1,25 @@
 """What the streams have written after each batch, and that a restart counts nothing twice."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fetchlens.jobs.ingest import QUARANTINE
-from fetchlens.sources.schemas import EVENT_FEED, EVENT_LOG
-from fetchlens.sources.store import Store
+from fetchlens.jobs.session_table import read_sessions
+from fetchlens.jobs.thread_table import THREADS
+from fetchlens.report.sessions import valid_sessions
+from fetchlens.report.threads import final_threads
+from fetchlens.sources.counters import add_counts
+from fetchlens.sources.schemas import EVENT_FEED, EVENT_LOG, LONG, TIME, schema_of
+from fetchlens.sources.store import Period, Store, Table
 from fetchlens.streaming import failure_alerts, feed_counts, live_report, prompt_resolution
 from fetchlens.streaming.inbox import Replay, catch_up, read_inbox
-from fetchlens.streaming.sink import updating_store
+from fetchlens.streaming.sink import KEPT_COMMITS, updating_store
 from tests import samples
+from tests.compare import assert_same_rows
 from tests.samples import DONE, FAILED, LOGIN, event, feed_line, frame
 
 
@@ -38,6 +46,70 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, root):
     assert [time for batch in batches for time in batch] == sorted(row["loaded_at"] for row in rows)
 
 
+@pytest.mark.parametrize(("crowded_minute", "crowd"), [(60, 40), (60, 900), (0, 900), (30, 900)])
+def test_a_crowded_instant_leaves_three_deliveries(spark, root, crowded_minute, crowd):
+    minutes, sizes = [*range(61), *[crowded_minute] * crowd], []
+    rows = [event(0, DONE, datetime(2025, 1, 1) + timedelta(minutes=it)) for it in minutes]
+    replay = Replay(frame(spark, rows), "loaded_at")
+    replay.run(updating_store(replay.stream, root, lambda _, batch: sizes.append(batch.count())))
+    assert len(sizes) >= 3
+    assert sum(sizes) == len(rows)
+
+
+def test_what_a_stream_leaves_behind_stays_bounded(spark, tmp_path, root):
+    inbox = Inbox(spark, tmp_path)
+    counts = Table("counts", schema_of(created_at=TIME, n=LONG), Period("created_at", "day"))
+
+    def count(store: Store, batch) -> None:
+        add_counts(store, counts, batch.selectExpr("created_at", "1 AS n"), ["n"])
+
+    job = updating_store(inbox.stream, root, count)
+    inbox.deliver(job, event(0, DONE, "2025-01-01"), event(0, DONE, "2025-01-02"))
+    for number in range(8):
+        inbox.deliver(job, event(number, DONE, "2025-01-02"))
+        assert len(list(Path(root).glob("commits/*.json"))) == KEPT_COMMITS
+        assert len(list(Path(root).glob("counts/*/day=*"))) == 1 + KEPT_COMMITS
+    assert [row.n for row in sorted(Store(spark, root).read(counts).collect())] == [1, 9]
+
+
+@pytest.mark.parametrize("after_commit", [False, True])
+@pytest.mark.parametrize("table", ["threads", "sessions"])
+def test_a_stream_that_stops_within_a_batch_ends_like_a_recomputation(
+    spark, tmp_path, root, stop_at_commit, table, after_commit
+):
+    inbox, log = Inbox(spark, tmp_path), samples.awkward_events(seed=2, threads=150)
+    as_of = datetime(2025, 5, 1)
+    maintain, read, recompute = {
+        "threads": (live_report.maintain_threads, THREADS.read, final_threads),
+        "sessions": (
+            partial(live_report.maintain_sessions, as_of=as_of),
+            read_sessions,
+            partial(valid_sessions, as_of=as_of),
+        ),
+    }[table]
+    job = maintain(inbox.stream, root)
+    inbox.deliver(job, *log[:250])
+    stop_at_commit(after=after_commit)
+    with pytest.raises(StreamingQueryException):
+        inbox.deliver(job, *log[250:])
+    catch_up(job)
+    assert_same_rows(read(Store(spark, root)), recompute(frame(spark, log)))
+
+
+def test_alerts_are_raised_once_after_a_batch_has_failed_half_way(spark, setting, tmp_path, root):
+    setting("spark.sql.shuffle.partitions", 2)
+    inbox = Inbox(spark, tmp_path)
+    failures = [event(n, FAILED, "2025-01-01 10:30") for n in range(5)]
+    job = failure_alerts.raise_failure_alerts(inbox.stream, root)
+    inbox.deliver(job, *failures[:3])
+    doomed = inbox.stream.where("assert_true(event_id <> 4) IS NULL")
+    with pytest.raises(StreamingQueryException):
+        inbox.deliver(failure_alerts.raise_failure_alerts(doomed, root), *failures[2:])
+    inbox.deliver(job, event(10, DONE, "2025-01-03"))
+    alerts = sorted(failure_alerts.read_alerts(spark, root).collect())
+    assert alerts == [("p1", datetime(2025, 1, 1, hour), 5, 5, 1) for hour in range(5, 11)]
+
+
 def test_a_new_checkpoint_does_not_skip_its_first_batch(spark, tmp_path, root):
     inbox, sizes = Inbox(spark, tmp_path), []
     job = updating_store(inbox.stream, root, lambda _, batch: sizes.append(batch.count()))

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.sources.scratch import materialize
@@ -13,6 +13,19 @@ from fetchlens.sources.scratch import materialize
 _INDEX_MASK = (1 << 33) - 1
 
 
+def leading_tiers(rows: DataFrame, tier: Sequence[str], limit: int) -> DataFrame:
+    """The rows that can be among the first ``limit`` by the ``tier`` columns, descending.
+
+    These are whole tiers of equal values. Finding the last of them takes only a count per tier,
+    and spares a later sort all other rows.
+    """
+    values = F.struct(*tier)
+    tiers = rows.groupBy(values.alias("tier")).count().orderBy(F.desc("tier")).limit(limit)
+    ahead = F.sum("count").over(Window.orderBy(F.desc("tier"))) - F.col("count")
+    last = tiers.withColumn("ahead", ahead).where(F.col("ahead") < limit).agg(F.min("tier"))
+    return rows.where(values >= last.scalar())
+
+
 def with_place(rows: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
     """Add ``place``, from 1, along an ``order`` without ties; keep the first ``limit`` if given.
 

@@ -42,23 +42,35 @@ def _sliced_by_range(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
 
 
 class Slicer:
-    """Slices long-lived keys, such as a user at a provider, in rows that derive from ``events``.
+    """Slices the busy ones among long-lived ``keys``, in rows that derive from ``events``.
 
-    Normally it goes by the clock. But if a sample of the events' times shows one slice to be
-    *crowded*, with more rows than a partition should have, as after a stuck clock, it cuts ranges
-    of equal size, at the price of one more shuffle.
+    A key is *busy* if a sample shows it to fill a whole partition. Without any, nothing is sliced,
+    and the operators take a single shuffle. Busy keys are sliced by the clock. But if one such
+    slice is *crowded*, with more rows than a partition should have, as after a stuck clock, all
+    rows are cut into ranges of equal size, at the price of one more shuffle.
     """
 
-    def __init__(self, events: DataFrame):
-        times = events.select("created_at").dropna()
-        sizes = _estimated_sizes(sliced_by_time(times), F.col(SLICE))
-        largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
-        partition = total / shuffle_partitions(events.sparkSession)
-        self.is_crowded = largest > max(partition, _hot_key_rows(events))
+    def __init__(self, events: DataFrame, keys: Sequence[str] = ("user_id", "provider_id")):
+        partitions, key_hash = shuffle_partitions(events.sparkSession), F.xxhash64(*keys)
+        sample, size = _sample(events.select(key_hash.alias("key_hash")))
+        largest = sample.rollup("key_hash").agg(size).orderBy(F.desc("size"))
+        sizes = dict(largest.take(partitions + 1))
+        partition, hot = sizes.pop(None, 0) / partitions, _hot_key_rows(events)
+        # In a small log, a key that the sample hit only once or twice would pass for busy.
+        busy_from = max(partition, 2 * hot / _SAMPLE_HITS)
+        busy = [key for key, rows in sizes.items() if rows > busy_from]
+        self._is_busy, self.is_crowded = F.lit(False), False
+        if busy:
+            self._is_busy = key_hash.isin(busy)
+            sample, size = _sample(sliced_by_time(events.select("created_at").dropna()))
+            (fullest,) = sample.groupBy(SLICE).agg(size).agg(F.zeroifnull(F.max("size"))).first()
+            self.is_crowded = fullest > max(partition, hot)
 
     def cut(self, rows: DataFrame, keys: Sequence[str], order: Order = EVENT_ORDER) -> DataFrame:
         """Slices along an ``order`` that starts with ``created_at`` and has no ties."""
-        return _sliced_by_range(rows, keys, order) if self.is_crowded else sliced_by_time(rows)
+        if self.is_crowded:
+            return _sliced_by_range(rows, keys, order)
+        return sliced_by_time(rows).withColumn(SLICE, F.when(self._is_busy, F.col(SLICE)))
 
     def cut_between_instants(
         self, rows: DataFrame, keys: Sequence[str], merge: Mapping[str, Aggregate]
@@ -101,7 +113,8 @@ def slicing_hot_keys(
 
 def _hot_key_hashes(events: DataFrame, keys: Sequence[str]) -> list[int]:
     """The largest keys. Any key left out holds a quarter of an average partition at most."""
-    sizes = _estimated_sizes(events, F.xxhash64(*keys))
+    sample, size = _sample(events.select(*keys))
+    sizes = sample.groupBy(F.xxhash64(*keys)).agg(size)
     hottest = sizes.where(F.col("size") >= _hot_key_rows(events)).orderBy(F.desc("size"))
     return [key_hash for key_hash, _ in hottest.take(4 * shuffle_partitions(events.sparkSession))]
 
@@ -110,6 +123,7 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _estimated_sizes(rows: DataFrame, group: Column) -> DataFrame:
+def _sample(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """A sample, and the aggregate that estimates from it the ``size`` of a group."""
     fraction = min(1.0, _SAMPLE_HITS / _hot_key_rows(rows))
-    return rows.sample(fraction, seed=0).groupBy(group).agg((F.count("*") / fraction).alias("size"))
+    return rows.sample(fraction, seed=0), (F.count("*") / fraction).alias("size")

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fetchlens.jobs import dashboard
-from fetchlens.operators.ranking import with_place
+from fetchlens.jobs.export_history import REFUSED_EXPORTS
+from fetchlens.operators.ranking import leading_tiers, with_place
 from fetchlens.plans.period import LOG_END
 from fetchlens.report import exports, payloads, rates, segments, sessions, threads
 from fetchlens.sources.readers import (
@@ -16,10 +17,9 @@ from fetchlens.sources.readers import (
     read_session_exports,
 )
 from fetchlens.sources.scratch import new_folder
-from fetchlens.sources.store import Table, publish
+from fetchlens.sources.store import publish
 
 TOP_ROWS = 100_000
-REFUSED_EXPORTS = Table("refused_exports", exports.REFUSAL, file_format="json")
 
 
 def _daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +104,16 @@ def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_daily_groups(spark: SparkSession, data_dir: str, limit: int = TOP_ROWS) -> DataFrame:
     """Rank the daily groups best first, and keep the leading ones."""
-    return with_place(daily_outcome_rates(spark, data_dir), rates.best_first(), limit)
+    leaders = leading_tiers(daily_outcome_rates(spark, data_dir), rates.RANKED_BY, limit)
+    return with_place(leaders, rates.best_first(), limit)
 
 
 def top_session_groups(
     spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, limit: int = TOP_ROWS
 ) -> DataFrame:
     """Rank the session groups by their number of sessions, and keep the leading ones."""
-    return with_place(session_stats(spark, data_dir, as_of), sessions.busiest_first(), limit)
+    leaders = leading_tiers(session_stats(spark, data_dir, as_of), ["sessions"], limit)
+    return with_place(leaders, sessions.busiest_first(), limit)
 
 
 def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:

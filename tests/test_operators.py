@@ -5,6 +5,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,10 +14,10 @@ from pyspark.sql import functions as F
 
 from fetchlens.operators import sequences
 from fetchlens.operators.components import linked_groups
-from fetchlens.operators.equations import solve_fixed_point
+from fetchlens.operators.equations import conjugate_gradients
 from fetchlens.operators.joins import compare_versions, join_on
 from fetchlens.operators.quantiles import exact_percentiles
-from fetchlens.operators.ranking import with_place
+from fetchlens.operators.ranking import leading_tiers, with_place
 from fetchlens.operators.slicing import (
     EVENT_ORDER,
     HOT_KEY_ROWS_SETTING,
@@ -163,6 +165,13 @@ def test_places_continue_across_partitions(spark, setting, limit):
     assert sorted(ranked.collect()) == [(place, 2000 - place) for place in range(1, 2001)][:limit]
 
 
+@pytest.mark.parametrize(("limit", "rows"), [(0, 0), (1, 2), (2, 2), (3, 3), (4, 6), (99, 7)])
+def test_leading_tiers_are_whole_and_put_nulls_last(spark, limit, rows):
+    ranked = [("b", 1), ("b", 1), ("b", None), ("a", 9), ("a", 9), ("a", 9), (None, 5)]
+    leaders = leading_tiers(table(spark, PAIR, ranked), ["key", "value"], limit)
+    assert Counter(leaders.collect()) == Counter(ranked[:rows])
+
+
 def test_linked_groups_follow_long_chains(spark):
     rng = random.Random(7)
     chain = rng.sample(range(100, 220), 120)
@@ -173,18 +182,34 @@ def test_linked_groups_follow_long_chains(spark):
     assert sorted(groups.collect()) == sorted(expected.items())
 
 
-def test_fixed_point_equals_a_direct_solution(spark):
+def solve_with(spark, matrix: np.ndarray, targets: list):
+    cells = [(i, j, value) for (i, j), value in np.ndenumerate(matrix)]
+    weights = table(spark, schema_of(row=LONG, node=LONG, weight=DOUBLE), cells)
+    rows = zip(range(len(matrix)), targets, matrix.diagonal(), strict=True)
+
+    def multiply(vector):
+        terms = weights.join(vector, "node").select("row", F.col("weight") * F.col("input"))
+        return terms.toDF("node", "product")
+
+    equations = table(spark, schema_of(node=LONG, target=DOUBLE, diagonal=DOUBLE), rows)
+    return conjugate_gradients(equations, multiply)
+
+
+def test_conjugate_gradients_equal_a_direct_solution_and_keep_one_table(spark):
     rng = np.random.default_rng(0)
-    weights = rng.random((8, 8)) * (rng.random((8, 8)) < 0.5) + 0.01 * np.eye(8)
-    weights *= 0.999 / weights.sum(axis=1, keepdims=True)
-    constants = rng.normal(size=8)
-    cells = [(int(i), int(j), weights[i, j]) for i, j in np.argwhere(weights)]
-    solution = solve_fixed_point(
-        table(spark, schema_of(node=LONG, constant=DOUBLE), enumerate(constants)),
-        table(spark, schema_of(node=LONG, source=LONG, weight=DOUBLE), cells),
-    )
-    expected = np.linalg.solve(np.eye(8) - weights, constants)
+    root, targets = rng.normal(size=(8, 8)), rng.normal(size=8)
+    matrix = root @ root.T + 0.01 * np.eye(8)
+    solution = solve_with(spark, matrix, targets)
+    expected = np.linalg.solve(matrix, targets)
     assert [value for _, value in sorted(solution.collect())] == pytest.approx(expected, rel=1e-8)
+    latest = Path(urlparse(solution.inputFiles()[0]).path).parent
+    assert list(latest.parent.iterdir()) == [latest]
+
+
+@pytest.mark.parametrize("target", [None, math.nan, math.inf])
+def test_an_unusable_number_is_never_taken_for_convergence(spark, target):
+    with pytest.raises(ArithmeticError, match="null or not finite"):
+        solve_with(spark, np.eye(2), [0.0, target])
 
 
 def test_versions_are_matched_with_null_equal_to_null(spark):

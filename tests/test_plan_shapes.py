@@ -1,12 +1,21 @@
 """The physical plans that keep the main queries cheap on a large log."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from fetchlens.functions.json_text import parse_object_array
+from fetchlens.jobs.session_table import refresh_sessions
 from fetchlens.models.completion_odds import status_moves
+from fetchlens.operators.slicing import HOT_KEY_ROWS_SETTING
 from fetchlens.plans import analyses, report
-from fetchlens.sources.readers import read_events
+from fetchlens.sources import keyed_table
+from fetchlens.sources.feed import new_events, parse_lines
+from fetchlens.sources.readers import read_events, read_rate_exports
+from fetchlens.sources.schemas import EVENT_FEED
+from tests import samples
 
 
 @pytest.fixture
@@ -31,10 +40,10 @@ def operators(plan: str) -> list[str]:
         (report.account_segments, 1),
         (report.daily_outcome_rates, 2),
         (analyses.hidden_obstacles, 2),
-        (report.valid_sessions, 3),
-        (analyses.failure_streaks, 3),
-        (analyses.connection_health, 3),
-        (report.session_stats, 4),
+        (report.valid_sessions, 2),
+        (analyses.failure_streaks, 2),
+        (analyses.connection_health, 2),
+        (report.session_stats, 3),
     ],
 )
 def test_one_scan_no_join_and_no_python(spark, small_data, plan_of, query, shuffles):
@@ -64,4 +73,45 @@ def test_ordinary_threads_are_shuffled_and_sorted_once(spark, small_data, plan_o
     "query", [report.daily_payload_from_json, report.session_payload_from_json]
 )
 def test_each_response_is_parsed_once(spark, small_data, plan_of, query):
-    assert plan_of(query(spark, small_data)).count("from_json(") == 1
+    parsed = read_rate_exports(spark, small_data).select(parse_object_array(F.col("raw_json")))
+    once = plan_of(parsed.toDF("items")).count("from_json(")
+    assert plan_of(query(spark, small_data)).count("from_json(") == once
+
+
+def test_a_busy_connection_costs_one_more_shuffle(spark, setting, awkward_data, plan_of):
+    setting(HOT_KEY_ROWS_SETTING, 50)
+    assert operators(plan_of(report.session_stats(spark, awkward_data))).count("Exchange") == 4
+
+
+def test_a_batch_meets_the_stored_rows_without_shuffling_them(spark, setting, root, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(keyed_table, "FOLD_AT_SHARE", 100)
+    log, as_of = samples.awkward_events(seed=3, threads=200), datetime(2025, 5, 1)
+    for batch in (log[:300], log[300:350]):
+        refresh_sessions(samples.frame(spark, batch), as_of, root)
+    first_steps, writer = [], type(spark.range(0)).write.fget
+
+    def inspect(node, next_step: str) -> None:
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan") and "lookup_hash" in node.output().toString():
+            first_steps.append(next_step)
+        for index in range(children.size()):
+            is_step = re.search("Exchange|Join|Sort", name)
+            inspect(children.apply(index), name if is_step else next_step)
+
+    def inspected_writer(rows):
+        inspect(rows._jdf.queryExecution().executedPlan(), "")
+        return writer(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(inspected_writer))
+    setting("spark.sql.shuffle.partitions", 11)
+    refresh_sessions(samples.frame(spark, log[350:]), as_of, root)
+    assert set(first_steps) == {"ShuffledHashJoin"}
+
+
+def test_a_feed_is_sought_only_in_its_range_of_ids(spark, small_data, plan_of):
+    feed = [samples.feed_line(n, samples.event(n, samples.DONE, None)) for n in (70, 90)]
+    lines = parse_lines(samples.frame(spark, feed, EVENT_FEED))
+    plan = plan_of(new_events(lines, read_events(spark, small_data)))
+    assert "GreaterThanOrEqual(event_id,70), LessThanOrEqual(event_id,90)" in plan

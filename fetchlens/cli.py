@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from fetchlens.jobs import dashboard, ingest, rate_table
+from fetchlens.jobs import dashboard, erasure, ingest, rate_table
 from fetchlens.plans.catalog import named_queries
 from fetchlens.session import build_session
 from fetchlens.sources import schemas
@@ -27,6 +27,7 @@ _OPTIONS = {
     "inbox": {"help": "the folder in which Parquet files of events arrive"},
     "first": {"help": "the first day, as YYYY-MM-DD", "type": date.fromisoformat},
     "last": {"help": "the last day, as YYYY-MM-DD", "type": date.fromisoformat},
+    "cutoff": {"help": "the start of the retention period, in UTC", "type": datetime.fromisoformat},
 }
 _SCHEMAS = {
     "events": schemas.EVENT_LOG,
@@ -72,6 +73,11 @@ def backfill(args: argparse.Namespace) -> None:
     rate_table.backfill_rates(_input(args, "events"), args.output, args.first, args.last)
 
 
+def erase(args: argparse.Namespace) -> None:
+    """Erase inactive users from the stored event log and from the session payload."""
+    erasure.erase_dormant_users(_input(args, "rules"), args.cutoff, args.log, args.output).show()
+
+
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the event files that arrive in a folder."""
     events = read_inbox(build_session(), args.inbox, schemas.EVENT_LOG)
@@ -132,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     add(seed, "events", "log")
     add(refresh, "feed", "rules", "log", "output", clocked=True)
     add(backfill, "events", "output", "first", "last")
+    add(erase, "rules", "log", "output", "cutoff")
     live = add(stream, "inbox", "output")
     live.add_argument("job", choices=_STREAMS)
     live.add_argument("--every", help="keep running at an interval such as '5 minutes'")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fetchlens.analytics import (
     accounts,
+    concurrency,
     connections,
     correlation,
     cube,
@@ -15,6 +16,7 @@ from fetchlens.analytics import (
     providers,
     report_audit,
     root_cause,
+    rule_audit,
     sampling,
     sketches,
     thread_flow,
@@ -235,3 +237,13 @@ def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the provider ids that shared names and renames tie together."""
     return identity.provider_identity_groups(read_events(spark, data_dir))
+
+
+def attempt_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per provider and day how many attempts run at once, and for how long."""
+    return concurrency.attempt_concurrency(read_events(spark, data_dir))
+
+
+def segment_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each segment rule what it matches, and what would change without it."""
+    return rule_audit.segment_rule_impact(read_events(spark, data_dir), read_rules(spark, data_dir))

@@ -13,3 +13,6 @@ LAST_DAY = date(2025, 3, 31)
 # Models learn from what lies before these times, and are scored on what follows.
 MODEL_SPLIT = datetime(2025, 3, 1)
 FORECAST_START = date(2025, 3, 18)
+
+# Users with no row loaded since then count as dormant.
+RETENTION_START = datetime(2025, 3, 1)

@@ -1,7 +1,7 @@
 """Queries that write a stored table from the log and then bring it up to date.
 
-Each works in ``output``, or in a new folder under ``spark.checkpoint.dir``. Recurring runs on an
-existing table call the functions of :mod:`fetchlens.jobs` directly.
+Each works in ``output``, or in a new folder under ``spark.checkpoint.dir``. A table that is already
+in ``output`` is carried on and not written again, so a stopped query resumes.
 """
 
 from contextlib import AbstractContextManager
@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from fetchlens.analytics import identity
 from fetchlens.jobs import (
     dashboard,
+    erasure,
     export_history,
     ingest,
+    outcome_history,
     rate_table,
     session_table,
     thread_table,
 )
 from fetchlens.jobs.side_by_side import side_by_side
 from fetchlens.operators.joins import compare_versions
-from fetchlens.plans.period import FEED_END, LOG_END
+from fetchlens.plans.period import FEED_END, LOG_END, RETENTION_START
 from fetchlens.report.rates import DAILY_GROUP
 from fetchlens.report.sessions import SESSION_KEY
 from fetchlens.report.threads import compact_log
@@ -38,6 +40,20 @@ def _screened_feed(spark: SparkSession, data_dir: str) -> AbstractContextManager
     return ingest.screened(read_feed(spark, data_dir), read_events(spark, data_dir))
 
 
+def _start_log_and_dashboard(
+    spark: SparkSession, data_dir: str, as_of: datetime, output: str | None
+) -> tuple[str, str]:
+    root = output or new_folder(spark, "dashboard")
+    log_root, site = f"{root}/log", f"{root}/dashboard"
+    events, rules = read_events(spark, data_dir), read_rules(spark, data_dir)
+    side_by_side(
+        spark,
+        lambda: ingest.start_log(events, log_root),
+        lambda: dashboard.start_dashboard(events, rules, as_of, site),
+    )
+    return log_root, site
+
+
 def event_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feed into a stored copy of the log, and give each line's verdict."""
     root = output or new_folder(spark, "event-log")
@@ -95,15 +111,30 @@ def dashboard_refresh(
     output: str | None = None,
 ) -> DataFrame:
     """Publish the dashboard, load the feed, republish, and give the new totals per segment."""
-    root = output or new_folder(spark, "dashboard")
-    log_root, site = f"{root}/log", f"{root}/dashboard"
-    events, rules = read_events(spark, data_dir), read_rules(spark, data_dir)
-    side_by_side(
-        spark,
-        lambda: ingest.start_log(events, log_root),
-        lambda: dashboard.start_dashboard(events, rules, built_at, site),
-    )
-    return dashboard.refresh_dashboard(read_feed(spark, data_dir), rules, as_of, log_root, site)
+    log_root, site = _start_log_and_dashboard(spark, data_dir, built_at, output)
+    feed, rules = read_feed(spark, data_dir), read_rules(spark, data_dir)
+    return dashboard.refresh_dashboard(feed, rules, as_of, log_root, site)
+
+
+def dormant_user_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = RETENTION_START,
+    as_of: datetime = LOG_END,
+    output: str | None = None,
+) -> DataFrame:
+    """Erase inactive users from a stored copy of the log and from the published sessions."""
+    log_root, site = _start_log_and_dashboard(spark, data_dir, as_of, output)
+    return erasure.erase_dormant_users(read_rules(spark, data_dir), cutoff, log_root, site)
+
+
+def outcome_history_build(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish one history of daily counts from saved responses and the log, and give its trend."""
+    inputs = (read(spark, data_dir) for read in (read_events, read_rate_exports, read_rules))
+    output = output or new_folder(spark, "outcome-history")
+    return outcome_history.monthly_trend(outcome_history.build_outcome_history(*inputs, output))
 
 
 def rate_export_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

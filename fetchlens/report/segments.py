@@ -26,8 +26,9 @@ def with_segment(
     if len(listed) <= MAX_INLINE_RULES:
         matched = rows.withColumn("_rule", _first_match(F.col(account), listed))
     else:
-        matches = _joined_matches(rows.select(account).distinct(), rules, account)
-        matched = join_on(rows, matches, [account], "left")
+        matches = rule_matches(rows.select(account).distinct(), rules, account)
+        first = matches.groupBy(account).agg(F.min(F.struct("rule_no", "seg")).alias("_rule"))
+        matched = join_on(rows, first, [account], "left")
     seg = F.when(F.col(account).isNotNull(), F.coalesce("_rule.seg", F.lit(default)))
     return matched.withColumns({"seg": seg, "rule_no": F.col("_rule.rule_no")}).drop("_rule")
 
@@ -47,8 +48,11 @@ def _first_match(account: Column, rules: list[Row]) -> Column:
     return match
 
 
-def _joined_matches(accounts: DataFrame, rules: DataFrame, account: str) -> DataFrame:
-    """Look up each id, and each piece of it that is as long as some rule's text, by equality."""
+def rule_matches(accounts: DataFrame, rules: DataFrame, account: str) -> DataFrame:
+    """Each row of distinct accounts once per matching rule, with its ``rule_no`` and ``seg``.
+
+    Each id, and each piece of it that is as long as some rule's text, is looked up by equality.
+    """
     contains = rules.where(F.col("match_kind") == "contains")
     lengths = contains.agg(F.collect_set(F.length("match_text"))).scalar()
     lowered, length = F.lower(account), F.col("length")
@@ -57,12 +61,12 @@ def _joined_matches(accounts: DataFrame, rules: DataFrame, account: str) -> Data
         .withColumn("length", F.explode("lengths"))
         .where(length <= F.length(lowered))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(lowered) - length + 1)))
-        .select(account, F.lit("contains"), lowered.substr(F.col("start"), length))
+        .select(*accounts.columns, F.lit("contains"), lowered.substr(F.col("start"), length))
     )
-    lookups = accounts.select(account, F.lit("equals"), account).union(pieces)
+    lookups = accounts.select("*", F.lit("equals"), account).union(pieces)
     return (
-        lookups.toDF(account, "match_kind", "match_text")
+        lookups.toDF(*accounts.columns, "match_kind", "match_text")
         .join(rules, ["match_kind", "match_text"])
-        .groupBy(account)
-        .agg(F.min(F.struct("rule_no", "seg")).alias("_rule"))
+        .select(*accounts.columns, "rule_no", "seg")
+        .distinct()
     )

@@ -1,23 +1,29 @@
 """What the jobs write, and that they survive stops and reruns."""
 
 import json
+from collections import defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from fetchlens.jobs import (
     dashboard,
+    erasure,
     export_history,
     ingest,
+    outcome_history,
     rate_table,
     retry,
     session_table,
     thread_table,
 )
+from fetchlens.plans import upkeep
 from fetchlens.report.rates import daily_outcome_rates
 from fetchlens.report.threads import final_threads
+from fetchlens.sources import store as store_module
 from fetchlens.sources.readers import MissingColumnsError
 from fetchlens.sources.schemas import EVENT_FEED, EXPORTS
 from fetchlens.sources.store import Store, publish
@@ -222,6 +228,31 @@ def test_a_refresh_does_not_undo_a_backfill(spark, root):
     assert_same_rows(refreshed, daily_outcome_rates(frame(spark, [*ONE_SESSION, missed, new])))
 
 
+def test_a_refresh_restates_the_day_that_a_backfill_took_a_thread_from(spark, root):
+    failure, day = event(1, FAILED, "2025-01-01"), date(2025, 1, 3)
+    completion = event(2, DONE, "2025-01-03", thread_id="thread-1")
+    log = frame(spark, [failure, completion])
+    rate_table.start_rates(frame(spark, [failure]), root)
+    before = day_folders(spark, root)
+    rate_table.backfill_rates(log, root, day, day)
+    assert day_folders(spark, root)["2025-01-01"] == before["2025-01-01"]
+    refreshed = rate_table.refresh_rates(frame(spark, [completion]), root)
+    assert_same_rows(refreshed, daily_outcome_rates(log))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [upkeep.thread_status_upsert, upkeep.daily_rates_refresh, upkeep.valid_sessions_refresh],
+)
+def test_a_query_carries_on_with_the_table_in_its_output(spark, tmp_path, root, query):
+    def run(*feed: dict):
+        tables = samples.write_tables(tmp_path, attempt_events=ONE_SESSION, event_feed=feed)
+        return query(spark, tables, output=root).toArrow()
+
+    merged = run(feed_line(1, event(4, LOGIN, "2025-01-05")))
+    assert_same_rows(run(), merged)
+
+
 def test_late_events_merge_split_and_move_stored_sessions(spark, root, stop_at_commit):
     log = [
         event(1, LOGIN, "2025-01-01 00:00"),
@@ -272,3 +303,67 @@ def test_exports_merge_in_any_order_and_only_once(spark, rules, root, stop_at_co
     history = export_history.merge_exports(frame(spark, saved, EXPORTS), rules, root)
     found = sorted(history.select("export_id", "ini", "a", "versions").collect())
     assert found == [(1, "x", 11, 3), (4, None, 20, 1)]
+
+
+def test_the_history_prefers_the_log_and_records_bad_exports(spark, rules, root, stop_at_commit):
+    # Deliberately corrupted dates and responses, made up for the test.
+    dates = ["2025-01-02", "2024-02-29", None, "2025-02-29", "2024-2-3"]
+    saved = [samples.rate_object(attempt_date=it) for it in dates]
+    saved[0] |= {"account_id": "acme", "provider_name": "Alpha", "initiator": "user"}
+    exports = frame(spark, [samples.export(1, saved), samples.export(2, "Error")], EXPORTS)
+    for _ in range(2):
+        outcome_history.build_outcome_history(frame(spark, ONE_SESSION), exports, rules, root)
+    assert len(list(Path(root, "outcome_history").iterdir())) == 1
+    stop_at_commit()
+    with pytest.raises(InterruptedError):
+        outcome_history.build_outcome_history(frame(spark, []), exports, rules, root)
+
+    store = Store(spark, root)
+    history = store.read(outcome_history.OUTCOME_HISTORY).orderBy("dt")["dt", "a", "origin"]
+    assert history.collect() == [
+        (None, 20, "export"),
+        (date(2024, 2, 29), 20, "export"),
+        (date(2025, 1, 1), 2, "log"),
+        (date(2025, 1, 2), 1, "log"),
+    ]
+    assert {row.dt for row in store.read(outcome_history.SET_ASIDE).collect()} == set(dates[3:])
+    assert [row.export_id for row in store.read(export_history.REFUSED_EXPORTS).collect()] == [2]
+
+
+@pytest.fixture
+def erase(spark, rules, root):
+    """Store a log in which only "ann" is dormant, with its payloads, and offer the erasure."""
+    cutoff = datetime(2025, 1, 5)
+    log = frame(spark, [*ONE_SESSION, ONE_SESSION[0], event(4, DONE, cutoff, user_id="bo")])
+    ingest.start_log(log, f"{root}/log")
+    dashboard.start_dashboard(log, rules, AS_OF, f"{root}/site")
+    return lambda: erasure.erase_dormant_users(rules, cutoff, f"{root}/log", f"{root}/site")
+
+
+@pytest.mark.parametrize("stopped_at", [1, 2, 3])
+def test_a_stopped_erasure_is_finished_and_leaves_no_trace(
+    spark, root, erase, stop_at_commit, stopped_at
+):
+    daily = published_lines(spark, f"{root}/site", dashboard.DAILY)
+    stop_at_commit(stopped_at)
+    with pytest.raises(InterruptedError):
+        erase()
+    assert erase().collect() == [("acme", 4, 1, 1, 1, 0)]
+    contents = [file.read_text() for file in Path(root).rglob("*.json")]
+    contents += [repr(pq.read_table(file).to_pylist()) for file in Path(root).rglob("*.parquet")]
+    assert not any("ann" in content for content in contents)
+    assert published_lines(spark, f"{root}/site", dashboard.DAILY) == daily
+
+    log_folders = Store(spark, f"{root}/log").folders(ingest.LOG)
+    assert erase().collect() == [("acme", 0, 0, 1, 0, 0)]
+    assert Store(spark, f"{root}/log").folders(ingest.LOG) == log_folders
+
+
+def test_an_erasure_names_the_old_versions_that_other_runs_wrote(spark, root, erase, monkeypatch):
+    earlier = Store(spark, f"{root}/log").folders(ingest.LOG)
+    earlier += Store(spark, f"{root}/site").folders(dashboard.SESSIONS)
+    monkeypatch.setattr(store_module, "_made_in_this_run", defaultdict(set))
+    with pytest.raises(erasure.ErasureIncompleteError) as failure:
+        erase()
+    assert failure.value.folders == earlier
+    assert published_lines(spark, f"{root}/site", dashboard.SESSIONS) == []

@@ -2,13 +2,12 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
-import duckdb
 from pyspark.sql import functions as F
 
 from fetchlens.llm import queries, sql
 from fetchlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from fetchlens.llm.heavy_keys import heavy_groups, look_up
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import odd_documents, plan_of, prose, table, with_clashes
 
 ROWS = [
@@ -57,9 +56,7 @@ def test_no_rows(spark):
 
 
 def test_the_query_equals_its_sql(spark, medium_data):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_data}/documents.parquet").create_view("documents")
-        expected = connection.sql(sql.EXACT_DUPLICATE_GROUPS).to_arrow_table()
+    expected = run_sql(sql.EXACT_DUPLICATE_GROUPS, medium_data)
     assert_same_rows(queries.exact_duplicate_groups(spark, medium_data), expected)
 
 

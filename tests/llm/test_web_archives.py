@@ -8,7 +8,6 @@ import zipfile
 from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
@@ -19,7 +18,7 @@ from fetchlens.llm.archive_reader import find_archives, read_index, read_records
 from fetchlens.llm.page_archives import read_manifest, read_pages, resolve_revisits, write_archives
 from fetchlens.llm.warc_records import format_record, parse_record
 from fetchlens.llm.zip_directory import ArchiveError, read_members
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import odd_documents, prose, table, with_clashes
 
 PAGES = [
@@ -32,14 +31,8 @@ PAGES = [
 ]
 
 
-def by_sql(pages_file: str | Path) -> pa.Table:
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(pages_file)).create_view("pages")
-        return connection.sql(sql.ARCHIVED_PAGES).to_arrow_table()
-
-
 def test_the_query_equals_its_sql(spark, medium_data):
-    expected = by_sql(f"{medium_data}/pages.parquet")
+    expected = run_sql(sql.ARCHIVED_PAGES, medium_data)
     assert_same_rows(queries.archived_pages(spark, medium_data), expected)
 
 
@@ -47,7 +40,7 @@ def test_the_query_equals_its_sql(spark, medium_data):
 def test_odd_pages_and_no_pages_equal_the_sql(spark, tmp_path, rows):
     pages = with_clashes(table(spark, rows, "page_id", "url", "html"))
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    expected = by_sql(tmp_path / "pages.parquet" / "*.parquet")
+    expected = run_sql(sql.ARCHIVED_PAGES, tmp_path)
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
 
 

@@ -30,6 +30,7 @@ BLOCK_SIZE = 256
 
 _PAIRS_AT_ONCE = 1 << 19
 _LINKS_AT_ONCE = 1 << 19
+_LINKS = "high long, low long"
 
 
 def segments_for(fingerprints: int) -> int:
@@ -55,8 +56,11 @@ def close_groups(
 
     blocks = materialize(_blocks(fingerprints, [width for width, _ in tables], block_size))
     tiles = _tiles(blocks, [hamming_ball(*table) for table in tables], max_distance)
-    forest = tiles.mapInArrow(partial(_spanning_links, max_distance), "high long, low long")
-    return stars(forest).toDF("fingerprint", "root")
+    forests = materialize(tiles.mapInArrow(partial(_span_tiles, max_distance), _LINKS))
+    # Small forests overlap. Merging as many as a task can hold saves passes over all of them.
+    tasks = forests.count() // _LINKS_AT_ONCE + 1
+    merged = forests.coalesce(tasks).mapInArrow(_merge_forests, _LINKS)
+    return stars(merged).toDF("fingerprint", "root")
 
 
 def hamming_ball(width: int, radius: int) -> list[int]:
@@ -124,9 +128,17 @@ def _tiles(blocks: DataFrame, balls: list[list[int]], max_distance: int) -> Data
     )
 
 
-def _spanning_links(max_distance: int, tiles: Batches) -> Iterator[pa.RecordBatch]:
+def _span_tiles(max_distance: int, tiles: Batches) -> Iterator[pa.RecordBatch]:
+    return _spanning_forests(_verified_links(max_distance, tiles))
+
+
+def _merge_forests(forests: Batches) -> Iterator[pa.RecordBatch]:
+    return _spanning_forests(np.stack(batch.columns) for batch in forests)
+
+
+def _spanning_forests(all_links: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
-    for links in _verified_links(max_distance, tiles):
+    for links in all_links:
         pending.append(_star_forest(links))
         size += pending[-1].shape[1]
         if size > _LINKS_AT_ONCE:

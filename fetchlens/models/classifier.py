@@ -13,6 +13,8 @@ from fetchlens.sources.scratch import materialize
 # A category's own rate is blended with the overall one, which counts as this many examples.
 PRIOR_EXAMPLES = 3
 PENALTY = 0.005
+# So many of a category's most common values are broadcast. None of the others can fill a task.
+BROADCAST_VALUES = 50_000
 
 
 class ChanceModel:
@@ -42,6 +44,7 @@ class ChanceModel:
             values = examples.unpivot(label, list(categories), "category", "value")
             tallies = [F.count("*").alias("_seen"), F.count_if(label).alias("_positive")]
             self._tallies = materialize(values.groupBy("category", "value").agg(*tallies))
+            self._values = self._tallies.count()
         answer = F.col(label).cast("double")
         training = self._with_features(examples, own_answer=answer).select(
             answer.alias("label"), array_to_vector(F.col("features")).alias("features")
@@ -64,11 +67,19 @@ class ChanceModel:
             seen, positive = seen - 1, positive - own_answer
         rate = (positive + PRIOR_EXAMPLES * self._base_rate) / (seen + PRIOR_EXAMPLES)
         for name in self._categories:
-            tally = self._tallies.where(F.col("category") == name).drop("category")
             rows = (
-                join_on(rows, tally.withColumnRenamed("value", name), [name], "left")
+                self._with_tally(rows, name)
                 .withColumn(f"_odds_{name}", F.log(rate / (1 - rate)))
                 .drop("_seen", "_positive")
             )
         inputs = [*self._numbers, *(f"_odds_{name}" for name in self._categories)]
         return rows.withColumn("features", F.array(*(F.col(n).cast("double") for n in inputs)))
+
+    def _with_tally(self, rows: DataFrame, name: str) -> DataFrame:
+        tally = self._tallies.where(F.col("category") == name).drop("category")
+        tally = tally.withColumnRenamed("value", name)
+        if self._values <= BROADCAST_VALUES:
+            return join_on(rows, F.broadcast(tally), [name], "left")
+        common = F.broadcast(tally.orderBy(F.desc("_seen"), name).limit(BROADCAST_VALUES))
+        others = join_on(join_on(rows, common, [name], "left_anti"), tally, [name], "left")
+        return materialize(others.unionByName(join_on(rows, common, [name])))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fetchlens.analytics.correlation import provider_failure_correlation
 from fetchlens.functions.times import instant
-from fetchlens.models import anomalies, clusters, effects, forecast
+from fetchlens.models import anomalies, classifier, clusters, effects, forecast
 from fetchlens.models.attempt_success import predict_attempt_success
 from fetchlens.models.classifier import ChanceModel
 from fetchlens.models.completion_odds import completion_odds
@@ -131,7 +131,9 @@ def test_correlations_do_not_depend_on_the_tiling(spark, medium_data):
     assert_same_rows(tiled, run_sql(plain_sql("provider_failure_correlation"), medium_data))
 
 
-def test_unseen_and_null_categories_get_a_chance(spark):
+@pytest.mark.parametrize("broadcast_values", [classifier.BROADCAST_VALUES, 1])
+def test_unseen_and_null_categories_get_a_chance(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(classifier, "BROADCAST_VALUES", broadcast_values)
     schema = schema_of(kind=TEXT, label=FLAG)
     true_in_ten = {"a": 9, None: 1}
     rows = [{"kind": it, "label": n < true_in_ten[it]} for it in true_in_ten for n in range(10)]

@@ -21,6 +21,7 @@ from fetchlens.llm.batches import Batches, binary_array, owners_and_places, text
 from fetchlens.llm.bin_completion import complete_bins
 from fetchlens.llm.columns import ROW, text_of, whole_row
 from fetchlens.llm.token_ids import ID_TYPE, Encoder
+from fetchlens.session import shuffle_partitions
 from fetchlens.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -81,7 +82,7 @@ def pack_pieces(
     group = F.pmod(F.xxhash64("piece_id"), F.lit(groups)).cast("int")
     places = (
         short.select("piece_id", "length", group.alias("group"))
-        .repartitionById(groups, "group")
+        .repartitionById(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
         .groupBy("group")
         .applyInArrow(place, _PLACES)
     )

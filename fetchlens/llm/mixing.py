@@ -15,12 +15,14 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.llm.columns import original_rows, text_of, whole_row
+from fetchlens.functions.numbers import int_div
+from fetchlens.llm.columns import constant, original_rows, text_of, whole_row
 from fetchlens.operators.joins import join_on
 from fetchlens.session import shuffle_partitions
 from fetchlens.sources.scratch import materialize
@@ -67,13 +69,15 @@ def tempered_mixture(
     """Weights that damp large sources without repeating small ones.
 
     The corpus is shared out in proportion to the sizes of the sources raised to ``exponent``. Each
-    source contributes its share, or all it has if that is less.
+    source contributes its share, or all it has if that is less, rounded down to whole cycles.
     """
     sizes = docs.groupBy("source").count().take(MAX_SOURCES + 1)
     blocks = {source: -(-size // block_documents) for source, size in sizes}
     scale = sum(blocks.values()) / (math.fsum(size**exponent for size in blocks.values()) or 1)
     quotas = {name: min(size, round(scale * size**exponent)) for name, size in blocks.items()}
-    return Mixture(quotas, sum(quotas.values()), block_documents)
+    cycles = sum(quotas.values()) // (MAX_CYCLE - len(quotas)) + 1
+    turns = {source: max(1, quota // cycles) for source, quota in quotas.items()}
+    return Mixture(turns, cycles * sum(turns.values()), block_documents)
 
 
 def schedule_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -103,9 +107,10 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rows = docs.select(whole_row(), "doc_id", "source", F.xxhash64(text_of()).alias("text_hash"))
     placed, slots = _placed(rows, mixture, ["doc_id", "text_hash"])
     partitions = shuffle_partitions(docs.sparkSession)
+    partition = int_div(F.col("slot") * partitions, max(slots, 1))
     return original_rows(
         placed.where("in_mixture")
-        .repartitionById(partitions, _div(F.col("slot") * partitions, max(slots, 1)).cast("int"))
+        .repartitionById(partitions, partition.cast("int"))
         .sortWithinPartitions("slot", "position")
     )
 
@@ -127,43 +132,36 @@ def _placed(rows: DataFrame, mixture: Mixture, ties: list[str]) -> tuple[DataFra
     """The rows with their places, and the length of the mixture in slots."""
     turns = mixture.turns()
     cycle = sum(turns.values())
-    order = list(pfair_cycle(list(turns.values())))
-    sources = _small_table(
-        rows,
-        source=pa.array(list(turns), pa.string()),
-        source_index=pa.array(range(len(turns)), pa.int64()),
-        turns=pa.array(turns.values(), pa.int64()),
-    )
-    slots_of_turns = _small_table(
-        rows,
-        source_index=pa.array([source for source, _ in order], pa.int64()),
-        turn=pa.array([turn for _, turn in order], pa.int64()),
-        slot_in_cycle=pa.array(range(cycle), pa.int64()),
+    sources = pa.table(
+        {
+            "source": pa.array(list(turns), pa.string()),
+            "turns": pa.array(turns.values(), pa.int64()),
+            "first_turn": pa.array([0, *accumulate(turns.values())][:-1], pa.int64()),
+        }
     )
+    sources = F.broadcast(rows.sparkSession.createDataFrame(sources))
+    # The slots of one cycle, source by source. Those of a source begin at its first_turn.
+    order = list(pfair_cycle(list(turns.values())))
+    slots_of_turns = constant(sorted(range(cycle), key=order.__getitem__), "array<int>")
     block, per_cycle = F.col("block"), F.col("turns")
+    turn = F.col("first_turn") + block % per_cycle
+    slot = int_div(block, per_cycle) * cycle + slots_of_turns[turn]
 
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.withColumn("turn", block % per_cycle)
-            .join(slots_of_turns, ["source_index", "turn"], "left")
-            .withColumn("slot", _div(block, per_cycle) * cycle + F.col("slot_in_cycle"))
-        )
-
-    weighted = join_on(rows, sources, ["source"], "left").fillna({"source_index": -1})
+    weighted = join_on(rows, sources, ["source"], "left").fillna({"first_turn": -1})
     positioned, sizes = _with_position(weighted, mixture.seed, ties)
     slots = mixture.slots
     if slots is None:
         size = F.coalesce("size", F.lit(0))
-        first_missing = _div(size + mixture.block_documents - 1, mixture.block_documents)
-        missing = sources.join(sizes, "source_index", "left").withColumn("block", first_missing)
-        slots = with_slot(missing).agg(F.min("slot")).first()[0] or 0
+        first_missing = int_div(size + mixture.block_documents - 1, mixture.block_documents)
+        missing = sources.join(sizes, "first_turn", "left").withColumn("block", first_missing)
+        slots = missing.agg(F.min(slot)).first()[0] or 0
     blocks = positioned.withColumn("position", F.when(per_cycle.isNotNull(), F.col("position")))
-    blocks = blocks.withColumn("block", _div(F.col("position"), mixture.block_documents))
-    placed = with_slot(blocks).withColumns(
+    blocks = blocks.withColumn("block", int_div(F.col("position"), mixture.block_documents))
+    placed = blocks.withColumn("slot", slot).withColumns(
         {
             "target_share": F.try_divide(per_cycle, F.lit(cycle)),
-            "release": _div(block * cycle, per_cycle),
-            "deadline": _div((block + 1) * cycle + per_cycle - 1, per_cycle),
+            "release": int_div(block * cycle, per_cycle),
+            "deadline": int_div((block + 1) * cycle + per_cycle - 1, per_cycle),
             "in_mixture": F.coalesce(F.col("slot") < slots, F.lit(False)),
         }
     )
@@ -176,20 +174,12 @@ def _with_position(rows: DataFrame, seed: int, ties: list[str]) -> tuple[DataFra
     A lane is a range of the draws that order a source, so the number of lanes changes nothing.
     """
     lane_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
-    keys = ["source_index", "lane"]
+    keys = ["first_turn", "lane"]
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     drawn = drawn.withColumn("lane", F.shiftright("draw", 64 - lane_bits))
     lanes = materialize(drawn.groupBy(keys).agg(F.count("*").alias("size")))
-    so_far = F.sum("size").over(Window.partitionBy("source_index").orderBy("lane"))
+    so_far = F.sum("size").over(Window.partitionBy("first_turn").orderBy("lane"))
     starts = lanes.select(*keys, (so_far - F.col("size")).alias("lane_start"))
     place = F.row_number().over(Window.partitionBy(keys).orderBy("draw", *ties))
     positioned = drawn.join(starts, keys).withColumn("position", F.col("lane_start") + place - 1)
-    return positioned, lanes.groupBy("source_index").agg(F.sum("size").alias("size"))
-
-
-def _small_table(beside: DataFrame, **columns: pa.Array) -> DataFrame:
-    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(columns)))
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+    return positioned, lanes.groupBy("first_turn").agg(F.sum("size").alias("size"))

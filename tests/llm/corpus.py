@@ -53,7 +53,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (903, prose(901)),
         (903, prose(902)),
         (-904, "One"),
-        (905, "ÄB Cd   İx K\x00y \U0001f600\x1c\x85 z\r\n z\r\n"),
+        (905, "ÄB\u00a0Cd \u2003 İx \u212a\x00y \U0001f600\x1c\x85 z\r\n z\r\n"),
         (906, prose(903, 30_000)),
         (907, "x" * 70_000),
     ]

@@ -18,7 +18,7 @@ ROWS = [
     (401, "r are"),
     (400, "ra\vre"),
     (399, "rare"),
-    (398, "ra re"),
+    (398, "ra\u00a0re"),
     *odd_documents(),
 ]
 

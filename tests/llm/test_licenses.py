@@ -32,7 +32,7 @@ def findings(spark, texts: list[str], **options) -> list:
 def test_base_phrases_equal_brute_force(spark):
     rng = random.Random(5)
     parts = ["CC", "by", "cc-BY", "General public", "license", "all", "RIGHTS reserved", "x", "byé"]
-    gaps = [" ", " ", "-", "_", "\n", "\x00", "\x7f, ", " ", ""]
+    gaps = [" ", " ", "-", "_", "\n", "\x00", "\x7f, ", "\u00a0", ""]
     texts = ["".join(rng.choice(gaps) + rng.choice(parts) for _ in range(n)) for n in range(150)]
     rows = [*enumerate([*texts, "cc by, all rights reserved. " * 1_000]), *odd_documents()]
     result = scan_licenses(with_clashes(table(spark, rows)))
@@ -65,7 +65,7 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
 
 
 def test_only_ascii_letters_are_folded(spark):
-    found = findings(spark, ["KEEP out", "Keep out"], templates=[base_phrase("no", "keep out")])
+    found = findings(spark, ["KEEP out", "\u212aeep out"], templates=[base_phrase("no", "keep out")])
     assert [row.labels for row in found] == ["no", ""]
 
 

@@ -80,7 +80,7 @@ def test_a_search_without_steps_returns_the_incumbent():
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     definition = Path(queries.default_tokenizer_file()).with_name(name).read_text(encoding="utf-8")
     rng = random.Random(3)
-    parts = [*" \n\t\r\x1c\x85  'sdA1٣.é語\U0001f600\x00", "  ", "'ll", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\u00a0\u2003'sdA1٣.é語\U0001f600\x00", "  ", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
     codes = [code for code in range(0, 0x33500, 7) if not 0xD800 <= code <= 0xDFFF]
     texts += [f"a{chr(code)}'s {chr(code)}1" for code in codes] + ["a" + " " * 5000 + "b"]

@@ -6,7 +6,6 @@ import io
 import json
 import zipfile
 from collections import Counter
-from pathlib import Path
 
 import pyarrow as pa
 import pytest

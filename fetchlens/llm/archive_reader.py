@@ -91,9 +91,14 @@ def read_records(index: DataFrame) -> DataFrame:
     )
 
 
+def locate_file(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a URI as Hadoop writes it."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 @contextmanager
 def _opened(archive: str) -> Iterator[pa.NativeFile]:
-    files, path = FileSystem.from_uri(archive)
+    files, path = locate_file(archive)
     with files.open_input_file(path) as file:
         try:
             yield file

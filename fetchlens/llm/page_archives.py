@@ -16,11 +16,10 @@ from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fetchlens.llm.archive_reader import read_index, read_records
+from fetchlens.llm.archive_reader import locate_file, read_index, read_records
 from fetchlens.llm.batches import Batches
 from fetchlens.llm.columns import smallest_first, text_of
 from fetchlens.llm.heavy_keys import heavy_groups, look_up
@@ -175,7 +174,7 @@ def _write_partition(
     )
     for first in pages:
         archive = f"{folder}/{uuid.uuid4().hex}.wacz"
-        files, path = fs.FileSystem.from_uri(archive)
+        files, path = locate_file(archive)
         with files.open_output_stream(path, buffer_size=1 << 20) as stream:
             some = chain([first], islice(pages, records_per_archive - 1))
             records = _write_package(stream, some, captured_at)

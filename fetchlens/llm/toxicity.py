@@ -103,8 +103,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (the probability of being toxic), and its ``evidence``.
 
-    Only the text enters the score. A text without telling words, such as an empty one, has no
-    evidence either way.
+    Only the text enters the score. All texts without telling words, empty ones included, get the
+    same score.
     """
     scored = _with_evidence(docs.select("doc_id", text_of()), model.bigrams)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * F.col("evidence")))
@@ -233,8 +233,8 @@ def _log_ratios(examples: DataFrame, words: pa.Array) -> np.ndarray:
     counts.ravel()[cells.to_numpy()] = sums.to_numpy()
     ordinary, toxic = np.log(kneser_ney(counts))
     ratios = (toxic - ordinary).astype(np.float32)
-    # Where a text ends shows only its length.
-    ratios[:, _END_ID] = ratios[_END_ID, _OTHER_ID] = 0
+    # How often texts start and end shows only their length, which is no evidence.
+    ratios[:, _END_ID] = ratios[_END_ID, _OTHER_ID] = ratios[_OTHER_ID, _OTHER_ID]
     return ratios
 
 

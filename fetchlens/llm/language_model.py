@@ -14,16 +14,24 @@ one end token. The model is that of :mod:`fetchlens.llm.maxent`, and the job has
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.llm.batches import Batches, Tokens, binary_array, split_tokens, text_batches
+from fetchlens.llm.batches import (
+    Batches,
+    Tokens,
+    binary_array,
+    each_as_bytes,
+    split_tokens,
+    text_batches,
+)
 from fetchlens.llm.columns import text_of
 from fetchlens.llm.maxent import (
     LEAVES,
@@ -48,7 +56,7 @@ _BROADCAST_TOKEN_BYTES = 128
 _COUNTED_BYTES_AT_ONCE = 1 << 23
 _WEIGHT_BLOCKS = 256
 
-_CHANGES = "block long, tokens long, step binary"
+_CHANGES = "block long, tokens long, scale double, step binary"
 _PARTIAL_SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double,"
     " log_context double, rare_tokens array<string>"
@@ -81,7 +89,7 @@ def score_texts(
     tree, train_tokens, vocabulary = _grow_tree(counts)
     weights = _train(texts.where(~F.col("held_out")), tree, table_bits, phases)
 
-    frequent = _most(counts, "uses", broadcast_tokens)
+    frequent = _frequent_counts(counts, broadcast_tokens)
     model = docs.sparkSession.sparkContext.broadcast((weights, frequent))
     scored = texts.mapInArrow(partial(_score, tree, model), _PARTIAL_SCORES)
     scored = _add_rare_tokens(scored, counts)
@@ -114,20 +122,31 @@ def _count_tokens(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": tokens.distinct, "count": count, "uses": uses})
 
 
-def _most(counts: DataFrame, measure: str, limit: int) -> pa.Table:
-    short = counts.where(F.octet_length("token") <= _BROADCAST_TOKEN_BYTES)
-    leaders = short.where(F.col(measure) > 0).orderBy(F.desc(measure), "token").limit(limit)
-    return leaders.select("token", "count").toArrow()
+def _short(counts: DataFrame) -> DataFrame:
+    return counts.where(F.octet_length("token") <= _BROADCAST_TOKEN_BYTES)
+
+
+def _frequent_counts(counts: DataFrame, limit: int) -> dict[bytes, int]:
+    """The training counts of the most used tokens, ``limit`` at most.
+
+    The threshold comes from the tokens per number of uses: for N uses, under sqrt(2N) rows.
+    """
+    as_frequent = F.sum("tokens").over(Window.orderBy(F.desc("uses")))
+    tiers = counts.groupBy("uses").agg(F.count("*").alias("tokens"))
+    fitting = tiers.withColumn("tokens", as_frequent).where(F.col("tokens") <= limit)
+    frequent = _short(counts).where(F.col("uses") >= fitting.agg(F.min("uses")).scalar())
+    tokens, values = frequent.select("token", "count").toArrow().columns
+    return dict(zip(each_as_bytes(tokens), values.to_numpy().tolist(), strict=True))
 
 
 def _grow_tree(counts: DataFrame) -> tuple[Tree, int, int]:
     """The tree of the model, and the numbers of training tokens and of distinct ones."""
-    frequent = _most(counts, "count", OWN_LEAVES)
+    known = counts.where(F.col("count") > 0)
+    frequent = _short(known).orderBy(F.desc("count"), "token").limit(OWN_LEAVES).toArrow()
     words, own_mass = frequent["token"].combine_chunks(), frequent["count"].to_numpy() + SMOOTHING
     prefix = F.substring(F.col("token").cast("binary"), 1, PREFIX_BYTES)
     shared = (
-        counts.where(F.col("count") > 0)
-        .groupBy((F.crc32(prefix) % SHARED_LEAVES).alias("leaf"))
+        known.groupBy((F.crc32(prefix) % SHARED_LEAVES).alias("leaf"))
         .agg(F.sum("count").alias("tokens"), F.count("*").alias("words"))
         .collect()
     )
@@ -143,7 +162,7 @@ def _grow_tree(counts: DataFrame) -> tuple[Tree, int, int]:
 
 def _shared_leaves(words: pa.Array) -> np.ndarray:
     prefixes = pc.binary_slice(words.cast(pa.large_binary()), 0, PREFIX_BYTES).dictionary_encode()
-    hashes = np.fromiter(map(crc32, prefixes.dictionary.to_pylist()), np.int64)
+    hashes = np.fromiter(map(crc32, each_as_bytes(prefixes.dictionary)), np.int64)
     return (hashes % SHARED_LEAVES).astype(np.int32)[prefixes.indices.to_numpy()]
 
 
@@ -178,11 +197,15 @@ def _local_changes(tree: Tree, start: Broadcast, batches: Batches) -> Iterator[p
         ascend(tree, weights, updates, _examples(tree, tokens))
         seen += len(tokens.codes)
     if seen:
-        step = (weights - start.value).astype(np.float16)
+        # A byte per weight is enough, since rounding errors average out over the tasks.
+        change = weights - start.value
+        scale = float(np.abs(change).max()) / 127 or 1.0
+        step = np.rint(change / scale).astype(np.int8)
         yield pa.record_batch(
             {
                 "block": np.arange(_WEIGHT_BLOCKS),
                 "tokens": np.full(_WEIGHT_BLOCKS, seen),
+                "scale": np.full(_WEIGHT_BLOCKS, scale),
                 "step": binary_array(step, np.linspace(0, step.nbytes, _WEIGHT_BLOCKS + 1)),
             }
         )
@@ -191,8 +214,8 @@ def _local_changes(tree: Tree, start: Broadcast, batches: Batches) -> Iterator[p
 def _average_changes(batches: Batches) -> Iterator[pa.RecordBatch]:
     sums, tokens = {}, {}
     for batch in batches:
-        for block, seen, step in zip(*batch.to_pydict().values(), strict=True):
-            sums[block] = sums.get(block, 0) + seen * np.frombuffer(step, np.float16).astype(float)
+        for block, seen, scale, step in zip(*batch.to_pydict().values(), strict=True):
+            sums[block] = sums.get(block, 0) + seen * scale * np.frombuffer(step, np.int8)
             tokens[block] = tokens.get(block, 0) + seen
     for block, step in sums.items():
         average = (step / tokens[block]).astype(np.float16)
@@ -206,14 +229,13 @@ def _score(tree: Tree, model: Broadcast, batches: Batches) -> Iterator[pa.Record
     ``log_context`` is the rest of the model's score.
     """
     weights, frequent = model.value
-    frequent_counts = np.append(frequent["count"].to_numpy(), 0)
     for batch in text_batches(batches):
         tokens = _tokens(batch)
         examples = _examples(tree, tokens)
         context = leaf_log10(tree, weights, examples) - np.log10(tree.leaf_mass[examples.leaves])
-        found = pc.index_in(tokens.distinct, frequent["token"]).fill_null(-1).to_numpy()
-        counts, is_rare = frequent_counts[found], (found < 0)[tokens.codes]
-        log_counts = np.where(found < 0, 0, np.log10(counts + SMOOTHING))
+        counts = np.fromiter(map(frequent.get, each_as_bytes(tokens.distinct), repeat(-1)), int)
+        is_rare = (counts < 0)[tokens.codes]
+        log_counts = np.log10(np.where(counts < 0, 1, counts + SMOOTHING))
         rare_bounds = np.append(0, np.cumsum(tokens.sum_by_text(is_rare))).astype(np.int32)
         rare_tokens = tokens.distinct.take(tokens.codes[is_rare])
         yield pa.record_batch(

@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh32_intdigest
 
-from fetchlens.llm.batches import Tokens, owners_and_places
+from fetchlens.llm.batches import Tokens, each_as_bytes, owners_and_places
 
 BRANCHES = 16
 LEAVES = BRANCHES * BRANCHES
@@ -60,7 +60,7 @@ class Tree(NamedTuple):
         """``shared_leaves`` tells for each distinct token where it lies unless it is frequent."""
         own = pc.index_in(tokens.distinct, self.frequent_words).fill_null(-1).to_numpy()
         leaves = np.where(own < 0, OWN_LEAVES + shared_leaves, own)[tokens.codes]
-        words = tokens.distinct.cast(pa.large_binary()).to_pylist()
+        words = each_as_bytes(tokens.distinct)
         hashes = np.fromiter(map(xxh32_intdigest, words), np.uint32)[tokens.codes]
         symbols = {"word": hashes, "leaf": leaves.astype(np.uint32) + 1}
         _, places = owners_and_places(tokens.sizes)

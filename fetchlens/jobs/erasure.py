@@ -25,7 +25,7 @@ LAST_ERASURE = Table(
     "last_erasure",
     schema_of(account_id=TEXT, cleared_rows=LONG, erased_users=LONG, sessions_before=LONG),
 )
-_UNFINISHED = "erasure_is_unfinished"
+_UNFINISHED, _CLEARED_LOG = "unfinished_erasure", "cleared_log"
 # The rows of one user meet the list of dormant users in up to this many tasks.
 _SALTS = 256
 
@@ -51,19 +51,21 @@ def erase_dormant_users(rules: DataFrame, cutoff: datetime, log_root: str, site:
     log, published = Store(rules.sparkSession, log_root), Store(rules.sparkSession, site)
     if not (log.has(LOG) and published.has(SESSIONS)):
         raise ValueError(f"{log_root} must hold an event log, and {site} its payloads")
-    if not log.notes.get(_UNFINISHED):
+    if log.notes.get(_UNFINISHED) != cutoff.isoformat():
         _clear_log(log, published.read(SESSIONS), cutoff)
-        log.notes[_UNFINISHED] = True
+        log.notes[_UNFINISHED] = cutoff.isoformat()
         log.commit()
-    sessions = valid_sessions(log.read(LOG), datetime.fromisoformat(published.notes["as_of"]))
-    published.replace(SESSIONS, session_payload(session_stats(sessions), rules))
-    published.commit()
+    if published.notes.get(_CLEARED_LOG) != log.folders(LOG):
+        sessions = valid_sessions(log.read(LOG), datetime.fromisoformat(published.notes["as_of"]))
+        published.replace(SESSIONS, session_payload(session_stats(sessions), rules))
+        published.notes[_CLEARED_LOG] = log.folders(LOG)
+        published.commit()
 
     log.expire()
     published.expire()
-    if remains := log.superseded_folders() + published.superseded_folders():
+    if remains := log.superseded_folders(LOG, VERDICTS) + published.superseded_folders(SESSIONS):
         raise ErasureIncompleteError(remains)
-    log.notes[_UNFINISHED] = False
+    del log.notes[_UNFINISHED]
     log.commit()
 
     users = log.read(LOG).groupBy("account_id").agg(F.count_distinct("user_id").alias("users_left"))

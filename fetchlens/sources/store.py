@@ -157,14 +157,14 @@ class Store:
             self._files.remove(f"{self.root}/{name}")
             self._own.discard(name)
 
-    def superseded_folders(self) -> list[str]:
-        """The written folders of which nothing is current.
+    def superseded_folders(self, *tables: Table) -> list[str]:
+        """The written folders of which nothing is current, of the given tables or of all.
 
         They can be removed once no job is writing, and nobody still reads an earlier commit.
         """
         written = {
             f"{table}/{write_id}"
-            for table in self._folders
+            for table in [table.name for table in tables] or self._folders
             for write_id in self._files.names_in(f"{self.root}/{table}")
         }
         return [f"{self.root}/{name}" for name in sorted(written - _folders_in_use(self._folders))]

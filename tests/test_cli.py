@@ -1,20 +1,26 @@
 import json
+import shutil
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from fetchlens import cli
+from fetchlens.jobs.erasure import ErasureIncompleteError
 from fetchlens.jobs.rate_table import RATES
 from fetchlens.jobs.thread_table import THREADS
 from fetchlens.plans.sql import plain_sql
+from fetchlens.sources import store
 from fetchlens.sources.readers import read_events
 from fetchlens.sources.store import Store
 from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
-def run(spark, small_data, root, capsys):
+def run(spark, small_data, root, capsys, monkeypatch):
     def command(line: str) -> list[str]:
+        # Outside the tests, each command is a process of its own.
+        monkeypatch.setattr(store, "_made_in_this_run", defaultdict(set))
         places = {
             "data": small_data,
             "events": f"{small_data}/attempt_events.parquet",
@@ -41,6 +47,19 @@ def test_build_then_refresh(run, small_data):
     assert run("superseded --output {root}/site") == first
 
 
+def test_an_erasure_ends_once_the_older_versions_are_removed(run):
+    run("build --events {events} --rules {rules} --output {root}/site")
+    run("seed --events {events} --log {root}/log")
+    erase = "erase --cutoff 2025-03-25 --rules {rules} --log {root}/log --output {root}/site"
+    with pytest.raises(ErasureIncompleteError) as failure:
+        run(erase)
+    listed = run("superseded --output {root}/log") + run("superseded --output {root}/site")
+    assert failure.value.folders == listed
+    for folder in listed:
+        shutil.rmtree(folder)
+    assert "cleared_rows" in "".join(run(erase))
+
+
 def test_backfill(spark, run, root):
     run("backfill --events {events} --output {root} --first 2025-02-03 --last 2025-02-04")
     days = RATES.period.labels_in(Store(spark, root).read(RATES))

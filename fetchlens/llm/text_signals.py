@@ -11,6 +11,7 @@ from fetchlens.llm.columns import let, total
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+_SKETCHED_PLACES = (0, 2, 4, 5, 7)
 _SHORT_WORD = r"(?<!\S)\p{L}{1,3}(?!\S)"
 _LETTERLESS_WORD = r"(?<!\S)(?=\S)\P{L}+?(?!\S)"
 _SENTENCE_END = r"""[.!?…。"'”»)]\s*+$"""
@@ -55,18 +56,25 @@ def text_signals(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which their hashes show. Only the others sort their windows."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    """Most texts repeat no window, as hashes of a few words show. The others sort them."""
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+
+    def distinct_sketches(hashes: Column) -> Column:
+        def sketch(start: Column) -> Column:
+            return F.xxhash64(*(F.get(hashes, start + place) for place in _SKETCHED_PLACES))
+
+        return F.size(F.array_distinct(F.transform(starts, sketch)))
 
     def window(start: Column) -> Column:
-        return F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        text = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(starts, lambda at: F.struct(window(at).alias("text"), at.alias("start")))
+    sketches = let(F.transform(words, lambda word: F.xxhash64(word)), distinct_sketches)
+    repeats = let(F.sort_array(F.transform(starts, window)), _starts_of_repeats)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(let(let(F.sort_array(windows), _starts_of_repeats), _words_covered))
+        .when(sketches == F.size(starts), 0)
+        .otherwise(let(repeats, _words_covered))
     )
 
 

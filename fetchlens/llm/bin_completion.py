@@ -2,18 +2,25 @@
 
 Best fit decreasing gives the first incumbent. A depth-first search then fills one whole bin at a
 time around the largest remaining item. It branches only on undominated fillings, and gives up a
-branch when the space that it has wasted and must still waste rules out fewer bins.
+branch when the space that it has wasted and must still waste rules out fewer bins. On the way,
+best fit finishes some branches, which can give better incumbents.
 
 Items are counted by size, and sets of sizes or sums are integers with one bit per member.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 Filling = tuple[int, ...]
 # Sizes with their counts, largest first.
 Stock = list[tuple[int, int]]
 
+# So many equally full fillings are compared before the first of them is tried.
+_SHORTLIST = 64
+# Best fit finishes the current branch whenever what is unpacked has shrunk to this share.
+_FINISH_AT = 0.8
+
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Filling]:
     """Put each item, largest first, into the fullest bin that has room for it."""
@@ -66,20 +73,27 @@ class _Search:
 
     def run(self) -> list[Filling]:
         fewest = -(-(self.unpacked + least_waste(self.counts, self.capacity)) // self.capacity)
-        branches = [self._fillings()]
+        branches, finish_below = [self._fillings()], _FINISH_AT * self.unpacked
         while branches and len(self.incumbent) > fewest and self.steps_left > 0:
             if filling := next(branches[-1], None):
                 self._close_bin(filling)
+                if self.unpacked <= finish_below:
+                    finish_below = _FINISH_AT * self.unpacked
+                    self._finish_by_best_fit()
                 if self.unpacked:
                     branches.append(self._fillings())
                     continue
-                self.incumbent = list(self.bins)
             else:
                 branches.pop()
             if self.bins:
                 self._reopen_bin()
         return self.incumbent
 
+    def _finish_by_best_fit(self) -> None:
+        sizes = [size for size, count in enumerate(self.counts) for _ in range(count)]
+        finished = self.bins + best_fit_decreasing(sizes, self.capacity)
+        self.incumbent = min(self.incumbent, finished, key=len)
+
     def _close_bin(self, filling: Filling) -> None:
         self.bins.append(filling)
         self.unpacked -= sum(filling)
@@ -114,13 +128,20 @@ class _Search:
         stock = [(size, count) for size, count in stock if count]
         sums = _reachable_sums(stock, room)
         for waste in range(room + 1):
-            for companions in _subsets(stock, sums, len(stock), room - waste):
+            subsets = _subsets(stock, sums, len(stock), room - waste)
+            shortlist = sorted(islice(subsets, _SHORTLIST), key=self._scarcity)
+            for companions in chain(shortlist, subsets):
                 if waste > self._spare() or self.steps_left <= 0:
                     return
                 self.steps_left -= 1
                 if not _is_dominated(companions, waste, stock):
                     yield (largest, *companions)
 
+    def _scarcity(self, companions: Filling) -> tuple[int, float]:
+        """Taking few items, and plentiful ones, leaves the later bins the widest choice."""
+        supplies = (self.counts[size] / companions.count(size) for size in set(companions))
+        return len(companions), -min(supplies, default=0)
+
 
 def _reachable_sums(stock: Stock, limit: int) -> list[int]:
     """For every n, the sums up to ``limit`` that the first n sizes of the stock can form."""

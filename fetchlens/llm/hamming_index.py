@@ -5,14 +5,17 @@ is cut into segments, and each segment keys a table. Two close fingerprints are
 in at least one segment. So it is enough to look up a small Hamming ball around each segment, and
 to verify the full distance of what turns up. No link is missed.
 
-A bucket of a table is stored in blocks of bounded size, and pairs of blocks are dealt evenly to
-the tasks that verify them. These return a forest that spans the links, and never all pairs.
+The high bits of its keys divide a table into pages, which are stored in blocks of bounded size.
+Only the flips of those high bits cross the network, and for a whole block at once; the task that
+holds two blocks enumerates the rest of each ball. Pairs of blocks from crowded pages are dealt
+evenly to the tasks. These return a forest that spans the links, and never all pairs.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,22 @@ BITS = 64
 MAX_DISTANCE = 8
 BLOCK_SIZE = 256
 
+# An ordinary page is at least this many times smaller than a block, so that few are cut in two.
+_PAGES_PER_BLOCK = 4
+_MEMBERS_AT_ONCE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 19
 _LINKS_AT_ONCE = 1 << 19
 _LINKS = "high long, low long"
 
 
+class _Table(NamedTuple):
+    """A segment of ``width`` bits from bit ``shift`` on, and the ``radius`` to search in it."""
+
+    shift: int
+    width: int
+    radius: int
+
+
 def segments_for(fingerprints: int) -> int:
     """Three segments, or two once there are so many fingerprints that 21-bit buckets fill up."""
     return 3 if math.log2(max(fingerprints, 1)) < BITS / 2.5 else 2
@@ -49,34 +63,45 @@ def close_groups(
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     if not 2 <= segments <= BITS:
         raise ValueError(f"there must be 2 to {BITS} segments, not {segments}")
-    # If two fingerprints exceeded every one of these radii, they would exceed the distance.
-    radii = [(max_distance - index) // segments for index in range(segments)]
-    widths = [(BITS + segments - 1 - index) // segments for index in range(segments)]
-    tables = [(width, radius) for width, radius in zip(widths, radii, strict=True) if radius >= 0]
-
-    blocks = materialize(_blocks(fingerprints, [width for width, _ in tables], block_size))
-    tiles = _tiles(blocks, [hamming_ball(*table) for table in tables], max_distance)
-    forests = materialize(tiles.mapInArrow(partial(_span_tiles, max_distance), _LINKS))
+    tables = _tables(max_distance, segments)
+    page_bits = (fingerprints.count() * _PAGES_PER_BLOCK // block_size).bit_length()
+    # The low bits of a key, which tell apart the buckets of one page.
+    slot_bits = max(0, BITS // segments - page_bits)
+    blocks = materialize(_blocks(fingerprints, tables, slot_bits, block_size))
+    tiles = _spread_crowded(_tiles(blocks, tables, slot_bits, max_distance), block_size)
+    forests = materialize(tiles.mapInArrow(partial(_span_tiles, max_distance, slot_bits), _LINKS))
     # Small forests overlap. Merging as many as a task can hold saves passes over all of them.
     tasks = forests.count() // _LINKS_AT_ONCE + 1
     merged = forests.coalesce(tasks).mapInArrow(_merge_forests, _LINKS)
     return stars(merged).toDF("fingerprint", "root")
 
 
+def hamming_sphere(width: int, radius: int) -> list[int]:
+    """All numbers of ``width`` bits with exactly ``radius`` of them set."""
+    return [sum(1 << bit for bit in bits) for bits in combinations(range(width), radius)]
+
+
 def hamming_ball(width: int, radius: int) -> list[int]:
     """All numbers of ``width`` bits with at most ``radius`` of them set."""
+    return [flip for flips in range(radius + 1) for flip in hamming_sphere(width, flips)]
+
+
+def _tables(max_distance: int, segments: int) -> list[_Table]:
+    """If two fingerprints exceeded the radius of every table, they would exceed the distance."""
+    widths = [(BITS + segments - 1 - index) // segments for index in range(segments)]
     return [
-        sum(1 << bit for bit in bits)
-        for flips in range(radius + 1)
-        for bits in combinations(range(width), flips)
+        _Table(sum(widths[:index]), width, (max_distance - index) // segments)
+        for index, width in enumerate(widths[: max_distance + 1])
     ]
 
 
-def _blocks(fingerprints: DataFrame, widths: list[int], block_size: int) -> DataFrame:
-    """The buckets of all tables, in blocks. A range sort cuts a crowded bucket between tasks."""
+def _blocks(
+    fingerprints: DataFrame, tables: list[_Table], slot_bits: int, block_size: int
+) -> DataFrame:
+    """The pages of all tables, in blocks. A range sort cuts a crowded page between tasks."""
     keys = [
-        F.shiftrightunsigned("fingerprint", sum(widths[:index])).bitwiseAND((1 << width) - 1)
-        for index, width in enumerate(widths)
+        F.shiftrightunsigned("fingerprint", table.shift).bitwiseAND((1 << table.width) - 1)
+        for table in tables
     ]
     order = ["segment", "key", "fingerprint"]
     return (
@@ -84,7 +109,8 @@ def _blocks(fingerprints: DataFrame, widths: list[int], block_size: int) -> Data
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("segment", "key", F.expr(f"place div {block_size}").alias("block"))
+        .withColumn("page", F.shiftright("key", slot_bits))
+        .groupBy("segment", "page", F.expr(f"place div {block_size}").alias("block"))
         .agg(
             F.collect_list("fingerprint").alias("members"),
             F.min("fingerprint").alias("lowest"),
@@ -95,41 +121,50 @@ def _blocks(fingerprints: DataFrame, widths: list[int], block_size: int) -> Data
     )
 
 
-def _tiles(blocks: DataFrame, balls: list[list[int]], max_distance: int) -> DataFrame:
-    """The pairs of blocks that may hold a link, each pair once."""
+def _tiles(blocks: DataFrame, tables: list[_Table], slot_bits: int, max_distance: int) -> DataFrame:
+    """The pairs of blocks that may hold a link, each once, with the ``radius`` left for slots."""
+    segment = F.col("probe.segment")
+    shifts, _, radii = (constant(values, "array<int>") for values in zip(*tables, strict=True))
+    balls = [hamming_ball(table.width - slot_bits, table.radius) for table in tables]
     flips = constant(balls, "array<array<long>>")[F.col("segment")]
     probes = (
         blocks.withColumn("flip", F.explode(flips))
-        .withColumn("sought", F.col("key").bitwiseXOR(F.col("flip")))
-        .where(F.col("sought") >= F.col("key"))
+        .withColumn("sought", F.col("page").bitwiseXOR(F.col("flip")))
+        .where(F.col("sought") >= F.col("page"))
         .alias("probe")
     )
 
     def only_in(ones: str, zeros: str) -> Column:
         return F.col(f"{ones}.set_in_all").bitwiseAND(F.bitwise_not(f"{zeros}.set_in_any"))
 
-    # The bits in which all members of one block differ from all of the other. For the usual
-    # blocks of one fingerprint, that is the full distance.
+    # The bits in which all members of one block differ from all of the other.
     least_distance = F.bit_count(only_in("probe", "found").bitwiseOR(only_in("found", "probe")))
     mine, theirs = F.col("probe.lowest"), F.col("found.lowest")
     is_new_pair = (
         (F.col("flip") != 0) | (mine < theirs) | ((mine == theirs) & (F.size("found.members") > 1))
     )
     conditions = [
-        F.col("probe.segment") == F.col("found.segment"),
-        F.col("sought") == F.col("found.key"),
+        segment == F.col("found.segment"),
+        F.col("sought") == F.col("found.page"),
         is_new_pair,
         least_distance <= max_distance,
     ]
-    return (
-        probes.join(blocks.alias("found"), conditions)
-        .repartition(mine, theirs)
-        .select(F.col("probe.members").alias("left"), F.col("found.members").alias("right"))
+    return probes.join(blocks.alias("found"), conditions).select(
+        F.col("probe.members").alias("left"),
+        F.col("found.members").alias("right"),
+        shifts[segment].alias("shift"),
+        (radii[segment] - F.bit_count("flip")).alias("radius"),
     )
 
 
-def _span_tiles(max_distance: int, tiles: Batches) -> Iterator[pa.RecordBatch]:
-    return _spanning_forests(_verified_links(max_distance, tiles))
+def _spread_crowded(tiles: DataFrame, block_size: int) -> DataFrame:
+    """Only a crowded page fills a block. All other tiles stay in the task that has found them."""
+    is_crowded = F.greatest(F.size("left"), F.size("right")) == block_size
+    return tiles.where(is_crowded).repartition("left", "right").union(tiles.where(~is_crowded))
+
+
+def _span_tiles(max_distance: int, slot_bits: int, tiles: Batches) -> Iterator[pa.RecordBatch]:
+    return _spanning_forests(_verified_links(max_distance, slot_bits, tiles))
 
 
 def _merge_forests(forests: Batches) -> Iterator[pa.RecordBatch]:
@@ -152,17 +187,40 @@ def _as_batch(forests: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(_star_forest(np.hstack(forests))), names=["high", "low"])
 
 
-def _verified_links(max_distance: int, tiles: Batches) -> Iterator[np.ndarray]:
+def _verified_links(max_distance: int, slot_bits: int, tiles: Batches) -> Iterator[np.ndarray]:
     for batch in tiles:
-        heights, widths = (side.value_lengths().to_numpy() for side in batch.columns)
-        for start, end in spans(heights * widths, _PAIRS_AT_ONCE):
-            left, right = (side[start:end].flatten().to_numpy() for side in batch.columns)
-            height, width = heights[start:end], widths[start:end]
-            rows, columns = owners_and_places(np.repeat(width, height))
-            columns += np.repeat(np.cumsum(width) - width, height)[rows]
-            distances = np.bitwise_count((left[rows] ^ right[columns]).view(np.uint64))
-            close = distances <= max_distance
-            yield np.stack([left[rows[close]], right[columns[close]]])
+        members = sum(batch[side].value_lengths().to_numpy() for side in ("left", "right"))
+        for start, end in spans(members, _MEMBERS_AT_ONCE):
+            for left, right in _table_matches(batch[start:end], slot_bits):
+                distances = np.bitwise_count((left ^ right).view(np.uint64))
+                close = np.flatnonzero((distances <= max_distance) & (distances > 0))
+                if len(close):
+                    yield np.stack([left[close], right[close]])
+
+
+def _table_matches(tiles: pa.RecordBatch, slot_bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Pair each left member with the right members of its tile that lie in the ball around it."""
+    (left, sought), (right, keys) = (_by_slot(tiles, side, slot_bits) for side in ("left", "right"))
+    radii = tiles["radius"].to_numpy()
+    for flips in range(radii.max() + 1):
+        reaches = radii[sought >> slot_bits] >= flips
+        left, sought = left[reaches], sought[reaches]
+        for flip in hamming_sphere(slot_bits, flips):
+            firsts = keys.searchsorted(sought ^ flip)
+            sizes = keys.searchsorted(sought ^ flip, "right") - firsts
+            for start, end in spans(sizes, _PAIRS_AT_ONCE):
+                rows, places = owners_and_places(sizes[start:end])
+                yield left[start:end][rows], right[firsts[start:end][rows] + places]
+
+
+def _by_slot(tiles: pa.RecordBatch, side: str, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The members of one side, and their sorted keys: the number of the tile above the slot."""
+    members = tiles[side].flatten().to_numpy()
+    tile = np.repeat(np.arange(len(tiles)), tiles[side].value_lengths().to_numpy())
+    slots = (members >> tiles["shift"].to_numpy()[tile]) & ((1 << slot_bits) - 1)
+    keys = (tile << slot_bits) | slots
+    order = keys.argsort()
+    return members[order], keys[order]
 
 
 def _star_forest(links: np.ndarray) -> np.ndarray:

@@ -74,7 +74,7 @@ def test_counts_of_a_very_long_text_do_not_overflow():
 
 @pytest.mark.parametrize(
     ("distance", "segments", "block_size"),
-    [(4, 3, 256), (4, 2, 8), (3, 3, 8), (1, 3, 2), (7, 3, 64)],
+    [(4, 3, 256), (4, 2, 8), (3, 3, 8), (1, 3, 2), (7, 3, 64), (4, 2, 10_000), (4, 8, 4)],
 )
 def test_the_index_misses_no_link_in_chains_and_crowded_buckets(
     spark, distance, segments, block_size
@@ -96,6 +96,18 @@ def test_the_index_misses_no_link_in_chains_and_crowded_buckets(
     assert sorted(close_groups(rows, distance, segments, block_size).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("segments", [2, 3])
+def test_planted_links_are_found_among_many_full_pages(spark, segments):
+    rng = np.random.default_rng(segments)
+    singles = rng.integers(-(2**63), 2**63, 200_000)
+    bits = rng.permuted(np.tile(np.arange(64), (6_000, 1)), axis=1)
+    close = singles[:3_000] ^ np.bitwise_or.reduce(1 << bits[:3_000, :4], axis=1)
+    distant = singles[3_000:6_000] ^ np.bitwise_or.reduce(1 << bits[3_000:, :5], axis=1)
+    rows = spark.createDataFrame(pa.table({"fingerprint": np.hstack([singles, close, distant])}))
+    expected = zip(np.maximum(singles[:3_000], close), np.minimum(singles[:3_000], close))
+    assert sorted(close_groups(rows, 4, segments).collect()) == sorted(expected)
+
+
 def test_segments_widen_with_the_corpus():
     assert [segments_for(size) for size in (0, 10**7, 10**8, 10**11)] == [3, 3, 2, 2]
 

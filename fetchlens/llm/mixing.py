@@ -84,11 +84,12 @@ def schedule_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per row: ``doc_id``, ``source``, and its place in the mixture. Texts are not read.
 
     ``position`` counts the rows of the source from 0, in an order drawn from the ids; rows with the
-    same id are neighbours. Their ``block`` gets a ``slot`` with ``release <= slot < deadline``, and
-    is ``in_mixture`` if that comes before the end. For a source that is left out, ``target_share``
-    and all of these are null, but ``in_mixture`` is false.
+    same id are neighbours, and those without one come last. Their ``block`` gets a ``slot`` with
+    ``release <= slot < deadline``, and is ``in_mixture`` if that comes before the end. For a source
+    that is left out, ``target_share`` and all of these are null, but ``in_mixture`` is false.
     """
-    placed, _ = _placed(docs.select("doc_id", "source"), mixture, ["doc_id"])
+    rows = docs.select("doc_id", "source", F.monotonically_increasing_id().alias("tie"))
+    placed, _ = _placed(materialize(rows), mixture)
     return placed.select(
         "doc_id",
         "source",
@@ -104,8 +105,8 @@ def schedule_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows in the mixture, in its order from the first partition to the last."""
-    rows = docs.select(whole_row(), "doc_id", "source", F.xxhash64(text_of()).alias("text_hash"))
-    placed, slots = _placed(rows, mixture, ["doc_id", "text_hash"])
+    rows = docs.select(whole_row(), "doc_id", "source", F.xxhash64(text_of()).alias("tie"))
+    placed, slots = _placed(rows, mixture)
     partitions = shuffle_partitions(docs.sparkSession)
     partition = int_div(F.col("slot") * partitions, max(slots, 1))
     return original_rows(
@@ -128,7 +129,7 @@ def pfair_cycle(turns: Sequence[int]) -> Iterator[tuple[int, int]]:
         yield source, turn
 
 
-def _placed(rows: DataFrame, mixture: Mixture, ties: list[str]) -> tuple[DataFrame, int]:
+def _placed(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
     """The rows with their places, and the length of the mixture in slots."""
     turns = mixture.turns()
     cycle = sum(turns.values())
@@ -148,7 +149,7 @@ def _placed(rows: DataFrame, mixture: Mixture, ties: list[str]) -> tuple[DataFra
     slot = int_div(block, per_cycle) * cycle + slots_of_turns[turn]
 
     weighted = join_on(rows, sources, ["source"], "left").fillna({"first_turn": -1})
-    positioned, sizes = _with_position(weighted, mixture.seed, ties)
+    positioned, sizes = _with_position(weighted, mixture.seed)
     slots = mixture.slots
     if slots is None:
         size = F.coalesce("size", F.lit(0))
@@ -168,18 +169,21 @@ def _placed(rows: DataFrame, mixture: Mixture, ties: list[str]) -> tuple[DataFra
     return placed, slots
 
 
-def _with_position(rows: DataFrame, seed: int, ties: list[str]) -> tuple[DataFrame, DataFrame]:
+def _with_position(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``position`` in their source, and the ``size`` of each source.
 
     A lane is a range of the draws that order a source, so the number of lanes changes nothing.
+    Rows without an id draw by their ``tie``, in further lanes, so they too are spread over tasks.
     """
     lane_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     keys = ["first_turn", "lane"]
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    drawn = drawn.withColumn("lane", F.shiftright("draw", 64 - lane_bits))
+    lacks_id = F.col("doc_id").isNull()
+    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(lacks_id, F.col("tie")))
+    lane = F.shiftright("draw", 64 - lane_bits) + F.when(lacks_id, 1 << lane_bits).otherwise(0)
+    drawn = rows.withColumn("draw", draw).withColumn("lane", lane)
     lanes = materialize(drawn.groupBy(keys).agg(F.count("*").alias("size")))
     so_far = F.sum("size").over(Window.partitionBy("first_turn").orderBy("lane"))
     starts = lanes.select(*keys, (so_far - F.col("size")).alias("lane_start"))
-    place = F.row_number().over(Window.partitionBy(keys).orderBy("draw", *ties))
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("draw", "doc_id", "tie"))
     positioned = drawn.join(starts, keys).withColumn("position", F.col("lane_start") + place - 1)
     return positioned, lanes.groupBy("first_turn").agg(F.sum("size").alias("size"))

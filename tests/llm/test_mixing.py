@@ -69,6 +69,16 @@ def test_a_hot_source_is_numbered_by_many_tasks(spark, setting):
     assert max(tasks.values()) < 6_000
 
 
+def test_rows_without_ids_come_last_and_are_numbered_by_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    doc_id = F.when(F.col("id") % 10 == 0, F.col("id"))
+    docs = spark.range(20_000).select(doc_id.alias("doc_id"), F.lit("hot").alias("source"))
+    planned = schedule_mixture(docs, Mixture({"hot": 1}))
+    rows = planned.select("doc_id", "position", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in rows).values()) < 6_000
+    assert sorted(row.position for row in rows if row.doc_id is None) == list(range(2_000, 20_000))
+
+
 def test_tempering_damps_the_large_source_and_a_tiny_one_does_no_harm(spark):
     docs = corpus(spark, {"hot": 900, "books": 100, None: 1})
     mixed = mix(docs, tempered_mixture(docs, block_documents=1))

@@ -155,7 +155,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps."""
     verdicts = _verdicts(docs.select(*row_key(), text_signals(text_of())), rules, min_probability)
-    rejected = verdicts.where(~F.col("kept")).select(ROW_KEY)
+    rejected = materialize(verdicts.where(~F.col("kept")).select(ROW_KEY).distinct())
     return original_rows(docs.select(whole_row(), *row_key()).join(rejected, ROW_KEY, "anti"))
 
 

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fetchlens.llm.columns import ROW_KEY, original_rows, row_key, text_of, whole_row
+from fetchlens.llm.columns import original_rows, text_of, whole_row
 from fetchlens.llm.text_signals import text_signals
 from fetchlens.sources.scratch import materialize
 
@@ -153,10 +153,12 @@ def assess_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps."""
-    verdicts = _verdicts(docs.select(*row_key(), text_signals(text_of())), rules, min_probability)
-    rejected = materialize(verdicts.where(~F.col("kept")).select(ROW_KEY).distinct())
-    return original_rows(docs.select(whole_row(), *row_key()).join(rejected, ROW_KEY, "anti"))
+    """The rows that :func:`assess_quality` keeps.
+
+    Each row is stored beside its votes until the model is fitted, so no document is shuffled.
+    """
+    verdicts = _verdicts(docs.select(whole_row(), text_signals(text_of())), rules, min_probability)
+    return original_rows(verdicts.where("kept"))
 
 
 def _verdicts(signals: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:

@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from fetchlens.sources.scratch import materialize
-from tests.llm.corpus import odd_documents, prose, table, with_clashes
+from tests.llm.corpus import odd_documents, plan_of, prose, table, with_clashes
 
 COLUMNS = ("doc_id", "text", "source")
 
@@ -26,6 +26,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == remaining[-1]
 
 
+def test_the_quality_stage_moves_no_document(spark):
+    docs = table(spark, [(n, prose(n), "hot") for n in range(5)], *COLUMNS)
+    plan = plan_of(corpus_pipeline.filter_quality(spark, docs, "unused"))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], *COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))

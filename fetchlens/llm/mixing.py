@@ -7,31 +7,35 @@ ceil((j + 1) / w). Every slot goes to the released block with the earliest deadl
 number of slots, each source is less than one block away from its share.
 
 That order repeats in a cycle, so every document can work out its own slot from its place in its
-source. Places are counted in many lanes per source, so no task sees all of a large source.
+source. Places are counted in many lanes per source, so no task sees all of a large source. With
+quotas, a cycle can be as long as the mixture; :mod:`fetchlens.llm.pfair` spreads it over tasks.
 """
 
-import heapq
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.numbers import int_div
 from fetchlens.llm.columns import constant, original_rows, text_of, whole_row
+from fetchlens.llm.pfair import pfair_cycle, pfair_slots
 from fetchlens.operators.joins import join_on
 from fetchlens.session import shuffle_partitions
 from fetchlens.sources.scratch import materialize
 
 MAX_SOURCES = 1 << 14
-# Shares that need a longer cycle are rounded to whole blocks per this many slots.
+# Shares that need a longer cycle are rounded to whole blocks per this many slots. Quotas never are.
 MAX_CYCLE = 1 << 16
 BLOCK_DOCUMENTS = 4
 
+# A cycle of up to this many slots is a literal in the plan. A longer one is a table to join.
+_LITERAL_SLOTS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -39,6 +43,7 @@ class Mixture:
 
     A source without a positive weight is left out. The mixture is ``slots`` blocks long, and a
     source that runs out earlier leaves its slots empty. By default it ends before any does.
+    Whole weights that add up to ``slots`` are quotas: each source gets exactly that many slots.
     """
 
     weights: Mapping[str | None, float]
@@ -59,7 +64,8 @@ class Mixture:
         sources = sorted(self.weights, key=lambda source: (source is None, source))
         exact = {name: Fraction(str(self.weights[name])) for name in sources if self.weights[name]}
         whole = sum(exact.values())
-        cycle = min(math.lcm(*((part / whole).denominator for part in exact.values())), MAX_CYCLE)
+        longest = max(self.slots, MAX_CYCLE) if whole == self.slots else MAX_CYCLE
+        cycle = min(math.lcm(*((part / whole).denominator for part in exact.values())), longest)
         return {name: max(1, round(cycle * part / whole)) for name, part in exact.items()}
 
 
@@ -69,15 +75,14 @@ def tempered_mixture(
     """Weights that damp large sources without repeating small ones.
 
     The corpus is shared out in proportion to the sizes of the sources raised to ``exponent``. Each
-    source contributes its share, or all it has if that is less, rounded down to whole cycles.
+    source contributes its share to the nearest block, or all it has if that is less.
     """
     sizes = docs.groupBy("source").count().take(MAX_SOURCES + 1)
     blocks = {source: -(-size // block_documents) for source, size in sizes}
     scale = sum(blocks.values()) / (math.fsum(size**exponent for size in blocks.values()) or 1)
-    quotas = {name: min(size, round(scale * size**exponent)) for name, size in blocks.items()}
-    cycles = sum(quotas.values()) // (MAX_CYCLE - len(quotas)) + 1
-    turns = {source: max(1, quota // cycles) for source, quota in quotas.items()}
-    return Mixture(turns, cycles * sum(turns.values()), block_documents)
+    shares = {name: max(1, round(scale * size**exponent)) for name, size in blocks.items()}
+    quotas = {name: min(size, shares[name]) for name, size in blocks.items()}
+    return Mixture(quotas, sum(quotas.values()), block_documents)
 
 
 def schedule_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -116,17 +121,24 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def pfair_cycle(turns: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """For each slot of a cycle, the source that gets it, and which of its ``turns`` that is."""
-    cycle = sum(turns)
-    waiting, released = [(0, source, 0) for source in range(len(turns))], []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * cycle // turns[source]), source, turn))
-        _, source, turn = heapq.heappop(released)
-        heapq.heappush(waiting, ((turn + 1) * cycle // turns[source], source, turn + 1))
-        yield source, turn
+def _slot_finder(spark: SparkSession, turns: Sequence[int]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the ``slot``, from ``first_turn``, ``turns``, ``block`` and ``draw``."""
+    cycle, block, per_cycle = sum(turns), F.col("block"), F.col("turns")
+    turn, cycle_start = F.col("first_turn") + block % per_cycle, int_div(block, per_cycle) * cycle
+    if cycle <= _LITERAL_SLOTS:
+        # The slots of one cycle, source by source. Those of a source begin at its first_turn.
+        order = list(pfair_cycle(turns))
+        offsets = constant(sorted(range(cycle), key=order.__getitem__), "array<int>")
+        return lambda rows: rows.withColumn("slot", cycle_start + offsets[turn])
+    tasks = min(shuffle_partitions(spark), -(-cycle // _LITERAL_SLOTS))
+    table = materialize(pfair_slots(spark, turns, tasks))
+    # Rows that are left out get turns that match nothing, since nulls would all meet in one task.
+    key = F.coalesce(turn, -1 - F.pmod(F.xxhash64("draw"), F.lit(cycle)))
+    return lambda rows: (
+        rows.withColumn("turn", key)
+        .join(table, "turn", "left")
+        .withColumn("slot", cycle_start + F.col("offset"))
+    )
 
 
 def _placed(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
@@ -141,12 +153,8 @@ def _placed(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
         }
     )
     sources = F.broadcast(rows.sparkSession.createDataFrame(sources))
-    # The slots of one cycle, source by source. Those of a source begin at its first_turn.
-    order = list(pfair_cycle(list(turns.values())))
-    slots_of_turns = constant(sorted(range(cycle), key=order.__getitem__), "array<int>")
+    with_slot = _slot_finder(rows.sparkSession, list(turns.values()))
     block, per_cycle = F.col("block"), F.col("turns")
-    turn = F.col("first_turn") + block % per_cycle
-    slot = int_div(block, per_cycle) * cycle + slots_of_turns[turn]
 
     weighted = join_on(rows, sources, ["source"], "left").fillna({"first_turn": -1})
     positioned, sizes = _with_position(weighted, mixture.seed)
@@ -155,10 +163,10 @@ def _placed(rows: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
         size = F.coalesce("size", F.lit(0))
         first_missing = int_div(size + mixture.block_documents - 1, mixture.block_documents)
         missing = sources.join(sizes, "first_turn", "left").withColumn("block", first_missing)
-        slots = missing.agg(F.min(slot)).first()[0] or 0
+        slots = with_slot(missing.withColumn("draw", block)).agg(F.min("slot")).first()[0] or 0
     blocks = positioned.withColumn("position", F.when(per_cycle.isNotNull(), F.col("position")))
     blocks = blocks.withColumn("block", int_div(F.col("position"), mixture.block_documents))
-    placed = blocks.withColumn("slot", slot).withColumns(
+    placed = with_slot(blocks).withColumns(
         {
             "target_share": F.try_divide(per_cycle, F.lit(cycle)),
             "release": int_div(block * cycle, per_cycle),

@@ -4,14 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fetchlens.llm.mixing import (
-    MAX_CYCLE,
-    Mixture,
-    mix,
-    pfair_cycle,
-    schedule_mixture,
-    tempered_mixture,
-)
+from fetchlens.llm.mixing import MAX_CYCLE, Mixture, mix, schedule_mixture, tempered_mixture
+from fetchlens.llm.pfair import pfair_cycle, pfair_slots
 from tests.llm.corpus import odd_documents, table, with_clashes
 
 SIZES = {"hot": 600, "books": 90, None: 61, "unwanted": 5}
@@ -85,6 +79,35 @@ def test_tempering_damps_the_large_source_and_a_tiny_one_does_no_harm(spark):
     assert Counter(row.source for row in mixed.collect()) == {"hot": 732, "books": 100, None: 1}
 
 
+def test_small_sources_stay_whole_in_a_long_mixture(spark):
+    source = F.when(F.col("id") < 70_000, F.col("id") % 10_000).cast("string")
+    docs = spark.range(105_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixture = tempered_mixture(docs, block_documents=1)
+    rows = schedule_mixture(docs, mixture).where("in_mixture").orderBy("slot").collect()
+    quotas = {None: 737} | {str(number): 7 for number in range(10_000)}
+    assert len(rows) == sum(quotas.values()) > MAX_CYCLE
+    assert Counter(row.source for row in rows) == quotas
+    assert all(row.release <= row.slot == slot < row.deadline for slot, row in enumerate(rows))
+    mixed = mix(docs.withColumn("text", F.lit("text")), mixture)
+    assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in rows]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ranges_of_slots_give_the_order_of_a_single_pass(spark, seed):
+    rng = random.Random(seed)
+    turns = [rng.choice([1, 1, 2, 3, 17, 200]) for _ in range(rng.randint(2, 40))]
+    order = list(pfair_cycle(turns))
+    expected = sorted(range(len(order)), key=order.__getitem__)
+    assert sorted(pfair_slots(spark, turns, 5 + seed).collect()) == list(enumerate(expected))
+
+
+def test_a_joined_cycle_gives_the_same_schedule_as_a_literal_one(spark, monkeypatch):
+    docs = corpus(spark, SIZES)
+    expected = sorted(schedule_mixture(docs, MIXTURE).collect())
+    monkeypatch.setattr("fetchlens.llm.mixing._LITERAL_SLOTS", 3)
+    assert sorted(schedule_mixture(docs, MIXTURE).collect()) == expected
+
+
 def test_odd_rows_all_get_a_place(spark):
     rows = [(*row, None) for row in odd_documents()]
     docs = table(spark, rows, "doc_id", "text", "source")

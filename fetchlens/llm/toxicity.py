@@ -8,7 +8,7 @@ class has rarely or never seen still has a sound probability there.
 Toxic examples are few, and chance differences in thousands of harmless words would drown the
 handful that matter. Therefore only the words, or stems of words, whose use differs significantly
 between the classes are told apart. All others count as one word, within which both classes share
-one distribution.
+one distribution. Only the bigrams that occur are stored, so any number of words can be told apart.
 
 The difference of the two log-likelihoods per token becomes a probability by a logistic curve, which
 is fitted to examples that the scoring models did not see. Scoring needs no shuffle.
@@ -38,8 +38,6 @@ from fetchlens.llm.columns import let, text_of
 from fetchlens.sources.scratch import materialize
 
 EXAMPLES_PER_CLASS = 20_000
-# The model is a square table of this many words, plus the end of the text and "any other word".
-MAX_WORDS = 1_022
 # The likelihood-ratio statistic that chance exceeds for one word in a thousand.
 MIN_SIGNIFICANCE = 10.83
 # With many examples even a slight preference is significant, so it must also be this many times.
@@ -56,8 +54,30 @@ _BLANK_PUNCTUATION = np.array(
 )
 
 
+class BigramModels(NamedTuple):
+    """The models of both classes. A bigram's cell is ``first * size + second``, for ``size`` words.
+
+    ``seen`` holds the cells that occur, in order, and one beyond all others. The rest have a row
+    per class: the probability ``kept`` by each of those cells, the ``backoff`` weight of each first
+    word, and the ``continuations`` that share it out among the second words.
+    """
+
+    size: int
+    seen: np.ndarray
+    kept: np.ndarray
+    backoff: np.ndarray
+    continuations: np.ndarray
+
+    def chances(self, cells: np.ndarray) -> np.ndarray:
+        """By class and cell: the probability of the second word after the first."""
+        first, second = np.divmod(cells, self.size)
+        at = np.searchsorted(self.seen, cells)
+        kept = self.kept[:, at] * (self.seen[at] == cells)
+        return kept + self.backoff[:, first] * self.continuations[:, second]
+
+
 class ToxicityModel(NamedTuple):
-    """The words with the log ratio of both models for each bigram, and the logistic curve."""
+    """The words with their :class:`BigramModels`, and the logistic curve."""
 
     bigrams: Broadcast
     intercept: float
@@ -87,8 +107,8 @@ def fit_toxicity(
 
     def fit(folds: list[int]) -> Broadcast:
         words = _telling_words(spread, sizes, folds)
-        ratios = _log_ratios(examples.where(F.col("fold").isin(folds)), words)
-        return docs.sparkSession.sparkContext.broadcast((words, ratios))
+        models = _fit_bigrams(examples.where(F.col("fold").isin(folds)), words)
+        return docs.sparkSession.sparkContext.broadcast((words, models))
 
     folds = list(range(_FOLDS))
     unseen = (
@@ -111,16 +131,28 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", score.alias("score"), "evidence")
 
 
-def kneser_ney(counts: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """From bigram counts by class, first word and second word: the second word's probability."""
+def kneser_ney(
+    cells: np.ndarray, counts: np.ndarray, size: int, discount: float = DISCOUNT
+) -> BigramModels:
+    """From positive counts of distinct cells. Those of the second class begin at ``size**2``."""
 
     def interpolate(seen: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         kept = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
         return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
 
-    shared = interpolate(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    continuations = interpolate((counts > 0).sum(axis=1), shared)
-    return interpolate(counts, continuations[:, None, :])
+    def by_class(words: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(classes * size + words, values, 2 * size).reshape(2, size)
+
+    classes, bigrams = np.divmod(cells, size**2)
+    first, second = np.divmod(bigrams, size)
+    seen, places = np.unique(bigrams, return_inverse=True)
+    shared = interpolate(np.bincount(seen % size, minlength=size), 1 / size)
+    continuations = interpolate(by_class(second), shared)
+    kept = np.zeros((2, len(seen) + 1))
+    totals = by_class(first, counts)[classes, first]
+    kept[classes, places] = np.maximum(counts - discount, 0) / totals
+    backoff = 1 - by_class(first, kept[classes, places])
+    return BigramModels(size, np.append(seen, size**2), kept, backoff, continuations)
 
 
 def _draw_examples(docs: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
@@ -179,7 +211,7 @@ def _count_texts_with_words(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array:
-    """The words whose presence in a text depends most on its class, by Dunning's G-test."""
+    """The words whose presence in a text depends on its class, by Dunning's G-test."""
     totals = [sum(n for fold, of, n in sizes if fold in folds and of == toxic) for toxic in (0, 1)]
     texts = [sum(F.col(str(2 * fold + toxic)) for fold in folds) for toxic in (0, 1)]
 
@@ -193,10 +225,10 @@ def _telling_words(spread: DataFrame, sizes: list, folds: list[int]) -> pa.Array
         .where(F.col("significance") >= MIN_SIGNIFICANCE)
         .where(F.greatest(*shares) >= MIN_PREFERENCE * F.least(*shares))
         .where(F.octet_length("word").between(1, _MAX_WORD_BYTES))
-        .orderBy(F.desc("significance"), "word")
-        .take(MAX_WORDS)
+        .select("word")
+        .toArrow()
     )
-    return pa.array([row.word for row in chosen], pa.large_string())
+    return chosen["word"].cast(pa.large_string()).combine_chunks().sort()
 
 
 def _bigrams(tokens: Tokens, words: pa.Array, forms: list[pa.Array]) -> np.ndarray:
@@ -207,35 +239,38 @@ def _bigrams(tokens: Tokens, words: pa.Array, forms: list[pa.Array]) -> np.ndarr
     rank = pc.coalesce(*(pc.index_in(form, words) for form in forms))
     ids = pc.add(rank, _END_ID + 1).fill_null(_OTHER_ID)
     ids = pc.if_else(pc.equal(tokens.distinct, END), _END_ID, ids).to_numpy()[tokens.codes]
-    return np.roll(ids, 1) * (len(words) + 2) + ids
+    return np.roll(ids, 1).astype(np.int64, copy=False) * (len(words) + 2) + ids
 
 
 def _count_bigrams(words: pa.Array, batches: Batches) -> Iterator[pa.RecordBatch]:
     """A word also counts for its stems, which stand in for its unseen inflections."""
     per_class = (len(words) + 2) ** 2
-    counts = np.zeros(2 * per_class, np.int64)
     for batch in text_batches(batches):
         tokens = _tokens(batch)
         classes, forms = np.repeat(_classes(batch), tokens.sizes), _forms(tokens.distinct)
         counted = -1
         for first in range(len(forms)):
             cells = classes * per_class + _bigrams(tokens, words, forms[first::-1] + forms[first:])
-            np.add.at(counts, cells[cells != counted], 1)
+            distinct, counts = np.unique(cells[cells != counted], return_counts=True)
+            yield pa.record_batch({"cell": distinct, "count": counts})
             counted = cells
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
 
-def _log_ratios(examples: DataFrame, words: pa.Array) -> np.ndarray:
+def _fit_bigrams(examples: DataFrame, words: pa.Array) -> BigramModels:
     counted = examples.mapInArrow(partial(_count_bigrams, words), "cell long, count long")
     cells, sums = counted.groupBy("cell").sum("count").toArrow().columns
-    counts = np.zeros((2, len(words) + 2, len(words) + 2))
-    counts.ravel()[cells.to_numpy()] = sums.to_numpy()
-    ordinary, toxic = np.log(kneser_ney(counts))
-    ratios = (toxic - ordinary).astype(np.float32)
+    return kneser_ney(cells.to_numpy(), sums.to_numpy(), len(words) + 2)
+
+
+def _log_ratios(models: BigramModels, cells: np.ndarray) -> np.ndarray:
+    encoded = pa.array(cells).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    first, second = np.divmod(distinct, models.size)
     # How often texts start and end shows only their length, which is no evidence.
-    ratios[:, _END_ID] = ratios[_END_ID, _OTHER_ID] = ratios[_OTHER_ID, _OTHER_ID]
-    return ratios
+    is_edge = (second == _END_ID) | ((first == _END_ID) & (second == _OTHER_ID))
+    plain = _OTHER_ID * models.size + _OTHER_ID
+    ordinary, toxic = np.log(models.chances(np.where(is_edge, plain, distinct)))
+    return (toxic - ordinary).astype(np.float32)[encoded.indices.to_numpy()]
 
 
 def _with_evidence(texts: DataFrame, bigrams: Broadcast) -> DataFrame:
@@ -244,11 +279,11 @@ def _with_evidence(texts: DataFrame, bigrams: Broadcast) -> DataFrame:
 
 
 def _weigh(bigrams: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    words, ratios = bigrams.value
+    words, models = bigrams.value
     for batch in text_batches(batches):
         tokens = _tokens(batch)
         cells = _bigrams(tokens, words, _forms(tokens.distinct))
-        log_ratio = tokens.sum_by_text(ratios.take(cells).astype(float))
+        log_ratio = tokens.sum_by_text(_log_ratios(models, cells).astype(float))
         evidence = pa.array(log_ratio / tokens.sizes)
         yield batch.drop_columns("text").append_column("evidence", evidence)
 

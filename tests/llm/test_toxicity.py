@@ -22,6 +22,12 @@ def labels_of(spark, rows):
     return table(spark, rows, "doc_id", "toxic")
 
 
+def every_chance(counts: np.ndarray, **options) -> np.ndarray:
+    cells, size = np.flatnonzero(counts), counts.shape[-1]
+    models = kneser_ney(cells, counts.ravel()[cells], size, **options)
+    return models.chances(np.arange(size**2)).reshape(counts.shape)
+
+
 def test_kneser_ney_by_hand():
     counts = np.array([[[2, 1], [0, 1]], [[0, 4], [0, 0]]])
     shared = np.array([0.5 + 0.5, 1.5 + 0.5]) / 3
@@ -31,13 +37,13 @@ def test_kneser_ney_by_hand():
         [(np.array([1.5, 0.5]) + of_first) / 3, np.array([0, 0.5]) + of_first / 2],
         [(np.array([0, 3.5]) + of_second / 2) / 4, of_second],
     ]
-    assert kneser_ney(counts, discount=0.5) == pytest.approx(np.array(expected))
+    assert every_chance(counts, discount=0.5) == pytest.approx(np.array(expected))
 
 
 def test_every_history_has_a_whole_distribution():
     counts = np.random.default_rng(0).poisson(0.2, (2, 12, 12))
     counts[1, 3] = counts[:, :, 5] = 0
-    chances = kneser_ney(counts)
+    chances = every_chance(counts)
     assert chances.min() > 0
     assert chances.sum(axis=2) == pytest.approx(np.ones((2, 12)))
 
@@ -58,6 +64,20 @@ def test_new_texts_are_told_apart_despite_copies_and_odd_labels(spark):
     assert [row for row in scored if row.doc_id != 1 and not 0 <= row.score < 0.3] == []
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    # Four-digit numbers stand for insults, made up for the test.
+    insults = [str(number) for number in range(1_000, 2_500)]
+    toxic = [" ".join(random.Random(seed).sample(insults, 750)) for seed in range(90)]
+    texts = [*toxic, *map(prose, range(90))]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    model = fit_toxicity(table(spark, enumerate(texts)), labels_of(spark, labels))
+
+    probes = [(0, ""), *((1, f"{insult} {insult} {insult}") for insult in insults)]
+    empty, *scored = sorted(score_toxicity(table(spark, probes), model).collect())
+    assert sum(row.evidence != empty.evidence for row in scored) == len(insults)
+    assert min(row.score for row in scored) > 0.5
+
+
 @pytest.mark.parametrize("labels", [[], [(903, 0), (906, 0)]])
 def test_without_toxic_examples_all_texts_get_one_low_score(spark, labels):
     docs = table(spark, odd_documents())

@@ -28,9 +28,16 @@ OWN_LEAVES = LEAVES // 2
 SHARED_LEAVES = LEAVES - OWN_LEAVES
 PREFIX_BYTES = 3
 
-# What each feature knows of the history, and how many tokens back: a bigram, a trigram and a
-# skip-gram. Most words are rare, so the longer two generalise better from leaves.
-FEATURES = (("word", (1,)), ("leaf", (1, 2)), ("leaf", (2,)))
+# What each feature knows of the history, and how many tokens back: a bigram, a trigram and two
+# skip-grams of words. Most words are rare, so two more features generalise from their leaves.
+FEATURES = (
+    ("word", (1,)),
+    ("word", (1, 2)),
+    ("word", (2,)),
+    ("word", (3,)),
+    ("leaf", (1, 2)),
+    ("leaf", (2,)),
+)
 
 _TOKENS_PER_STEP = 2_048
 # The n-th gradient of a row is divided by _INERTIA + n * _DECAY, so rare features move little.

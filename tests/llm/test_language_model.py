@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fetchlens.llm import maxent, queries
+from fetchlens.llm.batches import split_tokens
 from fetchlens.llm.language_model import score_texts
 from tests.llm.corpus import odd_documents, prose, table, with_clashes
 
@@ -84,6 +85,24 @@ def test_the_model_learns_word_order_and_what_a_word_two_back_demands(spark):
     assert usual.score > mismatched.score + 30 > backward.score + 60
 
 
+@pytest.mark.parametrize("between", ["so", "so so"])
+def test_earlier_words_of_one_leaf_are_told_apart(between):
+    tree = maxent.Tree(pa.array(["so", "yes", "no"], pa.large_string()), np.ones(maxent.LEAVES))
+
+    def examples(texts: list[str]) -> maxent.Examples:
+        tokens = split_tokens(pa.array(texts, pa.large_string()))
+        return tree.examples(tokens, np.zeros(len(tokens.distinct), np.int32))
+
+    usual = [f"agree {between} yes", f"refuse {between} no"]
+    swapped = [f"agree {between} no", f"refuse {between} yes"]
+    weights = maxent.zero_weights(14)
+    updates = np.zeros(len(weights))
+    for _ in range(200):
+        maxent.ascend(tree, weights, updates, examples(usual))
+    right, wrong = (maxent.leaf_log10(tree, weights, examples(it)).sum() for it in (usual, swapped))
+    assert right > wrong + 1
+
+
 def test_without_training_text_and_without_rows(spark):
     (row,) = score_texts(table(spark, [(1, "two words")]), F.lit(True), table_bits=8).collect()
     assert row[:6] == (1, True, 3, 0, 0, pytest.approx(0))

@@ -5,7 +5,8 @@ length is derived on reading, from the clock in the commit. So a later clock len
 sessions, and admits those that were too short, without a row being rewritten.
 
 The winners are stored twice: by thread, to settle a batch's contests, and by connection, to recount
-the sessions that it affects. Neither copy is ever shuffled for a batch.
+the sessions that it affects. Both copies hold only what sessions need, and a batch shuffles only
+the stretches that it recounts.
 """
 
 from datetime import datetime
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 
 from fetchlens.jobs.thread_table import merge_winners, winner_table
 from fetchlens.operators.joins import compare_versions, join_on
-from fetchlens.operators.slicing import Slicer
+from fetchlens.operators.slicing import EVENT_ORDER, Slicer
 from fetchlens.report.sessions import (
+    SESSION_INPUTS,
     SESSION_KEY,
     intervals_between_prompts,
     login_worked,
+    naming_only_prompts,
     sessions_among,
     valid_sessions,
 )
 from fetchlens.report.threads import CONNECTION, present, session_threads
 from fetchlens.sources.keyed_table import Changes, KeyedTable
-from fetchlens.sources.schemas import EVENT, FLAG, LONG, TEXT, TIME, schema_of
+from fetchlens.sources.schemas import EVENT, FLAG, LONG, TEXT, TIME, part_of, schema_of
 from fetchlens.sources.scratch import materialized
 from fetchlens.sources.store import Store
 
@@ -41,8 +44,13 @@ _LOGIN = schema_of(
     successful_fetches=LONG,
 )
 SESSIONS = KeyedTable("sessions", _LOGIN, key=SESSION_KEY, group=CONNECTION)
-SESSION_THREADS = winner_table("session_threads")
-TIMELINES = KeyedTable("timelines", EVENT, key=(*CONNECTION, "thread_id"), group=CONNECTION)
+SESSION_THREADS = winner_table("session_threads", SESSION_INPUTS)
+TIMELINES = KeyedTable(
+    "connection_timelines",
+    part_of(EVENT, *SESSION_INPUTS),
+    key=(*CONNECTION, *EVENT_ORDER),
+    group=CONNECTION,
+)
 _CLOCK = "sessions_as_of"
 
 
@@ -66,17 +74,27 @@ def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
 
 def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
     """Merge one batch of events, without committing."""
-    changes = merge_winners(store, SESSION_THREADS, session_threads(events))
-    if SESSIONS.exists(store):
-        _apply(store, TIMELINES, *changes)
+    challengers = session_threads(naming_only_prompts(events), *SESSION_INPUTS)
+    changes = merge_winners(store, SESSION_THREADS, challengers)
+    if TIMELINES.exists(store):
+        _update_timelines(store, changes)
         with materialized(_affected_stretches(store, changes)) as stretches:
             _recount(store, stretches)
     else:
-        TIMELINES.replace(store, changes.incoming)
-        SESSIONS.replace(store, _working_logins(changes.incoming))
+        threads = SESSION_THREADS.read(store)
+        TIMELINES.replace(store, threads)
+        SESSIONS.replace(store, _working_logins(threads))
     store.notes[_CLOCK] = as_of.isoformat()
 
 
+def _update_timelines(store: Store, changes: Changes) -> None:
+    """A new winner is another event, so each change is a deletion or an insertion."""
+    values = F.struct(*TIMELINES.values)
+    deleted = changes.outgoing.select(*TIMELINES.key, values.alias("old"))
+    inserted = changes.incoming.select(*TIMELINES.key, values.alias("new"))
+    TIMELINES.update(store, deleted.unionByName(inserted, allowMissingColumns=True))
+
+
 def _affected_stretches(store: Store, changes: Changes) -> DataFrame:
     """The connections that gain or lose a winner, each with the time to ``recount_from``.
 
@@ -99,11 +117,13 @@ def _affected_stretches(store: Store, changes: Changes) -> DataFrame:
 
 
 def _recount(store: Store, stretches: DataFrame) -> None:
-    """Insert, update and delete the sessions that come out different within the stretches."""
+    """Insert, update and delete the sessions that come out different within the stretches.
+
+    A connection that only shares its hash with an affected one is recounted to the same result.
+    """
 
     def within(table: KeyedTable, time: str) -> DataFrame:
-        rows = join_on(table.read(store, among=stretches), stretches, CONNECTION)
-        return rows.where(F.col(time) >= F.coalesce("recount_from", time)).drop("recount_from")
+        return table.read(store, stretches, where=F.col(time) >= F.coalesce("recount_from", time))
 
     with materialized(within(TIMELINES, "created_at")) as threads:
         _apply(store, SESSIONS, within(SESSIONS, "login_time"), _working_logins(threads))

@@ -4,17 +4,21 @@ A winner is a maximum. So merging a batch twice, or batches in another order, gi
 and a stopped run is resumed simply by running it again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.report.threads import WINNER_COLUMNS, final_threads, winner
 from fetchlens.sources.keyed_table import Changes, KeyedTable
-from fetchlens.sources.schemas import EVENT
+from fetchlens.sources.schemas import EVENT, part_of
 from fetchlens.sources.store import Period, Store
 
 
-def winner_table(name: str) -> KeyedTable:
-    return KeyedTable(name, EVENT, key=("thread_id",))
+def winner_table(name: str, columns: Sequence[str] = WINNER_COLUMNS) -> KeyedTable:
+    """A table of winners with the given ``columns``, beside those that decide who wins."""
+    schema = part_of(EVENT, "thread_id", "status", "created_at", "event_id", *columns)
+    return KeyedTable(name, schema, key=("thread_id",))
 
 
 THREADS = winner_table("threads")
@@ -33,8 +37,8 @@ def merge_winners(store: Store, table: KeyedTable, challengers: DataFrame) -> Ch
         .unionByName(challengers.withColumn("stored", F.lit(False)))
         .groupBy("thread_id")
         .agg(
-            winner(WINNER_COLUMNS, among=F.col("stored")).alias("old"),
-            winner(WINNER_COLUMNS).alias("new"),
+            winner(table.values, among=F.col("stored")).alias("old"),
+            winner(table.values).alias("new"),
         )
     )
     displaced = ~F.col("new.event_id").eqNullSafe(F.col("old.event_id"))

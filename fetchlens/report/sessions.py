@@ -103,10 +103,14 @@ def sessions_of(threads: DataFrame, as_of: datetime) -> DataFrame:
     return sessions_among(intervals_between_prompts(threads, Slicer(threads)), as_of)
 
 
+def naming_only_prompts(events: DataFrame) -> DataFrame:
+    """Blank the account and provider name of all events but the prompts, which name a session."""
+    return events.withColumns({it: F.when(has_outcome(LOGIN), F.col(it)) for it in _FROM_PROMPT})
+
+
 def intervals_in_log(events: DataFrame) -> DataFrame:
     """The intervals of an event log. Only prompts carry their names through the thread shuffle."""
-    names = {name: F.when(has_outcome(LOGIN), F.col(name)) for name in _FROM_PROMPT}
-    threads = session_threads(events.withColumns(names), *SESSION_INPUTS)
+    threads = session_threads(naming_only_prompts(events), *SESSION_INPUTS)
     return intervals_between_prompts(threads, Slicer(events))
 
 

@@ -2,7 +2,8 @@
 
 Late events reach into every week of the log, so rewriting the affected partitions would rewrite
 nearly everything for each batch. Changed rows are therefore appended to a table of their own and
-laid over the settled rows on reading. Once they are half as large, the two are folded into one.
+laid over the settled rows on reading. The two are folded into one when half as many rows have been
+displaced as were inserted, so a table that merely grows is not folded.
 
 Both are bucketed by a hash of the columns by which rows are looked up. So a lookup shuffles only
 what it seeks, and streams past the stored rows once.
@@ -19,7 +20,7 @@ from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Store, Table
 
 FOLD_AT_SHARE = 0.5
-# The rows of a group lie in up to this many buckets, in case it is a large one.
+# The rows of a group lie in up to this many buckets, in case it is a large one. A power of two.
 GROUP_SPREAD = 64
 _HASH = "lookup_hash"
 
@@ -48,56 +49,92 @@ class KeyedTable:
         keys = schema_of(StructType([schema[column] for column in key]), **{_HASH: LONG})
         values = StructType([field for field in schema if field.name not in key])
         changes = schema_of(keys, old=values, new=values, update_no=LONG)
-        self._values = values.names
+        self.values = values.names
         self._settled = Table(name, schema_of(keys, values), bucket_column=_HASH)
         self._changes = Table(f"{name}_changes", changes, bucket_column=_HASH)
 
     def exists(self, store: Store) -> bool:
         return store.has(self._settled)
 
-    def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that ``among`` looks up, and any that share their hash."""
-
-        def stored(table: Table) -> DataFrame:
-            rows = store.read(table)
-            if among is not None:
-                salts = F.explode(F.sequence(F.lit(0), F.lit(self._spread - 1)))
-                sought = among.withColumn("salt", salts).select(self._hash(F.col("salt")))
-                rows = rows.join(sought.hint("shuffle_hash"), _HASH, "left_semi")
-            return rows.drop(_HASH)
-
-        settled = stored(self._settled)
+    def read(
+        self, store: Store, among: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or those that ``among`` looks up, and any that share their hash.
+
+        ``where`` narrows a lookup, by comparing the key with further columns of ``among``.
+        """
+        settled, changes = store.read(self._settled), store.read(self._changes)
+        if among is not None:
+            sought = self._sought(store, among).hint("shuffle_hash")
+            found = [F.col(_HASH) == F.col("_sought"), *([] if where is None else [where])]
+            settled, changes = (it.join(sought, found, "left_semi") for it in (settled, changes))
         if not store.folders(self._changes):
-            return settled
-        changes = stored(self._changes)
-        latest = changes.groupBy(*self.key).agg(F.max_by("new", "update_no").alias("new"))
-        return join_on(settled, changes, self.key, "left_anti").union(self._side(latest, "new"))
+            return settled.drop(_HASH)
+
+        key = F.struct(*self.key)
+        versions = settled.withColumn("update_no", F.lit(0).cast("long")).unionByName(
+            self._side(changes, "new", _HASH, "update_no")
+        )
+        displacing = changes.where(F.col("old").isNotNull()).select(
+            self._hash(store).alias("_hash"), key.alias("_key"), F.col("update_no").alias("_until")
+        )
+        outdated = [
+            F.col(_HASH) == F.col("_hash"),
+            # Given an equality of the keys, Spark would leave the buckets and shuffle by key.
+            key.between(F.col("_key"), F.col("_key")),
+            F.col("update_no") < F.col("_until"),
+        ]
+        current = versions.join(displacing.hint("shuffle_hash"), outdated, "left_anti")
+        return current.drop(_HASH, "update_no")
 
     def replace(self, store: Store, rows: DataFrame) -> None:
-        store.replace(self._settled, self._with_hash(rows))
+        store.replace(self._settled, rows.withColumn(_HASH, self._hash(store)))
         store.clear(self._changes)
 
     def update(self, store: Store, changed: DataFrame) -> Changes:
-        """Apply one change per key, given as the structs ``old`` and ``new``; null means no row."""
+        """Apply one change per key: the struct ``old`` is its current row, ``new`` its next one.
+
+        Null means no row.
+        """
         update_no = store.notes.get(self._changes.name, 0) + 1
         sides = {
             side: F.when(
-                F.col(side).isNotNull(), F.struct(*(f"{side}.{name}" for name in self._values))
+                F.col(side).isNotNull(), F.struct(*(f"{side}.{name}" for name in self.values))
             )
             for side in ("old", "new")
         }
         numbered = changed.withColumns({**sides, "update_no": F.lit(update_no).cast("long")})
-        written = store.append(self._changes, self._with_hash(numbered))
+        written = store.append(self._changes, numbered.withColumn(_HASH, self._hash(store)))
         store.notes[self._changes.name] = update_no
-        if store.size(self._changes) > FOLD_AT_SHARE * store.size(self._settled):
+        if self._is_worth_folding(store):
             self.replace(store, self.read(store))
         return Changes(self._side(written, "old"), self._side(written, "new"))
 
-    def _hash(self, salt: Column) -> Column:
-        return F.xxhash64(*self._lookup, salt.cast("long")).alias(_HASH)
-
-    def _with_hash(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", self._hash(F.pmod(F.xxhash64(*self.key), F.lit(self._spread))))
-
-    def _side(self, changed: DataFrame, side: str) -> DataFrame:
-        return changed.where(F.col(side).isNotNull()).select(*self.key, f"{side}.*")
+    def _is_worth_folding(self, store: Store) -> bool:
+        settled = store.read(self._settled).select(F.lit(False).alias("displaces"))
+        rows = settled.union(store.read(self._changes).select(F.col("old").isNotNull()))
+        displaced, stored = rows.agg(F.count_if("displaces"), F.count("*")).first()
+        return displaced > FOLD_AT_SHARE * (stored - displaced)
+
+    def _salts(self, store: Store) -> int:
+        return min(self._spread, store.buckets())
+
+    def _unsalted_hash(self) -> Column:
+        """Leaves the low bits to the salt, so two groups share either all hashes or none."""
+        return F.xxhash64(*self._lookup, F.lit(0).cast("long")).bitwiseOR(self._spread - 1)
+
+    def _hash(self, store: Store) -> Column:
+        salt = F.pmod(F.xxhash64(*self.key), F.lit(self._salts(store)))
+        return self._unsalted_hash().bitwiseXOR(salt)
+
+    def _sought(self, store: Store, among: DataFrame) -> DataFrame:
+        return (
+            among.withColumn("_sought", self._unsalted_hash())
+            .drop(*self._lookup)
+            .distinct()
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts(store) - 1))))
+            .withColumn("_sought", F.col("_sought").bitwiseXOR(F.col("_salt")))
+        )
+
+    def _side(self, changed: DataFrame, side: str, *more: str) -> DataFrame:
+        return changed.where(F.col(side).isNotNull()).select(*self.key, f"{side}.*", *more)

@@ -18,6 +18,11 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(*column) for column in columns.items()])
 
 
+def part_of(schema: T.StructType, *names: str) -> T.StructType:
+    """The named fields, in the order of the schema."""
+    return T.StructType([field for field in schema if field.name in names])
+
+
 EVENT = schema_of(
     event_id=LONG,
     thread_id=TEXT,

@@ -96,9 +96,9 @@ class Store:
         wanted = sorted(by_period if periods is None else periods)
         return [f"{self.root}/{name}" for label in wanted for name in by_period.get(label, [])]
 
-    def size(self, table: Table) -> int:
-        """The bytes that the table's current rows take."""
-        return sum(map(self._files.size, self.folders(table)))
+    def buckets(self) -> int:
+        """The number of buckets of all bucketed tables here, which their first write fixes."""
+        return self.notes.setdefault(_BUCKETS, busy_partitions(self.spark))
 
     def read(self, table: Table, periods: Iterable[str] | None = None) -> DataFrame:
         """The table's current rows; a table that was never written is empty."""
@@ -193,8 +193,7 @@ class Store:
         options = {"format": table.file_format, "ignoreNullFields": "false"}
         self._own.add(name)
         if table.bucket_column:
-            buckets = self.notes.setdefault(_BUCKETS, busy_partitions(self.spark))
-            write_bucketed(rows, folder, table.bucket_column, buckets)
+            write_bucketed(rows, folder, table.bucket_column, self.buckets())
             return {_UNDIVIDED: [name]}
         if table.period is None:
             rows.write.save(folder, **options)

@@ -1,11 +1,14 @@
 """The Spark session that the command line and the tests run in."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# So many events take about 150 MB while a task sorts or groups them.
+ROWS_PER_TASK = 500_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +46,11 @@ def busy_partitions(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """As many tasks as hold the rows at :data:`ROWS_PER_TASK` each. This counts the rows."""
+    return math.ceil(rows.count() / ROWS_PER_TASK)
+
+
 @contextmanager
 def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     configured = shuffle_partitions(spark)

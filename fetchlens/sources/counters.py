@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.functions.numbers import totals
+from fetchlens.session import busy_partitions, tasks_for
 from fetchlens.sources.store import Store, Table
 
 
 def add_counts(store: Store, table: Table, deltas: DataFrame, counts: Sequence[str]) -> list[str]:
     """Add signed ``counts`` to the groups of a table, and return the periods that this rewrote.
 
-    A group whose first count falls to 0 is deleted.
+    A group whose first count falls to 0 is deleted. Stored groups are shuffled once, and in sorted
+    runs, which compress well.
     """
     periods = table.period.labels_in(deltas)
     group = [name for name in table.schema.names if name not in counts]
-    both = store.read(table, periods).unionByName(deltas.select(*table.schema.names))
-    summed = both.groupBy(*group).agg(*totals(*counts))
-    store.replace_periods(table, summed.where(F.col(counts[0]) > 0), periods)
+    stored, deltas = store.read(table, periods), deltas.select(*table.schema.names)
+    tasks = max(busy_partitions(store.spark), tasks_for(stored.union(deltas)))
+    summed = (
+        stored.unionByName(deltas.groupBy(*group).agg(*totals(*counts)))
+        .withColumn("_period", table.period.label())
+        .repartitionByRange(tasks, "_period", *group)
+        .groupBy("_period", *group)
+        .agg(*totals(*counts))
+    )
+    store.replace_periods(table, summed.where(F.col(counts[0]) > 0), periods, ranged_by=group)
     return periods

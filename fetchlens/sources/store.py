@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -110,9 +110,15 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._folders[table.name] = self._write(table, rows)
 
-    def replace_periods(self, table: Table, rows: DataFrame, periods: list[str]) -> None:
-        """Replace exactly these periods by their share of ``rows``; they may become empty."""
-        written = self._write(table, rows.where(table.period.label().isin(periods)))
+    def replace_periods(
+        self, table: Table, rows: DataFrame, periods: list[str], ranged_by: Sequence[str] = ()
+    ) -> None:
+        """Replace exactly these periods by their share of ``rows``; they may become empty.
+
+        Rows that already lie in ranges of the period and ``ranged_by`` are written in that order,
+        without a shuffle.
+        """
+        written = self._write(table, rows.where(table.period.label().isin(periods)), ranged_by)
         current = self._folders.get(table.name, {})
         kept = {label: current[label] for label in current.keys() - set(periods)}
         self._folders[table.name] = kept | written
@@ -186,7 +192,9 @@ class Store:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
         return self.spark.range(1).select(*columns).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(
+        self, table: Table, rows: DataFrame, ranged_by: Sequence[str] = ()
+    ) -> dict[str, list[str]]:
         name = f"{table.name}/{uuid.uuid4().hex}"
         folder = f"{self.root}/{name}"
         rows = rows.select(*table.schema.names)
@@ -199,8 +207,12 @@ class Store:
             rows.write.save(folder, **options)
             return {_UNDIVIDED: [name]}
         unit = table.period.unit
-        # Rebalancing gives a small period one file, and splits a large one over many tasks.
-        divided = rows.withColumn(unit, table.period.label()).hint("rebalance", unit)
+        divided = rows.withColumn(unit, table.period.label())
+        if ranged_by:
+            divided = divided.sortWithinPartitions(unit, *ranged_by)
+        else:
+            # Rebalancing gives a small period one file, and splits a large one over many tasks.
+            divided = divided.hint("rebalance", unit)
         divided.write.save(folder, partitionBy=unit, **options)
         parts = self._files.names_in(folder)
         self._own.update(f"{name}/{part}" for part in parts)

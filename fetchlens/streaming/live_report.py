@@ -13,6 +13,7 @@ from fetchlens.functions.outcomes import COUNT_COLUMNS
 from fetchlens.jobs.rate_table import DAILY_GROUP_SCHEMA, count_changes
 from fetchlens.jobs.session_table import update_sessions
 from fetchlens.jobs.thread_table import merge_winners, update_threads, winner_table
+from fetchlens.report.rates import RATE_INPUTS
 from fetchlens.report.segments import with_segment
 from fetchlens.report.threads import attempts
 from fetchlens.sources.counters import add_counts
@@ -20,7 +21,7 @@ from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Period, Store, Table
 from fetchlens.streaming.sink import updating_store
 
-ATTEMPTS = winner_table("attempts")
+ATTEMPTS = winner_table("attempts", RATE_INPUTS)
 DAILY_OUTCOMES = Table(
     "daily_outcomes",
     schema_of(DAILY_GROUP_SCHEMA, **dict.fromkeys(COUNT_COLUMNS, LONG)),
@@ -58,5 +59,5 @@ def read_daily_outcomes(store: Store, rules: DataFrame) -> DataFrame:
 
 
 def _update_daily_outcomes(store: Store, events: DataFrame) -> None:
-    changes = merge_winners(store, ATTEMPTS, attempts(events))
+    changes = merge_winners(store, ATTEMPTS, attempts(events, *ATTEMPTS.values))
     add_counts(store, DAILY_OUTCOMES, count_changes(changes), COUNT_COLUMNS)

@@ -2,9 +2,13 @@
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from fetchlens.jobs import session_table
 from fetchlens.report.sessions import valid_sessions
-from fetchlens.sources.store import Store
+from fetchlens.sources.counters import add_counts
+from fetchlens.sources.schemas import LONG, TIME, schema_of
+from fetchlens.sources.store import Period, Store, Table
 from tests.compare import assert_same_rows
 from tests.samples import DONE, LOGIN, event, frame
 
@@ -15,6 +19,33 @@ HOURLY = [
 ]
 
 
+@pytest.fixture
+def written_plans(spark, setting, monkeypatch) -> list:
+    """The physical plan of everything that is written during the test."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    plans, writer = [], type(spark.range(0)).write.fget
+
+    def recording_writer(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return writer(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(recording_writer))
+    return plans
+
+
+def shuffles_of(column: str, node, above: int = 0) -> dict[str, int]:
+    """The most shuffles that a column's "stored" rows, and its "given" ones, pass through."""
+    children, found = node.children(), {}
+    if children.isEmpty() and f"{column}#" in node.output().toString():
+        found["stored" if "parquet" in node.nodeName() else "given"] = above
+    above += node.nodeName() == "Exchange"
+    for index in range(children.size()):
+        for source, count in shuffles_of(column, children.apply(index), above).items():
+            found[source] = max(count, found.get(source, 0))
+    return found
+
+
 def test_new_threads_rewrite_none_of_the_stored_session_tables(spark, root):
     def files() -> set[str]:
         tables = (session_table.SESSION_THREADS, session_table.TIMELINES, session_table.SESSIONS)
@@ -25,3 +56,12 @@ def test_new_threads_rewrite_none_of_the_stored_session_tables(spark, root):
     sessions = session_table.refresh_sessions(frame(spark, HOURLY[30:]), AS_OF, root)
     assert earlier < files()
     assert_same_rows(sessions, valid_sessions(frame(spark, HOURLY), AS_OF))
+
+
+def test_stored_counts_are_shuffled_once(spark, root, written_plans):
+    counts = Table("counts", schema_of(created_at=TIME, n=LONG), Period("created_at", "day"))
+    store, ones = Store(spark, root), frame(spark, HOURLY).selectExpr("created_at", "1L AS n")
+    for _ in range(2):
+        add_counts(store, counts, ones, ["n"])
+    assert shuffles_of("created_at", written_plans[-1])["stored"] == 1
+    assert [row.n for row in store.read(counts).collect()] == [2] * len(HOURLY)

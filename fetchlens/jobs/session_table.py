@@ -74,8 +74,7 @@ def start_sessions(events: DataFrame, as_of: datetime, root: str) -> DataFrame:
 
 def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
     """Merge one batch of events, without committing."""
-    challengers = session_threads(naming_only_prompts(events), *SESSION_INPUTS)
-    changes = merge_winners(store, SESSION_THREADS, challengers)
+    changes = merge_winners(store, SESSION_THREADS, naming_only_prompts(events), session_threads)
     if TIMELINES.exists(store):
         _update_timelines(store, changes)
         with materialized(_affected_stretches(store, changes)) as stretches:

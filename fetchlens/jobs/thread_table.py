@@ -4,12 +4,12 @@ A winner is a maximum. So merging a batch twice, or batches in another order, gi
 and a stopped run is resumed simply by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fetchlens.report.threads import WINNER_COLUMNS, final_threads, winner
+from fetchlens.report.threads import WINNER_COLUMNS, final_threads, present, ranked
 from fetchlens.sources.keyed_table import Changes, KeyedTable
 from fetchlens.sources.schemas import EVENT, part_of
 from fetchlens.sources.store import Period, Store
@@ -25,21 +25,25 @@ THREADS = winner_table("threads")
 LOAD_DAY = Period("loaded_at", "day")
 
 
-def merge_winners(store: Store, table: KeyedTable, challengers: DataFrame) -> Changes:
+def merge_winners(
+    store: Store, table: KeyedTable, events: DataFrame, winners_of: Callable[..., DataFrame]
+) -> Changes:
     """Let a batch's own winners displace the stored ones that they outrank, without committing."""
+    challengers = winners_of(events, *table.values)
     if not table.exists(store):
         table.replace(store, challengers)
         written = table.read(store)
         return Changes(outgoing=written.limit(0), incoming=written)
-    incumbents = table.read(store, among=challengers.select("thread_id"))
+    event = ranked(table.values)
+    stored = table.read(store, among=events.select("thread_id"))
+    incumbents = stored.select("thread_id", event.alias("old"))
+    # Only a plain equality finds the challengers already shuffled, and it misses the null thread.
+    without_id = incumbents.where(~present("thread_id")).select("old").scalar()
     contest = (
-        incumbents.withColumn("stored", F.lit(True))
-        .unionByName(challengers.withColumn("stored", F.lit(False)))
-        .groupBy("thread_id")
-        .agg(
-            winner(table.values, among=F.col("stored")).alias("old"),
-            winner(table.values).alias("new"),
-        )
+        challengers.select("thread_id", event.alias("new"))
+        .join(incumbents, "thread_id", "left")
+        .withColumn("old", F.when(present("thread_id"), F.col("old")).otherwise(without_id))
+        .withColumn("new", F.greatest("old", "new"))
     )
     displaced = ~F.col("new.event_id").eqNullSafe(F.col("old.event_id"))
     return table.update(store, contest.where(displaced))
@@ -57,7 +61,7 @@ def start_threads(events: DataFrame, root: str) -> DataFrame:
 
 def update_threads(store: Store, events: DataFrame) -> Changes:
     """Merge one batch of events, without committing."""
-    return merge_winners(store, THREADS, final_threads(events))
+    return merge_winners(store, THREADS, events, final_threads)
 
 
 def upsert_threads(events: DataFrame, root: str) -> DataFrame:

@@ -25,14 +25,19 @@ def present(*names: str) -> Column:
     return condition & present(*names[1:]) if names[1:] else condition
 
 
-def winner(columns: Sequence[str] = (), among: Column | None = None) -> Column:
-    """An aggregate: the winner among the events that meet ``among``, null if none does.
+def ranked(columns: Sequence[str] = ()) -> Column:
+    """An event as a struct that is greater than those of the events it beats.
 
     The struct has ``completed``, ``created_at``, ``event_id`` and the given columns.
     """
     rank = ("created_at", "event_id")
     carried = [name for name in columns if name not in rank]
-    candidate = F.struct(has_outcome(SUCCESS).alias("completed"), *rank, *carried)
+    return F.struct(has_outcome(SUCCESS).alias("completed"), *rank, *carried)
+
+
+def winner(columns: Sequence[str] = (), among: Column | None = None) -> Column:
+    """An aggregate: the :func:`ranked` winner of the events that meet ``among``, or else null."""
+    candidate = ranked(columns)
     return F.max(candidate if among is None else F.when(among, candidate))
 
 

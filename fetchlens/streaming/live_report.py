@@ -59,5 +59,5 @@ def read_daily_outcomes(store: Store, rules: DataFrame) -> DataFrame:
 
 
 def _update_daily_outcomes(store: Store, events: DataFrame) -> None:
-    changes = merge_winners(store, ATTEMPTS, attempts(events, *ATTEMPTS.values))
+    changes = merge_winners(store, ATTEMPTS, events, attempts)
     add_counts(store, DAILY_OUTCOMES, count_changes(changes), COUNT_COLUMNS)

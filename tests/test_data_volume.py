@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from fetchlens.jobs import session_table
+from fetchlens.jobs import session_table, thread_table
 from fetchlens.report.sessions import valid_sessions
+from fetchlens.report.threads import final_threads
 from fetchlens.sources.counters import add_counts
 from fetchlens.sources.schemas import LONG, TIME, schema_of
 from fetchlens.sources.store import Period, Store, Table
@@ -65,3 +66,19 @@ def test_stored_counts_are_shuffled_once(spark, root, written_plans):
         add_counts(store, counts, ones, ["n"])
     assert shuffles_of("created_at", written_plans[-1])["stored"] == 1
     assert [row.n for row in store.read(counts).collect()] == [2] * len(HOURLY)
+
+
+def test_a_batch_is_shuffled_once_by_thread_and_once_into_buckets(spark, root, written_plans):
+    first = [*HOURLY[:100], event(200, DONE, "2025-01-02", thread_id=None)]
+    late = [
+        *HOURLY[90:],
+        event(201, LOGIN, "2025-01-03", thread_id=None),
+        event(202, DONE, "2025-01-01", thread_id="thread-3"),
+    ]
+    store = Store(spark, root)
+    for batch in (first, late):
+        thread_table.update_threads(store, frame(spark, batch))
+    assert shuffles_of("status", written_plans[-1])["given"] == 2
+    winners = thread_table.THREADS.read(store)
+    assert_same_rows(winners, final_threads(frame(spark, first + late)))
+    assert shuffles_of("status", winners._jdf.queryExecution().executedPlan()) == {"stored": 0}

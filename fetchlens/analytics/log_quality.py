@@ -14,6 +14,7 @@ from fetchlens.operators.quantiles import exact_percentiles
 from fetchlens.operators.sequences import with_min_so_far
 from fetchlens.operators.slicing import slicing_hot_keys
 from fetchlens.report.threads import present, winner
+from fetchlens.session import using_bounded_tasks
 from fetchlens.sources.schemas import EVENT
 from fetchlens.sources.scratch import materialize
 
@@ -30,6 +31,7 @@ def event_log_quality(events: DataFrame) -> DataFrame:
 
     An event is *resent* if an event with a lower id has the same content. All others are the first
     of their content, so counting those firsts gives the resent ones without a join on events.
+    Nearly every event is a group of its own, so the audit is computed at once, in bounded tasks.
     """
     no_outcome = ~has_outcome(*OUTCOMES)
     flaws = {
@@ -60,13 +62,15 @@ def event_log_quality(events: DataFrame) -> DataFrame:
         .groupBy("load_date")
         .agg(F.count("*").alias("originals"))
     )
-    return counts.join(originals, "load_date", "left").select(
+    audit = counts.join(originals, "load_date", "left").select(
         "load_date",
         "loaded_rows",
         (F.col("loaded_rows") - F.col("events")).alias("repeated_rows"),
         (F.col("events") - F.zeroifnull("originals")).alias("resent"),
         *flaws,
     )
+    with using_bounded_tasks(events):
+        return materialize(audit)
 
 
 def thread_conflicts(events: DataFrame) -> DataFrame:

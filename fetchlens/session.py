@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SPLITS = "spark.sql.files.minPartitionNum"
 # So many events take about 150 MB while a task sorts or groups them.
 ROWS_PER_TASK = 500_000
 
@@ -52,10 +53,33 @@ def tasks_for(rows: DataFrame) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    configured = shuffle_partitions(spark)
-    spark.conf.set(_PARTITIONS, partitions)
+def using_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    configured = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_PARTITIONS, configured)
+        for name, value in configured.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def using_shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    return using_settings(spark, {_PARTITIONS: partitions})
+
+
+def using_bounded_tasks(rows: DataFrame) -> AbstractContextManager:
+    """Within the block, scan and shuffle in at least :func:`tasks_for` the given stored rows.
+
+    Spark sizes a scan's tasks by compressed bytes and a shuffle's by a fixed number. Events take
+    ten times as much in memory as on disk, so the tasks of a large log would spill.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    usual = {
+        _SPLITS: int(spark.conf.get(_SPLITS, None) or spark.sparkContext.defaultParallelism),
+        _PARTITIONS: shuffle_partitions(spark),
+    }
+    return using_settings(spark, {name: tasks for name in usual if usual[name] < tasks})

@@ -1,15 +1,20 @@
 """What the jobs shuffle, rewrite and hold in one task as the log grows."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+from fetchlens import session
 from fetchlens.jobs import session_table, thread_table
+from fetchlens.plans import analyses
 from fetchlens.report.sessions import valid_sessions
 from fetchlens.report.threads import final_threads
 from fetchlens.sources.counters import add_counts
+from fetchlens.sources.readers import read_events
 from fetchlens.sources.schemas import LONG, TIME, schema_of
 from fetchlens.sources.store import Period, Store, Table
+from tests import samples
 from tests.compare import assert_same_rows
 from tests.samples import DONE, LOGIN, event, frame
 
@@ -82,3 +87,30 @@ def test_a_batch_is_shuffled_once_by_thread_and_once_into_buckets(spark, root, w
     winners = thread_table.THREADS.read(store)
     assert_same_rows(winners, final_threads(frame(spark, first + late)))
     assert shuffles_of("status", winners._jdf.queryExecution().executedPlan()) == {"stored": 0}
+
+
+@pytest.fixture
+def twelve_task_log(tmp_path, setting, monkeypatch) -> str:
+    setting("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", len(HOURLY) // 12)
+    return samples.write_tables(tmp_path, attempt_events=HOURLY)
+
+
+def tasks_by_thread(plans: list) -> set[int]:
+    text = "".join(plan.toString() for plan in plans)
+    return set(map(int, re.findall(r"hashpartitioning\(thread_id#[^)]*, (\d+)\)", text)))
+
+
+def test_a_log_is_scanned_in_more_tasks_only_within_the_block(spark, setting, twelve_task_log):
+    setting("spark.sql.files.openCostInBytes", 0)
+    setting("spark.sql.files.minPartitionNum", 1)
+    with session.using_bounded_tasks(read_events(spark, twelve_task_log)):
+        assert read_events(spark, twelve_task_log).rdd.getNumPartitions() >= 12
+    assert read_events(spark, twelve_task_log).rdd.getNumPartitions() == 1
+    assert session.shuffle_partitions(spark) == 2
+
+
+def test_the_audit_takes_more_tasks_for_a_larger_log(spark, twelve_task_log, written_plans):
+    audit = analyses.event_log_quality(spark, twelve_task_log)
+    assert [(row.loaded_rows, row.resent) for row in audit.collect()] == [(24, 0)] * 5
+    assert tasks_by_thread(written_plans) == {12}

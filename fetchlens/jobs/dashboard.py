@@ -14,6 +14,7 @@ from fetchlens.report import payloads
 from fetchlens.report.rates import outcome_rates
 from fetchlens.report.sessions import session_stats, sessions_of
 from fetchlens.report.threads import both_winners
+from fetchlens.session import using_bounded_tasks
 from fetchlens.sources.readers import read_table
 from fetchlens.sources.schemas import EVENT
 from fetchlens.sources.scratch import materialized
@@ -22,6 +23,8 @@ from fetchlens.sources.store import Store, Table
 DAILY = Table("daily_payload", payloads.DAILY_PAYLOAD, file_format="json")
 SESSIONS = Table("session_payload", payloads.SESSION_PAYLOAD, file_format="json")
 DEFAULT_RETRY = Retry()
+# Neighbours that share these compress well, both in the stored winners and in every later shuffle.
+_REPEATED_TEXTS = ("provider_id", "provider_name", "account_id", "user_id")
 
 
 def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, output: str) -> Store:
@@ -30,7 +33,8 @@ def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, outpu
     The log is read and shuffled once, so both payloads also show the same state of it.
     """
     store = Store(events.sparkSession, output)
-    with materialized(both_winners(events)) as winners:
+    alike_together = both_winners(events).sortWithinPartitions(*_REPEATED_TEXTS, "created_at")
+    with using_bounded_tasks(events), materialized(alike_together) as winners:
 
         def write_daily() -> None:
             rates = outcome_rates(winners.where("wins_rates"))

@@ -11,14 +11,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fetchlens.sources.files import FileSystem
+from fetchlens.sources.files import PARQUET_CODEC, FileSystem
 
 
 def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> None:
     spark = rows.sparkSession
     writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+    path = FileSystem(spark, folder).qualified(folder)
     with _catalog_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", path=FileSystem(spark, folder).qualified(folder))
+        writer.saveAsTable(name, "parquet", path=path, compression=PARQUET_CODEC)
 
 
 def read_bucketed(

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Random hexadecimal ids make up most of the bytes, and the default codec cannot shorten them.
+PARQUET_CODEC = "zstd"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""

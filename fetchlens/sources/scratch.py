@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fetchlens.sources.files import FileSystem
+from fetchlens.sources.files import PARQUET_CODEC, FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,8 +38,8 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_reopen(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -58,7 +58,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     folder = new_folder(rows.sparkSession, "rows")
     files = FileSystem(rows.sparkSession, folder)
     try:
-        yield _write_and_reopen(rows, folder)
+        yield _write_and_reopen(rows, folder, PARQUET_CODEC)
     finally:
         files.remove(folder)
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from fetchlens.session import busy_partitions
 from fetchlens.sources.buckets import read_bucketed, write_bucketed
-from fetchlens.sources.files import FileSystem
+from fetchlens.sources.files import PARQUET_CODEC, FileSystem
 
 logger = logging.getLogger(__name__)
 
@@ -199,6 +199,8 @@ class Store:
         folder = f"{self.root}/{name}"
         rows = rows.select(*table.schema.names)
         options = {"format": table.file_format, "ignoreNullFields": "false"}
+        if table.file_format == "parquet":
+            options["compression"] = PARQUET_CODEC
         self._own.add(name)
         if table.bucket_column:
             write_bucketed(rows, folder, table.bucket_column, self.buckets())

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fetchlens.functions.times import epoch_micros
 from fetchlens.session import busy_partitions, using_shuffle_partitions
-from fetchlens.sources.files import FileSystem
+from fetchlens.sources.files import PARQUET_CODEC, FileSystem
 from fetchlens.sources.scratch import temporary_folder
 
 MIN_DELIVERIES = 3
@@ -47,7 +47,7 @@ class Replay:
         deliveries = max(MIN_DELIVERIES, math.ceil(size / (ROWS_PER_PARTITION * self._partitions)))
         numbered = rows.withColumn("delivery", _delivery_name(rows, arrival, deliveries))
         writer = numbered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.partitionBy("delivery").parquet(self._waiting)
+        writer.partitionBy("delivery").parquet(self._waiting, compression=PARQUET_CODEC)
 
         self._files.make_folder(self._inbox)
         self.stream = read_inbox(spark, self._inbox, rows.schema)

@@ -2,12 +2,14 @@
 
 import re
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fetchlens import session
-from fetchlens.jobs import session_table, thread_table
-from fetchlens.plans import analyses
+from fetchlens.jobs import dashboard, session_table, thread_table
+from fetchlens.plans import analyses, upkeep
 from fetchlens.report.sessions import valid_sessions
 from fetchlens.report.threads import final_threads
 from fetchlens.sources.counters import add_counts
@@ -114,3 +116,14 @@ def test_the_audit_takes_more_tasks_for_a_larger_log(spark, twelve_task_log, wri
     audit = analyses.event_log_quality(spark, twelve_task_log)
     assert [(row.loaded_rows, row.resent) for row in audit.collect()] == [(24, 0)] * 5
     assert tasks_by_thread(written_plans) == {12}
+
+
+def test_the_dashboard_works_in_bounded_tasks_and_compresses_its_log(
+    spark, twelve_task_log, root, written_plans
+):
+    totals = upkeep.dashboard_refresh(spark, twelve_task_log, output=root)
+    assert totals.select("attempts", "sessions").collect() == [(120, 40)]
+    assert tasks_by_thread(written_plans) == {12}
+    footers = [pq.read_metadata(file) for file in Path(root).rglob("*.parquet")]
+    assert {it.row_group(0).column(0).compression for it in footers if it.num_rows} == {"ZSTD"}
+    assert list(Path(root, "dashboard", dashboard.DAILY.name).rglob("*.json"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.report.threads import WINNER_COLUMNS, final_threads, present, ranked
+from fetchlens.session import tasks_for, using_bounded_tasks
 from fetchlens.sources.keyed_table import Changes, KeyedTable
 from fetchlens.sources.schemas import EVENT, part_of
 from fetchlens.sources.store import Period, Store
@@ -23,6 +24,8 @@ def winner_table(name: str, columns: Sequence[str] = WINNER_COLUMNS) -> KeyedTab
 
 THREADS = winner_table("threads")
 LOAD_DAY = Period("loaded_at", "day")
+# A bucket is sorted by the one task that writes it, so it takes the winners of only a few tasks.
+TASKS_PER_BUCKET = 4
 
 
 def merge_winners(
@@ -31,6 +34,7 @@ def merge_winners(
     """Let a batch's own winners displace the stored ones that they outrank, without committing."""
     challengers = winners_of(events, *table.values)
     if not table.exists(store):
+        store.buckets(at_least=tasks_for(events) // TASKS_PER_BUCKET)
         table.replace(store, challengers)
         written = table.read(store)
         return Changes(outgoing=written.limit(0), incoming=written)
@@ -54,7 +58,8 @@ def start_threads(events: DataFrame, root: str) -> DataFrame:
     store = Store(events.sparkSession, root)
     if THREADS.exists(store):
         return final_threads(events)
-    THREADS.replace(store, final_threads(events))
+    with using_bounded_tasks(events):
+        update_threads(store, events)
     store.commit()
     return THREADS.read(store)
 

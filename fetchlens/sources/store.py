@@ -96,9 +96,9 @@ class Store:
         wanted = sorted(by_period if periods is None else periods)
         return [f"{self.root}/{name}" for label in wanted for name in by_period.get(label, [])]
 
-    def buckets(self) -> int:
-        """The number of buckets of all bucketed tables here, which their first write fixes."""
-        return self.notes.setdefault(_BUCKETS, busy_partitions(self.spark))
+    def buckets(self, at_least: int = 1) -> int:
+        """The number of buckets of all bucketed tables here, which the first call fixes."""
+        return self.notes.setdefault(_BUCKETS, max(at_least, busy_partitions(self.spark)))
 
     def read(self, table: Table, periods: Iterable[str] | None = None) -> DataFrame:
         """The table's current rows; a table that was never written is empty."""

@@ -2,13 +2,14 @@
 
 import re
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from fetchlens import session
-from fetchlens.jobs import dashboard, session_table, thread_table
+from fetchlens.jobs import dashboard, rate_table, session_table, thread_table
 from fetchlens.plans import analyses, upkeep
 from fetchlens.report.sessions import valid_sessions
 from fetchlens.report.threads import final_threads
@@ -127,3 +128,20 @@ def test_the_dashboard_works_in_bounded_tasks_and_compresses_its_log(
     footers = [pq.read_metadata(file) for file in Path(root).rglob("*.parquet")]
     assert {it.row_group(0).column(0).compression for it in footers if it.num_rows} == {"ZSTD"}
     assert list(Path(root, "dashboard", dashboard.DAILY.name).rglob("*.json"))
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        partial(session_table.start_sessions, as_of=AS_OF),
+        thread_table.start_threads,
+        rate_table.start_rates,
+    ],
+)
+def test_stored_tables_start_in_bounded_tasks(
+    spark, twelve_task_log, root, written_plans, monkeypatch, start
+):
+    monkeypatch.setattr(thread_table, "TASKS_PER_BUCKET", 1)
+    start(read_events(spark, twelve_task_log), root=root)
+    assert Store(spark, root).buckets() == 12
+    assert tasks_by_thread(written_plans) == {12}

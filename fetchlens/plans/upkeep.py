@@ -27,6 +27,7 @@ from fetchlens.plans.period import FEED_END, LOG_END, RETENTION_START
 from fetchlens.report.rates import DAILY_GROUP
 from fetchlens.report.sessions import SESSION_KEY
 from fetchlens.report.threads import compact_log
+from fetchlens.session import using_bounded_tasks
 from fetchlens.sources.readers import read_events, read_feed, read_rate_exports, read_rules
 from fetchlens.sources.schemas import EVENT_LOG, FLAG, schema_of
 from fetchlens.sources.scratch import new_folder
@@ -147,8 +148,9 @@ def event_log_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the events that decide either report as a smaller log that gives the same results."""
-    rows = compact_log(read_events(spark, data_dir))
-    return publish(COMPACTED_LOG, rows, output or new_folder(spark, "compacted-log"))
+    events, root = read_events(spark, data_dir), output or new_folder(spark, "compacted-log")
+    with using_bounded_tasks(events):
+        return publish(COMPACTED_LOG, compact_log(events), root)
 
 
 def provider_name_history(

@@ -145,3 +145,8 @@ def test_stored_tables_start_in_bounded_tasks(
     start(read_events(spark, twelve_task_log), root=root)
     assert Store(spark, root).buckets() == 12
     assert tasks_by_thread(written_plans) == {12}
+
+
+def test_compaction_takes_more_tasks_for_a_larger_log(spark, twelve_task_log, root, written_plans):
+    assert upkeep.event_log_compaction(spark, twelve_task_log, root).count() == len(HOURLY)
+    assert tasks_by_thread(written_plans) == {12}

thread_status_upsert: stop rereading the stored table for every day

Symptom: Every day of the feed read the whole table twice and the whole feed twice, and the plans grew with each stored batch until Spark's driver passed its 1,500 MB.
Evidence: On 2.5 million events and seven days of feed: 32,936,233 rows read, 709 MB shuffled, 1,265 exchanges and 668 shuffled hash joins in the plans, 1,412 MB in Spark's driver.
Fix: Read what is stored once: all change folders are one scan, the days share one search of the table and read only their own events, row counts stay in the commit, and only changed threads are compared at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 905 s, shuffle 6.97 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 8.18 -> 2.85 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4748 -> 3086 s, shuffle 42.92 -> 25.03 GB, spill 0.99 -> 0.99 GB, read 50.26 -> 17.29 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1195 -> 893 s, shuffle 6.78 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 2.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fetchlens.operators.joins import compare_versions
 from fetchlens.report.threads import WINNER_COLUMNS, final_threads, present, ranked
 from fetchlens.session import tasks_for, using_bounded_tasks
-from fetchlens.sources.keyed_table import Changes, KeyedTable
+from fetchlens.sources.files import PARQUET_CODEC
+from fetchlens.sources.keyed_table import Changes, Excerpt, KeyedTable
 from fetchlens.sources.schemas import EVENT, part_of
+from fetchlens.sources.scratch import scratch_folder
 from fetchlens.sources.store import Period, Store
 
 
@@ -29,23 +32,34 @@ TASKS_PER_BUCKET = 4
 
 
 def merge_winners(
-    store: Store, table: KeyedTable, events: DataFrame, winners_of: Callable[..., DataFrame]
+    store: Store,
+    table: KeyedTable,
+    events: DataFrame,
+    winners_of: Callable[..., DataFrame],
+    excerpt: Excerpt | None = None,
 ) -> Changes:
-    """Let a batch's own winners displace the stored ones that they outrank, without committing."""
+    """Let a batch's own winners displace the stored ones that they outrank, without committing.
+
+    An ``excerpt`` of the table must have been made for all threads of the batch.
+    """
     challengers = winners_of(events, *table.values)
     if not table.exists(store):
-        store.buckets(at_least=tasks_for(events) // TASKS_PER_BUCKET)
+        _size_buckets(store, events)
         table.replace(store, challengers)
         written = table.read(store)
         return Changes(outgoing=written.limit(0), incoming=written)
     event = ranked(table.values)
-    stored = table.read(store, among=events.select("thread_id"))
-    incumbents = stored.select("thread_id", event.alias("old"))
+
+    def incumbents(among: DataFrame | None = None) -> DataFrame:
+        """A winner gives way only to a greater one, so the greatest version is the current one."""
+        versions = table.versions(store, among, excerpt)
+        return versions.groupBy("thread_id").agg(F.max(event).alias("old"))
+
     # Only a plain equality finds the challengers already shuffled, and it misses the null thread.
-    without_id = incumbents.where(~present("thread_id")).select("old").scalar()
+    without_id = incumbents().where(~present("thread_id")).select("old").scalar()
     contest = (
         challengers.select("thread_id", event.alias("new"))
-        .join(incumbents, "thread_id", "left")
+        .join(incumbents(among=events.select("thread_id")), "thread_id", "left")
         .withColumn("old", F.when(present("thread_id"), F.col("old")).otherwise(without_id))
         .withColumn("new", F.greatest("old", "new"))
     )
@@ -53,26 +67,62 @@ def merge_winners(
     return table.update(store, contest.where(displaced))
 
 
+def _size_buckets(store: Store, events: DataFrame, size: int | None = None) -> None:
+    if not store.has_buckets():
+        store.buckets(at_least=tasks_for(events, size) // TASKS_PER_BUCKET)
+
+
 def start_threads(events: DataFrame, root: str) -> DataFrame:
     """Return the winners of a whole log, and store them unless ``root`` holds some already."""
     store = Store(events.sparkSession, root)
     if THREADS.exists(store):
         return final_threads(events)
-    with using_bounded_tasks(events):
+    size = events.count()
+    with using_bounded_tasks(events, size):
+        _size_buckets(store, events, size)
         update_threads(store, events)
     store.commit()
     return THREADS.read(store)
 
 
-def update_threads(store: Store, events: DataFrame) -> Changes:
+def update_threads(store: Store, events: DataFrame, excerpt: Excerpt | None = None) -> Changes:
     """Merge one batch of events, without committing."""
-    return merge_winners(store, THREADS, events, final_threads)
+    return merge_winners(store, THREADS, events, final_threads, excerpt)
 
 
 def upsert_threads(events: DataFrame, root: str) -> DataFrame:
-    """Merge new events, one load day per commit, and return the table."""
-    store = Store(events.sparkSession, root)
-    for day in sorted(LOAD_DAY.labels_in(events)):
-        update_threads(store, events.where(LOAD_DAY.label() == day))
-        store.commit()
+    """Merge new events, one load day per commit, and return the table.
+
+    For several days, the events are first divided by day and the winners that they contest are
+    copied out. So no day passes the events of the others, or the whole table.
+    """
+    spark = events.sparkSession
+    store, days = Store(spark, root), sorted(LOAD_DAY.labels_in(events))
+    dated, excerpt = events.withColumn("load_day", LOAD_DAY.label()), None
+    with scratch_folder(spark, "upsert") as folder:
+        if len(days) > 1:
+            dated.write.parquet(f"{folder}/days", partitionBy="load_day", compression=PARQUET_CODEC)
+            dated = spark.read.schema(dated.schema).parquet(f"{folder}/days")
+            # Each bucket holds its share of the sought ids in memory, so they must be few enough.
+            if THREADS.exists(store) and tasks_for(dated) <= store.buckets():
+                excerpt = THREADS.excerpt(store, dated.select("thread_id"), f"{folder}/contested")
+        for day in days:
+            update_threads(store, dated.where(F.col("load_day") == day), excerpt)
+            store.commit()
     return THREADS.read(store)
+
+
+def mark_changes(before: DataFrame, after: DataFrame, root: str) -> DataFrame:
+    """The result of :func:`upsert_threads`, with its ``change_kind`` since :func:`start_threads`.
+
+    As long as the table rests on the files that it was started with, only the threads that have
+    changed since are compared.
+    """
+
+    def compared(old: DataFrame, new: DataFrame) -> DataFrame:
+        return compare_versions(old, new, ["thread_id"]).select("thread_id", "new.*", "change_kind")
+
+    if set(before.inputFiles()).isdisjoint(after.inputFiles()):
+        return compared(before, after)
+    kept, outgoing, incoming = THREADS.since_settled(Store(after.sparkSession, root))
+    return compared(outgoing, incoming).unionByName(kept.withColumn("change_kind", F.lit("kept")))

@@ -70,8 +70,7 @@ def thread_status_upsert(
     before = thread_table.start_threads(read_events(spark, data_dir), root)
     with _screened_feed(spark, data_dir) as feed:
         after = thread_table.upsert_threads(feed.accepted, root)
-    compared = compare_versions(before, after, ["thread_id"])
-    return compared.select("thread_id", "new.*", "change_kind")
+    return thread_table.mark_changes(before, after, root)
 
 
 def daily_rates_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -47,9 +47,12 @@ def busy_partitions(spark: SparkSession) -> int:
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """As many tasks as hold the rows at :data:`ROWS_PER_TASK` each. This counts the rows."""
-    return math.ceil(rows.count() / ROWS_PER_TASK)
+def tasks_for(rows: DataFrame, size: int | None = None) -> int:
+    """As many tasks as hold the rows at :data:`ROWS_PER_TASK` each.
+
+    This counts the rows, unless their number is given as ``size``.
+    """
+    return math.ceil((rows.count() if size is None else size) / ROWS_PER_TASK)
 
 
 @contextmanager
@@ -71,13 +74,13 @@ def using_shuffle_partitions(spark: SparkSession, partitions: int) -> AbstractCo
     return using_settings(spark, {_PARTITIONS: partitions})
 
 
-def using_bounded_tasks(rows: DataFrame) -> AbstractContextManager:
+def using_bounded_tasks(rows: DataFrame, size: int | None = None) -> AbstractContextManager:
     """Within the block, scan and shuffle in at least :func:`tasks_for` the given stored rows.
 
     Spark sizes a scan's tasks by compressed bytes and a shuffle's by a fixed number. Events take
     ten times as much in memory as on disk, so the tasks of a large log would spill.
     """
-    spark, tasks = rows.sparkSession, tasks_for(rows)
+    spark, tasks = rows.sparkSession, tasks_for(rows, size)
     usual = {
         _SPLITS: int(spark.conf.get(_SPLITS, None) or spark.sparkContext.defaultParallelism),
         _PARTITIONS: shuffle_partitions(spark),

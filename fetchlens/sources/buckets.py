@@ -4,6 +4,7 @@ Spark knows that layout only of catalog tables. So a folder is entered in the cu
 external table, for just as long as it takes to write or to open it.
 """
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,13 +24,16 @@ def write_bucketed(rows: DataFrame, folder: str, column: str, buckets: int) -> N
 
 
 def read_bucketed(
-    spark: SparkSession, folder: str, schema: StructType, column: str, buckets: int
+    spark: SparkSession, folders: list[str], schema: StructType, column: str, buckets: int
 ) -> DataFrame:
+    """Open folders of one parent as a single scan, so that plans do not grow with their number."""
+    parent = FileSystem(spark, folders[0]).qualified(posixpath.dirname(folders[0]))
+    pattern = "{" + ",".join(map(posixpath.basename, folders)) + "}"
     with _catalog_entry(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
-            {"folder": FileSystem(spark, folder).qualified(folder)},
+            f" CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION :folders",
+            {"folders": f"{parent}/{pattern}"},
         )
         return spark.table(name)
 

@@ -9,13 +9,14 @@ Both are bucketed by a hash of the columns by which rows are looked up. So a loo
 what it seeks, and streams past the stored rows once.
 """
 
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fetchlens.operators.joins import join_on
+from fetchlens.sources.buckets import read_bucketed, write_bucketed
 from fetchlens.sources.schemas import LONG, schema_of
 from fetchlens.sources.store import Store, Table
 
@@ -35,6 +36,13 @@ class Changes(NamedTuple):
         return self.outgoing.unionByName(self.incoming)
 
 
+class Excerpt(NamedTuple):
+    """A copy of some settled rows, which is of use until a fold replaces its ``source`` folders."""
+
+    source: list[str]
+    rows: DataFrame
+
+
 class KeyedTable:
     """A stored table with one row per key; a null key matches itself.
 
@@ -52,6 +60,7 @@ class KeyedTable:
         self.values = values.names
         self._settled = Table(name, schema_of(keys, values), bucket_column=_HASH)
         self._changes = Table(f"{name}_changes", changes, bucket_column=_HASH)
+        self._counts = f"{name}_row_counts"
 
     def exists(self, store: Store) -> bool:
         return store.has(self._settled)
@@ -63,33 +72,44 @@ class KeyedTable:
 
         ``where`` narrows a lookup, by comparing the key with further columns of ``among``.
         """
-        settled, changes = store.read(self._settled), store.read(self._changes)
-        if among is not None:
-            sought = self._sought(store, among).hint("shuffle_hash")
-            found = [F.col(_HASH) == F.col("_sought"), *([] if where is None else [where])]
-            settled, changes = (it.join(sought, found, "left_semi") for it in (settled, changes))
+        settled, changes = self._look_up(store, store.read(self._settled), among, where)
         if not store.folders(self._changes):
-            return settled.drop(_HASH)
+            return settled.drop(_HASH, "update_no")
+        return self._still_current(store, settled.unionByName(self._later(changes)), changes)
 
-        key = F.struct(*self.key)
-        versions = settled.withColumn("update_no", F.lit(0).cast("long")).unionByName(
-            self._side(changes, "new", _HASH, "update_no")
-        )
-        displacing = changes.where(F.col("old").isNotNull()).select(
-            self._hash(store).alias("_hash"), key.alias("_key"), F.col("update_no").alias("_until")
+    def versions(
+        self, store: Store, among: DataFrame | None = None, excerpt: Excerpt | None = None
+    ) -> DataFrame:
+        """What :meth:`read` gives, and the displaced rows that are still stored, in one pass.
+
+        With an ``excerpt``, only the rows that it was made for are sure to be found.
+        """
+        stands_in = excerpt is not None and excerpt.source == store.folders(self._settled)
+        settled = excerpt.rows if stands_in else store.read(self._settled)
+        settled, changes = self._look_up(store, settled, among)
+        return settled.unionByName(self._later(changes)).drop(_HASH, "update_no")
+
+    def excerpt(self, store: Store, among: DataFrame, folder: str) -> Excerpt:
+        """Copy the settled rows that ``among`` looks up to a new folder, for repeated lookups."""
+        found, _ = self._look_up(store, store.read(self._settled), among)
+        write_bucketed(found.drop("update_no"), folder, _HASH, store.buckets())
+        rows = read_bucketed(store.spark, [folder], self._settled.schema, _HASH, store.buckets())
+        return Excerpt(store.folders(self._settled), rows)
+
+    def since_settled(self, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The settled rows that are current, those that are not, and the other current rows."""
+        settled, changes = self._look_up(store, store.read(self._settled))
+        first = changes.groupBy(*self.key).agg(F.min_by("old", "update_no").alias("old"))
+        return (
+            self._still_current(store, settled, changes),
+            self._side(first, "old"),
+            self._still_current(store, self._later(changes), changes),
         )
-        outdated = [
-            F.col(_HASH) == F.col("_hash"),
-            # Given an equality of the keys, Spark would leave the buckets and shuffle by key.
-            key.between(F.col("_key"), F.col("_key")),
-            F.col("update_no") < F.col("_until"),
-        ]
-        current = versions.join(displacing.hint("shuffle_hash"), outdated, "left_anti")
-        return current.drop(_HASH, "update_no")
 
     def replace(self, store: Store, rows: DataFrame) -> None:
         store.replace(self._settled, rows.withColumn(_HASH, self._hash(store)))
         store.clear(self._changes)
+        store.notes.pop(self._counts, None)
 
     def update(self, store: Store, changed: DataFrame) -> Changes:
         """Apply one change per key: the struct ``old`` is its current row, ``new`` its next one.
@@ -106,15 +126,55 @@ class KeyedTable:
         numbered = changed.withColumns({**sides, "update_no": F.lit(update_no).cast("long")})
         written = store.append(self._changes, numbered.withColumn(_HASH, self._hash(store)))
         store.notes[self._changes.name] = update_no
-        if self._is_worth_folding(store):
+        if self._is_worth_folding(store, written):
             self.replace(store, self.read(store))
         return Changes(self._side(written, "old"), self._side(written, "new"))
 
-    def _is_worth_folding(self, store: Store) -> bool:
-        settled = store.read(self._settled).select(F.lit(False).alias("displaces"))
-        rows = settled.union(store.read(self._changes).select(F.col("old").isNotNull()))
-        displaced, stored = rows.agg(F.count_if("displaces"), F.count("*")).first()
-        return displaced > FOLD_AT_SHARE * (stored - displaced)
+    def _is_worth_folding(self, store: Store, written: DataFrame) -> bool:
+        """The commit keeps the counts, so that no stored row is counted twice.
+
+        The settled rows are counted only when the changes alone leave the answer open.
+        """
+        counts = store.notes[self._counts] = Counter(store.notes.get(self._counts))
+        uncounted = written if counts else store.read(self._changes)
+        displaced, changed = uncounted.agg(F.count("old"), F.count("*")).first()
+        counts.update(displaced=displaced, inserted=changed - displaced)
+        excess = counts["displaced"] - FOLD_AT_SHARE * counts["inserted"]
+        if excess > 0 and "settled" not in counts:
+            counts["settled"] = store.read(self._settled).count()
+        return excess > FOLD_AT_SHARE * counts["settled"]
+
+    def _look_up(
+        self,
+        store: Store,
+        settled: DataFrame,
+        among: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``settled`` rows, as update 0, and the changes, that a lookup finds."""
+        changes = store.read(self._changes)
+        if among is not None:
+            sought = self._sought(store, among).hint("shuffle_hash")
+            found = [F.col(_HASH) == F.col("_sought"), *([] if where is None else [where])]
+            settled, changes = (it.join(sought, found, "left_semi") for it in (settled, changes))
+        return settled.withColumn("update_no", F.lit(0).cast("long")), changes
+
+    def _later(self, changes: DataFrame) -> DataFrame:
+        return self._side(changes, "new", _HASH, "update_no")
+
+    def _still_current(self, store: Store, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        key = F.struct(*self.key)
+        displacing = changes.where(F.col("old").isNotNull()).select(
+            self._hash(store).alias("_hash"), key.alias("_key"), F.col("update_no").alias("_until")
+        )
+        outdated = [
+            F.col(_HASH) == F.col("_hash"),
+            # Given an equality of the keys, Spark would leave the buckets and shuffle by key.
+            key.between(F.col("_key"), F.col("_key")),
+            F.col("update_no") < F.col("_until"),
+        ]
+        current = versions.join(displacing.hint("shuffle_hash"), outdated, "left_anti")
+        return current.drop(_HASH, "update_no")
 
     def _salts(self, store: Store) -> int:
         return min(self._spread, store.buckets())

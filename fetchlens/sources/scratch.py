@@ -38,6 +38,16 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed after the block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
 def _write_and_reopen(rows: DataFrame, folder: str, codec: str | None = None) -> DataFrame:
     rows.write.parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

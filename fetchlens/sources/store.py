@@ -18,7 +18,6 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +95,9 @@ class Store:
         wanted = sorted(by_period if periods is None else periods)
         return [f"{self.root}/{name}" for label in wanted for name in by_period.get(label, [])]
 
+    def has_buckets(self) -> bool:
+        return _BUCKETS in self.notes
+
     def buckets(self, at_least: int = 1) -> int:
         """The number of buckets of all bucketed tables here, which the first call fixes."""
         return self.notes.setdefault(_BUCKETS, max(at_least, busy_partitions(self.spark)))
@@ -184,8 +186,7 @@ class Store:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if folders and table.bucket_column:
             layout = (table.schema, table.bucket_column, self.notes[_BUCKETS])
-            parts = (read_bucketed(self.spark, folder, *layout) for folder in folders)
-            return reduce(DataFrame.union, parts)
+            return read_bucketed(self.spark, folders, *layout)
         if folders:
             reader = self.spark.read.schema(table.schema).option("mode", "FAILFAST")
             return reader.load(folders, format=table.file_format)

stream_valid_sessions: scan stored changes once for both of their uses

Symptom: Each batch scanned its changed winners once for the outgoing and once for the incoming rows, and every lookup scanned and shuffled the displaced keys twice.
Evidence: On 2.5 million events in three batches: 26,312,301 rows read, 480 MB of shuffle written and 535 MB read, 17 reused exchanges.
Fix: Outgoing and incoming rows come from one pass, and settled and later rows share one scan and one shuffle of the displaced keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1477 -> 1324 s, shuffle 5.10 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 4.86 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 9205 -> 7204 s, shuffle 40.78 -> 40.28 GB, spill 0.04 -> 0.04 GB, read 62.52 -> 48.61 GB, longest task 26 -> 45 s, peak JVM execution memory of a task 2013 -> 2013 MB; with hot keys, at 1 GB of input CPU 1374 -> 1233 s, shuffle 4.86 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -90,9 +90,8 @@ def update_sessions(store: Store, events: DataFrame, as_of: datetime) -> None:
 def _update_timelines(store: Store, changes: Changes) -> None:
     """A new winner is another event, so each change is a deletion or an insertion."""
     values = F.struct(*TIMELINES.values)
-    deleted = changes.outgoing.select(*TIMELINES.key, values.alias("old"))
-    inserted = changes.incoming.select(*TIMELINES.key, values.alias("new"))
-    TIMELINES.update(store, deleted.unionByName(inserted, allowMissingColumns=True))
+    sides = {side: F.when(F.col("side") == side, values) for side in ("old", "new")}
+    TIMELINES.update(store, changes.both(*SESSION_INPUTS).withColumns(sides))
 
 
 def _affected_stretches(store: Store, changes: Changes) -> DataFrame:
@@ -102,7 +101,7 @@ def _affected_stretches(store: Store, changes: Changes) -> DataFrame:
     still stands, so nothing before it can have changed.
     """
     affected = (
-        changes.both()
+        changes.both(*CONNECTION, "created_at")
         .where(present("created_at"))
         .groupBy(*CONNECTION)
         .agg(F.min("created_at").alias("changed_from"))

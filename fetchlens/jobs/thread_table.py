@@ -46,8 +46,9 @@ def merge_winners(
     if not table.exists(store):
         _size_buckets(store, events)
         table.replace(store, challengers)
-        written = table.read(store)
-        return Changes(outgoing=written.limit(0), incoming=written)
+        row = F.struct(*table.values)
+        inserted = table.read(store).withColumns({"old": F.when(F.lit(False), row), "new": row})
+        return Changes(inserted, table.key)
     event = ranked(table.values)
 
     def incumbents(among: DataFrame | None = None) -> DataFrame:

@@ -26,14 +26,32 @@ GROUP_SPREAD = 64
 _HASH = "lookup_hash"
 
 
+def _side(changed: DataFrame, side: str, key: tuple[str, ...], *more: str) -> DataFrame:
+    return changed.where(F.col(side).isNotNull()).select(*key, f"{side}.*", *more)
+
+
 class Changes(NamedTuple):
-    """The rows that an update took out of a table, and those that it put in."""
+    """Per key, the struct ``old`` that an update took out of a table, and the ``new`` it put in."""
+
+    pairs: DataFrame
+    key: tuple[str, ...]
+
+    @property
+    def outgoing(self) -> DataFrame:
+        return _side(self.pairs, "old", self.key)
 
-    outgoing: DataFrame
-    incoming: DataFrame
+    @property
+    def incoming(self) -> DataFrame:
+        return _side(self.pairs, "new", self.key)
 
-    def both(self) -> DataFrame:
-        return self.outgoing.unionByName(self.incoming)
+    def both(self, *values: str) -> DataFrame:
+        """Some values of the outgoing and the incoming rows, with their ``side``, in one pass."""
+
+        def row(side: str) -> Column:
+            fields = (f"{side}.{name}" for name in values)
+            return F.struct(F.when(F.col(side).isNotNull(), side).alias("side"), *fields)
+
+        return self.pairs.select(F.inline(F.array(row("old"), row("new")))).dropna(subset="side")
 
 
 class Excerpt(NamedTuple):
@@ -102,7 +120,7 @@ class KeyedTable:
         first = changes.groupBy(*self.key).agg(F.min_by("old", "update_no").alias("old"))
         return (
             self._still_current(store, settled, changes),
-            self._side(first, "old"),
+            _side(first, "old", self.key),
             self._still_current(store, self._later(changes), changes),
         )
 
@@ -128,7 +146,7 @@ class KeyedTable:
         store.notes[self._changes.name] = update_no
         if self._is_worth_folding(store, written):
             self.replace(store, self.read(store))
-        return Changes(self._side(written, "old"), self._side(written, "new"))
+        return Changes(written, self.key)
 
     def _is_worth_folding(self, store: Store, written: DataFrame) -> bool:
         """The commit keeps the counts, so that no stored row is counted twice.
@@ -160,18 +178,20 @@ class KeyedTable:
         return settled.withColumn("update_no", F.lit(0).cast("long")), changes
 
     def _later(self, changes: DataFrame) -> DataFrame:
-        return self._side(changes, "new", _HASH, "update_no")
+        return _side(changes, "new", self.key, _HASH, "update_no")
 
     def _still_current(self, store: Store, versions: DataFrame, changes: DataFrame) -> DataFrame:
         key = F.struct(*self.key)
+        # Compared as one value, settled and later rows share a single scan of the displacing ones.
+        version = F.struct(key.alias("key"), "update_no")
         displacing = changes.where(F.col("old").isNotNull()).select(
-            self._hash(store).alias("_hash"), key.alias("_key"), F.col("update_no").alias("_until")
+            self._hash(store).alias("_hash"), version.alias("_next")
         )
         outdated = [
             F.col(_HASH) == F.col("_hash"),
             # Given an equality of the keys, Spark would leave the buckets and shuffle by key.
-            key.between(F.col("_key"), F.col("_key")),
-            F.col("update_no") < F.col("_until"),
+            key >= F.col("_next.key"),
+            version < F.col("_next"),
         ]
         current = versions.join(displacing.hint("shuffle_hash"), outdated, "left_anti")
         return current.drop(_HASH, "update_no")
@@ -195,6 +215,3 @@ class KeyedTable:
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self._salts(store) - 1))))
             .withColumn("_sought", F.col("_sought").bitwiseXOR(F.col("_salt")))
         )
-
-    def _side(self, changed: DataFrame, side: str, *more: str) -> DataFrame:
-        return changed.where(F.col(side).isNotNull()).select(*self.key, f"{side}.*", *more)

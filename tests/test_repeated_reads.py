@@ -7,9 +7,10 @@ from datetime import datetime
 import pytest
 
 from fetchlens import session
-from fetchlens.jobs import thread_table
+from fetchlens.jobs import session_table, thread_table
 from fetchlens.plans import upkeep
 from fetchlens.plans.sql import plain_sql
+from fetchlens.report.sessions import valid_sessions
 from fetchlens.report.threads import final_threads
 from fetchlens.sources.store import Store
 from tests import samples
@@ -117,3 +118,32 @@ def test_a_large_backlog_is_looked_up_day_by_day(spark, root, scanned, monkeypat
     winners = thread_table.upsert_threads(frame(spark, late), root)
     assert (scanned["threads"], scanned["contested"]) == (2, 0)
     assert_same_rows(winners, final_threads(frame(spark, FAILURES + late)))
+
+
+def test_a_session_batch_reads_both_sides_of_its_changes_at_once(spark, root, scanned):
+    log = [
+        event(1, LOGIN, "2025-01-01 00:00"),
+        event(2, DONE, "2025-01-01 01:00"),
+        event(3, LOGIN, "2025-01-01 02:00", thread_id=None),
+        event(4, DONE, "2025-01-01 05:00"),
+        event(5, None, "2025-01-01 06:00", account_id=None, provider_name=None),
+        event(6, FAILED, None),
+    ]
+    late = [
+        event(7, DONE, "2025-01-01 02:30", thread_id=None),
+        event(8, None, "2025-01-01 07:00", thread_id="thread-5", user_id="bo"),
+        event(9, LOGIN, "2025-01-01 10:00", thread_id="thread-6"),
+        event(10, LOGIN, "2025-01-01 03:00", user_id=None),
+        event(11, DONE, None),
+    ]
+    store, as_of = Store(spark, root), datetime(2025, 2, 1)
+    for batch in (log, late * 2):
+        session_table.update_sessions(store, frame(spark, batch), as_of)
+    # The changed winners are counted, copied to the timelines, and grouped by connection.
+    assert scanned["session_threads_changes"] == 3
+    # Their copies are counted, searched for new rows, and searched for displaced ones.
+    assert scanned["connection_timelines_changes"] == 3
+    session_table.update_sessions(store, frame(spark, []), as_of)
+    sessions = session_table.read_sessions(store).toArrow()
+    assert sessions["fetch_attempts"].to_pylist() == [3]
+    assert_same_rows(sessions, valid_sessions(frame(spark, log + late), as_of))

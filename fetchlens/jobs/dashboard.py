@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fetchlens.jobs.ingest import LOG, ingest_feed
+from fetchlens.jobs.ingest import LOG, ingest_feed, log_size
 from fetchlens.jobs.retry import Retry
 from fetchlens.jobs.side_by_side import side_by_side
 from fetchlens.report import payloads
@@ -27,14 +27,17 @@ DEFAULT_RETRY = Retry()
 _REPEATED_TEXTS = ("provider_id", "provider_name", "account_id", "user_id")
 
 
-def publish_payloads(events: DataFrame, rules: DataFrame, as_of: datetime, output: str) -> Store:
+def publish_payloads(
+    events: DataFrame, rules: DataFrame, as_of: datetime, output: str, size: int | None = None
+) -> Store:
     """Replace both payloads in one commit, so that readers never see a mix of two runs.
 
-    The log is read and shuffled once, so both payloads also show the same state of it.
+    The log is read and shuffled once, so both payloads also show the same state of it. A caller
+    that knows its ``size`` in rows spares it the count by which the tasks are sized.
     """
     store = Store(events.sparkSession, output)
     alike_together = both_winners(events).sortWithinPartitions(*_REPEATED_TEXTS, "created_at")
-    with using_bounded_tasks(events), materialized(alike_together) as winners:
+    with using_bounded_tasks(events, size), materialized(alike_together) as winners:
 
         def write_daily() -> None:
             rates = outcome_rates(winners.where("wins_rates"))
@@ -87,6 +90,6 @@ def refresh_dashboard(
     if not Store(feed.sparkSession, log_root).has(LOG):
         raise ValueError(f"{log_root} holds no event log; the feed alone would replace all history")
     ingest_feed(feed, log_root)
-    events = Store(feed.sparkSession, log_root).read(LOG)
-    store = publish_payloads(events, rules, as_of, output)
+    log = Store(feed.sparkSession, log_root)
+    store = publish_payloads(log.read(LOG), rules, as_of, output, log_size(log))
     return payloads.totals_by_segment(store.read(DAILY), store.read(SESSIONS))

@@ -134,6 +134,23 @@ def test_a_refresh_that_stops_before_publishing_is_finished_by_the_next(
     assert Store(spark, log_root).read(ingest.LOG).count() == 4
 
 
+@pytest.mark.parametrize("log", [[], [*ONE_SESSION, event(5, None, None, thread_id=None)] * 2])
+def test_a_refresh_knows_the_size_of_its_log_without_counting(spark, rules, root, monkeypatch, log):
+    new = event(4, DONE, "2025-01-05")
+    feed = frame(spark, [feed_line(1, new), feed_line(2, new)], EVENT_FEED)
+    monkeypatch.setattr(type(feed), "count", lambda _: pytest.fail("the log was counted"))
+    ingest.start_log(frame(spark, log), f"{root}/log")
+    totals = dashboard.refresh_dashboard(feed, rules, AS_OF, f"{root}/log", f"{root}/site")
+    assert totals.first().attempts == (4 if log else 1)
+    assert ingest.log_size(Store(spark, f"{root}/log")) == len(log) + 1
+
+
+def test_a_log_of_unknown_size_is_counted_by_its_next_load(spark, root):
+    publish(ingest.LOG, frame(spark, ONE_SESSION), root)
+    ingest.ingest_feed(frame(spark, [], EVENT_FEED), root)
+    assert Store(spark, root).notes == {"log_rows": len(ONE_SESSION)}
+
+
 def test_a_refresh_refuses_a_folder_without_a_log(spark, rules, root):
     with pytest.raises(ValueError, match="no event log"):
         dashboard.refresh_dashboard(frame(spark, [], EVENT_FEED), rules, AS_OF, root, root)
